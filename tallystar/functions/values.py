@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallystar.functions.quoting import identifier, literal
-from tallystar.rules import DEFAULT_RULES, Rules
+from tallystar.rules import DEFAULT_RULES, NULL_TOKENS, Rules
 
 _ISO_DATE = literal(r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z")
 _MONTH_FIRST_DATE = literal(r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z")
@@ -19,7 +19,18 @@ _DECIMAL = literal(r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z
 def _missing_sql(column: str, rules: Rules) -> str:
     if not rules.null_tokens:
         return f"{column} IS NULL"
-    return f"({column} IS NULL OR {column} IN ({', '.join(map(literal, rules.null_tokens))}))"
+    # Most values are longer than any token, and a length is far cheaper than a lookup.
+    longest = max(len(token.encode()) for token in rules.null_tokens)
+    tokens = ", ".join(map(literal, rules.null_tokens))
+    return f"({column} IS NULL OR octet_length({column}) <= {longest} AND {column} IN ({tokens}))"
+
+
+def _value_sql(name: str, rules: Rules) -> str:
+    """The column to parse. No standard token spells a value, but an installation's own, like -999, may."""
+    column = identifier(name)
+    if set(rules.null_tokens) <= set(NULL_TOKENS):
+        return column
+    return f"IF({_missing_sql(column, rules)}, NULL, {column})"
 
 
 def is_missing(name: str, rules: Rules = DEFAULT_RULES) -> Column:
@@ -35,31 +46,24 @@ def read_text(name: str, rules: Rules = DEFAULT_RULES) -> Column:
 
 def read_date(name: str, rules: Rules = DEFAULT_RULES) -> Column:
     """The real day written as ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy``."""
-    column = identifier(name)
-    others = [f"try_to_date({column}, {literal(pattern)})" for pattern in rules.extra_date_formats]
+    text = _value_sql(name, rules)
+    others = [f"try_to_date({text}, {literal(pattern)})" for pattern in rules.extra_date_formats]
     return F.expr(
-        f"""CASE WHEN {_missing_sql(column, rules)} THEN NULL
-                 WHEN {column} RLIKE {_ISO_DATE} THEN try_cast({column} AS DATE)
-                 WHEN {column} RLIKE {_MONTH_FIRST_DATE}
-                     THEN try_cast(regexp_replace({column}, {_MONTH_FIRST_DATE}, '$3-$1-$2') AS DATE)
+        f"""CASE WHEN {text} RLIKE {_ISO_DATE} THEN try_cast({text} AS DATE)
+                 WHEN {text} RLIKE {_MONTH_FIRST_DATE}
+                     THEN try_cast(regexp_replace({text}, {_MONTH_FIRST_DATE}, '$3-$1-$2') AS DATE)
                  ELSE coalesce({", ".join([*others, "NULL"])}) END"""
     )
 
 
 def read_number(name: str, rules: Rules = DEFAULT_RULES) -> Column:
     """The finite decimal number written; sign, point, exponent and spaces around it are optional."""
-    column = identifier(name)
-    number = f"try_cast({column} AS DOUBLE)"
-    return F.expr(
-        f"""CASE WHEN {_missing_sql(column, rules)} THEN NULL
-                 WHEN {column} RLIKE {_DECIMAL} AND abs({number}) < double('Infinity') THEN {number} END"""
-    )
+    text = _value_sql(name, rules)
+    # The remainder by infinity is the number itself, or NaN if it overflowed; this way it is cast only once.
+    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('Infinity'), NULL)"
+    return F.expr(f"CASE WHEN {text} RLIKE {_DECIMAL} THEN {finite} END")
 
 
 def read_flag(name: str, rules: Rules = DEFAULT_RULES) -> Column:
     """True for exactly ``Yes`` and false for exactly ``No``."""
-    column = identifier(name)
-    return F.expr(
-        f"""CASE WHEN {_missing_sql(column, rules)} THEN NULL
-                 WHEN {column} = 'Yes' THEN true WHEN {column} = 'No' THEN false END"""
-    )
+    return F.expr(f"CASE {_value_sql(name, rules)} WHEN 'Yes' THEN true WHEN 'No' THEN false END")

@@ -38,7 +38,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 12) -> DataFrame:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = KMeans(predictionCol="cluster_id", k=clusters, seed=7).fit(vectors).transform(vectors)
+        # The block solver fails when there are fewer different profiles than clusters.
+        k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=7, solver="row")
+        assigned = k_means.fit(vectors).transform(vectors)
 
     # The model's centres lag one step behind its assignment, so the means are taken from the members.
     shares = assigned.select("cluster_id", F.posexplode("profile").alias("slot", "share"))

@@ -53,3 +53,9 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

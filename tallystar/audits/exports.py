@@ -13,6 +13,7 @@ from tallystar.functions.values import is_missing, read_text
 from tallystar.jobs import job
 from tallystar.operators.cleaning import ALLOCATION_NAMES, ENTRY_NAMES, READERS, valid_entries
 from tallystar.operators.combine import attach, constant_rows, union_all
+from tallystar.runtime import spread
 from tallystar.sources.tables import ALLOCATION_COLUMNS, ENTRY_COLUMNS, TIME_ENTRIES, read_exports
 
 # Tables by name, each with the text columns to look at.
@@ -81,7 +82,8 @@ def twin_entries(entries: DataFrame) -> DataFrame:
         F.min(F.struct("logged_at", "entry_id")).alias("original"), F.count("*").alias("entries")
     )
     twins = attach(saved, groups.where("entries > 1"), ["work"], "inner")
-    return twins.where("entry_id <> original.entry_id").select(
+    # A plain inequality would push a null check into one side only, and the entries would be hashed twice.
+    return twins.where("entry_id IS DISTINCT FROM original.entry_id").select(
         "entry_id",
         F.col("original.entry_id").alias("original_entry_id"),
         "hours_logged",
@@ -109,4 +111,4 @@ def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def double_logged_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work that was saved more than once under different entry ids and could be billed twice."""
-    return twin_entries(TIME_ENTRIES.read(spark, data_dir))
+    return twin_entries(spread(TIME_ENTRIES.read(spark, data_dir)))

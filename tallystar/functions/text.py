@@ -1,6 +1,5 @@
 """Normal forms and words of free text."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,14 +7,10 @@ from pyspark.sql import functions as F
 def normal_name(name: Column | str) -> Column:
     """A name in Unicode NFC and lower case, with runs of spaces made one and none at the ends.
 
-    Spark has no Unicode normalisation, so that step runs in Python: apply it to distinct names, not rows.
+    Spark has no function for Unicode normalisation, so this calls the ICU library that ships with it.
     """
-
-    @F.pandas_udf("string")
-    def composed(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC")
-
-    return F.trim(F.regexp_replace(F.lower(composed(name)), " +", " "))
+    normalizer = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False))
+    return F.trim(F.regexp_replace(F.lower(F.when(F.isnotnull(name), normalizer)), " +", " "))
 
 
 def words(text: Column | str) -> Column:

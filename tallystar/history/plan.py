@@ -9,6 +9,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import latest_date
 from tallystar.jobs import job
 from tallystar.operators.cleaning import unique_entries, valid_allocations
 from tallystar.operators.combine import attach
@@ -113,10 +114,10 @@ def plan_on_work_date(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     in_force = snapshot_sequence(snapshots).select(
         "snapshot_date",
         F.col("snapshot_date").alias("start_date"),
-        F.coalesce(F.date_sub("next_date", 1), F.lit(datetime.date.max)).alias("end_date"),
+        F.coalesce(F.date_sub("next_date", 1), latest_date()).alias("end_date"),
     )
     worked = unique_entries(entries, *ASSIGNMENT, "work_date")
-    dated = join_covering_ranges(worked, "work_date", in_force, how="left").drop("start_date", "end_date")
+    dated = join_covering_ranges(worked, "work_date", in_force).drop("start_date", "end_date")
     return attach(dated, plan_lines(snapshots, ASSIGNMENT), ["snapshot_date", *ASSIGNMENT]).selectExpr(
         "entry_id",
         "work_date",

@@ -40,8 +40,8 @@ def train_billable_model(entries: DataFrame, model_path: str) -> None:
     """Fit the model on raw entries with a readable flag, each once, and save it to a new folder."""
     # One blank example of each kind keeps the model defined when a kind, or everything, is absent.
     blanks = constant_rows(entries.sparkSession, [(True,), (False,)], "actual_billable BOOLEAN")
-    examples = _with_features(union_all([_examples(entries), blanks]), _FEATURES)
-    training = examples.select("features", F.col("actual_billable").cast("double").alias("label")).dropna()
+    examples = union_all([_examples(entries).where("actual_billable IS NOT NULL"), blanks])
+    training = _with_features(examples, _FEATURES).selectExpr("features", "double(actual_billable) AS label")
     with cached(training):
         model = LogisticRegression(regParam=0.0002, standardization=False, maxIter=25).fit(training)
     model.save(model_path)

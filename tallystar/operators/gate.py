@@ -1,6 +1,6 @@
 """The all-or-nothing gate for deliveries: a delivery loads whole or not at all."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.cleaning import ALLOCATION_NAMES, allocation_fault, any_missing, entry_fault
-from tallystar.operators.combine import attach, union_all
+from tallystar.operators.combine import union_all
 from tallystar.operators.facts import Star, build_star
 from tallystar.rules import ASSIGNMENT, DEFAULT_RULES, Rules
-from tallystar.runtime import cached
+from tallystar.runtime import cached, materialize
 from tallystar.sources.deliveries import parse_files
 from tallystar.sources.layouts import ALLOCATION_EXPORT, ENTRY_EXPORT
 
@@ -39,19 +39,28 @@ def judge_deliveries(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return _verdicts(*_parse_both(deliveries, rules), rules)
 
 
+def _to_scratch(verdicts: DataFrame) -> DataFrame:
+    return materialize(verdicts, "verdicts")
+
+
 @contextmanager
-def screened(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> Iterator[Intake]:
-    """Put deliveries through the gate. Within the block each file is parsed only once."""
-    allocations, entries = _parse_both(deliveries, rules)
-    verdicts = _verdicts(allocations, entries, rules)
-    accepted = verdicts.where("status = 'ok'").select("delivery_id")
-
-    def accepted_records(parsed: DataFrame) -> DataFrame:
-        records = parsed.where("is_record").drop("is_record", "file_fault")
-        return attach(records, accepted, ["delivery_id"], "left_semi")
-
-    with cached(allocations, entries, verdicts):
-        yield Intake(verdicts, accepted_records(allocations), accepted_records(entries), rules)
+def screened(
+    deliveries: DataFrame, rules: Rules = DEFAULT_RULES, store: Callable[[DataFrame], DataFrame] = _to_scratch
+) -> Iterator[Intake]:
+    """Put deliveries through the gate. Within the block each file is parsed only once.
+
+    Args:
+        store: Writes the verdicts and reads them back, so that all tables of a load rest on one decision.
+    """
+    parsed = _parse_both(deliveries, rules)
+    with cached(*parsed):
+        verdicts = store(_verdicts(*parsed, rules))
+        accepted = verdicts.where("status = 'ok'").select("delivery_id")
+        allocations, entries = (
+            records.where("is_record").drop("is_record", "file_fault").join(accepted, "delivery_id", "left_semi")
+            for records in parsed
+        )
+        yield Intake(verdicts, allocations, entries, rules)
 
 
 def _parse_both(deliveries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:

@@ -15,9 +15,10 @@ def running_total(
     only one subtotal per chunk meets in one task, to give each chunk its opening balance.
 
     Args:
-        chunk: A coarse, non-null form of the order that never decreases along it, such as the day of a time.
+        chunk: A coarse form of the order that never decreases along it, such as the day of a time.
     """
-    chunked = rows.withColumns({"_chunk": chunk, "_value": value})
+    # A struct is never null, so the join adds no filter to one side and both can share the input's shuffles.
+    chunked = rows.withColumns({"_chunk": F.struct(chunk), "_value": value})
     piece = [*keys, "_chunk"]
     group = Window.partitionBy(*keys)
     earlier_chunks = group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -37,21 +37,22 @@ def merge_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merged.drop("_stretch")
 
 
-def time_bin(day: str) -> Column:
-    """The month-long bin of a day. All days before the calendar share a bin, as do all after it."""
+def time_bin(day: str, bin_days: int = _BIN_DAYS) -> Column:
+    """The bin of a day. All days before the calendar share a bin, as do all after it."""
     clamped = F.least(F.greatest(day, F.lit(CALENDAR_START)), F.lit(CALENDAR_END))
-    return F.floor(F.unix_date(clamped) / _BIN_DAYS)
+    return F.floor(F.unix_date(clamped) / bin_days)
 
 
-def spread_over_bins(ranges: DataFrame) -> DataFrame:
-    """Repeat each range for every ``time_bin`` it touches: at most 127, even for an open end."""
-    return ranges.withColumn("time_bin", F.explode(F.sequence(time_bin("start_date"), time_bin("end_date"))))
+def spread_over_bins(ranges: DataFrame, bin_days: int = _BIN_DAYS) -> DataFrame:
+    """Repeat each range for every ``time_bin`` it touches. The calendar bounds their number, even for an open end."""
+    touched = F.sequence(time_bin("start_date", bin_days), time_bin("end_date", bin_days))
+    return ranges.withColumn("time_bin", F.explode(touched))
 
 
 def join_covering_ranges(
-    rows: DataFrame, day: str, ranges: DataFrame, keys: Sequence[str] = (), how: str = "inner"
+    rows: DataFrame, day: str, ranges: DataFrame, keys: Sequence[str] = (), bin_days: int = _BIN_DAYS
 ) -> DataFrame:
-    """Join each row to the ranges with its keys that cover its day.
+    """Left-join each row to the ranges with its keys that cover its day.
 
     The bin of the day is part of the equi-join, so a row is compared only with ranges near it in time.
     """
@@ -59,6 +60,6 @@ def join_covering_ranges(
     renamed = {key: f"_range_{key}" for key in keys}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     covers = F.col(day).between(F.col("start_date"), F.col("end_date"))
-    binned = spread_over_bins(ranges).withColumnsRenamed(renamed)
-    joined = rows.withColumn("time_bin", time_bin(day)).join(binned, [*matches, covers], how)
+    binned = spread_over_bins(ranges, bin_days).withColumnsRenamed(renamed)
+    joined = rows.withColumn("time_bin", time_bin(day, bin_days)).join(binned, [*matches, covers], "left")
     return joined.drop("time_bin", *renamed.values())

@@ -1,10 +1,12 @@
 """Checks that run before a load. Each has a form that reports and a form that raises.
 
-A report has one row per ``table_name``, ``column_name`` and ``check_name`` with its ``violations``, so its
-size depends on the declarations and never on the data.
+A report has at most one row per ``table_name``, ``column_name`` and ``check_name``, with its ``violations``,
+so the declarations bound its size however large the data is.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,13 +69,18 @@ def check_schemas(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -
 
 
 def null_violations(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
-    """Report the nulls in required columns, in one pass over each table."""
-    return union_all(
-        _report(
-            tables[spec.name],
-            {(spec.name, name, "not_null"): F.count_if(F.isnull(name)) for name in spec.required},
-        )
-        for spec in specs
+    """Report the required columns that hold nulls.
+
+    Faulty rows are filtered for, not counted in place, so Spark can skip every cached batch or Parquet row
+    group whose statistics show no null.
+    """
+    nulls = []
+    for spec in specs:
+        faulty = tables[spec.name].where(reduce(or_, map(F.isnull, spec.required)))
+        flags = faulty.select(*[F.isnull(name).alias(name) for name in spec.required])
+        nulls.append(flags.unpivot([], None, "column_name", "is_null").withColumn("table_name", F.lit(spec.name)))
+    return union_all(nulls).where("is_null").groupBy("table_name", "column_name").agg(
+        F.lit("not_null").alias("check_name"), F.count("*").alias("violations")
     )
 
 

@@ -9,7 +9,7 @@ from tallystar.operators.facts import build_star
 from tallystar.operators.gate import screened
 from tallystar.operators.validation import export_violations, require_clean
 from tallystar.plans.config import LoadConfig
-from tallystar.runtime import cached, shuffle_partitions
+from tallystar.runtime import cached, spread
 from tallystar.sources.csv_files import read_export
 from tallystar.sources.deliveries import read_delivery_folders
 from tallystar.sources.layouts import ALLOCATION_EXPORT, ENTRY_EXPORT
@@ -32,7 +32,7 @@ def run_load(spark: SparkSession, config: LoadConfig) -> StoredStar:
     warehouse = Warehouse(spark, config.database, config.location)
     stored = StoredStar(warehouse, config.fact_spec)
     if config.deliveries_table:
-        _load_deliveries(DELIVERIES.read_path(spark, config.deliveries_table), warehouse, stored, config)
+        _load_deliveries(spread(DELIVERIES.read_path(spark, config.deliveries_table)), warehouse, stored, config)
     elif config.deliveries_folder:
         _load_deliveries(read_delivery_folders(spark, config.deliveries_folder), warehouse, stored, config)
     else:
@@ -44,10 +44,7 @@ def run_load(spark: SparkSession, config: LoadConfig) -> StoredStar:
 def _load_exports(spark: SparkSession, stored: StoredStar, config: LoadConfig) -> None:
     rules = config.rules
     allocations = read_export(spark, config.allocations_csv, ALLOCATION_EXPORT, rules, config.multiline)
-    entries = read_export(spark, config.entries_csv, ENTRY_EXPORT, rules, config.multiline)
-    if config.multiline:
-        # Such a file is read by a single task; everything after reading need not be.
-        entries = entries.repartition(shuffle_partitions(spark))
+    entries = spread(read_export(spark, config.entries_csv, ENTRY_EXPORT, rules, config.multiline))
     with cached(allocations, entries):
         require_clean(export_violations(allocations, entries, rules))
         stored.load(build_star(allocations, entries, rules), config.mode)

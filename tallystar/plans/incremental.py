@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import month_start, quarter_start, utc_date
 from tallystar.functions.measures import logged_hours
 from tallystar.jobs import job
+from tallystar.operators.combine import constant_rows
 from tallystar.operators.facts import build_fact
-from tallystar.sources.tables import read_exports
+from tallystar.sources.tables import read_exports_spread
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT, TableSpec
 from tallystar.warehouse.tables import Warehouse
 
@@ -31,34 +32,43 @@ class IncrementalFact:
         self.facts = warehouse.table(fact_spec.sliced_by("load_no"))
         self.loads = warehouse.table(FACT_LOADS)
 
-    def append_new(self, allocations: DataFrame, entries: DataFrame) -> int:
-        """Load the entries beyond the stored mark, one UTC quarter at a time; return the number of loads."""
+    def append_new(self, allocations: DataFrame, entries: DataFrame, max_loads: int | None = None) -> int:
+        """Load the entries beyond the stored mark, as one load per UTC quarter; return the number of loads.
+
+        The loads of one run share a single join and write, so catching up costs one pass over the backlog.
+
+        Args:
+            max_loads: Take only so many quarters, the oldest, and leave the others to the next run.
+        """
         done, mark = self.loads.read().agg(F.count("*"), F.max(F.unix_micros("loaded_through"))).first()
-        backlog = _logged_after(entries, mark).groupBy(quarter_start(utc_date("logged_at")))
-        quarters = sorted(backlog.agg(F.max(F.unix_micros("logged_at"))).collect())
-        for load_no, (quarter, through) in enumerate(quarters, start=done):
-            due = _logged_after(entries, mark).where(F.col("logged_at") <= F.timestamp_micros(F.lit(through)))
-            self.facts.overwrite_slice(build_fact(allocations, due), load_no)
-            record = self.spark.sql("SELECT ?, ?, timestamp_micros(?)", [load_no, quarter, through])
-            self.loads.append(record.toDF(*FACT_LOADS.schema.names))
-            mark = through
-        return len(quarters)
+        logged_at, quarter = F.col("logged_at"), quarter_start(utc_date("logged_at"))
+        backlog = entries if mark is None else entries.where(logged_at > F.timestamp_micros(F.lit(mark)))
+        due = sorted(backlog.groupBy(quarter).agg(F.max(F.unix_micros(logged_at))).collect())[:max_loads]
+        if not due:
+            return 0
+        for unrecorded in [load_no for load_no in self.facts.slices() if int(load_no) >= done]:
+            self.facts.drop_slice(unrecorded)
+
+        numbered = [(load_no, *load) for load_no, load in enumerate(due, start=done)]
+        loads = constant_rows(self.spark, numbered, "load_no BIGINT, load_quarter_start DATE, micros BIGINT")
+        _, new_mark = due[-1]
+        taken = backlog.where(logged_at <= F.timestamp_micros(F.lit(new_mark)))
+        labelled = taken.join(F.broadcast(loads), quarter == F.col("load_quarter_start"))
+        self.facts.overwrite_partitions(build_fact(allocations, labelled, keep=["load_no"]))
+        self.loads.append(loads.withColumn("loaded_through", F.timestamp_micros("micros")))
+        return len(due)
 
     def read(self) -> DataFrame:
         """The facts of all recorded loads, each with the columns of its load."""
         return self.facts.read().join(self.loads.read(), "load_no")
 
 
-def _logged_after(entries: DataFrame, micros: int | None) -> DataFrame:
-    if micros is None:
-        return entries
-    return entries.where(F.col("logged_at") > F.timestamp_micros(F.lit(micros)))
-
-
 @job
 def incremental_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the fact quarter by quarter of logging time, and show which months each load reached."""
+    """Append the fact as one load per quarter of logging time, a year per run, and show what each reached."""
     stored = IncrementalFact(Warehouse.scratch(spark, "incremental"), MONTHLY_FACT)
-    stored.append_new(*read_exports(spark, data_dir))
+    allocations, entries = read_exports_spread(spark, data_dir)
+    while stored.append_new(allocations, entries, max_loads=4):
+        pass
     by_load_and_month = stored.read().groupBy("load_quarter_start", month_start("date"))
     return by_load_and_month.agg(F.count("*").alias("fact_rows"), logged_hours())

@@ -7,6 +7,7 @@ from tallystar.functions.keys import fingerprint, surrogate_key
 from tallystar.jobs import job
 from tallystar.operators.combine import attach, union_all
 from tallystar.operators.gate import Intake, judge_deliveries, screened
+from tallystar.runtime import spread
 from tallystar.sources.arrivals import split_by_arrival
 from tallystar.sources.deliveries import header_drift, scan_files
 from tallystar.sources.layouts import ALLOCATION_EXPORT, ENTRY_EXPORT
@@ -57,12 +58,13 @@ def delivered_members(intake: Intake) -> DataFrame:
     """The dimension members that accepted deliveries name, with when they did so first and last."""
     sources = {"allocations": intake.allocations, "entries": intake.entries}
     mentions = union_all(
-        sources[dimension.source].select(
-            F.lit(dimension.name).alias("dimension"),
-            F.col(dimension.source_column).alias("member_name"),
+        records.unpivot(
             "received_at",
+            [F.col(each.source_column).alias(each.name) for each in NAME_DIMENSIONS if each.source == source],
+            "dimension",
+            "member_name",
         )
-        for dimension in NAME_DIMENSIONS
+        for source, records in sources.items()
     )
     return mentions.groupBy("dimension", "member_name").agg(
         surrogate_key("member_name", intake.rules).alias("member_id"),
@@ -84,13 +86,13 @@ def merge_members(members: KeyedTable, deliveries: DataFrame) -> None:
 @job
 def scan_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound allocation files, each read by its own header."""
-    return scan_files(DELIVERIES.read(spark, data_dir), ALLOCATION_EXPORT)
+    return scan_files(spread(DELIVERIES.read(spark, data_dir)), ALLOCATION_EXPORT)
 
 
 @job
 def scan_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound time-entry files, each read by its own header, with notes intact."""
-    return scan_files(DELIVERIES.read(spark, data_dir), ENTRY_EXPORT)
+    return scan_files(spread(DELIVERIES.read(spark, data_dir)), ENTRY_EXPORT)
 
 
 @job
@@ -102,7 +104,7 @@ def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery may load, or else its first failure."""
-    return judge_deliveries(DELIVERIES.read(spark, data_dir))
+    return judge_deliveries(spread(DELIVERIES.read(spark, data_dir)))
 
 
 @job
@@ -119,5 +121,5 @@ def merge_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     members = KeyedTable(Warehouse.scratch(spark, "members"), DIMENSION_MEMBERS)
     (loads,) = split_by_arrival(spark, data_dir, [DELIVERIES])
     for deliveries in loads:
-        merge_members(members, deliveries)
+        merge_members(members, spread(deliveries))
     return members.read()

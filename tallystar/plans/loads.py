@@ -10,8 +10,8 @@ from tallystar.operators.changes import current_entries
 from tallystar.operators.combine import union_all
 from tallystar.operators.facts import build_star
 from tallystar.operators.quarantine import rejected_allocations, rejected_entries
-from tallystar.runtime import run_together
-from tallystar.sources.tables import ENTRY_CHANGES, TIME_ENTRIES, read_exports
+from tallystar.runtime import run_together, spread
+from tallystar.sources.tables import ENTRY_CHANGES, TIME_ENTRIES, read_exports, read_exports_spread
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT, TableSpec
 from tallystar.warehouse.star import StoredStar, validated
 from tallystar.warehouse.tables import Table, Warehouse
@@ -45,7 +45,7 @@ def load_leniently(
 def load_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the star to a new database twice, and summarise the tables: appends never remove repeats."""
     stored = StoredStar(Warehouse.scratch(spark, "star"))
-    with validated(build_star(*read_exports(spark, data_dir))) as star:
+    with validated(build_star(*read_exports_spread(spark, data_dir))) as star:
         stored.write(star)
         stored.write(star)
     return stored.summary()
@@ -55,7 +55,7 @@ def load_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from dirty exports, and return the rows that were set aside with their reasons."""
     warehouse = Warehouse.scratch(spark, "star")
-    quarantine = load_leniently(warehouse, *read_exports(spark, data_dir), MONTHLY_FACT)
+    quarantine = load_leniently(warehouse, *read_exports_spread(spark, data_dir), MONTHLY_FACT)
     return quarantine.read().select("source_table", "entry_id", "client", "project", "person", "reason")
 
 
@@ -64,7 +64,7 @@ def refresh_star_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, replace it by that of the entries as edited since, and summarise the tables."""
     allocations, entries = read_exports(spark, data_dir)
     stored = StoredStar(Warehouse.scratch(spark, "star"), MONTHLY_FACT)
-    stored.load(build_star(allocations, entries))
+    stored.load(build_star(allocations, spread(entries)))
     edited = current_entries(entries, ENTRY_CHANGES.read(spark, data_dir))
     stored.load(build_star(allocations, edited), mode="overwrite")
     return stored.summary()

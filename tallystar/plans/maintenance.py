@@ -13,7 +13,7 @@ from tallystar.operators.changes import first_versions, live, newer_versions, re
 from tallystar.operators.combine import constant_rows
 from tallystar.operators.facts import build_fact
 from tallystar.runtime import cached
-from tallystar.sources.tables import ENTRY_CHANGES, read_exports
+from tallystar.sources.tables import ENTRY_CHANGES, read_exports, read_exports_spread
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT
 from tallystar.warehouse.tables import Table, Warehouse
 
@@ -81,7 +81,7 @@ def fact_partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by day, rewrite it as clustered monthly partitions, and summarise each month."""
     warehouse = Warehouse.scratch(spark, "compaction")
     daily = warehouse.table(FACT)
-    daily.append(build_fact(*read_exports(spark, data_dir)))
+    daily.append(build_fact(*read_exports_spread(spark, data_dir)))
     return compact_by_month(warehouse, daily).read().groupBy("month_start").agg(
         F.count("*").alias("fact_rows"),
         F.size(F.collect_set("date")).cast("long").alias("work_days"),

@@ -9,14 +9,14 @@ from tallystar.operators.cleaning import ALLOCATION_NAMES, ALLOCATION_READERS, E
 from tallystar.operators.dimensions import build_dimension, dimension_tables, resolve_ids, stack_members
 from tallystar.operators.facts import build_fact, build_star, match_entries
 from tallystar.operators.validation import allocations_without_entries, check_schemas, export_violations
-from tallystar.sources.tables import ALLOCATIONS, TIME_ENTRIES, read_exports
+from tallystar.sources.tables import ALLOCATIONS, TIME_ENTRIES, read_exports, read_exports_spread
 from tallystar.warehouse.specs import CLIENTS, PERSONS, PROJECTS, ROLES, STAR_TABLES, TASKS
 
 
 @job
 def fact_work_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who logged how many hours, on which task and day, against which allocation."""
-    return build_fact(*read_exports(spark, data_dir))
+    return build_fact(*read_exports_spread(spark, data_dir))
 
 
 @job

@@ -12,7 +12,7 @@ from tallystar.functions.measures import logged_hours
 from tallystar.jobs import job
 from tallystar.operators.facts import Star, build_star
 from tallystar.runtime import run_together
-from tallystar.sources.tables import read_exports
+from tallystar.sources.tables import read_exports_spread
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT, NAME_DIMENSIONS, TableSpec
 from tallystar.warehouse.star import StoredStar, validated
 from tallystar.warehouse.tables import Warehouse
@@ -46,28 +46,28 @@ class ResumableLoad:
         finished = {row.step for row in self.journal.read().collect()}
         if _CLAIMED not in finished:
             self._perform(_CLAIMED, self._require_empty)
-        phases = [self._dimension_writes(star), self._fact_writes(star[FACT.name])]
-        due = [step for writes in phases for step in writes if step not in finished][:max_writes]
-        dimensions, facts = (
-            [partial(self._perform, step, writes[step]) for step in due if step in writes] for writes in phases
-        )
-        run_together(self.spark, dimensions)
-        for write in facts:
-            write()
-        return due
+        performed = []
+        for phase in (self._dimension_writes, self._fact_writes):
+            allowed = None if max_writes is None else max_writes - len(performed)
+            writes = phase(star) if allowed != 0 else {}
+            due = [step for step in writes if step not in finished][:allowed]
+            run_together(self.spark, [partial(self._perform, step, writes[step]) for step in due])
+            performed += due
+        return performed
 
     def _dimension_writes(self, star: Star) -> Writes:
         tables = self.stored.dimensions
         return {table.spec.name: partial(table.overwrite, star[table.spec.name]) for table in tables}
 
-    def _fact_writes(self, fact: DataFrame) -> Writes:
-        year_of_fact = F.year("date")
+    def _fact_writes(self, star: Star) -> Writes:
+        fact, year_of_fact = star[FACT.name], F.year("date")
         years = sorted(fact.agg(F.collect_set(year_of_fact)).first()[0])
         write = self.stored.fact.overwrite_partitions
         return {f"{FACT.name}/{year}": partial(write, fact.where(year_of_fact == year)) for year in years}
 
     def _require_empty(self) -> None:
-        if filled := [name for name, rows in self.stored.read().items() if not rows.isEmpty()]:
+        tables = self.stored.read().items()
+        if filled := [name for name, rows in tables if rows.inputFiles() and not rows.isEmpty()]:
             raise ValidationError(f"A resumable load would replace the rows already in {', '.join(filled)}")
 
     def _perform(self, step: str, action: Callable[[], None]) -> None:
@@ -100,7 +100,7 @@ def daily_control_totals(star: Star) -> DataFrame:
 def resume_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star with a stop halfway through its dimensions, restart, and give daily control totals."""
     warehouse = Warehouse.scratch(spark, "star")
-    with validated(build_star(*read_exports(spark, data_dir))) as star:
+    with validated(build_star(*read_exports_spread(spark, data_dir))) as star:
         ResumableLoad(warehouse, MONTHLY_FACT).run(star, max_writes=3)
         restarted = ResumableLoad(warehouse, MONTHLY_FACT)
         restarted.run(star)

@@ -3,52 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import earliest_date, latest_date
 from tallystar.jobs import job
-from tallystar.operators.cleaning import unique_entries, valid_allocations, valid_entries
-from tallystar.operators.combine import attach, union_all
+from tallystar.operators.cleaning import unique_entries, valid_allocations
+from tallystar.operators.combine import union_all
 from tallystar.operators.ranges import join_covering_ranges
 from tallystar.rules import ASSIGNMENT
 from tallystar.sources.tables import read_exports
 
-_DAY = [*ASSIGNMENT, "work_date"]
+# The first and last territory of every assignment are open-ended, so narrow bins would repeat them too often.
+_TERRITORY_BIN_DAYS = 512
 
 
-def nearest_bookings(allocations: DataFrame, days: DataFrame) -> DataFrame:
-    """For each assignment and ``work_date``, the ``booking`` that covers the day or else lies nearest to it.
+def booking_territories(allocations: DataFrame) -> DataFrame:
+    """Cut each assignment's timeline into disjoint ranges, each with the ``booking`` that is nearest there.
 
-    Ties go to the latest start, then the earliest end, then the smallest role. Covering bookings come from
-    a binned range join. For the other days, bookings are laid on the assignment's timeline at both their
-    ends and carried forward and backward. A day is thus never compared with all of an assignment's bookings.
+    Ties go to the latest start, then the earliest end, then the smallest role. The choice changes only where
+    a booking starts, after one ends, or halfway through a gap, so it can be made from the plan alone.
     """
     forward = valid_allocations(allocations).where("start_date <= end_date")
     ranges = forward.select(*ASSIGNMENT, "start_date", "end_date", "job_role").distinct()
     # Its fields are in tie-breaking order, so the smallest booking is the preferred one.
     booking = F.struct((-F.unix_date("start_date")).alias("recency"), "end_date", "job_role", "start_date")
 
-    worked = join_covering_ranges(days, "work_date", ranges, ASSIGNMENT, "left").select(
-        *_DAY, F.when(F.isnotnull("job_role"), booking).alias("covering"), F.lit(True).alias("is_worked")
-    )
-    starts = ranges.select(*ASSIGNMENT, F.col("start_date").alias("work_date"), booking.alias("starting"))
-    ends = ranges.select(*ASSIGNMENT, F.col("end_date").alias("work_date"), booking.alias("ending"))
-    timeline = union_all([worked, starts, ends]).groupBy(*_DAY).agg(
-        *[F.min(name).alias(name) for name in ("covering", "starting", "ending", "is_worked")]
+    starts = ranges.select(*ASSIGNMENT, F.col("start_date").alias("day"))
+    ends = ranges.select(*ASSIGNMENT, F.date_add("end_date", 1).alias("day"), booking.alias("ended"))
+    turns = union_all([starts, ends]).groupBy(*ASSIGNMENT, "day").agg(F.min("ended").alias("ended"))
+    covered = join_covering_ranges(turns, "day", ranges, ASSIGNMENT).groupBy(*turns.columns).agg(
+        F.min(F.when(F.isnotnull("job_role"), booking)).alias("covering")
     )
 
-    assignment = Window.partitionBy(*ASSIGNMENT)
-    around = timeline.withColumns(
-        {
-            "ended": F.last("ending", ignorenulls=True).over(assignment.orderBy("work_date")),
-            "coming": F.last("starting", ignorenulls=True).over(assignment.orderBy(F.desc("work_date"))),
-        }
+    timeline = Window.partitionBy(*ASSIGNMENT).orderBy("day")
+    previous_day = F.lag("day").over(timeline)
+    reach_into_gap = F.ceil(F.datediff("day", previous_day) / 2).cast("int")
+    opens = (
+        F.when(previous_day.isNull(), earliest_date())
+        .when(F.lag("covering").over(timeline).isNull(), F.date_sub("day", reach_into_gap))
+        .otherwise(F.col("day"))
+    )
+    closes = F.coalesce(F.date_sub(F.lead("start_date").over(timeline), 1), latest_date())
+    territories = covered.withColumn("start_date", opens).select(
+        *ASSIGNMENT, "start_date", closes.alias("end_date"), F.coalesce("covering", "ended").alias("booking")
     )
-    ended_is_nearer = F.datediff("work_date", "ended.end_date") < F.datediff("coming.start_date", "work_date")
-    nearest = F.coalesce("covering", F.when(ended_is_nearer, F.col("ended")), "coming", "ended")
-    return around.where("is_worked").select(*_DAY, nearest.alias("booking"))
+    return territories.where("start_date <= end_date")
 
 
 def attribute_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
     """Each valid entry once, with its nearest allocation and how far outside that it lies."""
-    bookings = nearest_bookings(allocations, valid_entries(entries).select(*_DAY).distinct())
+    worked = unique_entries(entries, *ASSIGNMENT, "work_date", "hours_logged")
+    placed = join_covering_ranges(
+        worked, "work_date", booking_territories(allocations), ASSIGNMENT, _TERRITORY_BIN_DAYS
+    )
     early, late = F.datediff("booking.start_date", "work_date"), F.datediff("work_date", "booking.end_date")
     placement = (
         F.when(F.isnull("booking"), "unallocated")
@@ -56,7 +61,7 @@ def attribute_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
         .when(late > 0, "after_end")
         .otherwise("inside")
     )
-    return attach(unique_entries(entries, *_DAY, "hours_logged"), bookings, _DAY).select(
+    return placed.select(
         "entry_id",
         "hours_logged",
         "booking.job_role",

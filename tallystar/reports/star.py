@@ -9,9 +9,9 @@ from tallystar.jobs import job
 from tallystar.operators.combine import attach, constant_rows, union_all
 from tallystar.operators.dimensions import resolve_names
 from tallystar.operators.facts import Star, build_star, fact_totals
-from tallystar.runtime import scratch_folder
+from tallystar.runtime import materialize, scratch_folder
 from tallystar.sources.csv_files import read_report, write_report
-from tallystar.sources.tables import read_exports
+from tallystar.sources.tables import read_exports, read_exports_spread
 from tallystar.warehouse.specs import FACT, TableSpec
 
 WORK_REPORT = TableSpec(
@@ -60,7 +60,8 @@ def task_mix(allocations: DataFrame, entries: DataFrame) -> DataFrame:
     facts = fact_totals(
         allocations, entries, [F.col("task").alias("assigned_task")], [F.col("task").alias("task_action")]
     )
-    pairs = facts.groupBy("assigned_task", "task_action").agg(*_totals("fact_rows", "hours_logged"))
+    by_pair = facts.groupBy("assigned_task", "task_action")
+    pairs = materialize(by_pair.agg(*_totals("fact_rows", "hours_logged")), "task_pairs")
     planned = pairs.groupBy("assigned_task").agg(F.sum("hours_logged").alias("all_hours"))
     return attach(pairs, planned, ["assigned_task"]).select(
         *pairs.columns, share(F.col("hours_logged"), F.col("all_hours")).alias("hours_share")
@@ -71,7 +72,7 @@ def task_mix(allocations: DataFrame, entries: DataFrame) -> DataFrame:
 def work_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star as a flat CSV report of names, dates and hours, and read the files back."""
     path = scratch_folder(spark, WORK_REPORT.name)
-    export_work_report(build_star(*read_exports(spark, data_dir)), path)
+    export_work_report(build_star(*read_exports_spread(spark, data_dir)), path)
     return read_report(spark, path, WORK_REPORT.columns)
 
 

@@ -16,7 +16,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,11 +27,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def prefer_settings(spark: SparkSession, settings: Mapping[str, object]) -> None:
-    """Apply those of the settings that the session's owner has not set."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Tune the session for the length of a block, unless its owner has chosen a value for the setting."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -40,6 +45,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer splits than that. A large scan stays as it is.
+
+    This pays only before work that costs much more per row than a shuffle, such as hashing or splitting CSV.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, below ``spark.checkpoint.dir``.
 
@@ -75,8 +89,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep frames cached for the length of a block. Their lineage stays, so lost blocks are recomputed."""
-    for frame in frames:
-        frame.persist()
+    # Otherwise a cached frame keeps all its shuffle partitions, and a small table gets a file for each.
+    with preferring(frames[0].sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        for frame in frames:
+            frame.persist()
     try:
         yield
     finally:

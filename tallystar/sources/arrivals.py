@@ -14,10 +14,10 @@ def split_by_arrival(
     spark: SparkSession, data_dir: str, sources: Sequence[SourceTable], periods: int = 2
 ) -> list[list[DataFrame]]:
     """For each table, all its rows in equally long periods, oldest first. The tables share the periods."""
-    tables = [(source.read(spark, data_dir), F.unix_micros(source.arrived_at)) for source in sources]
-    times = union_all(rows.select(arrival.alias("micros")) for rows, arrival in tables)
+    tables = [(source.read(spark, data_dir), F.col(source.arrived_at)) for source in sources]
+    times = union_all(rows.select(F.unix_micros(arrival).alias("micros")) for rows, arrival in tables)
     first, last = (bound or 0 for bound in times.agg(F.min("micros"), F.max("micros")).first())
-    cuts = [first + (last + 1 - first) * period // periods for period in range(periods + 1)]
+    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // periods)) for step in range(periods + 1)]
     return [
         [rows.where((arrival >= start) & (arrival < end)) for start, end in pairwise(cuts)]
         for rows, arrival in tables

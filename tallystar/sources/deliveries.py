@@ -95,4 +95,6 @@ def _absent_names(header: Column, layout: ExportLayout) -> Column:
 
 
 def _is_wider(record: Column, header: Column) -> Column:
-    return F.size(csv_text.raw_fields(record)) > F.size(header)
+    """Whether a record has more fields than the header. Counting its commas settles that for most."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return (commas >= F.size(header)) & (F.size(csv_text.raw_fields(record)) > F.size(header))

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.runtime import spread
+
 ALLOCATION_COLUMNS = [
     "client", "project", "job_role", "person", "task", "start_date", "end_date", "estimated_hours",
 ]
@@ -33,9 +35,10 @@ class SourceTable:
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(path)
 
-    def stream(self, spark: SparkSession, landing_folder: str, **options: str) -> DataFrame:
-        """The rows of the Parquet files that land in a folder, as a stream."""
-        return spark.readStream.schema(self.schema).options(**options).parquet(landing_folder)
+    def stream(self, spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
+        """The table as a stream: the files that are there, and then each one that lands."""
+        # The file source takes a plain path only if it is a folder; a glob may also match a single file.
+        return spark.readStream.schema(self.schema).options(**options).parquet(f"{data_dir}/{self.name}.{{parquet}}")
 
 
 ALLOCATIONS = SourceTable("allocations", ALLOCATION_TEXT)
@@ -56,3 +59,9 @@ DELIVERIES = SourceTable(
 def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two tables that most jobs start from: raw allocations and raw time entries."""
     return ALLOCATIONS.read(spark, data_dir), TIME_ENTRIES.read(spark, data_dir)
+
+
+def read_exports_spread(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """As ``read_exports``, for jobs that hash every entry and so need all cores even for a small table."""
+    allocations, entries = read_exports(spark, data_dir)
+    return allocations, spread(entries)

@@ -43,6 +43,7 @@ class BudgetAlerts(StreamJob):
     """
 
     sources = (TIME_ENTRIES,)
+    fixed_tables = (ALLOCATIONS,)
 
     def __init__(self, warehouse: Warehouse, allocations: DataFrame, thresholds: tuple[int, ...] = (75, 100)):
         super().__init__(warehouse)
@@ -93,4 +94,4 @@ class BudgetAlerts(StreamJob):
 @job
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when an assignment's logged hours reach 75 and 100 percent of its estimate."""
-    return BudgetAlerts(Warehouse.scratch(spark, "stream"), ALLOCATIONS.read(spark, data_dir)).backfill(data_dir)
+    return BudgetAlerts.replay(spark, data_dir)

@@ -7,23 +7,36 @@ itself: nothing is lost or doubled.
 """
 
 from abc import ABC, abstractmethod
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.runtime import scratch_folder
+from tallystar.runtime import scratch_folder, spread
 from tallystar.sources.arrivals import split_by_arrival
 from tallystar.sources.tables import SourceTable
 from tallystar.warehouse.tables import Warehouse
 
 
 class StreamJob(ABC):
-    """A job that keeps tables current. It needs a database and a checkpoint folder of its own, for good."""
+    """A job that keeps tables current. It needs a database of its own, in which it also saves its progress.
+
+    Attributes:
+        sources: The tables that it reads as streams.
+        fixed_tables: The tables that its constructor takes after the warehouse.
+    """
 
     sources: tuple[SourceTable, ...]
+    fixed_tables: tuple[SourceTable, ...] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
+        self.checkpoint = f"{warehouse.folder()}/_checkpoint"
+
+    @classmethod
+    def open(cls, warehouse: Warehouse, data_dir: str) -> Self:
+        """The job, with its fixed tables taken from a data folder."""
+        return cls(warehouse, *[table.read(warehouse.spark, data_dir) for table in cls.fixed_tables])
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Shape the streams of ``sources`` into one. Columns dropped here are never read from the files."""
@@ -38,22 +51,35 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What is stored so far."""
 
-    def start(self, *streams: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Continue from the checkpoint: at an interval such as ``1 minute``, or until nothing is waiting."""
+    def start(self, data_dir: str, every: str | None = None, **read_options: str) -> StreamingQuery:
+        """Process the files of a data folder that earlier runs have not.
+
+        Args:
+            every: An interval such as ``1 minute`` to keep watching; by default stop when nothing is waiting.
+            read_options: Options of Spark's file source, such as ``maxBytesPerTrigger``.
+        """
+        streams = [source.stream(self.spark, data_dir, **read_options) for source in self.sources]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.process)
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    @classmethod
+    def catch_up(cls, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Stream the tables of a data folder, where they lie, into a new database and return the result."""
+        stream_job = cls.open(Warehouse.scratch(spark, "stream"), data_dir)
+        stream_job.start(data_dir).awaitTermination()
+        return stream_job.result()
 
-    def backfill(self, data_dir: str, periods: int = 2) -> DataFrame:
-        """Stream the stored tables of a data folder through the job, and return its result.
+    @classmethod
+    def replay(cls, spark: SparkSession, data_dir: str, periods: int = 2) -> DataFrame:
+        """As ``catch_up``, but in order of arrival, as a series of scheduled runs would have seen the rows.
 
-        The rows land period by period in order of arrival. After each period the query stops, and for the
-        next it is started anew from its checkpoint.
+        The rows land period by period. After each the query stops, and the next run starts from saved progress.
         """
-        folder = scratch_folder(self.spark, "backfill")
-        for arrivals in zip(*split_by_arrival(self.spark, data_dir, self.sources, periods)):
-            for source, rows in zip(self.sources, arrivals):
-                rows.write.mode("append").parquet(source.path(folder))
-            streams = [source.stream(self.spark, source.path(folder)) for source in self.sources]
-            self.start(*streams, checkpoint=f"{folder}/checkpoint").awaitTermination()
-        return self.result()
+        warehouse, landing = Warehouse.scratch(spark, "stream"), scratch_folder(spark, "landing")
+        for arrivals in zip(*split_by_arrival(spark, data_dir, cls.sources, periods)):
+            for source, rows in zip(cls.sources, arrivals):
+                spread(rows).write.mode("append").parquet(source.path(landing))
+            stream_job = cls.open(warehouse, data_dir)
+            stream_job.start(landing).awaitTermination()
+        return stream_job.result()

@@ -140,10 +140,10 @@ class QuickCorrections(StreamJob):
 @job
 def stream_logging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each person's entries into sittings, to spot timesheets filled in afterwards in bulk."""
-    return LoggingSessions(Warehouse.scratch(spark, "stream")).backfill(data_dir)
+    return LoggingSessions.catch_up(spark, data_dir)
 
 
 @job
 def stream_quick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the entry stream with the change stream to catch entries edited or deleted within a day."""
-    return QuickCorrections(Warehouse.scratch(spark, "stream")).backfill(data_dir)
+    return QuickCorrections.catch_up(spark, data_dir)

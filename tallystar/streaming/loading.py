@@ -44,12 +44,15 @@ class DeliveryLoad(StreamJob):
         self.fact = warehouse.table(fact_spec.with_columns("delivery_id BIGINT NOT NULL").sliced_by("batch_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with screened(batch) as intake:
+        def store(verdicts: DataFrame) -> DataFrame:
+            self.verdicts.overwrite_slice(verdicts, batch_id)
+            return self.verdicts.read().where(F.col("batch_id") == batch_id)
+
+        with screened(batch, store=store) as intake:
             star = intake.star()
             additions = [partial(_add_members, table, star[table.spec.name], batch_id) for table in self.dimensions]
             run_together(batch.sparkSession, additions)
             self.fact.overwrite_slice(star[FACT.name], batch_id)
-            self.verdicts.overwrite_slice(intake.verdicts, batch_id)
 
     def result(self) -> DataFrame:
         """Each delivery's status, with the rows, keys and hours of the facts stored for it."""
@@ -70,6 +73,7 @@ class FactLoad(StreamJob):
     """Appends the facts of arriving entries, and quarantines the entries that are invalid or unmatched."""
 
     sources = (TIME_ENTRIES,)
+    fixed_tables = (ALLOCATIONS,)
 
     def __init__(self, warehouse: Warehouse, allocations: DataFrame, fact_spec: TableSpec = MONTHLY_FACT):
         super().__init__(warehouse)
@@ -130,22 +134,22 @@ class TaskDimension(StreamJob):
 @job
 def stream_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load CSV deliveries into the star as they arrive, each exactly once."""
-    return DeliveryLoad(Warehouse.scratch(spark, "stream")).backfill(data_dir)
+    return DeliveryLoad.replay(spark, data_dir)
 
 
 @job
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact continuously from arriving time entries and the current plan."""
-    return FactLoad(Warehouse.scratch(spark, "stream"), ALLOCATIONS.read(spark, data_dir)).backfill(data_dir)
+    return FactLoad.replay(spark, data_dir)
 
 
 @job
 def stream_dedupe_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the rows that overlapping exports send again, before they reach an appending load."""
-    return EntryDeduplication(Warehouse.scratch(spark, "stream")).backfill(data_dir)
+    return EntryDeduplication.replay(spark, data_dir)
 
 
 @job
 def stream_task_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the task dimension current as time entries bring new task names."""
-    return TaskDimension(Warehouse.scratch(spark, "stream")).backfill(data_dir)
+    return TaskDimension.replay(spark, data_dir)

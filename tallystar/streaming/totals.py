@@ -10,6 +10,7 @@ from tallystar.operators.changes import live, newer_versions
 from tallystar.operators.cleaning import graded_entries, planned_assignments, valid_entries
 from tallystar.operators.combine import attach
 from tallystar.rules import ASSIGNMENT, CLIENT_PROJECT
+from tallystar.runtime import cached
 from tallystar.sources.tables import ALLOCATIONS, ENTRY_CHANGES, TIME_ENTRIES
 from tallystar.streaming.arrivals import entry_log
 from tallystar.streaming.base import StreamJob
@@ -72,6 +73,7 @@ class NetProjectHours(StreamJob):
     """
 
     sources = (ENTRY_CHANGES,)
+    fixed_tables = (TIME_ENTRIES,)
 
     def __init__(self, warehouse: Warehouse, starting_entries: DataFrame):
         super().__init__(warehouse)
@@ -85,11 +87,12 @@ class NetProjectHours(StreamJob):
         revision = batch_id + 1
         known = self.entries.versions.read(before=revision)
         newer = newer_versions(known, batch)
-        replaced = known.join(newer, "entry_id", "left_semi")
-        moves = newer.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-        self.entries.versions.upsert(newer, revision)
-        totals = self.totals.combined(_net_hours(moves), _ADD_HOURS, revision)
-        self.totals.upsert(totals.where("entry_count > 0"), revision, removed=totals.where("entry_count = 0"))
+        with cached(newer):
+            replaced = known.join(newer, "entry_id", "left_semi")
+            moves = newer.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+            totals = self.totals.combined(_net_hours(moves), _ADD_HOURS, revision)
+            self.totals.upsert(totals.where("entry_count > 0"), revision, removed=totals.where("entry_count = 0"))
+            self.entries.versions.upsert(newer, revision)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -105,6 +108,7 @@ class QualityMonitor(StreamJob):
     """Counts, in seven-day windows that slide by a day, the arriving rows that would miss the fact."""
 
     sources = (TIME_ENTRIES,)
+    fixed_tables = (ALLOCATIONS,)
 
     def __init__(self, warehouse: Warehouse, allocations: DataFrame):
         super().__init__(warehouse)
@@ -135,18 +139,16 @@ class QualityMonitor(StreamJob):
 @job
 def stream_daily_client_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live daily totals per client, correcting past days when late entries arrive."""
-    return DailyClientHours(Warehouse.scratch(spark, "stream")).backfill(data_dir)
+    return DailyClientHours.replay(spark, data_dir)
 
 
 @job
 def stream_net_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep project totals right under a live feed of inserts, edits and deletes."""
-    entries = TIME_ENTRIES.read(spark, data_dir)
-    return NetProjectHours(Warehouse.scratch(spark, "stream"), entries).backfill(data_dir)
+    return NetProjectHours.replay(spark, data_dir)
 
 
 @job
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor, over sliding windows, the share of arriving entries that would miss the fact."""
-    allocations = ALLOCATIONS.read(spark, data_dir)
-    return QualityMonitor(Warehouse.scratch(spark, "stream"), allocations).backfill(data_dir)
+    return QualityMonitor.catch_up(spark, data_dir)

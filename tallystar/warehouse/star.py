@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.measures import total
-from tallystar.operators.combine import union_all
+from tallystar.operators.combine import constant_rows, union_all
 from tallystar.operators.facts import Star
 from tallystar.operators.validation import check_schemas, null_violations, require_clean
 from tallystar.runtime import cached, run_together
@@ -55,16 +55,15 @@ class StoredStar:
 
     def summary(self) -> DataFrame:
         """Per stored table: its rows, its different keys, and the least and greatest key."""
-        return union_all(_key_summary(table) for table in [*self.dimensions, self.fact])
-
-
-def _key_summary(table: Table) -> DataFrame:
-    (key,) = table.spec.key
-    keys = table.read().groupBy(F.col(key).cast("string").alias("key")).count()
-    return keys.agg(
-        F.lit(table.spec.name).alias("table_name"),
-        total("count").alias("row_count"),
-        F.count("*").alias("distinct_keys"),
-        F.min("key").alias("min_key"),
-        F.max("key").alias("max_key"),
-    )
+        tables = [*self.dimensions, self.fact]
+        keys = union_all(
+            table.read().select(F.lit(table.spec.name), F.col(*table.spec.key).cast("string")).toDF("table_name", "key")
+            for table in tables
+        )
+        names = constant_rows(self.spark, [(table.spec.name,) for table in tables], "table_name STRING")
+        return union_all([keys.groupBy("table_name", "key").count(), names]).groupBy("table_name").agg(
+            total("count").alias("row_count"),
+            F.count("key").alias("distinct_keys"),
+            F.min("key").alias("min_key"),
+            F.max("key").alias("max_key"),
+        )

@@ -1,15 +1,20 @@
 """Parquet tables in the Spark catalog, created and written according to their declarations."""
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.quoting import identifier, literal
 from tallystar.operators.combine import constant_rows
-from tallystar.runtime import path_exists, prefer_settings, scratch_folder
+from tallystar.runtime import path_exists, preferring, scratch_folder
 from tallystar.warehouse.specs import TableSpec
 
+_REPLACE_ALL = "WITH ('partitionOverwriteMode' = 'static')"
+_REPLACE_WRITTEN = "WITH ('partitionOverwriteMode' = 'dynamic')"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Table:
     """One stored table. Every write binds columns by name, casts them and refuses required nulls."""
@@ -28,20 +33,21 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows. The write gets a work folder of its own, or it would commit what a killed one left."""
         attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
-        self._insert(rows, f"INSERT INTO {self.name} WITH ({attempt})")
+        self._insert(f"INSERT INTO {self.name} WITH ({attempt})", rows, self.spec.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything that is stored."""
-        self._insert(rows, f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = 'static')")
+        self._insert(f"INSERT OVERWRITE {self.name} {_REPLACE_ALL}", rows, self.spec.partition_by)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows, once all are written, and leave the others."""
-        self._insert(rows, f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = 'dynamic')")
+        self._insert(f"INSERT OVERWRITE {self.name} {_REPLACE_WRITTEN}", rows, self.spec.partition_by)
 
     def overwrite_slice(self, rows: DataFrame, value: object) -> None:
         """Make these rows, even none, the whole of a *slice*: one value of the first partition column."""
+        first, *others = self.spec.partition_by
         self.drop_slice(value)
-        self.overwrite_partitions(rows.withColumn(self.spec.partition_by[0], F.lit(value)))
+        self._insert(f"INSERT OVERWRITE {self.name} {_REPLACE_WRITTEN}", rows.withColumn(first, F.lit(value)), others)
 
     def drop_slice(self, value: object) -> None:
         """Remove the rows of a slice, if it has any."""
@@ -52,8 +58,7 @@ class Table:
         # Dropping alone would leave the files of an external table, to come back when it is re-attached.
         target = ", ".join([selector, *map(identifier, others)])
         self.spark.sql(
-            f"""INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = 'static') PARTITION ({target})
-                BY NAME SELECT * FROM {{nothing}}""",
+            f"INSERT OVERWRITE {self.name} {_REPLACE_ALL} PARTITION ({target}) BY NAME SELECT * FROM {{nothing}}",
             nothing=constant_rows(self.spark, [], self.spec.columns).drop(first),
         )
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({selector})")
@@ -63,9 +68,19 @@ class Table:
         listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {row.partition.split("/")[0].split("=", 1)[1] for row in listing}
 
-    def _insert(self, rows: DataFrame, statement: str) -> None:
-        arranged = self._arrange(self._conform(rows))
-        rows.sparkSession.sql(f"{statement} BY NAME SELECT * FROM {{rows}}", rows=arranged)
+    def _insert(self, statement: str, rows: DataFrame, gather_by: Sequence[str]) -> None:
+        """Bring each partition's rows together, put them in cluster order and write them.
+
+        Rebalancing, unlike repartitioning, splits a hot partition over several tasks and files.
+        """
+        arranged = self._conform(rows)
+        if gather_by:
+            arranged = arranged.hint("rebalance", *gather_by)
+        if order := [*self.spec.partition_by, *self.spec.cluster_by]:
+            arranged = arranged.sortWithinPartitions(*order)
+        # Otherwise a small load is merged into one task, which then writes hundreds of files in turn.
+        with preferring(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k"):
+            rows.sparkSession.sql(f"{statement} BY NAME SELECT * FROM {{rows}}", rows=arranged)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns. Parquet ignores ``NOT NULL``, so a required null raises here."""
@@ -79,26 +94,6 @@ class Table:
             selected.append(f"{value} AS {identifier(column.name)}")
         return rows.selectExpr(*selected)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, in cluster order.
-
-        Rebalancing, unlike repartitioning, splits a hot partition over several tasks and files.
-        """
-        if self.spec.partition_by:
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-        order = [*self.spec.partition_by, *self.spec.cluster_by]
-        return rows.sortWithinPartitions(*order) if order else rows
-
-
-def _many_partition_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings for tables with many partitions, whose cost lies in their files more than in their bytes."""
-    return {
-        # Otherwise a small load is merged into one task, which then writes hundreds of files in turn.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        # Otherwise listing a table starts one task for each of its folders.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(8, spark.sparkContext.defaultParallelism),
-    }
-
 
 class Warehouse:
     """A catalog database, created if it is missing.
@@ -111,7 +106,9 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location
-        prefer_settings(spark, _many_partition_settings(spark))
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            # By default every read of a table starts one task for each of its daily folders, just to list it.
+            spark.conf.set(_LISTING_TASKS, max(8, spark.sparkContext.defaultParallelism))
         placement = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placement}")
 
@@ -121,6 +118,10 @@ class Warehouse:
         location = scratch_folder(spark, label)
         return cls(spark, location.rsplit("/", 1)[1], location)
 
+    def folder(self) -> str:
+        """Where the database keeps its files."""
+        return self.location or self.spark.catalog.getDatabase(identifier(self.database)).locationUri
+
     def table(self, spec: TableSpec) -> Table:
         """The declared table, created if it is missing. An existing one is never altered."""
         table = Table(self.spark, self.database, spec)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.keys import surrogate_key
-from tallystar.functions.measures import billable_hours, hours_where, logged_hours, total
+from tallystar.functions.measures import billable_hours, hours_where, logged_hours, most_frequent, total
+from tallystar.functions.text import normal_name
 from tallystar.functions.values import read_text
 from tallystar.jobs import job
 from tallystar.operators.cleaning import graded_entries, planned_assignments, valid_allocations, valid_entries
@@ -39,6 +40,24 @@ def unplanned_assignments(allocations: DataFrame, entries: DataFrame) -> DataFra
     return unplanned.select(*worked.columns, F.coalesce(*causes, F.lit("not_staffed")).alias("cause"))
 
 
+def respelt_assignments(allocations: DataFrame, entries: DataFrame) -> DataFrame:
+    """The unplanned assignments that equal a planned one but for case, spacing or Unicode form.
+
+    Of several such ``candidates``, the one with most allocation rows is proposed, then the smallest.
+    """
+    normal_form = F.struct(*[normal_name(name).alias(name) for name in ASSIGNMENT])
+    planned = planned_assignments(allocations)
+    spellings = planned.withColumns({"normal_form": normal_form, "names": F.struct(*ASSIGNMENT)})
+    proposals = spellings.groupBy("normal_form").agg(
+        most_frequent("names", "allocation_rows").alias("planned"), F.count("*").alias("candidates")
+    )
+    worked = valid_entries(entries).groupBy(*ASSIGNMENT).agg(F.count("*").alias("entry_rows"), logged_hours())
+    unplanned = worked.join(planned, ASSIGNMENT, "left_anti").withColumn("normal_form", normal_form)
+    return attach(unplanned, proposals, ["normal_form"], "inner").selectExpr(
+        *worked.columns, *[f"planned.{name} AS planned_{name}" for name in ASSIGNMENT], "candidates"
+    )
+
+
 def fanned_out_assignments(allocations: DataFrame, entries: DataFrame) -> DataFrame:
     """The worked assignments with several allocations, and the hours by which the fact overstates them."""
     planned = valid_allocations(allocations).groupBy(*ASSIGNMENT).agg(
@@ -93,6 +112,12 @@ def unallocated_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return unplanned_assignments(*read_exports(spark, data_dir))
 
 
+@job
+def recoverable_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped work that would reach the fact if its names were spelt as in the plan, and how to spell them."""
+    return respelt_assignments(*read_exports(spark, data_dir))
+
+
 @job
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assignments with several allocations, whose logged hours the fact repeats."""

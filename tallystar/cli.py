@@ -1,4 +1,4 @@
-"""The command line: load exports into the star, list the jobs, or run one."""
+"""The command line: load exports into the star, run a job once, or keep a database current from a stream."""
 
 import argparse
 import inspect
@@ -10,6 +10,8 @@ from tallystar.jobs import all_jobs
 from tallystar.plans.config import LoadConfig
 from tallystar.plans.etl import run_load
 from tallystar.runtime import build_session
+from tallystar.streaming.base import all_streams
+from tallystar.warehouse.tables import Warehouse
 
 logger = logging.getLogger("tallystar")
 
@@ -42,6 +44,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder that holds allocations.parquet and the other tables")
     run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     run.set_defaults(action=_run)
+
+    stream = commands.add_parser("stream", help="apply newly landed Parquet files to a lasting database")
+    stream.add_argument("job", choices=all_streams())
+    stream.add_argument("data_dir", help="the folder in whose table folders the files land")
+    stream.add_argument("database", help="a database that only this job writes")
+    stream.add_argument("--location", help="the folder for its tables and its progress")
+    stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
+    stream.add_argument("--batch-bytes", type=int, help="read at most about so many bytes in one micro-batch")
+    stream.set_defaults(action=_stream)
     return parser
 
 
@@ -67,3 +78,10 @@ def _run(arguments: argparse.Namespace) -> None:
         result.write.parquet(arguments.output)
     else:
         result.show()
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.database, arguments.location)
+    stream_job = all_streams()[arguments.job].open(warehouse, arguments.data_dir)
+    limit = {"maxBytesPerTrigger": str(arguments.batch_bytes)} if arguments.batch_bytes else {}
+    stream_job.start(arguments.data_dir, arguments.every, **limit).awaitTermination()

@@ -19,9 +19,14 @@ def job(function: Job) -> Job:
     return function
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
+def import_library() -> None:
+    """Import every module, so that all jobs have announced themselves."""
     for module in pkgutil.walk_packages(tallystar.__path__, "tallystar."):
         if not module.name.endswith("__main__"):
             importlib.import_module(module.name)
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job of the library, by name."""
+    import_library()
     return dict(sorted(_JOBS.items()))

@@ -12,7 +12,7 @@ from tallystar.functions.keys import composite_key, surrogate_key
 from tallystar.functions.measures import billable_hours, logged_hours
 from tallystar.functions.values import read_text
 from tallystar.operators.cleaning import any_missing, valid_allocations, valid_entries
-from tallystar.operators.combine import attach
+from tallystar.operators.combine import attach, union_all
 from tallystar.operators.dimensions import dimension_tables
 from tallystar.rules import ASSIGNMENT, DEFAULT_RULES, Rules
 from tallystar.warehouse.specs import CLIENTS, FACT, PERSONS, PROJECTS, ROLES
@@ -76,10 +76,17 @@ def fact_totals(
     return attach(logged, planned, ASSIGNMENT, "inner").withColumns(scaled).drop("count")
 
 
+def allocations_without_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
+    """The raw allocation rows whose assignment no entry has, or that lack a name of the assignment."""
+    worked = entries.select(*ASSIGNMENT).where(~any_missing(ASSIGNMENT)).distinct()
+    return attach(allocations, worked, ASSIGNMENT, "left_anti")
+
+
 def match_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
     """Left-join raw allocations to raw entries, keeping the planned and the logged task apart.
 
-    A missing name matches nothing, not even another missing name.
+    A missing name matches nothing, not even another missing name. Spark can neither broadcast the left side
+    of a left join nor split a hot key on its right, so this is an inner join plus the rows that it loses.
     """
     planned = allocations.select(
         *[read_text(name).alias(name) for name in (*ASSIGNMENT, "job_role")],
@@ -88,4 +95,4 @@ def match_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
     logged = entries.where(~any_missing(ASSIGNMENT)).select(
         *ASSIGNMENT, "entry_id", read_text("task").alias("task_action")
     )
-    return planned.join(logged, ASSIGNMENT, "left")
+    return union_all([planned.join(logged, ASSIGNMENT), allocations_without_entries(planned, entries)])

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.cleaning import allocation_fault, entry_fault, valid_allocations, valid_entries
 from tallystar.operators.combine import attach
-from tallystar.rules import ASSIGNMENT
+from tallystar.rules import ASSIGNMENT, DEFAULT_RULES, Rules
 
 
-def rejected_allocations(allocations: DataFrame, entries: DataFrame) -> DataFrame:
+def rejected_allocations(allocations: DataFrame, entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw allocations that are invalid, or ``unmatched`` by any valid entry, with their ``reason``."""
-    return _rejected(allocations, allocation_fault(), valid_entries(entries))
+    return _rejected(allocations, allocation_fault(rules), valid_entries(entries, rules))
 
 
-def rejected_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
+def rejected_entries(allocations: DataFrame, entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw entries that are invalid, or ``unmatched`` by any valid allocation, with their ``reason``."""
-    return _rejected(entries, entry_fault(), valid_allocations(allocations))
+    return _rejected(entries, entry_fault(rules), valid_allocations(allocations, rules))
 
 
 def _rejected(rows: DataFrame, fault: Column, partners: DataFrame) -> DataFrame:

@@ -15,15 +15,9 @@ from pyspark.sql.types import DataType, IntegerType, LongType
 from tallystar.errors import ValidationError
 from tallystar.functions.measures import total
 from tallystar.functions.values import is_missing, read_text
-from tallystar.operators.cleaning import (
-    ALLOCATION_NAMES,
-    ALLOCATION_READERS,
-    ENTRY_READERS,
-    READERS,
-    any_missing,
-    is_unreadable,
-)
-from tallystar.operators.combine import attach, union_all
+from tallystar.operators.cleaning import ALLOCATION_NAMES, ALLOCATION_READERS, ENTRY_READERS, READERS, is_unreadable
+from tallystar.operators.combine import union_all
+from tallystar.operators.facts import allocations_without_entries
 from tallystar.rules import ASSIGNMENT, DEFAULT_RULES, Rules
 from tallystar.warehouse.specs import FACT, NAME_DIMENSIONS, TableSpec
 
@@ -118,12 +112,6 @@ def require_clean(report: DataFrame) -> None:
         raise ValidationError("; ".join(findings))
 
 
-def allocations_without_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
-    """The raw allocation rows whose assignment no entry has, or that lack a name of the assignment."""
-    worked = entries.select(*ASSIGNMENT).where(~any_missing(ASSIGNMENT)).distinct()
-    return attach(allocations, worked, ASSIGNMENT, "left_anti")
-
-
 def require_matched(allocations: DataFrame, entries: DataFrame) -> None:
     """Raise if any allocation has no entry."""
     unmatched = allocations_without_entries(allocations, entries)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 from tallystar.rules import DEFAULT_RULES, Rules
+from tallystar.warehouse.external import ExternalWarehouse
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT, TableSpec
 from tallystar.warehouse.star import WRITE_MODES
 
@@ -24,6 +25,9 @@ class LoadConfig:
         mode: ``append`` adds to the stored tables, ``overwrite`` replaces them.
         partition_by: ``day`` or ``month``, the grain of the fact's partitions.
         multiline: Whether the pair of exports may have line breaks inside quotes.
+        quarantine: Set the bad rows of a pair of exports aside and load the rest, instead of stopping.
+        skip_resends: Leave out deliveries whose content this or an earlier such load has seen.
+        publish_to: A warehouse outside the catalog that gets the seven tables as well.
         rules: Null tokens, date formats and key width.
     """
 
@@ -36,6 +40,9 @@ class LoadConfig:
     mode: str = "append"
     partition_by: str = "day"
     multiline: bool = True
+    quarantine: bool = False
+    skip_resends: bool = False
+    publish_to: ExternalWarehouse | None = None
     rules: Rules = DEFAULT_RULES
 
     def __post_init__(self) -> None:
@@ -47,6 +54,10 @@ class LoadConfig:
             raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}")
         if self.partition_by not in _FACT_LAYOUTS:
             raise ValueError(f"partition_by must be one of {', '.join(_FACT_LAYOUTS)}")
+        if self.quarantine and not self.allocations_csv:
+            raise ValueError("quarantine applies to a pair of exports; a delivery loads whole or not at all")
+        if self.skip_resends and (self.allocations_csv or self.mode != "append"):
+            raise ValueError("skip_resends applies to deliveries that are appended")
 
     @classmethod
     def from_file(cls, path: str) -> "LoadConfig":
@@ -54,7 +65,8 @@ class LoadConfig:
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         rules = settings.pop("rules", {})
         frozen = {name: tuple(value) if isinstance(value, list) else value for name, value in rules.items()}
-        return cls(**settings, rules=Rules(**frozen))
+        outside = settings.pop("publish_to", None)
+        return cls(**settings, rules=Rules(**frozen), publish_to=ExternalWarehouse(**outside) if outside else None)
 
     @property
     def fact_spec(self) -> TableSpec:

@@ -5,17 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.jobs import job
-from tallystar.operators.facts import build_star
+from tallystar.operators.facts import Star, build_star
 from tallystar.operators.gate import screened
 from tallystar.operators.validation import export_violations, require_clean
 from tallystar.plans.config import LoadConfig
+from tallystar.plans.loads import QUARANTINE, quarantine_rows
 from tallystar.runtime import cached, spread
 from tallystar.sources.csv_files import read_export
 from tallystar.sources.deliveries import read_delivery_folders
 from tallystar.sources.layouts import ALLOCATION_EXPORT, ENTRY_EXPORT
 from tallystar.sources.tables import DELIVERIES
+from tallystar.warehouse.ledger import DeliveryLedger
 from tallystar.warehouse.specs import TableSpec
-from tallystar.warehouse.star import WRITE_MODES, StoredStar
+from tallystar.warehouse.star import WRITE_MODES, StoredStar, validated
 from tallystar.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,39 +28,54 @@ REFUSED_DELIVERIES = TableSpec("refused_deliveries", "delivery_id BIGINT NOT NUL
 def run_load(spark: SparkSession, config: LoadConfig) -> StoredStar:
     """Create the database and its tables if they are missing, and load the configured input into them.
 
-    A single pair of exports is strict: any fault raises ``ValidationError`` and nothing is loaded. Among
-    deliveries the faulty ones are listed in ``refused_deliveries`` with their reason, and the rest load.
+    Any fault in a single pair of exports raises ``ValidationError`` before anything is loaded, unless bad rows
+    go to the quarantine. Among deliveries the faulty ones are listed in ``refused_deliveries`` with their
+    reason, and the rest load.
     """
     warehouse = Warehouse(spark, config.database, config.location)
     stored = StoredStar(warehouse, config.fact_spec)
-    if config.deliveries_table:
-        _load_deliveries(spread(DELIVERIES.read_path(spark, config.deliveries_table)), warehouse, stored, config)
-    elif config.deliveries_folder:
-        _load_deliveries(read_delivery_folders(spark, config.deliveries_folder), warehouse, stored, config)
+    if config.allocations_csv:
+        _load_exports(warehouse, stored, config)
     else:
-        _load_exports(spark, stored, config)
+        _load_deliveries(warehouse, stored, config)
     logger.info("Loaded the star into %s", config.database)
     return stored
 
 
-def _load_exports(spark: SparkSession, stored: StoredStar, config: LoadConfig) -> None:
-    rules = config.rules
+def _load_exports(warehouse: Warehouse, stored: StoredStar, config: LoadConfig) -> None:
+    spark, rules = warehouse.spark, config.rules
     allocations = read_export(spark, config.allocations_csv, ALLOCATION_EXPORT, rules, config.multiline)
     entries = spread(read_export(spark, config.entries_csv, ENTRY_EXPORT, rules, config.multiline))
     with cached(allocations, entries):
-        require_clean(export_violations(allocations, entries, rules))
-        stored.load(build_star(allocations, entries, rules), config.mode)
+        if not config.quarantine:
+            require_clean(export_violations(allocations, entries, rules))
+        _store(build_star(allocations, entries, rules), stored, config)
+        if config.quarantine:
+            WRITE_MODES[config.mode](warehouse.table(QUARANTINE), quarantine_rows(allocations, entries, rules))
+
 
+def _load_deliveries(warehouse: Warehouse, stored: StoredStar, config: LoadConfig) -> None:
+    if config.deliveries_table:
+        deliveries = spread(DELIVERIES.read_path(warehouse.spark, config.deliveries_table))
+    else:
+        deliveries = read_delivery_folders(warehouse.spark, config.deliveries_folder)
+    ledger = DeliveryLedger(warehouse) if config.skip_resends else None
 
-def _load_deliveries(
-    deliveries: DataFrame, warehouse: Warehouse, stored: StoredStar, config: LoadConfig
-) -> None:
-    with screened(deliveries, config.rules) as intake:
+    with screened(ledger.unseen(deliveries) if ledger else deliveries, config.rules) as intake:
         refused = intake.verdicts.where("status <> 'ok'")
         WRITE_MODES[config.mode](warehouse.table(REFUSED_DELIVERIES), refused)
         if count := refused.count():
             logger.warning("Refused %d deliveries; see %s.%s", count, config.database, REFUSED_DELIVERIES.name)
-        stored.load(intake.star(), config.mode)
+        _store(intake.star(), stored, config)
+    if ledger:
+        ledger.record(deliveries)
+
+
+def _store(star: Star, stored: StoredStar, config: LoadConfig) -> None:
+    with validated(star):
+        stored.write(star, config.mode)
+        if config.publish_to:
+            config.publish_to.write(star, config.mode)
 
 
 @job

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.keys import fingerprint, surrogate_key
+from tallystar.functions.keys import surrogate_key
 from tallystar.jobs import job
-from tallystar.operators.combine import attach, union_all
+from tallystar.operators.combine import union_all
 from tallystar.operators.gate import Intake, judge_deliveries, screened
 from tallystar.runtime import spread
 from tallystar.sources.arrivals import split_by_arrival
@@ -13,13 +13,10 @@ from tallystar.sources.deliveries import header_drift, scan_files
 from tallystar.sources.layouts import ALLOCATION_EXPORT, ENTRY_EXPORT
 from tallystar.sources.tables import DELIVERIES
 from tallystar.warehouse.keyed import KeyedTable
+from tallystar.warehouse.ledger import DeliveryLedger
 from tallystar.warehouse.specs import NAME_DIMENSIONS, TableSpec
 from tallystar.warehouse.tables import Warehouse
 
-DELIVERY_LEDGER = TableSpec(
-    "delivery_ledger",
-    "delivery_id BIGINT NOT NULL, received_at TIMESTAMP NOT NULL, content_hash BINARY NOT NULL",
-)
 DIMENSION_MEMBERS = TableSpec(
     "dimension_members",
     """dimension STRING NOT NULL, member_id STRING NOT NULL, member_name STRING NOT NULL,
@@ -30,30 +27,6 @@ DIMENSION_MEMBERS = TableSpec(
 )
 
 
-class DeliveryLedger:
-    """A lasting record of what was delivered, by content hash, so that resends can be kept from loading."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(DELIVERY_LEDGER)
-
-    def record(self, deliveries: DataFrame) -> None:
-        """Add the deliveries that the ledger does not have yet. Their texts are hashed where they lie."""
-        content_hash = fingerprint("allocations_csv", "entries_csv").alias("content_hash")
-        hashed = deliveries.select("delivery_id", "received_at", content_hash)
-        self.table.append(hashed.join(self.table.read(), "delivery_id", "left_anti"))
-
-    def resends(self) -> DataFrame:
-        """For every recorded delivery, the earliest one with the same content and how many there are."""
-        ledger = self.table.read()
-        contents = ledger.groupBy("content_hash").agg(
-            F.min(F.struct("received_at", "delivery_id"))["delivery_id"].alias("original_id"),
-            F.count("*").alias("copies"),
-        )
-        return attach(ledger, contents, ["content_hash"]).selectExpr(
-            "delivery_id", "original_id", "delivery_id <> original_id AS is_resend", "copies"
-        )
-
-
 def delivered_members(intake: Intake) -> DataFrame:
     """The dimension members that accepted deliveries name, with when they did so first and last."""
     sources = {"allocations": intake.allocations, "entries": intake.entries}

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tallystar.jobs import job
 from tallystar.operators.changes import current_entries
-from tallystar.operators.combine import union_all
+from tallystar.operators.combine import constant_rows, union_all
 from tallystar.operators.facts import build_star
 from tallystar.operators.quarantine import rejected_allocations, rejected_entries
+from tallystar.rules import DEFAULT_RULES, Rules
 from tallystar.runtime import run_together, spread
 from tallystar.sources.tables import ENTRY_CHANGES, TIME_ENTRIES, read_exports, read_exports_spread
-from tallystar.warehouse.specs import FACT, MONTHLY_FACT, TableSpec
+from tallystar.warehouse.specs import MONTHLY_FACT, TableSpec
 from tallystar.warehouse.star import StoredStar, validated
-from tallystar.warehouse.tables import Table, Warehouse
+from tallystar.warehouse.tables import Warehouse
 
 # The raw columns of both exports side by side; those of the other export are null.
 QUARANTINE = TableSpec(
@@ -25,20 +26,15 @@ QUARANTINE = TableSpec(
 )
 
 
-def load_leniently(
-    warehouse: Warehouse, allocations: DataFrame, entries: DataFrame, fact_spec: TableSpec = FACT
-) -> Table:
-    """Append the star of the sound rows, and every other row to the quarantine, which is returned."""
-    stored, quarantine = StoredStar(warehouse, fact_spec), warehouse.table(QUARANTINE)
-    rejected = union_all(
+def quarantine_rows(allocations: DataFrame, entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of both exports that reach no fact, with the columns of the quarantine."""
+    return union_all(
         [
-            rejected_allocations(allocations, entries).withColumn("source_table", F.lit("allocations")),
-            rejected_entries(allocations, entries).withColumn("source_table", F.lit("time_entries")),
+            constant_rows(allocations.sparkSession, [], QUARANTINE.columns),
+            rejected_allocations(allocations, entries, rules).withColumn("source_table", F.lit("allocations")),
+            rejected_entries(allocations, entries, rules).withColumn("source_table", F.lit("time_entries")),
         ]
     )
-    with validated(build_star(allocations, entries)) as star:
-        run_together(warehouse.spark, [partial(quarantine.append, rejected), partial(stored.write, star)])
-    return quarantine
 
 
 @job
@@ -54,8 +50,12 @@ def load_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def load_star_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from dirty exports, and return the rows that were set aside with their reasons."""
+    allocations, entries = read_exports(spark, data_dir)
     warehouse = Warehouse.scratch(spark, "star")
-    quarantine = load_leniently(warehouse, *read_exports_spread(spark, data_dir), MONTHLY_FACT)
+    stored, quarantine = StoredStar(warehouse, MONTHLY_FACT), warehouse.table(QUARANTINE)
+    rejected = quarantine_rows(allocations, entries)
+    with validated(build_star(allocations, spread(entries))) as star:
+        run_together(spark, [partial(quarantine.append, rejected), partial(stored.write, star)])
     return quarantine.read().select("source_table", "entry_id", "client", "project", "person", "reason")
 
 

@@ -7,8 +7,8 @@ from tallystar.functions.values import read_date, read_text
 from tallystar.jobs import job
 from tallystar.operators.cleaning import ALLOCATION_NAMES, ALLOCATION_READERS, ENTRY_READERS, convert
 from tallystar.operators.dimensions import build_dimension, dimension_tables, resolve_ids, stack_members
-from tallystar.operators.facts import build_fact, build_star, match_entries
-from tallystar.operators.validation import allocations_without_entries, check_schemas, export_violations
+from tallystar.operators.facts import allocations_without_entries, build_fact, build_star, match_entries
+from tallystar.operators.validation import check_schemas, export_violations
 from tallystar.sources.tables import ALLOCATIONS, TIME_ENTRIES, read_exports, read_exports_spread
 from tallystar.warehouse.specs import CLIENTS, PERSONS, PROJECTS, ROLES, STAR_TABLES, TASKS
 

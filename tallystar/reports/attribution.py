@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import earliest_date, latest_date
+from tallystar.functions.measures import hours_where, logged_hours, share
 from tallystar.jobs import job
 from tallystar.operators.cleaning import unique_entries, valid_allocations
 from tallystar.operators.combine import union_all
@@ -63,6 +64,7 @@ def attribute_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
     )
     return placed.select(
         "entry_id",
+        *ASSIGNMENT,
         "hours_logged",
         "booking.job_role",
         "booking.start_date",
@@ -72,7 +74,31 @@ def attribute_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def booking_consumption(allocations: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per assignment, role and booked period: the estimate, and the entries and hours attributed to it.
+
+    Unlike the fact, this can be summed in any direction, since each estimate and each entry appears once.
+    ``hours_outside`` are those worked before or after the period.
+    """
+    booked = [*ASSIGNMENT, "job_role", "start_date", "end_date"]
+    planned = valid_allocations(allocations).select(*booked, "estimated_hours")
+    worked = attribute_entries(allocations, entries).where("job_role IS NOT NULL")
+    bookings = union_all([planned, worked]).groupBy(*booked).agg(
+        F.sum("estimated_hours").alias("estimated_hours"),
+        F.count("entry_id").alias("entry_count"),
+        logged_hours(),
+        hours_where(F.col("days_outside") > 0).alias("hours_outside"),
+    )
+    return bookings.withColumn("consumed_share", share(F.col("hours_logged"), F.col("estimated_hours")))
+
+
 @job
 def attribute_entries_to_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time entry with one allocation, chosen by date, and whether it lies outside the booked period."""
-    return attribute_entries(*read_exports(spark, data_dir))
+    return attribute_entries(*read_exports(spark, data_dir)).drop(*ASSIGNMENT)
+
+
+@job
+def allocation_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each booking's estimate is used up, giving hours by role without double counting."""
+    return booking_consumption(*read_exports(spark, data_dir))

@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.jobs import import_library
 from tallystar.runtime import scratch_folder, spread
 from tallystar.sources.arrivals import split_by_arrival
 from tallystar.sources.tables import SourceTable
@@ -83,3 +84,9 @@ class StreamJob(ABC):
             stream_job = cls.open(warehouse, data_dir)
             stream_job.start(landing).awaitTermination()
         return stream_job.result()
+
+
+def all_streams() -> dict[str, type[StreamJob]]:
+    """Every streaming job of the library, by the name of its class."""
+    import_library()
+    return dict(sorted((each.__name__, each) for each in StreamJob.__subclasses__()))

@@ -6,12 +6,13 @@ from tallystar.errors import ValidationError
 from tallystar.history.plan import PLAN_HISTORY, extend_history, plan_periods
 from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.incremental import IncrementalFact
-from tallystar.plans.intake import DIMENSION_MEMBERS, DeliveryLedger, merge_members
+from tallystar.plans.intake import DIMENSION_MEMBERS, merge_members
 from tallystar.plans.maintenance import refresh_days
 from tallystar.plans.resumable import ResumableLoad
 from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, DELIVERIES, ENTRY_CHANGES, TIME_ENTRIES
 from tallystar.warehouse.entries import EntryStore
 from tallystar.warehouse.keyed import KeyedTable
+from tallystar.warehouse.ledger import DeliveryLedger
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT
 from tallystar.warehouse.star import StoredStar
 from tallystar.warehouse.tables import Warehouse

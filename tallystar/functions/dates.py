@@ -14,14 +14,9 @@ _SECONDS_PER_DAY = 86_400
 _EPOCH_DAY = datetime.date(1970, 1, 1).toordinal() - 1
 
 
-def earliest_date() -> Column:
-    """The first day that an export can spell, for ranges without a start."""
-    return F.expr("DATE '0001-01-01'")
-
-
-def latest_date() -> Column:
-    """The last day that an export can spell, for ranges without an end."""
-    return F.expr("DATE '9999-12-31'")
+def date_literal(day: datetime.date | None) -> Column:
+    """A constant day. ``lit`` fails on years before 1000 and shifts days around the calendar reform of 1582."""
+    return F.lit(day.isoformat() if day else None).cast("date")
 
 
 def iso_date(day: Column | str) -> Column:

@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import latest_date
+from tallystar.functions.dates import date_literal
 from tallystar.jobs import job
 from tallystar.operators.cleaning import unique_entries, valid_allocations
 from tallystar.operators.combine import attach
@@ -103,7 +103,7 @@ def extend_history(history: KeyedTable, snapshot: DataFrame, taken_on: datetime.
     stored = is_open.select(*LINE, "valid_from", F.struct(*VALUES).alias("old"))
     lines = plan_lines(snapshot).select(*LINE, F.struct(*VALUES).alias("new"))
     differing = stored.join(lines, LINE, "full").where("NOT (old <=> new)")
-    periods = differing.withColumn("taken_on", F.lit(taken_on)).selectExpr(
+    periods = differing.withColumn("taken_on", date_literal(taken_on)).selectExpr(
         *LINE, "stack(2, valid_from, taken_on, old, taken_on, NULL, new) AS (since, valid_to, held)"
     )
     history.upsert(periods.where("held IS NOT NULL").selectExpr("*", "since AS valid_from", "held.*"))
@@ -114,7 +114,7 @@ def plan_on_work_date(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     in_force = snapshot_sequence(snapshots).select(
         "snapshot_date",
         F.col("snapshot_date").alias("start_date"),
-        F.coalesce(F.date_sub("next_date", 1), latest_date()).alias("end_date"),
+        F.coalesce(F.date_sub("next_date", 1), date_literal(datetime.date.max)).alias("end_date"),
     )
     worked = unique_entries(entries, *ASSIGNMENT, "work_date")
     dated = join_covering_ranges(worked, "work_date", in_force).drop("start_date", "end_date")
@@ -141,8 +141,9 @@ def allocation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = KeyedTable(Warehouse.scratch(spark, "history"), PLAN_HISTORY)
     (newest,) = snapshots.agg(F.max("snapshot_date")).first()
     if newest:
-        history.upsert(plan_periods(snapshots.where(F.col("snapshot_date") < newest)))
-        extend_history(history, snapshots.where(F.col("snapshot_date") == newest), newest)
+        is_newest = F.col("snapshot_date") == date_literal(newest)
+        history.upsert(plan_periods(snapshots.where(~is_newest)))
+        extend_history(history, snapshots.where(is_newest), newest)
     return history.read()
 
 

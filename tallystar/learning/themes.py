@@ -26,7 +26,8 @@ FILLER_WORDS = (
 
 def _terms(notes: DataFrame) -> DataFrame:
     """Replace ``note`` by ``terms``: its different words, and the pairs that no punctuation separates."""
-    tokens = F.regexp_extract_all(F.lower("note"), F.lit(r"(\p{L}[\p{L}\p{M}'-]*+)|[^\p{L} ]++"), 1)
+    text = F.lower(F.coalesce("note", F.lit("")))
+    tokens = F.regexp_extract_all(text, F.lit(r"(\p{L}[\p{L}\p{M}'-]*+)|[^\p{L} ]++"), 1)
     telling = notes.withColumn("tokens", F.filter(tokens, lambda token: ~token.isin(*FILLER_WORDS)))
     # Punctuation is an empty token, so a pair across it has a space at one end.
     terms = F.filter(F.concat("tokens", word_pairs("tokens")), lambda term: (term != "") & (term == F.trim(term)))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import CALENDAR_END, CALENDAR_START, calendar_attributes
+from tallystar.functions.dates import CALENDAR_END, CALENDAR_START, calendar_attributes, date_literal
 from tallystar.functions.keys import surrogate_key
 from tallystar.functions.values import is_missing
 from tallystar.operators.combine import attach, union_all
@@ -30,7 +30,7 @@ def build_dimension(rows: DataFrame, dimension: NameDimension, rules: Rules = DE
 def date_spine(spark: SparkSession, first: datetime.date, last: datetime.date) -> DataFrame:
     """One row per day, ends included; none if the range ends before it starts."""
     days = spark.range(0, (last - first).days + 1, numPartitions=1)
-    return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
+    return days.select(F.date_add(date_literal(first), F.col("id").cast("int")).alias("date"))
 
 
 def build_calendar(

@@ -1,9 +1,11 @@
 """Giving each time entry exactly one allocation, by date, so that no hour is counted twice."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import earliest_date, latest_date
+from tallystar.functions.dates import date_literal
 from tallystar.functions.measures import hours_where, logged_hours, share
 from tallystar.jobs import job
 from tallystar.operators.cleaning import unique_entries, valid_allocations
@@ -38,11 +40,11 @@ def booking_territories(allocations: DataFrame) -> DataFrame:
     previous_day = F.lag("day").over(timeline)
     reach_into_gap = F.ceil(F.datediff("day", previous_day) / 2).cast("int")
     opens = (
-        F.when(previous_day.isNull(), earliest_date())
+        F.when(previous_day.isNull(), date_literal(datetime.date.min))
         .when(F.lag("covering").over(timeline).isNull(), F.date_sub("day", reach_into_gap))
         .otherwise(F.col("day"))
     )
-    closes = F.coalesce(F.date_sub(F.lead("start_date").over(timeline), 1), latest_date())
+    closes = F.coalesce(F.date_sub(F.lead("start_date").over(timeline), 1), date_literal(datetime.date.max))
     territories = covered.withColumn("start_date", opens).select(
         *ASSIGNMENT, "start_date", closes.alias("end_date"), F.coalesce("covering", "ended").alias("booking")
     )

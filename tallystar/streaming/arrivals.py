@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import month_start, utc_date
+from tallystar.functions.dates import date_literal, month_start, utc_date
 from tallystar.warehouse.specs import TableSpec
 from tallystar.warehouse.tables import Warehouse
 
@@ -52,7 +52,7 @@ class ArrivalLog:
         self, first_day: datetime.date | None, last_day: datetime.date | None, batch_id: int, margin: int = 0
     ) -> DataFrame:
         """The rows of these days and ``margin`` days around them, as stored by batches up to this one."""
-        first, last = F.date_sub(F.lit(first_day), margin), F.date_add(F.lit(last_day), margin)
+        first, last = F.date_sub(date_literal(first_day), margin), F.date_add(date_literal(last_day), margin)
         folders = (F.col("batch_id") <= batch_id) & F.col("month_start").between(month_start(first), last)
         return self._table.read().where(folders & F.col("arrival_day").between(first, last)).select(*self.columns)
 

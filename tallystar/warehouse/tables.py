@@ -74,6 +74,9 @@ class Table:
         Rebalancing, unlike repartitioning, splits a hot partition over several tasks and files.
         """
         arranged = self._conform(rows)
+        for outer in self.spec.partition_by[:-1]:
+            # Catalyst would take a constant out of the sort, and the writer would then put its own sort in its place.
+            arranged = arranged.withColumn(outer, F.explode(F.array(outer)))
         if gather_by:
             arranged = arranged.hint("rebalance", *gather_by)
         if order := [*self.spec.partition_by, *self.spec.cluster_by]:
@@ -127,7 +130,8 @@ class Warehouse:
         table = Table(self.spark, self.database, spec)
         if self.spark.catalog.tableExists(table.name):
             return table
-        statement = f"CREATE TABLE IF NOT EXISTS {table.name} ({spec.columns}) USING parquet"
+        # Writes enforce NOT NULL themselves. Declared on a partition column, it makes Spark drop the cluster order.
+        statement = f"CREATE TABLE IF NOT EXISTS {table.name} ({spec.schema.toNullable().toDDL()}) USING parquet"
         if spec.partition_by:
             statement += f" PARTITIONED BY ({', '.join(map(identifier, spec.partition_by))})"
         folder = self.location and f"{self.location}/{spec.name}"

@@ -45,10 +45,10 @@ ODD_FILES = [
     None,
     "",
     "\n\r\n",
-    "﻿",
+    "\ufeff",
     '"Client,Project',
     ENTRIES_CSV.splitlines()[0],
-    "﻿\r\n" + ENTRIES_CSV.replace("\n", "\r\n\r\n"),
+    "\ufeff\r\n" + ENTRIES_CSV.replace("\n", "\r\n\r\n"),
     ENTRIES_CSV.rstrip(),
     ENTRIES_CSV + '"never closed',
     ENTRIES_CSV + 'Acme,Portal,Sam,Build,2024-03-01,1,x,"Yes""',

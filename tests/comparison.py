@@ -43,9 +43,8 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, order and types, and equal rows as multisets."""
-    actual = result.toArrow()
     actual_columns, expected_columns = (
         [(column.name, _type_name(column.type)) for column in table.schema] for table in (actual, expected)
     )
@@ -59,3 +58,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after the frame has been collected, as it was really executed."""
+    return result._jdf.queryExecution().executedPlan().toString()

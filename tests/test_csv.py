@@ -18,7 +18,7 @@ from tests.comparison import rows_of
 from tests.samples import ALLOCATIONS_CSV, ENTRIES_CSV, csv_text, delivery, entry, frame
 
 HEADER = ENTRIES_CSV.splitlines()[0]
-TEXTS = st.text(alphabet='a,"\r\n\\ \t#é🚀\0﻿ \x85', max_size=6)
+TEXTS = st.text(alphabet='a,"\r\n\\ \t#é🚀\0\ufeff \x85', max_size=6)
 RECORDS = st.lists(st.fixed_dictionaries(dict.fromkeys(ENTRY_COLUMNS, TEXTS)), max_size=8)
 
 
@@ -54,7 +54,7 @@ def test_the_gate_names_the_first_failure(spark):
     cases = [
         ({}, "ok", 5),
         ({"entries_csv": None, "allocations_csv": "Client\n"}, "unreadable_file", 0),
-        ({"entries_csv": "﻿\r\n"}, "unreadable_file", 0),
+        ({"entries_csv": "\ufeff\r\n"}, "unreadable_file", 0),
         ({"entries_csv": ENTRIES_CSV + '"open'}, "unreadable_file", 0),
         ({"entries_csv": ENTRIES_CSV + "1,2,3,4,5,6,7,8,9\n"}, "unreadable_file", 0),
         ({"entries_csv": ENTRIES_CSV.replace("Hours", "hours")}, "missing_column", 0),
@@ -95,9 +95,10 @@ def export(spark, tmp_path):
     return read
 
 
-def test_a_large_export_keeps_quotes_line_breaks_and_backslashes(export):
-    notes = ['say "hi",\nthen go\\', " padded ", "確認"]
-    text = "﻿" + csv_text(ENTRY_EXPORT, [entry(1, note=note) for note in notes], lineterminator="\r\n")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_export_keeps_quotes_line_breaks_and_backslashes(export, line_end):
+    notes = ['say "hi",\nthen go\\', " padded ", "確認", "two\r\nlines", "lone\rreturn"]
+    text = "\ufeff" + csv_text(ENTRY_EXPORT, [entry(1, note=note) for note in notes], lineterminator=line_end)
     assert rows_of(export(text), "note", "billable") == sorted((note, "Yes") for note in notes)
 
 
@@ -111,6 +112,13 @@ def test_a_large_export_is_bound_by_name_with_null_tokens_and_short_records(expo
     ]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_large_export_may_mix_its_line_ends(export, multiline):
+    records = ["A,B,C,D,E,F,G,Yes\n", "A,B,C,D,E,F,G,Yes\r\n", 'A,B,C,D,E,F,G,"Yes"\r\n', "\r\n", "A,B,C,D,E,F,G,\r\n"]
+    read = export(f"{HEADER}\r\n{''.join(records)}", multiline=multiline)
+    assert rows_of(read, "billable") == [(None,), ("Yes",), ("Yes",), ("Yes",)]
+
+
 def test_a_large_export_names_all_its_missing_columns(export):
     with pytest.raises(ValidationError, match="lacks the columns Hours, Note"):
         export(ENTRIES_CSV.replace("Hours,Note", "hours,Memo"))

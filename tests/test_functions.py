@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import iso_date, workday, workdays_before, working_days
+from tallystar.functions.dates import date_literal, iso_date, workday, workdays_before, working_days
 from tallystar.functions.keys import fingerprint, surrogate_key
 from tallystar.functions.text import normal_name
 from tallystar.functions.values import read_date, read_flag, read_number, read_text
@@ -104,7 +104,7 @@ def test_working_day_arithmetic_agrees_with_numpy(spark, first):
     last = day(first) + datetime.timedelta(20)
     middle = day(first) + datetime.timedelta(10)
     computed = date_spine(spark, day(first), last).select(
-        "date", iso_date("date"), working_days("date", F.lit(middle)), workday(workdays_before("date"))
+        "date", iso_date("date"), working_days("date", date_literal(middle)), workday(workdays_before("date"))
     )
     for date, text, count, next_workday in computed.collect():
         assert text == date.isoformat()

@@ -10,8 +10,10 @@ from tallystar.errors import ValidationError
 from tallystar.jobs import all_jobs
 from tallystar.plans.config import LoadConfig
 from tallystar.plans.etl import REFUSED_DELIVERIES, run_load
+from tallystar.plans.loads import QUARANTINE
 from tallystar.rules import Rules
 from tallystar.sources.tables import DELIVERIES
+from tallystar.warehouse.external import ExternalWarehouse
 from tallystar.warehouse.specs import FACT, NAME_DIMENSIONS
 from tallystar.warehouse.star import StoredStar
 from tests.comparison import rows_of
@@ -124,6 +126,32 @@ def test_faulty_deliveries_are_reported_and_the_others_load(load, warehouse, tmp
     assert rows_of(warehouse.table(REFUSED_DELIVERIES).read()) == [(3, "unmatched_allocation")]
 
 
+def test_bad_rows_of_a_pair_of_exports_can_be_set_aside(load, export_paths, warehouse):
+    allocations = ALLOCATIONS_CSV + "Acme,App,Lead,Sam,Build,2024-02-26,2024-03-29,8\n"
+    entries = ENTRIES_CSV + "Acme,Portal,Sam,Build,2024-03-01,2h,,Yes\n"
+    assert rows_of(load(**export_paths(allocations, entries), quarantine=True).fact.read()) == EXPECTED_FACT
+    assert rows_of(warehouse.table(QUARANTINE).read(), "source_table", "person", "hours_logged", "reason") == [
+        ("allocations", "Sam", None, "unmatched"),
+        ("time_entries", "Kai", "2.0", "unmatched"),
+        ("time_entries", "Sam", "2h", "bad_hours"),
+    ]
+
+
+def test_resends_and_reruns_can_be_skipped(load, tmp_path):
+    new = delivery(4, entries_csv=ENTRIES_CSV.replace("hotfix", "patch"))
+    for deliveries, facts in (([delivery(1), delivery(2)], 5), ([delivery(1), delivery(3), new], 10)):
+        table = DELIVERIES.path(write_tables(tmp_path, deliveries=deliveries))
+        assert load(deliveries_table=table, skip_resends=True).fact.read().count() == facts
+
+
+def test_the_star_can_be_published_outside_the_catalog(spark, load, export_paths, tmp_path):
+    outside = ExternalWarehouse("orc", {"path": f"{tmp_path}/published/{{table}}"})
+    for name, rows in load(**export_paths(), publish_to=outside).read().items():
+        assert rows_of(spark.read.orc(f"{tmp_path}/published/{name}")) == rows_of(rows)
+    with pytest.raises(ValueError, match="one place"):
+        ExternalWarehouse("orc", {"path": str(tmp_path)})
+
+
 @pytest.mark.parametrize(
     "options",
     [
@@ -132,6 +160,8 @@ def test_faulty_deliveries_are_reported_and_the_others_load(load, warehouse, tmp
         {"deliveries_table": "table", "deliveries_folder": "inbox"},
         {"deliveries_table": "table", "mode": "merge"},
         {"deliveries_table": "table", "partition_by": "week"},
+        {"deliveries_table": "table", "quarantine": True},
+        {"deliveries_table": "table", "skip_resends": True, "mode": "overwrite"},
     ],
 )
 def test_contradictory_settings_are_refused(options):

@@ -1,12 +1,15 @@
 """Stored tables: their creation, layout, validation and upserts."""
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.audits.layout import partition_health
 from tallystar.errors import ValidationError
 from tallystar.operators.cleaning import valid_allocations, valid_entries
 from tallystar.operators.combine import constant_rows
@@ -19,7 +22,7 @@ from tallystar.warehouse.keyed import KeyedTable, add
 from tallystar.warehouse.specs import CALENDAR, CLIENTS, FACT, MONTHLY_FACT, NAME_DIMENSIONS, PROJECTS, TableSpec
 from tallystar.warehouse.star import StoredStar
 from tallystar.warehouse.tables import Warehouse
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.samples import allocation, entry, frame
 
 PARTS = TableSpec("parts", "part BIGINT NOT NULL, name STRING NOT NULL", partition_by=("part",))
@@ -102,7 +105,15 @@ def test_the_fact_is_partitioned_and_clustered(spark, warehouse, awkward_data, s
         assert keys == sorted(keys)
     one_partition = table.read().where(f"{spec.partition_by[0]} = '2024-03-01'")
     assert {path.parent.name for path in files_of(one_partition)} == {folder}
-    assert "PartitionFilters: [isnotnull" in one_partition._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull" in plan_of(one_partition)
+
+
+@pytest.mark.parametrize("spec", [FACT, MONTHLY_FACT, replace(FACT, partition_by=())])
+def test_every_kind_of_overwrite_keeps_the_cluster_order(spark, warehouse, awkward_data, spec):
+    fact, table = build_fact(*read_exports(spark, awkward_data)), warehouse.table(spec.sliced_by("batch_id"))
+    table.overwrite(fact.withColumn("batch_id", F.lit(0)))
+    table.overwrite_slice(fact, 1)
+    assert set(rows_of(partition_health(table), "batch_id", "unordered_files")) == {(0, 0), (1, 0)}
 
 
 def test_the_project_dimension_is_clustered_by_id(spark, warehouse, typical_data):
@@ -113,6 +124,15 @@ def test_the_project_dimension_is_clustered_by_id(spark, warehouse, typical_data
         assert ids == sorted(ids)
 
 
+def test_the_layout_audit_finds_surplus_and_unordered_files(spark, warehouse):
+    table = warehouse.table(replace(PARTS, cluster_by=("name",)))
+    table.append(rows_for(spark, PARTS, (1, "b"), (1, "a"), (2, "d")))
+    folder = Path(urlparse(warehouse.location).path, PARTS.name)
+    pq.write_table(pa.table({"name": ["z", "c"]}), folder / "part=2" / "foreign.parquet")
+    sizes = {part: sum(path.stat().st_size for path in folder.glob(f"part={part}/*.parquet")) for part in (1, 2)}
+    assert rows_of(partition_health(table)) == [(1, 2, 1, sizes[1], 0, 0), (2, 3, 2, sizes[2], 1, 1)]
+
+
 def test_schema_checks_name_every_finding_and_ignore_order_extras_and_integer_width(spark):
     calendar = build_calendar(spark)
     harmless = calendar.select(*reversed(calendar.columns)).withColumns({"year": F.year("date"), "x": F.lit(1)})

@@ -51,7 +51,7 @@ file_headers AS (
         USING (delivery_id, file_kind)
 ),
 file_records AS (
-    SELECT delivery_id, file_kind,
+    SELECT delivery_id, file_kind, line_no - 1 AS record_no, required,
            list_transform(list_transform(required, lambda name: cells[list_position(header, name)]),
                           lambda cell: CASE WHEN NOT list_contains(tokens, cell) THEN cell END) AS v
     FROM file_fields JOIN file_headers USING (delivery_id, file_kind), (SELECT list(token) AS tokens FROM null_tokens)

@@ -8,6 +8,7 @@ from tallystar.functions.measures import hours_where
 from tallystar.jobs import job
 from tallystar.operators.changes import changed_versions, first_versions
 from tallystar.operators.cleaning import valid_entries
+from tallystar.operators.combine import attach
 from tallystar.sources.tables import ENTRY_CHANGES, ENTRY_COLUMNS, ENTRY_TEXT, TIME_ENTRIES
 from tallystar.warehouse.entries import EntryStore
 from tallystar.warehouse.specs import TableSpec
@@ -30,7 +31,9 @@ def version_periods(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """
     edits = changed_versions(changes).distinct().withColumn("day", utc_date("version_at"))
     days = edits.groupBy("entry_id", "day").agg(F.count("*").alias("edits"), F.min("version_at").alias("opens"))
-    logged = entries.select("entry_id").distinct().withColumn("logged", F.lit(1))
+    first_changes = changes.groupBy("entry_id").agg(F.min("changed_at").alias("valid_to"))
+    edited = attach(entries.select("entry_id"), first_changes, ["entry_id"], "left_semi")
+    logged = edited.distinct().withColumn("logged", F.lit(1))
 
     by_day = Window.partitionBy("entry_id").orderBy("day")
     links = days.join(logged, "entry_id", "left").select(
@@ -47,7 +50,6 @@ def version_periods(entries: DataFrame, changes: DataFrame) -> DataFrame:
         }
     )
 
-    first_changes = changes.groupBy("entry_id").agg(F.min("changed_at").alias("valid_to"))
     first = first_versions(entries).join(first_changes, "entry_id", "left").withColumn("version_no", F.lit(1))
     return first.unionByName(later.select(*first.columns)).where("NOT is_deleted").selectExpr(
         "entry_id",

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_literal
+from tallystar.functions.measures import share, total
 from tallystar.jobs import job
 from tallystar.operators.cleaning import unique_entries, valid_allocations
 from tallystar.operators.combine import attach
 from tallystar.operators.ranges import join_covering_ranges
-from tallystar.rules import ASSIGNMENT
+from tallystar.rules import ASSIGNMENT, CLIENT_PROJECT
 from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, TIME_ENTRIES
 from tallystar.warehouse.keyed import KeyedTable
 from tallystar.warehouse.specs import TableSpec
@@ -109,6 +110,25 @@ def extend_history(history: KeyedTable, snapshot: DataFrame, taken_on: datetime.
     history.upsert(periods.where("held IS NOT NULL").selectExpr("*", "since AS valid_from", "held.*"))
 
 
+def plan_drift(snapshots: DataFrame) -> DataFrame:
+    """Per client project, how its lines stood when last exported against when each was first exported.
+
+    Only lines with an estimate at both times enter the hours. ``max_delay_days`` is the furthest an end moved.
+    """
+    seen = F.struct("snapshot_date", F.struct(*VALUES).alias("held"))
+    lines = plan_lines(snapshots).groupBy(*LINE).agg(F.min(seen)["held"].alias("old"), F.max(seen)["held"].alias("new"))
+    is_estimated = F.isnotnull("old.estimated_hours") & F.isnotnull("new.estimated_hours")
+    first, last = (total(F.when(is_estimated, F.col(side)["estimated_hours"])) for side in ("old", "new"))
+    return lines.groupBy(*CLIENT_PROJECT).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("revised_lines"),
+        first.alias("first_estimated_hours"),
+        last.alias("last_estimated_hours"),
+        share(last - first, first).alias("growth"),
+        F.max(F.datediff("new.end_date", "old.end_date")).cast("long").alias("max_delay_days"),
+    )
+
+
 def plan_on_work_date(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each valid entry, what the latest snapshot on or before its work date said about its assignment."""
     in_force = snapshot_sequence(snapshots).select(
@@ -147,6 +167,12 @@ def allocation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+@job
+def estimate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scope creep that the current plan hides: how far estimates and ends have moved since they were first booked."""
+    return plan_drift(ALLOCATION_SNAPSHOTS.read(spark, data_dir))
+
+
 @job
 def entries_as_of_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time entry with the plan as it was known on the day worked."""

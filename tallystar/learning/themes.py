@@ -60,14 +60,13 @@ def theme_hours(entries: DataFrame, min_share: float = 0.001, min_cohesion: floa
     null theme, so the hours add up to those of all valid entries. ``hidden_hours`` are those outside the
     ``main_task``: a theme with a high ``hidden_share`` is work that no task name shows.
     """
-    worked = _terms(unique_entries(entries, "task", "note", "hours_logged", "billable"))
-    alike = worked.groupBy("terms", "task").agg(F.count("*").alias("entry_count"), logged_hours(), billable_hours())
-    notes = materialize(alike, "notes")
+    worked = unique_entries(entries, "task", "note", "hours_logged", "billable")
+    alike = worked.groupBy("note", "task").agg(F.count("*").alias("entry_count"), logged_hours(), billable_hours())
+    notes = materialize(_terms(alike.withColumn("note_key", fingerprint("note", "task"))), "notes")
     themes = materialize(find_themes(notes, min_share, min_cohesion), "themes")
 
-    identified = notes.withColumn("note_key", fingerprint("terms", "task"))
     # Every note also brings a null theme, which stays only if it has no other.
-    offered = identified.withColumn("theme", F.explode(F.array_append("terms", None))).drop("terms")
+    offered = notes.withColumn("theme", F.explode(F.array_append("terms", None))).drop("terms")
     mentioned = offered.join(themes, "theme", "left").where("cohesion IS NOT NULL OR theme IS NULL")
     counted = mentioned.withColumn("themes", F.count("theme").over(Window.partitionBy("note_key")))
     split = counted.where("theme IS NOT NULL OR themes = 0").withColumns(

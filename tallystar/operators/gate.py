@@ -57,8 +57,7 @@ def screened(
         verdicts = store(_verdicts(*parsed, rules))
         accepted = verdicts.where("status = 'ok'").select("delivery_id")
         allocations, entries = (
-            records.where("is_record").drop("is_record", "file_fault").join(accepted, "delivery_id", "left_semi")
-            for records in parsed
+            records.where("record_no IS NOT NULL").join(accepted, "delivery_id", "left_semi") for records in parsed
         )
         yield Intake(verdicts, allocations, entries, rules)
 
@@ -69,7 +68,7 @@ def _parse_both(deliveries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFra
 
 def _verdicts(allocations: DataFrame, entries: DataFrame, rules: Rules) -> DataFrame:
     """Count both files' records per assignment in one aggregation, which stands in for their join."""
-    is_record = F.col("is_record")
+    is_record = F.isnotnull("record_no")
     shared = ["delivery_id", *ASSIGNMENT, "file_fault"]
     planned = allocations.select(
         *shared,

@@ -58,6 +58,8 @@ class LoadConfig:
             raise ValueError("quarantine applies to a pair of exports; a delivery loads whole or not at all")
         if self.skip_resends and (self.allocations_csv or self.mode != "append"):
             raise ValueError("skip_resends applies to deliveries that are appended")
+        if self.publish_to and self.mode != "append":
+            raise ValueError("publish_to only appends; it never replaces what another system stores")
 
     @classmethod
     def from_file(cls, path: str) -> "LoadConfig":

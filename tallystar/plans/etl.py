@@ -75,7 +75,7 @@ def _store(star: Star, stored: StoredStar, config: LoadConfig) -> None:
     with validated(star):
         stored.write(star, config.mode)
         if config.publish_to:
-            config.publish_to.write(star, config.mode)
+            config.publish_to.append(star)
 
 
 @job

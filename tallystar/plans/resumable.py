@@ -1,5 +1,6 @@
 """A first load of the star that can stop at any point and be started again."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 from threading import Lock
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import ValidationError
-from tallystar.functions.measures import logged_hours
+from tallystar.functions.measures import logged_hours, total
 from tallystar.jobs import job
+from tallystar.operators.combine import attach
 from tallystar.operators.facts import Star, build_star
 from tallystar.runtime import run_together
 from tallystar.sources.tables import read_exports_spread
@@ -83,17 +85,18 @@ def daily_control_totals(star: Star) -> DataFrame:
 
     ``resolved_rows`` equals ``fact_rows`` only if no dimension row is lost or doubled.
     """
-    fact = star[FACT.name]
-    totals = fact.groupBy("date").agg(
-        F.count("*").alias("fact_rows"),
+    ids = [dimension.id_column for dimension in NAME_DIMENSIONS]
+    keys = star[FACT.name].groupBy("date", "work_tracking_id", *ids).agg(F.count("*").alias("rows"), logged_hours())
+    for dimension in NAME_DIMENSIONS:
+        copies = star[dimension.name].groupBy(dimension.id_column).agg(F.count("*").alias(dimension.name))
+        keys = attach(keys, copies, [dimension.id_column])
+    joined_rows = math.prod((F.col(dimension.name) for dimension in NAME_DIMENSIONS), start=F.col("rows"))
+    return keys.groupBy("date").agg(
+        F.sum("rows").alias("fact_rows"),
         F.count_distinct("work_tracking_id").alias("distinct_keys"),
         logged_hours(),
+        total(joined_rows).alias("resolved_rows"),
     )
-    resolved = fact
-    for dimension in NAME_DIMENSIONS:
-        resolved = resolved.join(star[dimension.name], dimension.id_column)
-    matches = resolved.groupBy("date").agg(F.count("*").alias("resolved_rows"))
-    return totals.join(matches, "date", "left").fillna(0, ["resolved_rows"])
 
 
 @job

@@ -34,8 +34,9 @@ def read_delivery_folders(spark: SparkSession, inbox: str) -> DataFrame:
 def parse_files(deliveries: DataFrame, layout: ExportLayout, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per record of each delivery's file of one kind, bound by that file's header.
 
-    A file without usable records gives one row whose ``is_record`` is false. ``file_fault`` then says
-    ``unreadable_file`` (null, empty or broken) or ``missing_column``, or is null for a bare header.
+    ``record_no`` counts from 1 after the header. A file without usable records gives one row in which it is null.
+    ``file_fault`` then says ``unreadable_file`` (null, empty or broken) or ``missing_column``, or is null for a
+    bare header.
     """
     records, header = F.col("records"), F.col("header")
     files = deliveries.select(
@@ -51,13 +52,13 @@ def parse_files(deliveries: DataFrame, layout: ExportLayout, rules: Rules = DEFA
 
     body = F.when(F.col("file_fault").isNull(), F.slice(records, 2, F.size(records)))
     carried = ["delivery_id", "received_at", "file_fault"]
-    split = checked.select(*carried, "positions", F.explode_outer(body).alias("record")).withColumn(
+    split = checked.select(*carried, "positions", F.posexplode_outer(body).alias("place", "record")).withColumn(
         "fields", csv_text.fields(F.col("record"))
     )
     columns = list(layout.columns.values())
     bound = split.selectExpr(
         *carried,
-        "record IS NOT NULL AS is_record",
+        "place + 1 AS record_no",
         *[f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(columns)],
     )
     return bound.withColumns({name: read_text(name, rules) for name in columns})
@@ -66,7 +67,7 @@ def parse_files(deliveries: DataFrame, layout: ExportLayout, rules: Rules = DEFA
 def scan_files(deliveries: DataFrame, layout: ExportLayout, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The records of every sound file of one kind, as text with missing values made null."""
     parsed = parse_files(deliveries, layout, rules)
-    return parsed.where("is_record").select("delivery_id", *layout.columns.values())
+    return parsed.where("record_no IS NOT NULL").select("delivery_id", *layout.columns.values())
 
 
 def header_drift(deliveries: DataFrame) -> DataFrame:

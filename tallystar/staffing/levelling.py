@@ -54,21 +54,25 @@ def level_plan(allocations: DataFrame, pool_size: int = 200, searched_per_person
     by_size = Window.partitionBy("person").orderBy(F.desc("hours"), *ALLOCATION_COLUMNS)
     ranked = bookings.withColumn("place", F.row_number().over(by_size))
     searched = ranked.where(F.col("place") <= searched_per_person).drop("place")
-    tried = materialize(_search_pools(searched, pool_size), "levelled")
+    tried = materialize(_search(searched.join(_pools(bookings, pool_size), "person")), "levelled")
     placed = tried.where("new_person IS NOT NULL")
     queued = _queue(bookings.exceptAll(placed.select(*bookings.columns)), placed)
     return _describe(union_all([placed, queued, rows.where(~takes_time)]), origin)
 
 
-def _search_pools(bookings: DataFrame, pool_size: int) -> DataFrame:
+def _pools(bookings: DataFrame, pool_size: int) -> DataFrame:
+    """Each person's pool: their ``main_role``, and a ``shard`` of the people who have it."""
     main_roles = bookings.groupBy("person", "job_role").count().groupBy("person").agg(
         most_frequent("job_role", "count").alias("main_role")
     )
     shards = main_roles.groupBy("main_role").agg(F.ceil(F.count("*") / pool_size).alias("shards"))
-    pools = attach(main_roles, shards, ["main_role"]).select(
+    return attach(main_roles, shards, ["main_role"]).select(
         "person", "main_role", F.pmod(F.xxhash64("person"), "shards").alias("shard")
     )
-    pooled = bookings.join(pools, "person").withColumn("transferable", F.col("job_role") == F.col("main_role"))
+
+
+def _search(bookings: DataFrame) -> DataFrame:
+    pooled = bookings.withColumn("transferable", F.col("job_role") == F.col("main_role"))
 
     def level(one_pool: pd.DataFrame) -> pd.DataFrame:
         return pool.level_pool(one_pool, _HORIZON, HOURS_PER_DAY + HOURS_TOLERANCE / 2)

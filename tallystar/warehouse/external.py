@@ -25,8 +25,9 @@ class ExternalWarehouse:
         if not any(_PLACEHOLDER in str(value) for value in self.options.values()):
             raise ValueError(f"One option must contain {_PLACEHOLDER}, or all tables would go to one place")
 
-    def write(self, star: Star, mode: str = "append") -> None:
-        """Write the declared columns of the dimensions, and then those of the fact."""
+    def append(self, star: Star) -> None:
+        """Add the declared columns of the dimensions, and then those of the fact. Nothing is ever replaced."""
         for spec in STAR_TABLES:
             options = {name: str(value).replace(_PLACEHOLDER, spec.name) for name, value in self.options.items()}
-            star[spec.name].select(*spec.schema.names).write.options(**options).save(format=self.format, mode=mode)
+            rows = star[spec.name].select(*spec.schema.names)
+            rows.write.format(self.format).options(**options).mode("append").save()

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallystar.audits.deliveries import faults_by_record
 from tallystar.errors import ValidationError
 from tallystar.operators.combine import constant_rows
 from tallystar.operators.gate import judge_deliveries
@@ -69,6 +70,14 @@ def test_the_gate_names_the_first_failure(spark):
     assert rows_of(judge_deliveries(deliveries)) == [(number, *case[1:]) for number, case in enumerate(cases)]
 
 
+def test_the_listed_faults_explain_every_verdict(spark, awkward_data):
+    order = ["unreadable_file", "missing_column", "missing_name", "unmatched_allocation", "bad_value"]
+    deliveries = DELIVERIES.read(spark, awkward_data)
+    faults = set(rows_of(faults_by_record(deliveries), "delivery_id", "fault"))
+    for delivery_id, status, _ in judge_deliveries(deliveries).collect():
+        assert status == next((fault for fault in order if (delivery_id, fault) in faults), "ok")
+
+
 def test_header_drift_lists_absent_names_in_their_declared_order(spark):
     drifted = delivery(1, entries_csv='Billable,"Client",Project,Name,Name,Task,Date,hours,\n"open')
     assert rows_of(header_drift(frame(spark, DELIVERIES, [drifted]))) == [

@@ -4,7 +4,6 @@ import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_literal, iso_date, workday, workdays_before, working_days
 from tallystar.functions.keys import fingerprint, surrogate_key

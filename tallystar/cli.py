@@ -1,4 +1,4 @@
-"""The command line: load exports into the star, run a job once, or keep a database current from a stream."""
+"""The command line: load exports into the star, run a job once, or keep a database current."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from tallystar.errors import ValidationError
 from tallystar.jobs import all_jobs
 from tallystar.plans.config import LoadConfig
 from tallystar.plans.etl import run_load
+from tallystar.plans.routines import ROUTINES
 from tallystar.runtime import build_session
 from tallystar.streaming.base import all_streams
 from tallystar.warehouse.tables import Warehouse
@@ -37,25 +38,31 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("config", type=_read_config, help="a JSON file with the inputs and the database")
     load.set_defaults(action=_load)
 
-    commands.add_parser("list", help="describe the jobs").set_defaults(action=_list)
+    commands.add_parser("list", help="describe what run, update and stream can do").set_defaults(action=_list)
 
     run = commands.add_parser("run", help="run one job over a folder of Parquet tables")
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list")
-    run.add_argument("data_dir", help="the folder that holds allocations.parquet and the other tables")
-    run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
-    run.set_defaults(action=_run)
+    update = commands.add_parser("update", help="bring a lasting database up to date with such a folder")
+    stream = commands.add_parser("stream", help="apply the files that land in such a folder to a lasting database")
+    for command, names in zip((run, update, stream), _offers().values()):
+        command.add_argument("name", choices=names, metavar="name", help="a name from the list")
+        command.add_argument("data_dir", help="the folder that holds allocations.parquet and the other tables")
+    for command in (update, stream):
+        command.add_argument("database", help="the catalog database; every stream needs one of its own")
+        command.add_argument("--location", help="the folder for its tables; by default the catalog decides")
 
-    stream = commands.add_parser("stream", help="apply newly landed Parquet files to a lasting database")
-    stream.add_argument("job", choices=all_streams())
-    stream.add_argument("data_dir", help="the folder in whose table folders the files land")
-    stream.add_argument("database", help="a database that only this job writes")
-    stream.add_argument("--location", help="the folder for its tables and its progress")
+    run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     stream.add_argument("--batch-bytes", type=int, help="read at most about so many bytes in one micro-batch")
+    run.set_defaults(action=_run)
+    update.set_defaults(action=_update)
     stream.set_defaults(action=_stream)
     return parser
 
 
+def _offers() -> dict[str, dict]:
+    return {"run": all_jobs(), "update": ROUTINES, "stream": all_streams()}
+
+
 def _read_config(path: str) -> LoadConfig:
     try:
         return LoadConfig.from_file(path)
@@ -63,25 +70,34 @@ def _read_config(path: str) -> LoadConfig:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), arguments.database, arguments.location)
+
+
 def _load(arguments: argparse.Namespace) -> None:
     run_load(build_session(), arguments.config)
 
 
 def _list(_arguments: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    for command, offers in _offers().items():
+        for name, offer in offers.items():
+            print(f"{command} {name}: {inspect.getdoc(offer).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = all_jobs()[arguments.job](build_session(), arguments.data_dir)
+    result = all_jobs()[arguments.name](build_session(), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show()
 
 
+def _update(arguments: argparse.Namespace) -> None:
+    ROUTINES[arguments.name](_warehouse(arguments), arguments.data_dir)
+    logger.info("%s is up to date", arguments.database)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), arguments.database, arguments.location)
-    stream_job = all_streams()[arguments.job].open(warehouse, arguments.data_dir)
+    stream_job = all_streams()[arguments.name].open(_warehouse(arguments), arguments.data_dir)
     limit = {"maxBytesPerTrigger": str(arguments.batch_bytes)} if arguments.batch_bytes else {}
     stream_job.start(arguments.data_dir, arguments.every, **limit).awaitTermination()

@@ -110,6 +110,18 @@ def extend_history(history: KeyedTable, snapshot: DataFrame, taken_on: datetime.
     history.upsert(periods.where("held IS NOT NULL").selectExpr("*", "since AS valid_from", "held.*"))
 
 
+def update_history(history: KeyedTable, snapshots: DataFrame) -> None:
+    """Fold all snapshots into an empty history at once, or extend a stored one by those after its last change."""
+    (last_change,) = history.read().agg(F.max(F.greatest("valid_from", "valid_to"))).first()
+    if last_change is None:
+        history.upsert(plan_periods(snapshots))
+        return
+    taken_on = F.col("snapshot_date")
+    (later,) = snapshots.where(taken_on > date_literal(last_change)).agg(F.collect_set(taken_on)).first()
+    for day in sorted(later):
+        extend_history(history, snapshots.where(taken_on == date_literal(day)), day)
+
+
 def plan_drift(snapshots: DataFrame) -> DataFrame:
     """Per client project, how its lines stood when last exported against when each was first exported.
 

@@ -1,56 +1,71 @@
 """Recurring themes in the free-text notes.
 
 Notes are a few words long, too short for a topic model to find mixtures in. What recurs in them is set
-phrases, such as "error handling" or "our mistake". A *theme* is therefore a pair of words that stand
-together in many notes, and far more often than their own frequencies explain.
+phrases, such as "error handling" or "rework at no charge". Two neighbouring words are *linked* if they stand
+together in many notes, and far more often than their own frequencies explain. A *theme* is a longest run of
+linked words.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.keys import fingerprint
-from tallystar.functions.measures import billable_hours, logged_hours, share
-from tallystar.functions.text import word_pairs
+from tallystar.functions.measures import billable_hours, logged_hours, share, total
 from tallystar.jobs import job
 from tallystar.operators.cleaning import unique_entries
 from tallystar.operators.combine import attach
 from tallystar.runtime import materialize
 from tallystar.sources.tables import TIME_ENTRIES
 
-# English articles, conjunctions, prepositions and particles, which say nothing about the work.
+# English articles, conjunctions, prepositions and particles. They may stand inside a theme, but not at its ends.
 FILLER_WORDS = (
     "a", "an", "and", "as", "at", "by", "for", "from", "in", "into", "of", "on", "or", "out", "over",
     "the", "then", "through", "to", "up", "while", "with",
 )
 
+_FILLER = rf"(?:{'|'.join(FILLER_WORDS)})(?![\p{{L}}\p{{M}}'-])"
+_WORD = rf"(?!{_FILLER})\p{{L}}[\p{{L}}\p{{M}}'-]*+"
+# Matches each word, and captures it together with the next one unless punctuation comes between them.
+_WORD_AND_NEXT = rf"(?<![\p{{L}}\p{{M}}'-])(?=({_WORD} (?:{_FILLER} )*+{_WORD})?){_WORD}"
+_MEASURES = ("entry_count", "hours_logged", "billable_hours")
 
-def _terms(notes: DataFrame) -> DataFrame:
-    """Replace ``note`` by ``terms``: its different words, and the pairs that no punctuation separates."""
-    text = F.lower(F.coalesce("note", F.lit("")))
-    tokens = F.regexp_extract_all(text, F.lit(r"(\p{L}[\p{L}\p{M}'-]*+)|[^\p{L} ]++"), 1)
-    telling = notes.withColumn("tokens", F.filter(tokens, lambda token: ~token.isin(*FILLER_WORDS)))
-    # Punctuation is an empty token, so a pair across it has a space at one end.
-    terms = F.filter(F.concat("tokens", word_pairs("tokens")), lambda term: (term != "") & (term == F.trim(term)))
-    return telling.withColumn("terms", F.array_distinct(terms)).drop("note", "tokens")
 
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+def distinct_notes(entries: DataFrame) -> DataFrame:
+    """Per note and task of the valid entries: their totals, the note's ``words`` and the ``pairs`` these begin."""
+    worked = unique_entries(entries, "task", "note", "hours_logged", "billable")
+    alike = worked.groupBy("note", "task").agg(F.count("*").alias("entry_count"), logged_hours(), billable_hours())
+    words, pairs = (F.regexp_extract_all(F.lower("note"), F.lit(_WORD_AND_NEXT), group) for group in (0, 1))
+    note_key = fingerprint("note", "task").alias("note_key")
+    return alike.select(note_key, "task", *_MEASURES, words.alias("words"), pairs.alias("pairs"))
 
 
-def find_themes(notes: DataFrame, min_share: float, min_cohesion: float) -> DataFrame:
-    """Each ``theme`` with its ``cohesion``, the normalised pointwise mutual information of its words."""
-    everything = notes.agg(F.sum("entry_count")).first()[0] or 0
-    mentions = notes.select(F.explode("terms").alias("term"), "entry_count").groupBy("term")
-    common = mentions.agg(*_sums("entry_count")).where(F.col("entry_count") >= max(3, min_share * everything))
-    surprises = common.select("term", F.log((everything + 1) / F.col("entry_count")).alias("surprise"))
+def linked_pairs(notes: DataFrame, min_share: float, min_cohesion: float) -> DataFrame:
+    """Each frequent ``pair`` whose words have at least this normalised pointwise mutual information."""
+    (everything,) = notes.agg(total("entry_count")).first()
+    terms = F.array_remove(F.array_union("words", "pairs"), "")
+    mentions = notes.select(F.explode(terms).alias("term"), "entry_count").groupBy("term").agg(*_sums("entry_count"))
+    common = mentions.where(F.col("entry_count") >= max(3, min_share * everything))
+    surprise = F.log((everything + 1) / F.col("entry_count")).alias("surprise")
+    surprises = materialize(common.select("term", surprise), "terms")
 
-    pairs = surprises.where(F.col("term").contains(" ")).toDF("theme", "together")
+    pairs = surprises.where(F.col("term").contains(" ")).toDF("pair", "together")
     for side, count in (("left", 1), ("right", -1)):
-        worded = pairs.withColumn("term", F.substring_index("theme", " ", count))
+        worded = pairs.withColumn("term", F.substring_index("pair", " ", count))
         pairs = attach(worded, surprises.toDF("term", side), ["term"], "inner")
     cohesion = (F.col("left") + F.col("right")) / F.col("together") - 1
-    return pairs.select("theme", cohesion.alias("cohesion")).where(F.col("cohesion") >= min_cohesion)
+    return pairs.where(cohesion >= min_cohesion).select("pair")
+
+
+def note_themes(notes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``note_key`` with every different ``theme`` in its note."""
+    linked = notes.select("note_key", F.posexplode("pairs").alias("place", "pair")).join(links, "pair", "left_semi")
+    run = F.col("place") - F.row_number().over(Window.partitionBy("note_key").orderBy("place"))
+    chains = linked.withColumn("run", run).groupBy("note_key", "run").agg(
+        F.sort_array(F.collect_list(F.struct("place", "pair")))["pair"].alias("pairs")
+    )
+    first_word = F.substring_index(F.get("pairs", 0), " ", 1)
+    continuations = F.transform("pairs", lambda pair: F.substr(pair, F.instr(pair, " ")))
+    return chains.select("note_key", F.concat_ws("", first_word, continuations).alias("theme")).distinct()
 
 
 def theme_hours(entries: DataFrame, min_share: float = 0.001, min_cohesion: float = 0.7) -> DataFrame:
@@ -60,30 +75,21 @@ def theme_hours(entries: DataFrame, min_share: float = 0.001, min_cohesion: floa
     null theme, so the hours add up to those of all valid entries. ``hidden_hours`` are those outside the
     ``main_task``: a theme with a high ``hidden_share`` is work that no task name shows.
     """
-    worked = unique_entries(entries, "task", "note", "hours_logged", "billable")
-    alike = worked.groupBy("note", "task").agg(F.count("*").alias("entry_count"), logged_hours(), billable_hours())
-    notes = materialize(_terms(alike.withColumn("note_key", fingerprint("note", "task"))), "notes")
-    themes = materialize(find_themes(notes, min_share, min_cohesion), "themes")
-
-    # Every note also brings a null theme, which stays only if it has no other.
-    offered = notes.withColumn("theme", F.explode(F.array_append("terms", None))).drop("terms")
-    mentioned = offered.join(themes, "theme", "left").where("cohesion IS NOT NULL OR theme IS NULL")
-    counted = mentioned.withColumn("themes", F.count("theme").over(Window.partitionBy("note_key")))
-    split = counted.where("theme IS NOT NULL OR themes = 0").withColumns(
-        {name: F.col(name) / F.greatest("themes", F.lit(1)) for name in ("hours_logged", "billable_hours")}
+    notes = materialize(distinct_notes(entries), "notes")
+    themes = note_themes(notes, materialize(linked_pairs(notes, min_share, min_cohesion), "links"))
+    ways = F.count("*").over(Window.partitionBy("note_key"))
+    split = notes.join(themes, "note_key", "left").withColumns(
+        {name: F.col(name) / ways for name in ("hours_logged", "billable_hours")}
     )
-
-    measures = ("entry_count", "hours_logged", "billable_hours")
-    totals = split.groupBy("theme", "cohesion", "task").agg(*_sums(*measures)).groupBy("theme", "cohesion").agg(
-        *_sums(*measures),
+    totals = split.groupBy("theme", "task").agg(*_sums(*_MEASURES)).groupBy("theme").agg(
+        *_sums(*_MEASURES),
         F.count("*").alias("task_count"),
         F.min(F.struct(-F.col("entry_count"), "task", "hours_logged")).alias("main"),
     )
     hidden = F.col("hours_logged") - F.col("main.hours_logged")
     return totals.select(
         "theme",
-        "cohesion",
-        *measures,
+        *_MEASURES,
         "task_count",
         F.col("main.task").alias("main_task"),
         hidden.alias("hidden_hours"),
@@ -91,6 +97,10 @@ def theme_hours(entries: DataFrame, min_share: float = 0.001, min_cohesion: floa
     )
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 @job
 def note_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of the notes and the hours spent on each, to find work that the task list hides."""

@@ -20,22 +20,20 @@ from tallystar.warehouse.tables import Table, Warehouse
 COMPACTED_FACT = replace(MONTHLY_FACT, name=f"{FACT.name}_monthly")
 
 
-def refresh_days(
-    fact: Table, allocations: DataFrame, versions: DataFrame, changes: DataFrame
-) -> list[datetime.date]:
+def refresh_days(fact: Table, allocations: DataFrame, versions: DataFrame, newer: DataFrame) -> list[datetime.date]:
     """Rebuild the partitions that hold a changed entry's old or new date, and return those dates.
 
     Facts carry no entry id and their key repeats, so single rows cannot be patched. A whole day is rebuilt
     from its entries instead, which also makes the refresh safe to repeat.
 
     Args:
-        versions: The entry versions that the stored fact reflects. If they come from an ``EntryStore``,
-            merge the changes into it afterwards, so that a run that fails in between does both again.
+        versions: The entry versions that the stored fact reflects.
+        newer: The versions that replace them or add to them. Store these only afterwards, so that a run that
+            fails in between does both again.
     """
     if fact.spec.partition_by != ("date",):
         raise ValueError(f"{fact.name} is not partitioned by day")
     work_date = read_date("work_date")
-    newer = newer_versions(versions, changes)
     with cached(newer):
         replaced = versions.join(newer, "entry_id", "left_semi")
         days = _days(replaced.unionByName(newer).select(work_date))
@@ -72,7 +70,7 @@ def refresh_changed_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = first_versions(entries)
     with cached(versions):
         fact.append(build_fact(allocations, versions))
-        refresh_days(fact, allocations, versions, ENTRY_CHANGES.read(spark, data_dir))
+        refresh_days(fact, allocations, versions, newer_versions(versions, ENTRY_CHANGES.read(spark, data_dir)))
     return fact.read()
 
 

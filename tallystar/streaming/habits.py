@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import seconds_between
+from tallystar.functions.dates import date_literal, seconds_between, utc_date
 from tallystar.functions.measures import logged_hours
 from tallystar.functions.values import read_number
 from tallystar.jobs import job
@@ -22,11 +22,14 @@ from tallystar.warehouse.tables import Warehouse
 
 _MICROSECOND = datetime.timedelta(microseconds=1)
 
+# last_day is the UTC day of last_logged_at. It lets a batch skip the stored sittings that ended long before it.
 LOGGING_SESSIONS = TableSpec(
     "logging_sessions",
     """person STRING NOT NULL, first_logged_at TIMESTAMP NOT NULL, last_logged_at TIMESTAMP NOT NULL,
-       entry_count BIGINT NOT NULL, hours_logged DOUBLE NOT NULL, work_dates ARRAY<DATE> NOT NULL""",
+       entry_count BIGINT NOT NULL, hours_logged DOUBLE NOT NULL, work_dates ARRAY<DATE> NOT NULL,
+       last_day DATE NOT NULL""",
     key=("person", "first_logged_at"),
+    cluster_by=("last_day",),
 )
 QUICK_CORRECTIONS = TableSpec(
     "quick_corrections",
@@ -48,6 +51,7 @@ class LoggingSessions(StreamJob):
     def __init__(self, warehouse: Warehouse, gap: datetime.timedelta = datetime.timedelta(minutes=30)):
         super().__init__(warehouse)
         self._gap = gap // _MICROSECOND
+        self._gap_days = gap.days + 1
         self.entries = entry_log(warehouse, "person STRING, work_date DATE, hours_logged DOUBLE")
         self.sessions = KeyedTable(warehouse, LOGGING_SESSIONS)
 
@@ -55,7 +59,8 @@ class LoggingSessions(StreamJob):
         return valid_entries(*streams).select(*self.entries.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.entries.admit(batch, batch_id).rows.withColumn("micros", F.unix_micros("logged_at"))
+        admitted = self.entries.admit(batch, batch_id)
+        fresh = admitted.rows.withColumn("micros", F.unix_micros("logged_at"))
         slots = fresh.groupBy("person", (F.col("micros") - F.pmod("micros", self._gap)).alias("slot")).agg(
             F.min("logged_at").alias("first_logged_at"),
             F.max("logged_at").alias("last_logged_at"),
@@ -66,7 +71,9 @@ class LoggingSessions(StreamJob):
         reach = fresh.groupBy("person").agg(
             (F.min("micros") - self._gap).alias("earliest"), (F.max("micros") + self._gap).alias("latest")
         )
-        reopened = attach(self.sessions.read(before=batch_id), reach, ["person"], "inner").where(
+        horizon = F.date_sub(date_literal(admitted.first_day), self._gap_days)
+        recent = self.sessions.read(before=batch_id).where(F.col("last_day") >= horizon)
+        reopened = attach(recent, reach, ["person"], "inner").where(
             "unix_micros(last_logged_at) >= earliest AND unix_micros(first_logged_at) <= latest"
         )
         self.sessions.upsert(self._merge(union_all([slots, reopened])), batch_id, removed=reopened)
@@ -85,10 +92,12 @@ class LoggingSessions(StreamJob):
             F.expr("sum(entry_count) FILTER (WHERE place = 0) AS entry_count"),
             F.expr("sum(hours_logged) FILTER (WHERE place = 0) AS hours_logged"),
             F.collect_set("work_date").alias("work_dates"),
+            utc_date(F.max("last_logged_at")).alias("last_day"),
         )
 
     def result(self) -> DataFrame:
-        return self.sessions.read().withColumn("work_days", F.size("work_dates").cast("long")).drop("work_dates")
+        counted = self.sessions.read().withColumn("work_days", F.size("work_dates").cast("long"))
+        return counted.drop("work_dates", "last_day")
 
 
 class QuickCorrections(StreamJob):

@@ -81,11 +81,11 @@ class NetProjectHours(StreamJob):
         self.totals = KeyedTable(warehouse, PROJECT_TOTALS)
         self.entries.seed(starting_entries)
         if self.totals.next_revision() == 0:
-            self.totals.upsert(_net_hours(self.entries.versions.read().withColumn("sign", F.lit(1))), 0)
+            self.totals.upsert(_net_hours(self.entries.versions.read(before=1).withColumn("sign", F.lit(1))), 0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         revision = batch_id + 1
-        known = self.entries.versions.read(before=revision)
+        known = self.entries.versions_near(batch, before=revision)
         newer = newer_versions(known, batch)
         with cached(newer):
             replaced = known.join(newer, "entry_id", "left_semi")

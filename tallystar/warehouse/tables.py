@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.quoting import identifier, literal
 from tallystar.operators.combine import constant_rows
-from tallystar.runtime import path_exists, preferring, scratch_folder
+from tallystar.runtime import absolute_path, path_exists, preferring, scratch_folder
 from tallystar.warehouse.specs import TableSpec
 
 _REPLACE_ALL = "WITH ('partitionOverwriteMode' = 'static')"
@@ -108,11 +108,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        self.location = location
+        self.location = absolute_path(spark, location) if location else None
         if spark.conf.get(_LISTING_TASKS, None) is None:
             # By default every read of a table starts one task for each of its daily folders, just to list it.
             spark.conf.set(_LISTING_TASKS, max(8, spark.sparkContext.defaultParallelism))
-        placement = f"LOCATION {literal(location)}" if location else ""
+        placement = f"LOCATION {literal(self.location)}" if self.location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placement}")
 
     @classmethod

@@ -150,13 +150,13 @@ def test_a_phrase_that_runs_through_many_tasks_is_a_hidden_theme(spark):
     notes = [f"{verb} {noun}" for verb in verbs for noun in ("page", "form", "chart", "menu")]
     entries = [entry(number, note=note) for number, note in enumerate(notes * 3)]
     entries += [
-        entry(100 + number, note=f"{note}, Our mistake", task=tasks[number % 4], hours_logged="2", billable="No")
-        for number, note in enumerate(notes)
+        entry(number, note=f"{note}, Rework at no charge", task=tasks[number % 4], hours_logged="2", billable="No")
+        for number, note in enumerate(notes, start=100)
     ]
     themes = theme_hours(frame(spark, TIME_ENTRIES, entries))
     assert rows_of(themes, "theme", "entry_count", "hours_logged", "billable_hours", "hidden_share") == [
         (None, 60, 60.0, 60.0, 0.0),
-        ("our mistake", 20, 40.0, 0.0, 0.75),
+        ("rework at no charge", 20, 40.0, 0.0, 0.75),
     ]
 
 

@@ -11,8 +11,10 @@ from tallystar.jobs import all_jobs
 from tallystar.plans.config import LoadConfig
 from tallystar.plans.etl import REFUSED_DELIVERIES, run_load
 from tallystar.plans.loads import QUARANTINE
+from tallystar.plans.routines import ROUTINES
 from tallystar.rules import Rules
 from tallystar.sources.tables import DELIVERIES
+from tallystar.streaming.base import all_streams
 from tallystar.warehouse.external import ExternalWarehouse
 from tallystar.warehouse.specs import FACT, NAME_DIMENSIONS
 from tallystar.warehouse.star import StoredStar
@@ -184,6 +186,8 @@ def test_the_command_line_loads_from_a_settings_file(spark, warehouse, export_pa
 
 def test_the_command_line_lists_and_runs_jobs(spark, typical_data, tmp_path, capsys):
     assert main(["list"]) == 0
-    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
+    offers = {"run": all_jobs(), "update": ROUTINES, "stream": all_streams()}
+    listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == [f"{command} {name}" for command, names in offers.items() for name in names]
     assert main(["run", "dim_roles", typical_data, "--output", str(tmp_path / "roles")]) == 0
     assert spark.read.parquet(str(tmp_path / "roles")).columns == ["role_id", "role_name"]

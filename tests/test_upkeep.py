@@ -4,6 +4,7 @@ import pytest
 
 from tallystar.errors import ValidationError
 from tallystar.history.plan import PLAN_HISTORY, extend_history, plan_periods
+from tallystar.operators.changes import newer_versions
 from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.incremental import IncrementalFact
 from tallystar.plans.intake import DIMENSION_MEMBERS, merge_members
@@ -96,8 +97,9 @@ def test_a_refresh_rewrites_only_touched_days_and_empties_deserted_ones(spark, w
 
     def apply(*rows):
         changes = frame(spark, ENTRY_CHANGES, list(rows))
-        days = refresh_days(fact, allocations, store.versions.read(), changes)
-        assert refresh_days(fact, allocations, store.versions.read(), changes) == days
+        newer = newer_versions(store.versions.read(), changes)
+        days = refresh_days(fact, allocations, store.versions.read(), newer)
+        assert refresh_days(fact, allocations, store.versions.read(), newer) == days
         store.merge(changes)
         assert rows_of(fact.read()) == rows_of(build_fact(allocations, store.read()))
         return [each.day for each in days]
@@ -110,9 +112,9 @@ def test_a_refresh_rewrites_only_touched_days_and_empties_deserted_ones(spark, w
 
 
 def test_a_refresh_by_day_refuses_a_monthly_fact(spark, warehouse, allocations):
-    versions, changes = EntryStore(warehouse).versions.read(), frame(spark, ENTRY_CHANGES, [])
+    versions = EntryStore(warehouse).versions.read()
     with pytest.raises(ValueError, match="not partitioned by day"):
-        refresh_days(warehouse.table(MONTHLY_FACT), allocations, versions, changes)
+        refresh_days(warehouse.table(MONTHLY_FACT), allocations, versions, versions)
 
 
 def test_merging_repeated_or_outdated_changes_writes_nothing(spark, warehouse):

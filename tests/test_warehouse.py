@@ -1,5 +1,6 @@
 """Stored tables: their creation, layout, validation and upserts."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.audits.layout import partition_health
+from tallystar.audits.layout import fact_layout_audit, partition_health
 from tallystar.errors import ValidationError
 from tallystar.operators.cleaning import valid_allocations, valid_entries
 from tallystar.operators.combine import constant_rows
@@ -22,7 +23,7 @@ from tallystar.warehouse.keyed import KeyedTable, add
 from tallystar.warehouse.specs import CALENDAR, CLIENTS, FACT, MONTHLY_FACT, NAME_DIMENSIONS, PROJECTS, TableSpec
 from tallystar.warehouse.star import StoredStar
 from tallystar.warehouse.tables import Warehouse
-from tests.comparison import plan_of, rows_of
+from tests.comparison import plan_of, query, rows_of
 from tests.samples import allocation, entry, frame
 
 PARTS = TableSpec("parts", "part BIGINT NOT NULL, name STRING NOT NULL", partition_by=("part",))
@@ -56,6 +57,13 @@ def test_a_new_catalog_finds_the_stored_partitions_but_not_the_dropped_ones(spar
     assert rows_of(elsewhere.table(PARTS).read()) == [(1, "kept")]
 
 
+def test_a_relative_location_with_spaces_is_found_again(spark, tmp_path):
+    location = os.path.relpath(tmp_path / "our warehouse")
+    Warehouse(spark, "relative", location).table(PARTS).append(rows_for(spark, PARTS, (1, "kept")))
+    assert (tmp_path / "our warehouse" / PARTS.name / "part=1").is_dir()
+    assert rows_of(Warehouse(spark, "relative_again", location).table(PARTS).read()) == [(1, "kept")]
+
+
 def test_the_catalog_can_manage_the_files(spark):
     table = Warehouse(spark, "managed_parts").table(PARTS)
     table.append(rows_for(spark, PARTS, (1, "a"), (2, "b")))
@@ -133,6 +141,11 @@ def test_the_layout_audit_finds_surplus_and_unordered_files(spark, warehouse):
     assert rows_of(partition_health(table)) == [(1, 2, 1, sizes[1], 0, 0), (2, 3, 2, sizes[2], 1, 1)]
 
 
+def test_a_freshly_stored_fact_is_whole_and_needs_no_compaction(spark, awkward_data):
+    audited = rows_of(fact_layout_audit(spark, awkward_data), "date", "row_count", "unordered_files", "surplus_files")
+    assert audited == query(awkward_data, "SELECT date, count(*), 0 AS a, 0 AS b FROM facts GROUP BY 1 ORDER BY 1")
+
+
 def test_schema_checks_name_every_finding_and_ignore_order_extras_and_integer_width(spark):
     calendar = build_calendar(spark)
     harmless = calendar.select(*reversed(calendar.columns)).withColumns({"year": F.year("date"), "x": F.lit(1)})

@@ -77,7 +77,7 @@ def utc_midnight(day: Column | str) -> Column:
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The whole seconds that pass from one instant to another."""
-    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000)
+    return F.call_function("div", F.unix_micros(later) - F.unix_micros(earlier), F.lit(1_000_000))
 
 
 def workdays_before(day: Column | str) -> Column:

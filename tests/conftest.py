@@ -57,7 +57,7 @@ def warehouse(spark) -> Warehouse:
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Sets session settings for one test."""
     before = {}
 

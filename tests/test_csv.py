@@ -1,6 +1,7 @@
 """Reading and writing CSV. The broken files are made up for the test."""
 
 import csv
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -128,6 +129,27 @@ def test_a_large_export_may_mix_its_line_ends(export, multiline):
     assert rows_of(read, "billable") == [(None,), ("Yes",), ("Yes",), ("Yes",)]
 
 
+def blocks_that_begin_a_record(text: str, block_bytes: int) -> int:
+    """A line belongs to the block of the line break before it, and begins a record after an even number of quotes."""
+    data, begins = text.encode(), {0: True}
+    for offset in range(len(data) - 1):
+        if data[offset] == ord("\n"):
+            begins.setdefault(offset // block_bytes, data.count(b'"', 0, offset) % 2 == 0)
+    return sum(begins.values())
+
+
+@pytest.mark.parametrize(("quoting", "line_end"), [(csv.QUOTE_MINIMAL, "\r\n"), (csv.QUOTE_ALL, "\n")])
+def test_huge_files_are_read_by_many_tasks_without_cutting_a_record(export, configure, quoting, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    tricky = ["plain", "a,b", "\n", 'x\n",\n"y', "two\r\n\r\nlines", '"', ENTRIES_CSV, "no quote, just lines\n" * 100]
+    notes = ["first"] * 50 + random.Random(1).choices(tricky, weights=[20, 5, 5, 5, 5, 5, 2, 0.5], k=250)
+    text = csv_text(ENTRY_EXPORT, [entry(1, note=note) for note in notes], quoting=quoting, lineterminator=line_end)
+    files = ["\ufeff" + text, text]
+    rows = export(*files, max_file_bytes=1_000)
+    assert len(rows.inputFiles()) == sum(blocks_that_begin_a_record(each, 700) for each in files)
+    assert rows_of(rows, "note", "billable") == sorted((note, "Yes") for note in notes * 2)
+
+
 def test_a_large_export_names_all_its_missing_columns(export):
     with pytest.raises(ValidationError, match="lacks the columns Hours, Note"):
         export(ENTRIES_CSV.replace("Hours,Note", "hours,Memo"))

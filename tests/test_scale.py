@@ -21,9 +21,9 @@ JOBS = all_jobs()
 
 
 @pytest.fixture
-def hot_exports(spark, settings):
+def hot_exports(spark, configure):
     """Exports with most entries on one assignment and all on one day, in a session that treats them as huge."""
-    settings(
+    configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -71,8 +71,8 @@ def test_a_hot_day_is_written_by_several_tasks(hot_exports, warehouse):
         "validate_star",
     ],
 )
-def test_reports_scan_the_entries_once_and_leave_the_notes_unread(spark, settings, typical_data, name):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
+def test_reports_scan_the_entries_once_and_leave_the_notes_unread(spark, configure, typical_data, name):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     (columns,) = re.findall(r"time_entries\.parquet.*ReadSchema: (\S+)", executed_plan(JOBS[name](spark, typical_data)))
     assert "note" not in columns
 

@@ -85,8 +85,8 @@ def test_a_null_in_a_required_column_stores_nothing(spark, warehouse):
 
 
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
-def test_overwrites_do_not_depend_on_the_session(spark, warehouse, settings, session_mode):
-    settings({"spark.sql.sources.partitionOverwriteMode": session_mode})
+def test_overwrites_do_not_depend_on_the_session(spark, warehouse, configure, session_mode):
+    configure({"spark.sql.sources.partitionOverwriteMode": session_mode})
     table = warehouse.table(PARTS)
     table.append(rows_for(spark, PARTS, (1, "a"), (2, "b"), (3, "c")))
     table.overwrite_partitions(rows_for(spark, PARTS, (1, "new")))

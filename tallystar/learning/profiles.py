@@ -49,6 +49,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 12) -> DataFrame:
     )
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    # One row per cluster, each of bounded length.
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         "person", "entry_count", F.col("cluster_id").cast("long"), distance.alias("distance")
     )

@@ -1,5 +1,7 @@
 """Appending only what was logged since the last load."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallystar.sources.tables import read_exports_spread
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT, TableSpec
 from tallystar.warehouse.tables import Warehouse
 
+logger = logging.getLogger(__name__)
+
 FACT_LOADS = TableSpec(
     "fact_loads",
     "load_no BIGINT NOT NULL, load_quarter_start DATE NOT NULL, loaded_through TIMESTAMP NOT NULL",
@@ -43,6 +47,7 @@ class IncrementalFact:
         done, mark = self.loads.read().agg(F.count("*"), F.max(F.unix_micros("loaded_through"))).first()
         logged_at, quarter = F.col("logged_at"), quarter_start(utc_date("logged_at"))
         backlog = entries if mark is None else entries.where(logged_at > F.timestamp_micros(F.lit(mark)))
+        # One row per quarter, however many entries wait: small enough to collect and to broadcast.
         due = sorted(backlog.groupBy(quarter).agg(F.max(F.unix_micros(logged_at))).collect())[:max_loads]
         if not due:
             return 0
@@ -68,7 +73,7 @@ def incremental_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fact as one load per quarter of logging time, a year per run, and show what each reached."""
     stored = IncrementalFact(Warehouse.scratch(spark, "incremental"), MONTHLY_FACT)
     allocations, entries = read_exports_spread(spark, data_dir)
-    while stored.append_new(allocations, entries, max_loads=4):
-        pass
+    while loads := stored.append_new(allocations, entries, max_loads=4):
+        logger.info("Appended %d loads", loads)
     by_load_and_month = stored.read().groupBy("load_quarter_start", month_start("date"))
     return by_load_and_month.agg(F.count("*").alias("fact_rows"), logged_hours())

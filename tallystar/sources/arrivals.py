@@ -1,4 +1,4 @@
-"""Stored tables cut into successive periods of arrival, to backfill the incremental jobs from them."""
+"""Stored tables cut into successive periods of arrival, to replay them through the incremental jobs."""
 
 from collections.abc import Sequence
 from itertools import pairwise

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: how one is started, and how it is backfilled from stored tables.
+"""What the streaming jobs share: how one is started, and how it is fed from stored tables.
 
 Work is logged months late and exports overlap, so no watermark could close a period without losing rows.
 The jobs therefore keep their memory in Parquet tables rather than in executors. Each micro-batch writes

@@ -1,0 +1,48 @@
+"""Each row's neighbour in the order of the whole table, without a window over a single partition."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tallystar.llm.tables import row_key, staged, whole_text
+from tallystar.runtime import shuffle_partitions
+
+RANGES_PER_TASK = 4
+SAMPLES_PER_RANGE = 16
+
+
+def with_next_text(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The id, ``text`` and ``next_text`` of each row: that of the row after it by descending id, or of the first.
+
+    Null texts are empty, null ids come last, and a hash of the text orders equal ids. The order is cut into ranges at
+    sampled rows. Each of those also visits the adjacent range as a guest, so the texts are shuffled only once.
+    """
+    rows = docs.select(row_key(id_column, text).alias("key"), whole_text(text).alias("text"))
+    cuts = _cuts(staged(rows.select("key"), "order_keys"))
+    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema["key"].dataType))
+
+    placed = rows.withColumn("range", _count_below(bounds, len(cuts), F.col("key")))
+    roles = F.when(F.get(bounds, "range") == F.col("key"), F.lit([False, True])).otherwise(F.lit([False]))
+    visits = placed.withColumn("guest", F.explode_outer(roles))
+    visits = visits.withColumn("range", (F.col("range") + F.col("guest").cast("int")) % max(len(cuts), 1))
+    ascending = Window.partitionBy("range").orderBy(F.desc("guest"), "key")
+    paired = visits.withColumn("next_text", F.lag("text").over(ascending)).where("NOT guest")
+    return paired.select(F.col("key.id").alias(id_column), "text", "next_text")
+
+
+def _cuts(keys: DataFrame) -> list[str]:
+    """A few distinct keys per task as JSON, in ascending order, the last being the largest of all."""
+    wanted = shuffle_partitions(keys.sparkSession) * RANGES_PER_TASK * SAMPLES_PER_RANGE
+    sample = keys.orderBy(F.xxhash64("key")).limit(wanted).union(keys.orderBy(F.desc("key")).limit(1))
+    descending = sample.agg(F.transform(F.sort_array(F.collect_set("key"), asc=False), lambda key: F.to_json(key)))
+    return descending.first()[0][::SAMPLES_PER_RANGE][::-1]
+
+
+def _count_below(ascending: Column, size: int, value: Column) -> Column:
+    """How many elements of a sorted array are smaller than the value, by binary search."""
+    steps = F.lit([1 << power for power in reversed(range(size.bit_length() + 1))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(ascending, count + step) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)

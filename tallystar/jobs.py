@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tallystar
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+JOB_PACKAGES = ("audits", "history", "learning", "plans", "reports", "staffing", "streaming")
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -20,9 +20,10 @@ def job(function: Job) -> Job:
 
 
 def import_library() -> None:
-    """Import every module, so that all jobs have announced themselves."""
-    for module in pkgutil.walk_packages(tallystar.__path__, "tallystar."):
-        if not module.name.endswith("__main__"):
+    """Import every module that holds work-tracking jobs, so that all have announced themselves."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"tallystar.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
 
 

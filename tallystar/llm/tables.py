@@ -1,5 +1,7 @@
 """The corpus tables, and what every operator needs in order to work on a caller's frame."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def keep_where(rows: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column | str) -> DataFrame:
+    """The rows for which a condition on an operator's output holds, each with just the columns and values it had."""
+    original = spare_name(rows, "original")
+    return operator(rows.withColumn(original, F.struct("*"))).where(condition).select(f"{original}.*")
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back, freeing the shuffle files that made them."""
     with preferring(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):

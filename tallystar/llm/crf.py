@@ -86,17 +86,28 @@ def expectations(sequences: Sequences, emissions: np.ndarray, transitions: np.nd
 
 
 def fit_chain(
-    sequences: Sequences, states: np.ndarray, state_count: int, penalty: float = 0.1, iterations: int = 80
+    sequences: Sequences,
+    states: np.ndarray,
+    state_count: int,
+    margin: float = 4.0,
+    penalty: float = 0.1,
+    iterations: int = 80,
 ) -> Chain:
-    """Maximise the penalised conditional likelihood of the given states with Adam."""
+    """Maximise the penalised conditional likelihood of the given states with Adam.
+
+    Wherever state 0 is right, it must beat the others by ``margin`` (Gimpel and Smith, "Softmax-Margin CRFs", NAACL
+    2010). Unfamiliar words then stay in state 0, which is far commoner in use than among the examples.
+    """
     numbers = {name: number for number, name in enumerate(sorted(set().union(*sequences.features)))}
     indicators, truth = sequences.indicators(numbers).astype(float), np.eye(state_count)[states[sequences.words]]
     seen = sum(truth[earlier].T @ truth[later] for earlier, later in sequences.links())
+    handicap = margin * truth[:, :1] * (1 - truth)
 
     parameters, mean, variance = np.zeros((3, CONTEXT * len(numbers) + state_count, state_count))
     weights, transitions = parameters[:-state_count].reshape(CONTEXT, -1, state_count), parameters[-state_count:]
     for step in range(1, iterations + 1):
-        probabilities, expected = expectations(sequences, sequences.emissions(indicators @ weights), transitions)
+        emissions = sequences.emissions(indicators @ weights) + handicap
+        probabilities, expected = expectations(sequences, emissions, transitions)
         errors = (probabilities - truth).T.copy()
         by_type = [[np.bincount(types, each, len(indicators)) for each in errors] for types in sequences.context]
         gradient = np.vstack([*(np.array(by_type) @ indicators).swapaxes(1, 2), expected - seen]) + penalty * parameters

@@ -81,9 +81,10 @@ def _examples(seeds: list[str]) -> pa.Array:
     rows = []
     for seed in seeds:
         chance, words = random.Random(seed), seed.split()[1:]
-        kind = chance.choice([*FORMS, *[None] * 5])
+        kind = chance.choice([*FORMS, *[None] * 7])
         form = re.sub(r"\{(.)\}", lambda sign: _filler(sign[1], chance), chance.choice(FORMS.get(kind, LOOKALIKES)))
         lead, value, trail = re.split("[<>]", form) if kind else (form, "", "")
+        words = _restyled(words, chance, beside_value=kind is not None)
         place = chance.randint(0, len(words))
         before = " ".join([*words[:place], lead])
         after = " ".join([trail + chance.choice(["", "", "", ",", ".", "!"]), *words[place:]])
@@ -91,6 +92,15 @@ def _examples(seeds: list[str]) -> pa.Array:
     return pa.array(rows, pa.struct({"text": pa.string(), "spans": SPAN_LISTS}))
 
 
+def _restyled(words: list[str], chance: random.Random, beside_value: bool) -> list[str]:
+    """Now and then shouted, set like a headline or stuck on one word, none of which makes a text personal."""
+    styles = [words] * 4 + [[word.upper() for word in words]]
+    if words and not beside_value:
+        stuck = chance.choice(words)
+        styles += [[word.title() for word in words], [stuck.title()] * 25, [stuck.upper()] * 10]
+    return chance.choice(styles)
+
+
 def _filler(sign: str, chance: random.Random) -> str:
     if sign == "W":
         return _filler("w", chance).capitalize()

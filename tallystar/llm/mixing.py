@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import map_texts
-from tallystar.llm.tables import read_documents, spare_name, staged
+from tallystar.llm.tables import read_documents, spare_name
+from tallystar.runtime import materialize
 
 # For each column, the weight of each value as text. The key None stands for null and all values not named.
 Targets = Mapping[str, Mapping[str | None, float]]
@@ -61,30 +62,36 @@ def token_totals(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, tokens
     """The ``tokens`` of each ``stratum``, a struct of the dimensions as text. Null and negative counts are zero."""
     stratum = F.struct(*[F.col(name).cast("string").alias(name) for name in dimensions])
     rows = docs.select(stratum.alias("stratum"), F.greatest(tokens, F.lit(0)).alias("tokens"))
-    return staged(rows.groupBy("stratum").agg(F.sum("tokens").alias("tokens")), "token_totals")
+    return materialize(rows.groupBy("stratum").agg(F.sum("tokens").alias("tokens")), "token_totals")
 
 
-def tempered_targets(totals: DataFrame, exponent: float = 0.5, named_values: int = 90) -> Targets:
+def tempered_targets(
+    totals: DataFrame, exponent: float = 0.5, max_lift: float = 2.0, named_values: int = 90
+) -> Targets:
     """Targets in proportion to a power of each value's tokens, which lifts small values at the cost of large ones.
 
+    No value is weighted above ``max_lift`` times its present share, since a tiny one could not fill its target.
     In each dimension the ``named_values`` largest get a target of their own. The rest share the sum of theirs.
     """
     targets = {}
     for name in totals.schema["stratum"].dataType.names:
-        weights = totals.groupBy(F.col("stratum")[name].alias("value"))
-        weights = weights.agg(F.pow(F.sum("tokens"), exponent).alias("weight"))
+        sizes = totals.groupBy(F.col("stratum")[name].alias("value")).agg(F.sum("tokens").alias("tokens"))
+        sizes = sizes.where("tokens > 0").withColumn("power", F.pow("tokens", exponent))
+        all_tokens, all_powers = (total or 1 for total in sizes.agg(F.sum("tokens"), F.sum("power")).first())
+        weight = F.least(F.col("power") / all_powers, max_lift * F.col("tokens") / all_tokens)
+        weights = sizes.select("value", weight.alias("weight"))
         named = dict(weights.dropna().orderBy(F.desc("weight"), "value").limit(named_values).collect())
         rest = weights.where(F.isnull("value") | ~F.col("value").isin(list(named))).agg(F.sum("weight")).first()[0]
         targets[name] = {**named, None: rest or 0.0}
     return targets
 
 
-def fit_mixture(totals: DataFrame, targets: Targets, keep_share: float = 0.5) -> Mixture:
+def fit_mixture(totals: DataFrame, targets: Targets, keep_share: float = 0.5, least_share: float = 0.3) -> Mixture:
     """Rake probabilities so that a sample of ``keep_share`` of the tokens meets the targets in expectation.
 
     No document is drawn twice, so if a value has too few tokens the sample shrinks until the targets can be met.
-    If they contradict each other at every size, the requested size is used and ``error`` tells how far off it is.
-    Weights are relative, and those of values without tokens are ignored.
+    If that would take it below ``least_share``, it keeps its size instead, the first dimension has precedence, and
+    ``error`` tells how far off it is. Weights are relative, and those of values without tokens are ignored.
     """
     shape = _shape(targets)
     if math.prod(shape) > MAX_CELLS:
@@ -102,9 +109,11 @@ def fit_mixture(totals: DataFrame, targets: Targets, keep_share: float = 0.5) ->
         return Mixture(targets, cells, np.zeros(len(cells)), 0.0, 0.0)
 
     shares = [each / each.sum() for each in weights]
-    requested = min(keep_share, 1.0) * tokens.sum()
-    fits = (_rake(tokens, levels, shares, requested * 0.9**shrunk) for shrunk in range(60))
-    probabilities, error = next((fit for fit in fits if fit[1] < TOLERANCE), _rake(tokens, levels, shares, requested))
+    requested, *smaller = min(keep_share, 1.0) * 0.9 ** np.arange(100)
+    probabilities, error = _rake(tokens, levels, shares, requested)
+    if error >= TOLERANCE:
+        fits = (_rake(tokens, levels, shares, share) for share in smaller if share >= least_share)
+        probabilities, error = next((fit for fit in fits if fit[1] < TOLERANCE), (probabilities, error))
     return Mixture(targets, cells, probabilities, float(probabilities @ tokens), error)
 
 
@@ -142,16 +151,16 @@ def _cell(targets: Targets, stratum: Column) -> Column:
 
 
 def _rake(
-    tokens: np.ndarray, levels: Sequence[np.ndarray], shares: Sequence[np.ndarray], budget: float
+    tokens: np.ndarray, levels: Sequence[np.ndarray], shares: Sequence[np.ndarray], keep_share: float
 ) -> tuple[np.ndarray, float]:
     """Scale each dimension to its targets in turn, counting no cell as more than wholly taken."""
-    factors = np.full(len(tokens), budget / tokens.sum())
+    factors, budget = np.full(len(tokens), keep_share), keep_share * tokens.sum()
 
     def reached(level: np.ndarray, size: int) -> np.ndarray:
         return np.bincount(level, np.minimum(factors, 1) * tokens, size) / budget
 
     for _ in range(MAX_SWEEPS):
-        for level, wanted in zip(levels, shares):
+        for level, wanted in zip(levels[::-1], shares[::-1]):
             steps = wanted / np.maximum(reached(level, len(wanted)), 1e-100)
             factors = np.minimum(factors * steps[level], 1e100)
         error = max(np.abs(reached(level, len(wanted)) - wanted).max() for level, wanted in zip(levels, shares))
@@ -161,7 +170,7 @@ def _rake(
 
 
 def balanced_draw(profiled: DataFrame) -> DataFrame:
-    """Draw half the tokens, with sources, languages and topics weighted by the square roots of their sizes."""
+    """Draw up to half the tokens, with sources, languages and topics weighted by the square roots of their sizes."""
     totals = token_totals(profiled)
     return draw_mixture(profiled, fit_mixture(totals, tempered_targets(totals)))
 
@@ -169,4 +178,4 @@ def balanced_draw(profiled: DataFrame) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's stratum, tokens and calibrated probability, and whether the balanced sample holds it."""
     profiled = with_tokens_and_topic(read_documents(spark, sf_dir)).select("doc_id", *DIMENSIONS, "n_tokens")
-    return balanced_draw(staged(profiled, "document_profiles"))
+    return balanced_draw(materialize(profiled, "document_profiles"))

@@ -17,7 +17,7 @@ from pyspark.sql.group import GroupedData
 
 from tallystar.llm.batches import equal_runs, ranges
 from tallystar.llm.polytopes import PolytopeHash
-from tallystar.llm.tables import staged
+from tallystar.runtime import materialize
 
 BUCKET_ROWS = 256
 # A bucket with more vectors or more queries than this is cut into a grid of tasks.
@@ -53,8 +53,8 @@ def nearest_neighbours(
     component. Shorter vectors are padded with zeros. Repeated rows count once, and queries with one id share one
     list. Other columns are ignored. Without vectors or queries the result is empty.
     """
-    rows = staged(_rankable(_usable(vectors, id_column, vector), count), "vectors")
-    asked = staged(_usable(queries, id_column, vector), "queries")
+    rows = materialize(_rankable(_usable(vectors, id_column, vector), count), "vectors")
+    asked = materialize(_usable(queries, id_column, vector), "queries")
     squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     size, max_norm = rows.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     sample = asked.orderBy(F.xxhash64("id"), "id").limit(sampled_queries).toArrow()
@@ -162,7 +162,7 @@ def _in_buckets(rows: DataFrame, hashing: PolytopeHash, assign: Callable, probes
         found = _blockwise(vectors, hashing, assign, probes)
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found.shape[1], found.ravel())
 
-    hashed = staged(rows.withColumn("buckets", buckets("vector")), "buckets")
+    hashed = materialize(rows.withColumn("buckets", buckets("vector")), "buckets")
     return hashed.select("id", "vector", F.explode("buckets").alias("bucket"))
 
 
@@ -171,7 +171,7 @@ def _sharded(probing: DataFrame, indexed: DataFrame) -> tuple[GroupedData, Group
     sides = probing.selectExpr("bucket", "true AS asks").union(indexed.selectExpr("bucket", "false"))
     asking, indexing = (F.ceil(F.count_if(F.col("asks") == asks) / SHARD_ROWS) for asks in (True, False))
     grids = sides.groupBy("bucket").agg(asking.alias("query_shards"), indexing.alias("vector_shards"))
-    grids = staged(grids.where("query_shards > 1 OR vector_shards > 1"), "crowded_buckets")
+    grids = materialize(grids.where("query_shards > 1 OR vector_shards > 1"), "crowded_buckets")
 
     def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         own_count, other_count = (F.greatest(f"{side}s", F.lit(1)) for side in (own, other))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallystar.llm.tables import row_key, staged, whole_text
+from tallystar.llm.tables import row_key, whole_text
+from tallystar.runtime import materialize
 from tallystar.runtime import shuffle_partitions
 
 RANGES_PER_TASK = 4
@@ -18,7 +19,7 @@ def with_next_text(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     sampled rows. Each of those also visits the adjacent range as a guest, so the texts are shuffled only once.
     """
     rows = docs.select(row_key(id_column, text).alias("key"), whole_text(text).alias("text"))
-    cuts = _cuts(staged(rows.select("key"), "order_keys"))
+    cuts = _cuts(materialize(rows.select("key"), "order_keys"))
     bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.schema["key"].dataType))
 
     placed = rows.withColumn("range", _count_below(bounds, len(cuts), F.col("key")))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.batches import code_points, map_texts, shapes
 from tallystar.llm.labels import THRESHOLD, in_fold, labelled_texts, score_report, with_verdict
-from tallystar.llm.tables import LABELS, read_documents, staged
+from tallystar.llm.tables import LABELS, read_documents
+from tallystar.runtime import materialize
 
 STATISTICS = (
     "log_words", "log_word_length", "log_line_words", "capitals", "digits", "punctuation", "symbols",
@@ -104,7 +105,7 @@ def fit_quality(
     """
     statistics = map_texts(lambda texts: pa.array(map(statistics_of, texts)), "array<double>", "text")
     points = examples.where("label IN (0, 1)").select(statistics.alias("point"), F.col("label").cast("double"))
-    points = staged(points.hint("rebalance"), "quality_examples")
+    points = materialize(points.hint("rebalance"), "quality_examples")
     if points.isEmpty():
         fourier = FourierMap.draw(np.ones(len(STATISTICS)), features, seed)
         return QualityModel(fourier, np.zeros(features + 1), np.zeros(1), np.full(1, 0.5))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.batches import CHUNK_BYTES, equal_runs, offsets_of, ranges, runs, spans_of
 from tallystar.llm.suffix_groups import suffix_arrays
-from tallystar.llm.tables import read_documents, spare_name, staged
+from tallystar.llm.tables import read_documents, settled, spare_name
+from tallystar.runtime import materialize
 
 MIN_BYTES = 200
 PASSAGE_WINDOWS = 256
@@ -52,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, text: str = "tex
     anchor_sizes = sorted({max(1, min_bytes // 4), max(1, min_bytes * 7 // 8), min_bytes})
 
     spans = _repeated_spans(texts, min_bytes, anchor_sizes).groupBy(F.col("id").alias(key))
-    spans = staged(spans.agg(F.collect_set(F.array("start", "end")).alias(found)), "repeated_spans")
+    spans = settled(spans.agg(F.collect_set(F.array("start", "end")).alias(found)), "repeated_spans")
     cut = F.arrow_udf(_cut_out, "removed ARRAY<STRUCT<start BIGINT, end BIGINT>>, kept BINARY")(data, found)
     joined = docs.join(spans, text_id == F.col(key), "left")
     return joined.withColumns({"removed": cut["removed"], "kept": cut["kept"]}).drop(key, found)
@@ -66,13 +67,13 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
     """``id``, ``start`` and ``end`` of spans, overlapping or not, that cover just the repeated windows in ``data``."""
     anchor_size, *longer = anchor_sizes
     passages = _shared_passages(texts, window, anchor_size)
-    distinct = staged(passages.groupBy("anchor", "id", "data").agg(F.count("*").alias("copies")), "distinct_passages")
+    distinct = settled(passages.groupBy("anchor", "id", "data").agg(F.count("*").alias("copies")), "distinct_passages")
     found = distinct.where("copies > 1").selectExpr("id", "0L AS start", "CAST(length(data) AS BIGINT) AS end")
 
     lanes = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("bytes"), F.min("copies").alias("fewest"))
     # An anchor as long as the window has one passage for each length at most, so it never needs splitting.
     crowded = (F.col("bytes") > LANE_BYTES) & F.lit(bool(longer))
-    lanes = staged(lanes.where("fewest = 1").select("anchor", "bytes", crowded.alias("crowded")), "lanes")
+    lanes = settled(lanes.where("fewest = 1").select("anchor", "bytes", crowded.alias("crowded")), "lanes")
     volume = dict(lanes.groupBy("crowded").sum("bytes").collect())
     if volume.get(False):
         blocks = distinct.join(lanes.where("NOT crowded"), "anchor", "left_semi")
@@ -80,7 +81,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
         spans = blocks.applyInArrow(lambda block: _sorted_repeats(block, window), "id BINARY, start BIGINT, end BIGINT")
         found = found.union(spans)
     if volume.get(True):
-        crowd = staged(distinct.join(lanes.where("crowded"), "anchor", "left_semi").select("id", "data"), "crowd")
+        crowd = materialize(distinct.join(lanes.where("crowded"), "anchor", "left_semi").select("id", "data"), "crowd")
         found = found.union(_repeated_spans(crowd, window, longer))
 
     placed = passages.join(found, "id")
@@ -107,12 +108,12 @@ def _shared_passages(texts: DataFrame, window: int, anchor_size: int) -> DataFra
             )
 
     places = texts.mapInArrow(locate, "id BINARY, anchor BIGINT, start BIGINT, end BIGINT, occurrences BIGINT")
-    places = staged(places, "anchors")
+    places = materialize(places, "anchors")
     shared = places.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences")).where("occurrences > 1")
-    wanted = places.join(staged(shared.select("anchor"), "shared_anchors"), "anchor", "left_semi").groupBy("id")
-    wanted = staged(wanted.agg(F.collect_set(F.struct("anchor", "start", "end")).alias("places")), "shared_places")
+    wanted = places.join(materialize(shared.select("anchor"), "shared_anchors"), "anchor", "left_semi").groupBy("id")
+    wanted = settled(wanted.agg(F.collect_set(F.struct("anchor", "start", "end")).alias("places")), "shared_places")
     columns = "text_id BINARY, position BIGINT, anchor BIGINT, id BINARY, data BINARY"
-    return staged(texts.join(wanted, "id").mapInArrow(extract, columns), "passages")
+    return settled(texts.join(wanted, "id").mapInArrow(extract, columns), "passages")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

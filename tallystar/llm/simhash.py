@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import binary_array, equal_runs, map_texts
-from tallystar.llm.tables import read_documents, row_key, spare_name, staged
+from tallystar.llm.tables import read_documents, row_key, settled, spare_name
 from tallystar.operators.components import with_components
+from tallystar.runtime import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -104,7 +105,7 @@ def _spanning_links(pairs: np.ndarray) -> pa.Table:
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Edges ``high`` to ``low`` that connect the values of ``fingerprint`` as all pairs within the distance would."""
     ball = HalfBall(max_distance)
-    distinct = staged(fingerprints.select("fingerprint").distinct(), "distinct_fingerprints")
+    distinct = materialize(fingerprints.select("fingerprint").distinct(), "distinct_fingerprints")
     cells = distinct.count() * ball.mean_size // CELL_VARIANTS + 1
     step = max(1, CELL_VARIANTS // len(ball.flips))
 
@@ -131,8 +132,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
 
 def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text: str) -> DataFrame:
     rows = docs.select(row_key(id_column, text).alias("row"), simhash(text, shingle_words).alias("fingerprint"))
-    rows = staged(rows, "fingerprints")
-    return staged(with_components(rows, "fingerprint", link_fingerprints(rows, max_distance)), "simhash_groups")
+    rows = materialize(rows, "fingerprints")
+    return settled(with_components(rows, "fingerprint", link_fingerprints(rows, max_distance)), "simhash_groups")
 
 
 def near_duplicate_groups(
@@ -148,7 +149,7 @@ def near_duplicate_groups(
     rows all stay. A null id names a group only if the group has no other. Other columns are ignored.
     """
     rows = _grouped_rows(docs, shingle_words, max_distance, id_column, text)
-    smallest = staged(rows.groupBy("component").agg(F.min("row.id").alias("component_id")), "simhash_names")
+    smallest = materialize(rows.groupBy("component").agg(F.min("row.id").alias("component_id")), "simhash_names")
     return rows.join(smallest, "component").select(F.col("row.id").alias(id_column), "fingerprint", "component_id")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.runtime import materialize, preferring, spread
+from tallystar.runtime import materialize, spread
 from tallystar.sources.tables import SourceTable
 
 DOCUMENTS = SourceTable("documents", "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
@@ -41,7 +41,11 @@ def keep_where(rows: DataFrame, operator: Callable[[DataFrame], DataFrame], cond
     return operator(rows.withColumn(original, F.struct("*"))).where(condition).select(f"{original}.*")
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and read them back, freeing the shuffle files that made them."""
-    with preferring(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return materialize(rows, label)
+def settled(rows: DataFrame, label: str) -> DataFrame:
+    """As ``materialize``, for rows that took a large shuffle, whose files are then given back.
+
+    Spark deletes a shuffle's files once its plan is garbage, which it otherwise looks for only every half hour.
+    """
+    stored = materialize(rows, label)
+    rows.sparkSession._jvm.System.gc()
+    return stored

@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from tallystar.llm.batches import code_points, equal_runs, map_texts, offsets_of, shapes, text_chunks
 from tallystar.llm.labels import THRESHOLD, in_fold, labelled_texts, score_report, with_verdict
-from tallystar.llm.tables import LABELS, read_documents, staged, whole_text
+from tallystar.llm.tables import LABELS, read_documents, whole_text
+from tallystar.runtime import materialize
 
 GRAM_LENGTHS = range(4, 8)
 HASH_BITS = 22
@@ -91,7 +92,7 @@ def fit_toxicity(examples: DataFrame, max_features: int = 4096, penalty: float =
     which is one in a hundred if there are no examples at all.
     """
     examples = examples.select(whole_text("text").alias("text"), F.col("label").cast("double"))
-    examples = staged(examples.where("label IN (0, 1)").hint("rebalance"), "toxicity_examples")
+    examples = materialize(examples.where("label IN (0, 1)").hint("rebalance"), "toxicity_examples")
     toxic, clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     features = _telling_grams(examples, toxic, clean, max_features if toxic and clean else 0)
     if not len(features.grams):
@@ -99,7 +100,7 @@ def fit_toxicity(examples: DataFrame, max_features: int = 4096, penalty: float =
 
     # Standardising would undo the scaling by ratios.
     learner = LogisticRegression(regParam=penalty / (toxic + clean), standardization=False, maxIter=50, tol=1e-5)
-    fitted = learner.fit(staged(_vectors(examples, features), "toxicity_vectors"))
+    fitted = learner.fit(materialize(_vectors(examples, features), "toxicity_vectors"))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 

@@ -13,7 +13,7 @@ from tallystar.llm.pii import fit_pii_tagger, redact_pii
 from tallystar.llm.pii_examples import invented_examples
 from tallystar.llm.quality import corpus_quality_model, score_quality
 from tallystar.llm.simhash import drop_near_duplicates
-from tallystar.llm.tables import keep_where, read_documents, staged
+from tallystar.llm.tables import keep_where, read_documents, settled
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half the tokens so that no source, language or topic dominates. Nulls form a stratum of their own."""
+    """Sample up to half the tokens so that no source, language or topic dominates. Nulls form their own stratum."""
     return keep_where(docs, lambda rows: balanced_draw(with_tokens_and_topic(rows)), "selected")
 
 
@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        docs = settled(stage(spark, docs, sf_dir), name)
     return docs

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import map_texts
-from tallystar.llm.pii_patterns import pattern_spans
 from tallystar.llm.tables import whole_text
 
 SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT>>"
@@ -40,6 +39,7 @@ LOOKALIKES = (
     "ISBN {3}-{1}-{3}-{4}{1}-{1}", "{4}-{4}", "({4})", "+{2}", "CC BY-NC {1}.{1}.", "the key {w}", "a secret {W}",
     "the token", "password", "the road", "{W} Street", "@{w}", "commit {h}", "{4}{4}{2}",
     "{W} " * 6, "{W} " * 40, "{W} {W} {W}. " * 8, "{4} " * 20, "{2} {3} " * 10,
+    "{1}", "{3}", "{w} {1}.", "{W} {W}, {w} {2}.", "{1}. {W} {w}", "{1} {W}", "{3} {W}", "{W} {4}", "{1} {w}",
 )
 # Alphabet, least and greatest length.
 FILLERS = {
@@ -50,10 +50,10 @@ FILLERS = {
     "k": (string.ascii_letters + string.digits, 20, 60),
 }
 EXCERPT_WORDS = 10
-EXAMPLES_PER_EXCERPT = 8
+EXAMPLES_PER_EXCERPT = 16
 
 
-def invented_examples(docs: DataFrame, count: int = 2000, text: str = "text") -> DataFrame:
+def invented_examples(docs: DataFrame, count: int = 4000, text: str = "text") -> DataFrame:
     """About ``count`` rows of ``text`` and ``spans``, from excerpts of a few texts that are chosen by their hash.
 
     The result depends only on those texts. It is empty if the corpus is.
@@ -72,7 +72,8 @@ def _excerpts(texts: list[str]) -> pa.Array:
         words = text.split()
         start = random.Random(text).randint(0, max(len(words) - EXCERPT_WORDS, 0))
         excerpt = " ".join(words[start : start + EXCERPT_WORDS])
-        excerpts.append("" if pattern_spans(excerpt) else excerpt)
+        # An excerpt is labelled as ordinary text, so it must not hold anything that could be real personal data.
+        excerpts.append("" if re.search(r"[\d@]", excerpt) else excerpt)
     return pa.array(excerpts)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.batches import binary_array, code_points, map_texts, offsets_of, spans_of
 from tallystar.llm.piece_model import MULTIPLIER, NO_PIECE, PieceModel
-from tallystar.llm.tables import read_documents, whole_text
+from tallystar.llm.tables import read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 # A word is encoded once per chunk, so larger chunks save work.
@@ -52,9 +52,15 @@ def tokenize(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
 
     A null text counts as empty. Every row stays, and other columns pass through, except that those names are replaced.
     """
-    token_ids = encode(text, model)
-    restored = decode(token_ids, model) == whole_text(text)
-    return docs.withColumns({"token_ids": token_ids, "n_tokens": F.size(token_ids).cast("long"), "round_trip": restored})
+    names = ["token_ids", "n_tokens", "round_trip"]
+
+    def there_and_back(texts: list[str]) -> pa.Array:
+        ids = encode_texts(texts, model)
+        restored = pc.equal(decode_lists(ids, model), pa.array(texts))
+        return pa.StructArray.from_arrays([ids, ids.value_lengths().cast(pa.int64()), restored], names)
+
+    coded = map_texts(there_and_back, "token_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN", text, _CHUNK_BYTES)
+    return docs.withColumns({name: coded[name] for name in names})
 
 
 def encode_texts(texts: list[str], model: PieceModel) -> pa.Array:

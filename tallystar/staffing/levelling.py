@@ -1,11 +1,17 @@
 """Changing the plan, as little as a greedy search can, until nobody is overbooked.
 
-People are split into pools of colleagues with the same main role. A person is in exactly one pool, so pools
-never compete for anyone's time and are levelled side by side. Within a pool each person keeps as many
-bookings as fit. Each of the others goes to a colleague who is free on its dates, or else to the earliest
-later slot. Whatever is left queues behind its owner's last booking. No booking loses hours or starts earlier.
+A booking that touches no overbooked day stays as it is. Of the others, each person keeps as many as fit. The rest go
+to a colleague of their role who is free on their dates, or else to an early later slot. Whatever fits nowhere in the
+calendar queues behind its owner's last booking. No booking loses hours or starts earlier.
+
+The search runs in passes. People are split into pools, each person being in exactly one, so pools never compete for
+anyone's time and are filled side by side. A booking first tries its owner's pool. Failing that, every pool with
+someone of its role says how soon it could take it, and the booking tries the best one in the next pass.
 """
 
+import itertools
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,18 +34,20 @@ cloudpickle.register_pickle_by_value(pool)
 
 _HORIZON = int(np.busday_count(CALENDAR_START, np.datetime64(CALENDAR_END) + 1))
 _LAST_WRITABLE_DAY = int(np.busday_count(CALENDAR_START, "9999-12-31"))
+_CAPACITY = HOURS_PER_DAY + HOURS_TOLERANCE / 2
+_SLOTS = "booking BIGINT, hours DOUBLE, new_person STRING, new_first BIGINT, new_stop BIGINT"
 
 
-def level_plan(allocations: DataFrame, pool_size: int = 200, searched_per_person: int = 1_000) -> DataFrame:
+def level_plan(allocations: DataFrame, pool_size: int = 200, bookings_per_task: int = 10_000) -> DataFrame:
     """Every valid allocation with its ``new_person``, ``new_start_date``, ``new_end_date`` and ``action``.
 
     The action is ``kept``, ``reassigned``, ``moved`` or ``reassigned_and_moved``. An estimate too large to be
     worked off by the year 9999 is ``unplaceable`` and gets no new dates.
 
     Args:
-        pool_size: About how many colleagues can stand in for each other.
-        searched_per_person: How many of a person's bookings take part in the search; the others queue.
-            Together with ``pool_size`` this bounds the rows that one task holds.
+        pool_size: About how many people one task holds.
+        bookings_per_task: About how many bookings it holds; more wait for the next pass. Neither number limits
+            which bookings are searched for or which colleagues are asked.
     """
     origin = workdays_before(F.lit(CALENDAR_START))
     rows = valid_allocations(allocations).select(
@@ -47,39 +55,115 @@ def level_plan(allocations: DataFrame, pool_size: int = 200, searched_per_person
         (workdays_before("start_date") - origin).alias("first"),
         (workdays_through("end_date") - origin).alias("stop"),
         F.coalesce("estimated_hours", F.lit(0)).alias("hours"),
+        F.monotonically_increasing_id().alias("booking"),
     )
+    rows = materialize(rows, "bookings")
     takes_time = F.expr(f"hours > 0 AND greatest(first, 0) < least(stop, {_HORIZON})")
     bookings = rows.where(takes_time)
 
-    by_size = Window.partitionBy("person").orderBy(F.desc("hours"), *ALLOCATION_COLUMNS)
-    ranked = bookings.withColumn("place", F.row_number().over(by_size))
-    searched = ranked.where(F.col("place") <= searched_per_person).drop("place")
-    tried = materialize(_search(searched.join(_pools(bookings, pool_size), "person")), "levelled")
-    placed = tried.where("new_person IS NOT NULL")
-    queued = _queue(bookings.exceptAll(placed.select(*bookings.columns)), placed)
+    slots = _search(bookings, materialize(_staff(rows, pool_size), "staff"), bookings_per_task)
+    placed = bookings.join(slots.drop("hours"), "booking")
+    queued = _queue(bookings.join(slots, "booking", "left_anti"), placed)
     return _describe(union_all([placed, queued, rows.where(~takes_time)]), origin)
 
 
-def _pools(bookings: DataFrame, pool_size: int) -> DataFrame:
-    """Each person's pool: their ``main_role``, and a ``shard`` of the people who have it."""
-    main_roles = bookings.groupBy("person", "job_role").count().groupBy("person").agg(
-        most_frequent("job_role", "count").alias("main_role")
+def _staff(rows: DataFrame, pool_size: int) -> DataFrame:
+    """Each person's ``roles``, and their ``pool`` among those with the same main role."""
+    people = rows.groupBy("person", "job_role").count().groupBy("person").agg(
+        most_frequent("job_role", "count").alias("main_role"), F.collect_set("job_role").alias("roles")
+    )
+    shards = people.groupBy("main_role").agg(F.ceil(F.count("*") / pool_size).alias("shards"))
+    pool_id = F.xxhash64("main_role", F.pmod(F.xxhash64("person"), "shards"))
+    return attach(people, shards, ["main_role"]).select("person", "roles", pool_id.alias("pool"))
+
+
+def _search(bookings: DataFrame, staff: DataFrame, per_task: int) -> DataFrame:
+    """The slot of every booking that has or finds one inside the calendar."""
+    marked = materialize(_mark_contested(bookings), "contested")
+    slots = _as_booked(marked.where("NOT is_contested"))
+    unplaced = marked.where("is_contested").drop("is_contested")
+    applicants = unplaced.join(staff.select("person", "pool"), "person").withColumn("max_delay", F.lit(0))
+    members = _with_loads(staff, slots)
+    for attempt in itertools.count():
+        # A pool is filled by one task at a time, so of a crowd only a share gets its turn.
+        admitted = _in_parts(applicants, per_task, attempt).where("part = 0")
+        found = _ask(pool.place, members.withColumn("part", F.lit(0).cast("long")), admitted, _SLOTS)
+        found = materialize(found, "slots")
+        slots = slots.unionByName(found)
+        unplaced = materialize(applicants.join(found, "booking", "left_anti").select(*unplaced.columns), "unplaced")
+        if unplaced.isEmpty():
+            return slots
+        members = _with_loads(staff, slots)
+        patience = min(8**attempt - 1, _HORIZON)
+        applicants = materialize(_best_offers(unplaced, members, per_task, patience), "applicants")
+
+
+def _as_booked(bookings: DataFrame) -> DataFrame:
+    return bookings.selectExpr("booking", "hours", "person AS new_person", "first AS new_first", "stop AS new_stop")
+
+
+def _daily_loads(slots: DataFrame) -> DataFrame:
+    """Each person's ``load`` from a ``day`` on ``until`` it changes: one row per day of the calendar at most."""
+    ends = slots.withColumn("rate", F.expr("hours / (new_stop - new_first)")).selectExpr(
+        "new_person AS person",
+        f"stack(2, greatest(new_first, 0), rate, least(new_stop, {_HORIZON}), -rate) AS (day, step)",
     )
-    shards = main_roles.groupBy("main_role").agg(F.ceil(F.count("*") / pool_size).alias("shards"))
-    return attach(main_roles, shards, ["main_role"]).select(
-        "person", "main_role", F.pmod(F.xxhash64("person"), "shards").alias("shard")
+    steps = ends.groupBy("person", "day").agg(F.sum("step").alias("step"))
+    by_day = Window.partitionBy("person").orderBy("day")
+    return steps.withColumns({"load": F.sum("step").over(by_day), "until": F.lead("day", 1, _HORIZON).over(by_day)})
+
+
+def _mark_contested(bookings: DataFrame) -> DataFrame:
+    """What the search needs of each booking, and whether it is too dense in itself or touches an overbooked day."""
+    too_dense = F.expr("hours / (stop - first)") > _CAPACITY
+    overbooked = _daily_loads(_as_booked(bookings.where(~too_dense))).where(F.col("load") > _CAPACITY)
+    spells = overbooked.groupBy("person").agg(F.collect_list(F.struct("day", "until")).alias("spells"))
+    clashes = F.expr("exists(spells, spell -> spell.day < stop AND first < spell.until) IS TRUE")
+    # Equal allocations draw the same lot, so ties do not depend on how the rows happen to be numbered.
+    lot = F.xxhash64(*ALLOCATION_COLUMNS).alias("lot")
+    return attach(bookings, spells, ["person"]).select(
+        "booking", "person", "job_role", "first", "stop", "hours", lot, (too_dense | clashes).alias("is_contested")
     )
 
 
-def _search(bookings: DataFrame) -> DataFrame:
-    pooled = bookings.withColumn("transferable", F.col("job_role") == F.col("main_role"))
+def _with_loads(staff: DataFrame, slots: DataFrame) -> DataFrame:
+    loads = _daily_loads(slots).groupBy("person").agg(F.collect_list(F.struct("day", "until", "load")).alias("loads"))
+    return materialize(staff.join(loads, "person", "left"), "members")
+
+
+def _in_parts(bookings: DataFrame, per_task: int, seed: int = 0) -> DataFrame:
+    """Deal the bookings that are bound for one pool into parts of about the given size."""
+    crowds = bookings.groupBy("pool").agg(F.ceil(F.count("*") / per_task).alias("parts"))
+    return attach(bookings, crowds, ["pool"]).withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "booking"), "parts"))
+
 
-    def level(one_pool: pd.DataFrame) -> pd.DataFrame:
-        return pool.level_pool(one_pool, _HORIZON, HOURS_PER_DAY + HOURS_TOLERANCE / 2)
+def _ask(question: Callable, members: DataFrame, bookings: DataFrame, columns: str) -> DataFrame:
+    """Put a question to each pool about each part of its bookings."""
 
-    schema = f"{pooled.schema.toDDL()}, new_person STRING, new_first BIGINT, new_stop BIGINT"
-    spread = pooled.repartition(shuffle_partitions(bookings.sparkSession), "main_role", "shard")
-    return spread.groupBy("main_role", "shard").applyInPandas(level, schema)
+    def answer(people: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(question(pool.Pool(people, _HORIZON, _CAPACITY), part) if len(part) else [])
+
+    tasks = shuffle_partitions(members.sparkSession)
+    left, right = (side.repartition(tasks, "pool", "part").groupBy("pool", "part") for side in (members, bookings))
+    return left.cogroup(right).applyInPandas(answer, columns)
+
+
+def _best_offers(unplaced: DataFrame, members: DataFrame, per_task: int, patience: int) -> DataFrame:
+    """For each booking that fits anywhere, the ``pool`` that can take it soonest and the ``max_delay`` to accept there.
+
+    Others may get that slot first. The booking then accepts a later one only while no other pool had a better offer.
+    One that is late in any case also accepts ``patience`` more days, which keeps the number of passes small.
+    """
+    pools = members.select("pool", F.explode("roles").alias("job_role")).distinct()
+    visits = materialize(_in_parts(attach(unplaced, pools, ["job_role"], "inner"), per_task), "visits")
+    hosts = members.join(visits.selectExpr("pool AS visited", "part AS part").distinct(), F.expr("pool = visited"))
+    offers = _ask(pool.offers, hosts, visits, "booking BIGINT, pool BIGINT, delay BIGINT, changes_hands BOOLEAN")
+
+    by_merit = Window.partitionBy("booking").orderBy("delay", "changes_hands", F.xxhash64("booking", "pool"))
+    bearable = F.when(F.col("delay") > 0, F.col("delay") + patience)
+    max_delay = F.greatest(F.lead("delay", 1, _HORIZON).over(by_merit), bearable)
+    best = offers.withColumns({"max_delay": max_delay, "merit": F.row_number().over(by_merit)}).where("merit = 1")
+    return unplaced.join(best.select("booking", "pool", "max_delay"), "booking")
 
 
 def _queue(waiting: DataFrame, placed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Levelling one small pool of colleagues inside a Spark task.
+"""What one Spark task does with a small pool of colleagues and a bounded number of bookings.
 
 Days are working days, numbered from the start of the calendar. A booking covers ``first`` to ``stop``, the
 latter excluded, at ``hours / (stop - first)`` hours a day.
@@ -10,70 +10,84 @@ import numpy as np
 import pandas as pd
 
 
-def level_pool(bookings: pd.DataFrame, horizon: int, capacity: float) -> pd.DataFrame:
-    """Add ``new_person``, ``new_first`` and ``new_stop``; a booking that fits nowhere gets no person."""
-    order = ["person", "first", "stop", "hours", "client", "project", "job_role", "task"]
-    bookings = bookings.sort_values(order, ignore_index=True)
-    owner, persons = pd.factorize(bookings["person"])
-    first, stop, hours = (bookings[name].to_numpy(copy=True) for name in ("first", "stop", "hours"))
-    free = np.full((len(persons), horizon), capacity)
+class Pool:
+    """The hours that each member has free on each day."""
 
-    displaced = []
-    for person in range(len(persons)):
-        own = np.flatnonzero(owner == person)
-        free[person], unfit = _keep_most(first[own], stop[own], hours[own], free[person])
-        displaced.extend(own[unfit])
+    def __init__(self, members: pd.DataFrame, horizon: int, capacity: float):
+        members = members.sort_values("person", ignore_index=True)
+        self.capacity = capacity
+        self.persons = members["person"].to_numpy()
+        self.with_role = members.explode("roles").groupby("roles").groups
+        self.free = np.full((len(members), horizon), capacity)
+        for free, loads in zip(self.free, members["loads"]):
+            for spell in () if loads is None else loads:
+                free[spell["day"] : spell["until"]] -= spell["load"]
 
-    for index in sorted(displaced, key=lambda each: -hours[each]):
-        everyone = np.roll(np.arange(len(persons)), -owner[index])
-        candidates = everyone if bookings["transferable"][index] else everyone[:1]
-        slot = _find_slot(free[candidates], first[index], stop[index], hours[index], capacity)
-        if slot is None:
-            owner[index] = -1
-            continue
-        owner[index], first[index], stop[index] = candidates[slot[0]], slot[1], slot[2]
-        free[owner[index], _days(first[index], stop[index])] -= hours[index] / (stop[index] - first[index])
+    def earliest(self, booking: tuple, max_delay: int) -> tuple[int, int, int] | None:
+        """The member of the booking's role and the days with the least delay. On a tie its owner keeps it."""
+        candidates = self.with_role[booking.job_role].to_numpy()
+        candidates = candidates[np.argsort(self.persons[candidates] != booking.person, kind="stable")]
+        first, stop, horizon = booking.first, booking.stop, self.free.shape[1]
+        length = max(stop - first, math.ceil(booking.hours / self.capacity))
+        if first < 0 or length > horizon - first:
+            able = (self.free[candidates, _days(first, stop)] >= booking.hours / (stop - first)).all(axis=1)
+            return (candidates[able.argmax()], first, stop) if able.any() else None
+        # Most bookings find room on their own dates, so those are tried before the rest of the calendar.
+        for end in sorted({first + length, first + length + max_delay}):
+            blocked = np.cumsum(self.free[candidates, first:end] < booking.hours / length, axis=1)
+            blocked = np.pad(blocked, ((0, 0), (1, 0)))
+            fits = (blocked[:, length:] == blocked[:, :-length]).T
+            if fits.any():
+                delay, row = np.unravel_index(fits.argmax(), fits.shape)
+                return candidates[row], first + delay, first + delay + length
+        return None
 
-    new_person = np.where(owner >= 0, persons.to_numpy()[owner], None)
-    return bookings.assign(new_person=new_person, new_first=first, new_stop=stop)
+    def book(self, booking: tuple, member: int, first: int, stop: int) -> tuple:
+        self.free[member, _days(first, stop)] -= booking.hours / (stop - first)
+        return booking.booking, booking.hours, self.persons[member], first, stop
+
+
+def offers(pool: Pool, bookings: pd.DataFrame) -> list[tuple]:
+    """For each booking that would fit: its number, the pool, the least delay, and whether it would change hands."""
+    slots = ((booking, pool.earliest(booking, pool.free.shape[1])) for booking in bookings.itertuples())
+    return [
+        (booking.booking, booking.pool, slot[1] - booking.first, pool.persons[slot[0]] != booking.person)
+        for booking, slot in slots
+        if slot
+    ]
+
+
+def place(pool: Pool, bookings: pd.DataFrame) -> list[tuple]:
+    """The slots of those bookings that fit. Owners keep what they can; then come handovers, and delays last."""
+    bookings = bookings.sort_values(["hours", "first", "lot"], ascending=[False, True, True])
+    slots = {}
+    for member, person in enumerate(pool.persons):
+        for booking in _keep_most(list(bookings[bookings["person"] == person].itertuples()), pool.free[member]):
+            slots[booking.booking] = pool.book(booking, member, booking.first, booking.stop)
+    for may_delay in (False, True):
+        for booking in bookings[~bookings["booking"].isin(list(slots))].itertuples():
+            if slot := pool.earliest(booking, booking.max_delay if may_delay else 0):
+                slots[booking.booking] = pool.book(booking, *slot)
+    return list(slots.values())
 
 
 def _days(first: int, stop: int) -> slice:
     return slice(max(first, 0), max(stop, 0))
 
 
-def _keep_most(
-    first: np.ndarray, stop: np.ndarray, hours: np.ndarray, free: np.ndarray
-) -> tuple[np.ndarray, list[int]]:
-    """Fill one person's days in three greedy orders, and take the one that displaces the fewest bookings."""
-    rate = hours / (stop - first)
+def _rate(booking: tuple) -> float:
+    return booking.hours / (booking.stop - booking.first)
+
+
+def _keep_most(bookings: list[tuple], free: np.ndarray) -> list[tuple]:
+    """Fill one person's days in three greedy orders, and take the one that keeps the most bookings."""
     outcomes = []
-    for priority in (rate, stop, -hours):
-        left, unfit = free.copy(), []
-        for index in np.argsort(priority, kind="stable"):
-            days = left[_days(first[index], stop[index])]
-            if (days >= rate[index]).all():
-                days -= rate[index]
-            else:
-                unfit.append(index)
-        outcomes.append((left, unfit))
-    return min(outcomes, key=lambda outcome: (len(outcome[1]), hours[outcome[1]].sum()))
-
-
-def _find_slot(
-    free: np.ndarray, first: int, stop: int, hours: float, capacity: float
-) -> tuple[int, int, int] | None:
-    """The row of ``free`` and the days with the least delay; ties go to the first row, the present owner."""
-    horizon = free.shape[1]
-    length = max(int(stop - first), math.ceil(hours / capacity))
-    if first < 0 or length > horizon - int(first):
-        able = np.flatnonzero((free[:, _days(first, stop)] >= hours / (stop - first)).all(axis=1))
-        return (able[0], first, stop) if len(able) else None
-    # Most bookings find room on their own dates, so those are tried before the rest of the calendar.
-    for end in (first + length, horizon):
-        blocked = np.pad(np.cumsum(free[:, first:end] < hours / length, axis=1), ((0, 0), (1, 0)))
-        fits = (blocked[:, length:] == blocked[:, :-length]).T
-        if fits.any():
-            delay, row = np.unravel_index(fits.argmax(), fits.shape)
-            return row, first + delay, first + delay + length
-    return None
+    for priority in (_rate, lambda booking: booking.stop, lambda booking: -booking.hours):
+        left, kept = free.copy(), []
+        for booking in sorted(bookings, key=priority):
+            days = left[_days(booking.first, booking.stop)]
+            if (days >= _rate(booking)).all():
+                days -= _rate(booking)
+                kept.append(booking)
+        outcomes.append(kept)
+    return max(outcomes, key=lambda kept: (len(kept), sum(booking.hours for booking in kept)))

@@ -30,7 +30,7 @@ def level(spark, *allocations, **options):
 
 @pytest.mark.parametrize(
     ("data", "options"),
-    [("large_data", {}), ("awkward_data", {}), ("awkward_data", {"pool_size": 2, "searched_per_person": 3})],
+    [("large_data", {}), ("awkward_data", {}), ("awkward_data", {"pool_size": 2, "bookings_per_task": 20})],
 )
 def test_nobody_stays_overbooked_and_only_overbooked_people_lose_bookings(spark, request, data, options):
     data_dir = request.getfixturevalue(data)
@@ -59,6 +59,27 @@ def test_a_free_colleague_of_the_same_role_takes_over(spark):
     ]
 
 
+def test_bookings_that_clash_with_nothing_are_kept_however_many_a_person_has(spark):
+    days = [allocation(start_date=str(each), end_date=str(each), estimated_hours="1") for each in WORKING_DAYS[:1200]]
+    plan = level(spark, *days, bookings_per_task=10)
+    assert rows_of(plan.groupBy("action").count()) == [("kept", 1200)]
+
+
+@pytest.mark.parametrize("engineers", [201, 2000])
+def test_the_one_free_colleague_is_found_in_any_pool_even_without_booked_hours(spark, engineers):
+    busy = [allocation(person=f"Engineer {number}") for number in range(engineers - 2)]
+    plan = level(spark, allocation(), allocation(), allocation(person="Idle", estimated_hours="0"), *busy)
+    assert rows_of(plan.where("action <> 'kept'"), "action", "new_person") == [("reassigned", "Idle")]
+
+
+def test_a_booking_outside_the_main_role_of_both_people_is_handed_over(spark):
+    may = {"start_date": "2024-05-06", "end_date": "2024-05-10", "estimated_hours": "8"}
+    own = [allocation(estimated_hours="20"), allocation(estimated_hours="20"), allocation(job_role="Trainer")]
+    others = [allocation(person="Sam", job_role=role, **may) for role in ("Analyst", "Analyst", "Trainer")]
+    changed = level(spark, *own, *others).where("action <> 'kept'")
+    assert rows_of(changed, "job_role", "action", "new_person") == [("Trainer", "reassigned", "Sam")]
+
+
 def test_without_a_colleague_work_moves_to_the_next_free_days(spark):
     plan = level(spark, allocation(), allocation(estimated_hours="80"), allocation(estimated_hours="1e12"))
     assert rows_of(plan, "action", "new_start_date", "new_end_date") == [

@@ -12,8 +12,9 @@ from tallystar.errors import ValidationError
 from tallystar.operators.combine import constant_rows
 from tallystar.operators.gate import judge_deliveries
 from tallystar.rules import NULL_TOKENS
-from tallystar.sources.csv_files import read_export, read_report, write_report
-from tallystar.sources.deliveries import header_drift, read_delivery_folders, scan_files
+from tallystar.sources.csv_files import bound_records, read_export, read_report, write_report
+from tallystar.sources.csv_parts import read_records
+from tallystar.sources.deliveries import header_drift, parse_files, read_delivery_folders, scan_files
 from tallystar.sources.layouts import ENTRY_EXPORT
 from tallystar.sources.tables import DELIVERIES, ENTRY_COLUMNS
 from tests.comparison import rows_of
@@ -129,43 +130,71 @@ def test_a_large_export_may_mix_its_line_ends(export, multiline):
     assert rows_of(read, "billable") == [(None,), ("Yes",), ("Yes",), ("Yes",)]
 
 
-def blocks_that_begin_a_record(text: str, block_bytes: int) -> int:
-    """A line belongs to the block of the line break before it, and begins a record after an even number of quotes."""
-    data, begins = text.encode(), {0: True}
-    for offset in range(len(data) - 1):
-        if data[offset] == ord("\n"):
-            begins.setdefault(offset // block_bytes, data.count(b'"', 0, offset) % 2 == 0)
-    return sum(begins.values())
-
-
 @pytest.mark.parametrize(("quoting", "line_end"), [(csv.QUOTE_MINIMAL, "\r\n"), (csv.QUOTE_ALL, "\n")])
-def test_huge_files_are_read_by_many_tasks_without_cutting_a_record(export, configure, quoting, line_end):
+def test_files_are_read_in_many_blocks_without_cutting_a_record(spark, tmp_path, export, configure, quoting, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     tricky = ["plain", "a,b", "\n", 'x\n",\n"y', "two\r\n\r\nlines", '"', ENTRIES_CSV, "no quote, just lines\n" * 100]
     notes = ["first"] * 50 + random.Random(1).choices(tricky, weights=[20, 5, 5, 5, 5, 5, 2, 0.5], k=250)
     text = csv_text(ENTRY_EXPORT, [entry(1, note=note) for note in notes], quoting=quoting, lineterminator=line_end)
     files = ["\ufeff" + text, text]
-    rows = export(*files, max_file_bytes=1_000)
-    assert len(rows.inputFiles()) == sum(blocks_that_begin_a_record(each, 700) for each in files)
+    rows = export(*files)
+    per_block = read_records(spark, str(tmp_path)).groupBy("file", "block").count()
+    assert max(count for (count,) in rows_of(per_block, "count")) <= 700 // 40
     assert rows_of(rows, "note", "billable") == sorted((note, "Yes") for note in notes * 2)
 
 
+def hard_files() -> list[str]:
+    record = "A,B,C,D,E,F,G,H"
+    swapped = HEADER.replace("Client,Project", "Project,Client")
+    texts = [f"{lead}{HEADER}{extra}\n{record}\n" for lead in ("\n", "\r\n", "\ufeff\n\n") for extra in ("", ",", ",Name")]
+    texts += [f"{swapped},\n{record}\n", f',"two\nlines",{HEADER}\r\nx,y,{record}', HEADER, f'"{HEADER}\n{record}\n']
+    texts += [f"{HEADER}\n{record.replace(name, chr(34) + name)}\n" + f"{record}\n" * 5 for name in "ABCDEFGH"]
+    chance, parts = random.Random(2), ["a", "a", ",", '"', '""', ',"b",', "\n", "\r\n", "\rb", "é"]
+    return texts + [f"{HEADER}\n{''.join(chance.choices(parts, k=30))}" for _ in range(40)]
+
+
+@pytest.mark.parametrize("block_bytes", ["24", "128m"])
+def test_files_give_the_rows_and_faults_of_delivered_texts_at_every_block_size(spark, tmp_path, configure, block_bytes):
+    texts = hard_files()
+    deliveries = frame(spark, DELIVERIES, [delivery(number, entries_csv=text) for number, text in enumerate(texts)])
+    parsed = parse_files(deliveries, ENTRY_EXPORT).collect()
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "8"})
+    records = bound_records(spark, str(tmp_path), ENTRY_EXPORT)
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    records = sorted(records.collect(), key=lambda row: row.line)
+
+    for number, text in enumerate(texts):
+        expected = [row for row in parsed if row.delivery_id == number]
+        actual = [row for row in records if row.file.endswith(f"/{number}.csv")]
+        assert any(row.fault for row in actual) == bool(expected[0].file_fault), text
+        if not expected[0].file_fault:
+            assert [row[-8:] for row in actual if not row.is_header] == [row[-8:] for row in expected if row.record_no]
+
+
 def test_a_large_export_names_all_its_missing_columns(export):
     with pytest.raises(ValidationError, match="lacks the columns Hours, Note"):
         export(ENTRIES_CSV.replace("Hours,Note", "hours,Memo"))
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-@pytest.mark.parametrize("ending", ["1,2,3,4,5,6,7,8,9\n", 'Acme,"never closed\n'])
+@pytest.mark.parametrize("ending", ["1,2,3,4,5,6,7,8,9\n", 'Acme,"never closed\n', '1,2,3,4,5,6,7,"8\n1,2\n'])
 def test_a_broken_large_export_fails(export, ending, multiline):
     with pytest.raises(Exception, match="Broken record"):
         export(ENTRIES_CSV + ending, multiline=multiline).select("task").collect()
 
 
-def test_parts_of_a_large_export_must_have_the_same_header(export):
-    swapped = ENTRIES_CSV.replace("Client,Project", "Project,Client")
-    with pytest.raises(Exception, match="header does not conform"):
-        export(ENTRIES_CSV, swapped).collect()
+@pytest.mark.parametrize("multiline", [True, False])
+def test_each_part_of_a_large_export_is_bound_by_its_own_header(export, multiline):
+    swapped = HEADER.replace("Client,Project", "Project,Client")
+    rows = export(f"\r\n{HEADER},\nAcme,Portal\n", f"{swapped},\nShop,Borealis\n", "", multiline=multiline)
+    assert rows_of(rows, "client", "project") == [("Acme", "Portal"), ("Borealis", "Shop")]
+
+
+def test_an_export_without_even_a_header_is_refused(export):
+    with pytest.raises(ValidationError, match="lacks the columns Client"):
+        export("\ufeff\r\n")
 
 
 def test_reports_survive_being_written_and_read(spark, tmp_path):

@@ -30,7 +30,8 @@ class Sequences:
 
     def links(self) -> list[tuple[slice, slice]]:
         """For each step but the first, where its words' predecessors lie and where they lie themselves."""
-        return [(slice(last, last + end - start), slice(start, end)) for (last, _), (start, end) in pairwise(self.steps)]
+        pairs = pairwise(self.steps)
+        return [(slice(last, last + end - start), slice(start, end)) for (last, _), (start, end) in pairs]
 
     def indicators(self, numbers: dict[str, int]) -> np.ndarray:
         """Which of the numbered features each type has."""

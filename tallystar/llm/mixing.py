@@ -95,7 +95,7 @@ def fit_mixture(totals: DataFrame, targets: Targets, keep_share: float = 0.5, le
     """
     shape = _shape(targets)
     if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets span {math.prod(shape)} combinations of values; at most {MAX_CELLS} can be raked.")
+        raise ValueError(f"The targets span {math.prod(shape)} combinations; at most {MAX_CELLS} can be raked.")
     weights = [np.array([each.get(None, 0.0), *map(each.get, _named(each))], float) for each in targets.values()]
     if not all(np.isfinite(each).all() and (each >= 0).all() for each in weights):
         raise ValueError("Target weights must be finite and not negative.")

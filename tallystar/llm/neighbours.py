@@ -68,7 +68,8 @@ def nearest_neighbours(
     probing = _in_buckets(asked, hashing, lambda block: hashing.probes(block, probes), probes)
 
     by_query, by_vector = _sharded(probing, indexed)
-    scores = by_query.cogroup(by_vector).applyInArrow(lambda left, right: _best(left, right, count, dimensions), _SCORES)
+    cells = by_query.cogroup(by_vector)
+    scores = cells.applyInArrow(lambda left, right: _best(left, right, count, dimensions), _SCORES)
     return Search(_ranked(scores, count), probes, reached)
 
 

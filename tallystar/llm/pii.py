@@ -177,7 +177,8 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 
 def _listed(spans: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _count_of(kind: str) -> Column:

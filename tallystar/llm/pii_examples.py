@@ -61,7 +61,7 @@ def invented_examples(docs: DataFrame, count: int = 4000, text: str = "text") ->
     texts = docs.select(whole_text(text).alias("text"))
     chosen = texts.orderBy(F.xxhash64("text")).limit(max(1, count // EXAMPLES_PER_EXCERPT))
     excerpts = chosen.agg(F.sort_array(F.collect_list(map_texts(_excerpts, "string", "text"))).alias("excerpts"))
-    numbered = excerpts.where(F.size("excerpts") > 0).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    numbered = excerpts.where("size(excerpts) > 0").withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
     seeds = F.concat_ws(" ", "number", F.get("excerpts", F.col("number") % F.size("excerpts")))
     return numbered.select(map_texts(_examples, f"text STRING, spans {SPANS}", seeds).alias("row")).select("row.*")
 

@@ -38,7 +38,8 @@ class _Groups:
     """
 
     def __init__(self, symbols: np.ndarray):
-        self.group_of, self.size, self.ending_at, self.list_start, self.list_size = np.empty((5, len(symbols)), np.int32)
+        self.group_of, self.size, self.ending_at = np.empty((3, len(symbols)), dtype=np.int32)
+        self.list_start, self.list_size = np.empty((2, len(symbols)), dtype=np.int32)
         self.lists, self.listed = np.empty(2 * len(symbols), dtype=np.int64), 0
         order = np.argsort(symbols, kind="stable")
         self._create(*equal_runs(symbols[order]), order)

@@ -104,7 +104,9 @@ def fit_toxicity(examples: DataFrame, max_features: int = 4096, penalty: float =
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability that a whole text is toxic, and ``predicted``. Nothing is shuffled.
 
     Every row stays, repeated ones too. Null and empty texts get the score of a text without any known n-gram.

@@ -66,7 +66,8 @@ def test_all_key_phrases_must_stand_near_their_places(index):
 
 
 def test_coverage_grows_with_the_wording_that_is_there(index):
-    bare, whole = (row["matches"][0] for row in index.scan(["MIT license", "Released under the MIT License"]).to_pylist())
+    scans = index.scan(["MIT license", "Released under the MIT License"]).to_pylist()
+    bare, whole = (scan["matches"][0] for scan in scans)
     assert 0 < bare["coverage"] < whole["coverage"] == 1
     assert (bare["word"], whole["word"]) == (0, 3)
 

@@ -70,7 +70,8 @@ def test_the_drawn_tokens_follow_the_targets_however_the_rows_are_partitioned(sp
 
 
 def test_tempered_targets_pool_the_small_values_and_null_and_at_most_double_them(spark):
-    rows = constant_rows(spark, [("a", 100), ("b", 64), ("c", 9), ("d", 4), (None, 1)], "source STRING, n_tokens BIGINT")
+    sizes = [("a", 100), ("b", 64), ("c", 9), ("d", 4), (None, 1)]
+    rows = constant_rows(spark, sizes, "source STRING, n_tokens BIGINT")
     targets = tempered_targets(token_totals(rows, ["source"]), named_values=2)
     assert targets == {"source": pytest.approx({"a": 10 / 24, "b": 8 / 24, None: 2 * 14 / 178})}
 

@@ -15,7 +15,7 @@ from tallystar.llm.pieces import MODEL_FILE, decode, decode_lists, encode_texts,
 from tests.comparison import plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS
 
-FRAGMENTS = [" ", "   ", "a", "aaa", "the", "ing", "re", "=", "--", "\n", "\t", "é", "🚀", "确", "\0", "<s>", "<0x41>", "▁"]
+FRAGMENTS = [*" a=\n\té🚀确\0▁", "   ", "aaa", "the", "ing", "re", "--", "<s>", "<0x41>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 

@@ -53,7 +53,8 @@ def test_the_linear_patterns_find_what_the_plain_ones_find(text):
 
 
 def test_long_runs_take_linear_time():
-    assert pattern_spans("a" * 10**6 + " " + "7" * 10**6 + " " + "0" * 5000 + "1.2.3.4") == [("ip", 2_000_002, 2_005_009)]
+    text = "a" * 10**6 + " " + "7" * 10**6 + " " + "0" * 5000 + "1.2.3.4"
+    assert pattern_spans(text) == [("ip", 2_000_002, 2_005_009)]
 
 
 def test_viterbi_and_forward_backward_agree_with_trying_every_path():

@@ -47,7 +47,7 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
 def outcome(request, spark, tmp_path_factory):
     data_dir = str(tmp_path_factory.mktemp("labels"))
     spark.createDataFrame([(7, 1, None), (None, None, None)], LABELS.schema).write.parquet(LABELS.path(data_dir))
-    nulls = {"lang": F.lit(None).cast("string"), "source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    nulls = {name: F.lit(None).cast(kind) for name, kind in map(str.split, DOCUMENTS.schema.split(",")[2:])}
     docs = documents(spark, ROWS).withColumns({**nulls, **dict.fromkeys(CLASHING, F.lit("mine"))})
     yield from side_by_side(request, lambda stage: (docs.columns, STAGES[stage](spark, docs, data_dir).toArrow()))
 

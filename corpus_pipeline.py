@@ -29,7 +29,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and recount the characters. No row goes, and a null text stays null."""
-    return redact_pii(docs, fit_pii_tagger(invented_examples(docs))).withColumn("n_chars", F.length("text").cast("long"))
+    masked = redact_pii(docs, fit_pii_tagger(invented_examples(docs)))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

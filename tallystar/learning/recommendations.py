@@ -2,7 +2,7 @@
 
 Collaborative filtering by MinHash clustering, after Das et al. (WWW 2007). Each of several hash functions
 puts a person into one *circle*; two people meet in it with a probability equal to the overlap of their
-clients. No two people and no two clients are ever compared, so the work is linear in the allocations.
+clients. No two people and no two clients are ever compared.
 """
 
 import datetime
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallystar.jobs import job
 from tallystar.learning.features import TRAINING_CUTOFF
 from tallystar.operators.cleaning import valid_allocations
-from tallystar.operators.combine import attach
+from tallystar.operators.combine import attach, union_all
 from tallystar.operators.ordered import running_total
 from tallystar.runtime import materialize
 from tallystar.sources.tables import ALLOCATIONS
@@ -30,36 +30,59 @@ def suggest_clients(
 ) -> DataFrame:
     """For each person booked before the cutoff, the best-scoring clients for which they have not worked.
 
-    Every circle nominates its most common clients, each with the share of its members that work for it,
-    and a client's score is the sum of its nominations.
+    Every circle votes for all its clients, each with the share of its members that work for it, and a client's score
+    is the sum of the votes of the person's circles. Ties go to the smaller name.
+
+    Not all clients need scoring to find the best exactly (Fagin et al., PODS 2001). Those at the head of any circle's
+    list are scored in full. The votes just below the heads bound what any other client can reach, and only the people
+    for whom that could still matter go deeper.
     """
     history = valid_allocations(allocations).where(F.col("start_date") < cutoff)
     known = materialize(history.select("person", "client").distinct(), "known_clients")
     signature = [F.min(F.xxhash64(F.lit(seed), "client")) for seed in range(hashes)]
-    members = known.groupBy("person").agg(
-        F.count("*").alias("own_clients"), F.array(F.lit(_EVERYONE), *signature).alias("circles")
-    ).select("person", "own_clients", F.explode("circles").alias("circle"))
-
-    # So deep into a circle's list there are enough clients that are new to the person, if there are any.
-    depth = F.explode(F.sequence(F.lit(1), F.col("own_clients") + top)).alias("place")
-    nominated = members.select("person", "circle", depth).join(_circle_lists(known, members), ["circle", "place"])
-    scored = nominated.groupBy("person", "client").agg(F.sum("vote").cast("double").alias("score"))
-    by_score = Window.partitionBy("person").orderBy(F.desc("score"), "client")
-    ranked = scored.join(known, ["person", "client"], "left_anti").withColumn("place", F.row_number().over(by_score))
-    return ranked.where(F.col("place") <= top).select(
-        "person", F.col("place").cast("long").alias("suggestion_rank"), "client", "score"
+    # So deep into a list there are enough clients that are new to the person, if there are any.
+    people = known.groupBy("person").agg(
+        (F.count("*") + top).alias("depth"), F.array(F.lit(_EVERYONE), *signature).alias("circles")
+    )
+    lists = materialize(_circle_lists(known, people.select("person", F.explode("circles").alias("circle"))), "circles")
+
+    settled = []
+    while not settled or not people.isEmpty():
+        leaders = materialize(_leaders(people, known, lists, top), "leaders")
+        settled.append(leaders.where("is_final"))
+        people = leaders.where("NOT is_final").select("person", (F.col("depth") * 4).alias("depth"), "circles")
+    return union_all(settled).select("person", F.posexplode("leaders")).selectExpr(
+        "person", "pos + 1L AS suggestion_rank", "col.client", "double(-col.cost) AS score"
+    )
+
+
+def _leaders(people: DataFrame, known: DataFrame, lists: DataFrame, top: int) -> DataFrame:
+    """Each person's best clients among those down to their ``depth``, and whether no deeper one can beat these."""
+    seats = people.withColumn("circle", F.explode("circles"))
+    heads = seats.withColumn("place", F.explode(F.sequence(F.lit(1), "depth"))).join(lists, ["circle", "place"])
+    candidates = heads.select("person", "client").distinct().join(known, ["person", "client"], "left_anti")
+    votes = candidates.join(seats.select("person", "circle"), "person").join(lists, ["circle", "client"])
+    scored = votes.groupBy("person", "client").agg((-F.sum("vote")).alias("cost"))
+    best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("person").orderBy("cost", "client")))
+    leaders = best.where(F.col("rank") <= top).groupBy("person").agg(
+        F.sort_array(F.collect_list(F.struct("cost", "client"))).alias("leaders")
     )
+    # To reach the bound a client must tie with the next place of every list, so it cannot have an earlier name.
+    below = seats.withColumn("place", F.col("depth") + 1).join(lists, ["circle", "place"]).groupBy("person")
+    bounds = below.agg(F.struct((-F.sum("vote")).alias("cost"), F.max("client").alias("client")).alias("bound"))
+    is_final = F.isnull("bound") | (F.element_at("leaders", -1) < F.col("bound"))
+    return people.join(leaders, "person").join(bounds, "person", "left").withColumn("is_final", is_final)
 
 
 def _circle_lists(known: DataFrame, members: DataFrame) -> DataFrame:
-    """Each circle's clients with their ``place``, commonest first, and their ``vote``."""
+    """Each circle's clients with their ``place``, commonest first and then by name, and their ``vote``."""
     staffed = attach(known, members, ["person"], "inner").groupBy("circle", "client").count()
-    chunk = F.struct(-F.col("count"), F.pmod(F.xxhash64("client"), F.lit(64)))
+    chunk = F.struct(-F.col("count"), F.substring("client", 1, 2))
     placed = running_total(staffed, ["circle"], ["client"], F.lit(1), chunk)
     sizes = members.groupBy("circle").agg(F.count("*").alias("size"))
     weight = F.when(F.col("circle") == _EVERYONE, _EVERYONE_WEIGHT).otherwise(1)
     # Decimal votes add up alike in any order, so ties are broken the same way in every run.
-    vote = (weight * F.col("count") / (F.col("size") + _SMOOTHING)).cast("decimal(20,15)")
+    vote = (weight * F.col("count") / (F.col("size") + _SMOOTHING)).cast("decimal(16,15)")
     lists = attach(placed, sizes, ["circle"])
     return lists.select("circle", F.col("running").alias("place"), "client", vote.alias("vote"))
 

@@ -1,5 +1,9 @@
 """Models are accurate on what they were not trained on, never see it, and cope with odd or scant rows."""
 
+import random
+from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +11,7 @@ import pytest
 from tallystar.learning.billable import predict_billable
 from tallystar.learning.estimates import corrected_estimates, predict_assignment_hours
 from tallystar.learning.profiles import cluster_work_profiles
-from tallystar.learning.recommendations import recommend_clients_for_staff
+from tallystar.learning.recommendations import recommend_clients_for_staff, suggest_clients
 from tallystar.learning.tasks import predict_task_from_note, suggest_tasks
 from tallystar.learning.themes import note_topics, theme_hours
 from tallystar.sources.tables import ALLOCATIONS, TIME_ENTRIES
@@ -132,6 +136,28 @@ def test_suggested_clients_beat_the_most_popular_ones(spark, large_data):
     assert len(suggested & later) >= 2 * len(baseline & later) > 0
 
 
+def test_suggestions_equal_those_from_scoring_every_client(spark):
+    chance, clients = random.Random(0), [f"Client {number}" for number in range(60)]
+    known = {str(person): set(chance.choices(clients, range(1, 61), k=3)) for person in range(150)}
+    rows = [allocation(person=person, client=client) for person, own in known.items() for client in own]
+    allocations = frame(spark, ALLOCATIONS, rows)
+    signature = "transform(sequence(0, 15), seed -> xxhash64(seed, client))"
+    hashes = dict(allocations.selectExpr("client", signature).collect())
+    circles = {person: {"everyone", *map(min, zip(*map(hashes.get, own)))} for person, own in known.items()}
+
+    expected = []
+    for person, own in sorted(known.items()):
+        scores = Counter()
+        for circle in circles[person]:
+            members = [other for other in known if circle in circles[other]]
+            for client, count in Counter(client for other in members for client in known[other] - own).items():
+                vote = (0.01 if circle == "everyone" else 1) * count / (len(members) + 5)
+                scores[client] += Decimal(repr(vote)).quantize(Decimal("1e-15"), ROUND_HALF_UP)
+        best = sorted((-score, client) for client, score in scores.items())[:5]
+        expected += [(person, rank, client, pytest.approx(-float(cost))) for rank, (cost, client) in enumerate(best, 1)]
+    assert rows_of(suggest_clients(allocations)) == expected
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "typical_data"])
 def test_everyone_gets_as_many_new_clients_as_there_are_up_to_five(spark, request, data):
     known, _ = staffing_history(request.getfixturevalue(data))

@@ -1,5 +1,19 @@
-"""Errors that stop a run because of its data."""
+"""Errors that stop a run."""
+
+from collections.abc import Mapping
 
 
 class ValidationError(ValueError):
     """Data breaks a rule that must hold before it is stored. The message lists every finding."""
+
+
+class WriteError(OSError):
+    """Tables could not be created or written. ``failures`` holds the cause for each, and the message names all."""
+
+    def __init__(self, failures: Mapping[str, BaseException]):
+        self.failures = dict(failures)
+        super().__init__("; ".join(map(self.describe, self.failures)))
+
+    def describe(self, name: str) -> str:
+        """One failed table and its cause, without the stack trace."""
+        return f"{name}: {self.failures[name]}".partition("\n\tat ")[0]

@@ -62,15 +62,22 @@ def stack_members(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def resolve_ids(
-    rows: DataFrame, tables: Mapping[str, DataFrame], dimensions: Iterable[NameDimension] = NAME_DIMENSIONS
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    dimensions: Iterable[NameDimension] = NAME_DIMENSIONS,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add the ids that the caller's dimension tables hold for each row's names; null for an unknown name.
 
-    Appending loads store members repeatedly, so each table is first reduced to one row per member.
+    Appending loads store members repeatedly, so each table is first reduced to one row per name. A missing name gets
+    no id even if a table lists it, and a table with two ids for one name fails the job.
     """
     for dimension in dimensions:
         name = F.col(dimension.name_column).alias(dimension.source_column)
-        members = tables[dimension.name].select(name, dimension.id_column).dropna().distinct()
+        least, greatest = F.min(dimension.id_column), F.max(dimension.id_column)
+        conflict = F.raise_error(F.concat_ws(" ", F.lit(f"{dimension.name} has conflicting ids"), least, greatest))
+        only_id = F.when(least != greatest, conflict).otherwise(least).alias(dimension.id_column)
+        members = tables[dimension.name].where(~is_missing(dimension.name_column, rules)).groupBy(name).agg(only_id)
         rows = attach(rows, members, [dimension.source_column])
     return rows
 

@@ -15,7 +15,7 @@ from tallystar.operators.cleaning import any_missing, valid_allocations, valid_e
 from tallystar.operators.combine import attach, union_all
 from tallystar.operators.dimensions import dimension_tables
 from tallystar.rules import ASSIGNMENT, DEFAULT_RULES, Rules
-from tallystar.warehouse.specs import CLIENTS, FACT, PERSONS, PROJECTS, ROLES
+from tallystar.warehouse.specs import CLIENTS, FACT, PERSONS, PROJECTS, ROLES, STAR_TABLES, TableSpec
 
 Star = dict[str, DataFrame]
 
@@ -52,9 +52,24 @@ def allocation_ids(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
 def build_star(
     allocations: DataFrame, entries: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()
 ) -> Star:
-    """The six dimensions and the fact of two raw exports, by table name."""
+    """The six dimensions and the fact of two raw exports, by table name, with required columns typed ``NOT NULL``."""
     fact = build_fact(allocations, entries, rules, within, keep=within)
-    return {**dimension_tables(allocations, entries, rules), FACT.name: fact}
+    tables = {**dimension_tables(allocations, entries, rules), FACT.name: fact}
+    return {spec.name: _never_null(tables[spec.name], spec) for spec in STAR_TABLES}
+
+
+def _never_null(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Tell Spark what the filters on the source columns have ensured, so that validation needs no pass of its own.
+
+    A null would raise. The constant after the error is never reached, but it makes the column's type ``NOT NULL``.
+    """
+    guarded = {}
+    for name in spec.required:
+        data_type = rows.schema[name].dataType.simpleString()
+        error = f"raise_error('{spec.name}.{name} must not be null')"
+        constant = "DATE '1970-01-01'" if data_type == "date" else f"CAST(0 AS {data_type})"
+        guarded[name] = F.expr(f"coalesce({name}, {error}, {constant})")
+    return rows.withColumns(guarded)
 
 
 def fact_totals(

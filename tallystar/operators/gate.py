@@ -1,8 +1,8 @@
 """The all-or-nothing gate for deliveries: a delivery loads whole or not at all."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tallystar.operators.cleaning import ALLOCATION_NAMES, allocation_fault, any
 from tallystar.operators.combine import union_all
 from tallystar.operators.facts import Star, build_star
 from tallystar.rules import ASSIGNMENT, DEFAULT_RULES, Rules
-from tallystar.runtime import cached, materialize
+from tallystar.runtime import materialize, run_together
 from tallystar.sources.deliveries import parse_files
 from tallystar.sources.layouts import ALLOCATION_EXPORT, ENTRY_EXPORT
 
@@ -43,23 +43,23 @@ def _to_scratch(verdicts: DataFrame) -> DataFrame:
     return materialize(verdicts, "verdicts")
 
 
-@contextmanager
 def screened(
     deliveries: DataFrame, rules: Rules = DEFAULT_RULES, store: Callable[[DataFrame], DataFrame] = _to_scratch
-) -> Iterator[Intake]:
-    """Put deliveries through the gate. Within the block each file is parsed only once.
+) -> Intake:
+    """Put deliveries through the gate. Each file is parsed once, into Parquet in the shared folder.
 
     Args:
         store: Writes the verdicts and reads them back, so that all tables of a load rest on one decision.
     """
-    parsed = _parse_both(deliveries, rules)
-    with cached(*parsed):
-        verdicts = store(_verdicts(*parsed, rules))
-        accepted = verdicts.where("status = 'ok'").select("delivery_id")
-        allocations, entries = (
-            records.where("record_no IS NOT NULL").join(accepted, "delivery_id", "left_semi") for records in parsed
-        )
-        yield Intake(verdicts, allocations, entries, rules)
+    frames = zip(("delivered_allocations", "delivered_entries"), _parse_both(deliveries, rules))
+    writes = {label: partial(materialize, records, label) for label, records in frames}
+    parsed = run_together(deliveries.sparkSession, writes).values()
+    verdicts = store(_verdicts(*parsed, rules))
+    accepted = verdicts.where("status = 'ok'").select("delivery_id")
+    allocations, entries = (
+        records.where("record_no IS NOT NULL").join(accepted, "delivery_id", "left_semi") for records in parsed
+    )
+    return Intake(verdicts, allocations, entries, rules)
 
 
 def _parse_both(deliveries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """Ordered calculations over groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,19 +17,30 @@ def running_total(
     Args:
         chunk: A coarse form of the order that never decreases along it, such as the day of a time.
     """
+    totals = running_totals(rows, keys, order, {"value": value}, chunk)
+    return totals.withColumnsRenamed({"running_value": "running", "total_value": "group_total"})
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Mapping[str, Column], chunk: Column
+) -> DataFrame:
+    """As ``running_total`` for several named values at once, adding ``running_<name>`` and ``total_<name>``."""
     # A struct is never null, so the join adds no filter to one side and both can share the input's shuffles.
-    chunked = rows.withColumns({"_chunk": F.struct(chunk), "_value": value})
+    chunked = rows.withColumns({"_chunk": F.struct(chunk), **{f"_{name}": value for name, value in values.items()}})
     piece = [*keys, "_chunk"]
     group = Window.partitionBy(*keys)
     earlier_chunks = group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    openings = chunked.groupBy(*piece).agg(F.sum("_value").alias("_subtotal")).select(
-        *piece,
-        F.coalesce(F.sum("_subtotal").over(earlier_chunks), F.lit(0)).alias("_opening"),
-        F.sum("_subtotal").over(group).alias("group_total"),
-    )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_opening") + F.sum("_value").over(so_far)
-    return chunked.join(openings, piece).select(*rows.columns, running.alias("running"), "group_total")
+    subtotals = chunked.groupBy(*piece).agg(*[F.sum(f"_{name}").alias(f"_{name}") for name in values])
+
+    balances, results = [], []
+    for name in values:
+        # Every sum widens a decimal, and adding to one of full width would round.
+        summed, sum_type = F.sum(f"_{name}"), subtotals.schema[f"_{name}"].dataType
+        opening = F.coalesce(summed.over(earlier_chunks), F.lit(0)).cast(sum_type)
+        balances += opening.alias(f"_opening_{name}"), summed.over(group).cast(sum_type).alias(f"total_{name}")
+        results += (F.col(f"_opening_{name}") + summed.over(so_far)).alias(f"running_{name}"), f"total_{name}"
+    return chunked.join(subtotals.select(*piece, *balances), piece).select(*rows.columns, *results)
 
 
 def ranked_histogram(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

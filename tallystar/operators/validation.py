@@ -65,8 +65,8 @@ def check_schemas(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -
 def null_violations(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
     """Report the required columns that hold nulls.
 
-    Faulty rows are filtered for, not counted in place, so Spark can skip every cached batch or Parquet row
-    group whose statistics show no null.
+    Faulty rows are filtered for, not counted in place. So Spark reads no column that its plan proves to be filled,
+    nothing at all of a table that has only such, and no Parquet row group whose statistics show no null.
     """
     nulls = []
     for spec in specs:

@@ -26,7 +26,8 @@ class LoadConfig:
         partition_by: ``day`` or ``month``, the grain of the fact's partitions.
         multiline: Whether the pair of exports may have line breaks inside quotes.
         quarantine: Set the bad rows of a pair of exports aside and load the rest, instead of stopping.
-        skip_resends: Leave out deliveries whose content this or an earlier such load has seen.
+        skip_resends: Leave out deliveries whose content this or an earlier such load has seen. Its tables
+            have a folder per load, so a database is loaded either always or never in this way.
         publish_to: A warehouse outside the catalog that gets the seven tables as well.
         rules: Null tokens, date formats and key width.
     """

@@ -10,7 +10,7 @@ from tallystar.operators.gate import screened
 from tallystar.operators.validation import export_violations, require_clean
 from tallystar.plans.config import LoadConfig
 from tallystar.plans.loads import QUARANTINE, quarantine_rows
-from tallystar.runtime import cached, spread
+from tallystar.runtime import spread
 from tallystar.sources.csv_files import read_export
 from tallystar.sources.deliveries import read_delivery_folders
 from tallystar.sources.layouts import ALLOCATION_EXPORT, ENTRY_EXPORT
@@ -33,49 +33,66 @@ def run_load(spark: SparkSession, config: LoadConfig) -> StoredStar:
     reason, and the rest load.
     """
     warehouse = Warehouse(spark, config.database, config.location)
-    stored = StoredStar(warehouse, config.fact_spec)
+    stored = StoredStar(warehouse, config.fact_spec, numbered=config.skip_resends)
     if config.allocations_csv:
-        _load_exports(warehouse, stored, config)
+        _load_exports(stored, config)
+    elif config.skip_resends:
+        _load_unseen_deliveries(stored, config)
     else:
-        _load_deliveries(warehouse, stored, config)
+        _load_deliveries(stored, config)
     logger.info("Loaded the star into %s", config.database)
     return stored
 
 
-def _load_exports(warehouse: Warehouse, stored: StoredStar, config: LoadConfig) -> None:
-    spark, rules = warehouse.spark, config.rules
+def _load_exports(stored: StoredStar, config: LoadConfig) -> None:
+    spark, rules = stored.spark, config.rules
     allocations = read_export(spark, config.allocations_csv, ALLOCATION_EXPORT, rules, config.multiline)
     entries = spread(read_export(spark, config.entries_csv, ENTRY_EXPORT, rules, config.multiline))
-    with cached(allocations, entries):
-        if not config.quarantine:
-            require_clean(export_violations(allocations, entries, rules))
-        _store(build_star(allocations, entries, rules), stored, config)
-        if config.quarantine:
-            WRITE_MODES[config.mode](warehouse.table(QUARANTINE), quarantine_rows(allocations, entries, rules))
+    if not config.quarantine:
+        require_clean(export_violations(allocations, entries, rules))
+    star = build_star(allocations, entries, rules)
+    stored.load(star, config.mode)
+    if config.quarantine:
+        WRITE_MODES[config.mode](stored.warehouse.table(QUARANTINE), quarantine_rows(allocations, entries, rules))
+    _publish(star, config)
+
+
+def _load_deliveries(stored: StoredStar, config: LoadConfig) -> None:
+    star, refused = _screen(_deliveries(stored.spark, config), config)
+    WRITE_MODES[config.mode](stored.warehouse.table(REFUSED_DELIVERIES), refused)
+    stored.write(star, config.mode)
+    _publish(star, config)
+
+
+def _load_unseen_deliveries(stored: StoredStar, config: LoadConfig) -> None:
+    """Write under the ledger's next number. If the run dies before the ledger commits it, the next one replaces it."""
+    deliveries, ledger = _deliveries(stored.spark, config), DeliveryLedger(stored.warehouse)
+    star, refused = _screen(ledger.unseen(deliveries), config)
+    load_no = ledger.next_load()
+    stored.warehouse.table(REFUSED_DELIVERIES.sliced_by("load_no")).overwrite_slice(refused, load_no)
+    stored.write_load(star, load_no)
+    _publish(star, config)
+    ledger.record(deliveries)
+
+
+def _deliveries(spark: SparkSession, config: LoadConfig) -> DataFrame:
+    if config.deliveries_table:
+        return spread(DELIVERIES.read_path(spark, config.deliveries_table))
+    return read_delivery_folders(spark, config.deliveries_folder)
 
 
-def _load_deliveries(warehouse: Warehouse, stored: StoredStar, config: LoadConfig) -> None:
-    if config.deliveries_table:
-        deliveries = spread(DELIVERIES.read_path(warehouse.spark, config.deliveries_table))
-    else:
-        deliveries = read_delivery_folders(warehouse.spark, config.deliveries_folder)
-    ledger = DeliveryLedger(warehouse) if config.skip_resends else None
-
-    with screened(ledger.unseen(deliveries) if ledger else deliveries, config.rules) as intake:
-        refused = intake.verdicts.where("status <> 'ok'")
-        WRITE_MODES[config.mode](warehouse.table(REFUSED_DELIVERIES), refused)
-        if count := refused.count():
-            logger.warning("Refused %d deliveries; see %s.%s", count, config.database, REFUSED_DELIVERIES.name)
-        _store(intake.star(), stored, config)
-    if ledger:
-        ledger.record(deliveries)
-
-
-def _store(star: Star, stored: StoredStar, config: LoadConfig) -> None:
-    with validated(star):
-        stored.write(star, config.mode)
-        if config.publish_to:
-            config.publish_to.append(star)
+def _screen(deliveries: DataFrame, config: LoadConfig) -> tuple[Star, DataFrame]:
+    """The validated star of the acceptable deliveries, and the verdicts on the others."""
+    intake = screened(deliveries, config.rules)
+    refused = intake.verdicts.where("status <> 'ok'")
+    if count := refused.count():
+        logger.warning("Refused %d deliveries; see %s.%s", count, config.database, REFUSED_DELIVERIES.name)
+    return validated(intake.star()), refused
+
+
+def _publish(star: Star, config: LoadConfig) -> None:
+    if config.publish_to:
+        config.publish_to.append(star)
 
 
 @job

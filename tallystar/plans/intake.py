@@ -22,24 +22,27 @@ DIMENSION_MEMBERS = TableSpec(
     """dimension STRING NOT NULL, member_id STRING NOT NULL, member_name STRING NOT NULL,
        first_received_at TIMESTAMP NOT NULL, last_received_at TIMESTAMP NOT NULL""",
     key=("dimension", "member_name"),
-    partition_by=("dimension",),
-    cluster_by=("member_id",),
+    cluster_by=("dimension", "member_id"),
 )
 
 
-def delivered_members(intake: Intake) -> DataFrame:
-    """The dimension members that accepted deliveries name, with when they did so first and last."""
+def member_mentions(intake: Intake, column: str) -> DataFrame:
+    """The ``dimension`` and ``member_name`` of every name in the accepted records, beside one of their columns."""
     sources = {"allocations": intake.allocations, "entries": intake.entries}
-    mentions = union_all(
+    return union_all(
         records.unpivot(
-            "received_at",
+            column,
             [F.col(each.source_column).alias(each.name) for each in NAME_DIMENSIONS if each.source == source],
             "dimension",
             "member_name",
         )
         for source, records in sources.items()
     )
-    return mentions.groupBy("dimension", "member_name").agg(
+
+
+def delivered_members(intake: Intake) -> DataFrame:
+    """The dimension members that accepted deliveries name, with when they did so first and last."""
+    return member_mentions(intake, "received_at").groupBy("dimension", "member_name").agg(
         surrogate_key("member_name", intake.rules).alias("member_id"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
@@ -51,9 +54,8 @@ def merge_members(members: KeyedTable, deliveries: DataFrame) -> None:
 
     Minima and maxima do not depend on order or repetition, so neither does the stored result.
     """
-    with screened(deliveries) as intake:
-        widen = {"first_received_at": F.least, "last_received_at": F.greatest}
-        members.accumulate(delivered_members(intake), widen)
+    widen = {"first_received_at": F.least, "last_received_at": F.greatest}
+    members.accumulate(delivered_members(screened(deliveries)), widen)
 
 
 @job

@@ -41,9 +41,9 @@ def quarantine_rows(allocations: DataFrame, entries: DataFrame, rules: Rules = D
 def load_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the star to a new database twice, and summarise the tables: appends never remove repeats."""
     stored = StoredStar(Warehouse.scratch(spark, "star"))
-    with validated(build_star(*read_exports_spread(spark, data_dir))) as star:
-        stored.write(star)
-        stored.write(star)
+    star = validated(build_star(*read_exports_spread(spark, data_dir)))
+    stored.write(star)
+    stored.write(star)
     return stored.summary()
 
 
@@ -53,9 +53,8 @@ def load_star_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     allocations, entries = read_exports(spark, data_dir)
     warehouse = Warehouse.scratch(spark, "star")
     stored, quarantine = StoredStar(warehouse, MONTHLY_FACT), warehouse.table(QUARANTINE)
-    rejected = quarantine_rows(allocations, entries)
-    with validated(build_star(allocations, spread(entries))) as star:
-        run_together(spark, [partial(quarantine.append, rejected), partial(stored.write, star)])
+    star, rejected = validated(build_star(allocations, spread(entries))), quarantine_rows(allocations, entries)
+    run_together(spark, {QUARANTINE.name: partial(quarantine.append, rejected), "star": partial(stored.write, star)})
     return quarantine.read().select("source_table", "entry_id", "client", "project", "person", "reason")
 
 

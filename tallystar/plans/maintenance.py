@@ -1,7 +1,7 @@
 """Upkeep of a fact that is stored by day: applying edits to it and compacting it."""
 
-import datetime
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,50 +9,69 @@ from pyspark.sql import functions as F
 from tallystar.functions.measures import logged_hours
 from tallystar.functions.values import read_date
 from tallystar.jobs import job
-from tallystar.operators.changes import first_versions, live, newer_versions, replace_versions
-from tallystar.operators.combine import constant_rows
+from tallystar.operators.changes import first_versions, live, newer_versions
 from tallystar.operators.facts import build_fact
-from tallystar.runtime import cached
-from tallystar.sources.tables import ENTRY_CHANGES, read_exports, read_exports_spread
-from tallystar.warehouse.specs import FACT, MONTHLY_FACT
+from tallystar.runtime import materialize, run_together
+from tallystar.sources.tables import ENTRY_CHANGES, ENTRY_TEXT, read_exports, read_exports_spread
+from tallystar.warehouse.entries import EntryStore
+from tallystar.warehouse.specs import FACT, MONTHLY_FACT, TableSpec
 from tallystar.warehouse.tables import Table, Warehouse
 
 COMPACTED_FACT = replace(MONTHLY_FACT, name=f"{FACT.name}_monthly")
+DAILY_ENTRIES = TableSpec("daily_entries", f"entry_id BIGINT NOT NULL, {ENTRY_TEXT}").sliced_by("date", "DATE")
+STALE_DAYS = TableSpec("stale_days", "date DATE")
 
 
-def refresh_days(fact: Table, allocations: DataFrame, versions: DataFrame, newer: DataFrame) -> list[datetime.date]:
-    """Rebuild the partitions that hold a changed entry's old or new date, and return those dates.
+class EditedFact:
+    """A fact that follows edits, beside the current entries by id and by work date.
 
     Facts carry no entry id and their key repeats, so single rows cannot be patched. A whole day is rebuilt
-    from its entries instead, which also makes the refresh safe to repeat.
-
-    Args:
-        versions: The entry versions that the stored fact reflects.
-        newer: The versions that replace them or add to them. Store these only afterwards, so that a run that
-            fails in between does both again.
+    from that day's entries instead, which also makes a refresh safe to repeat. Days are noted as stale before
+    anything else is written, so those of a failed run are rebuilt by the next, whatever that one brings.
     """
-    if fact.spec.partition_by != ("date",):
-        raise ValueError(f"{fact.name} is not partitioned by day")
-    work_date = read_date("work_date")
-    with cached(newer):
-        replaced = versions.join(newer, "entry_id", "left_semi")
-        days = _days(replaced.unionByName(newer).select(work_date))
-        if not days:
-            return []
-        entries = live(replace_versions(versions, newer))
-        touched = F.broadcast(constant_rows(fact.spark, [(day,) for day in days], "day DATE"))
-        rebuilt = build_fact(allocations, entries.join(touched, work_date == F.col("day"), "left_semi"))
-        with cached(rebuilt):
-            emptied = days - _days(rebuilt.select("date"))
-            fact.overwrite_partitions(rebuilt)
-    for day in emptied:
-        fact.drop_slice(day)
-    return sorted(days)
-
-
-def _days(dates: DataFrame) -> set[datetime.date]:
-    """The different days in a one-column frame: partition values, so bounded by the calendar, not by rows."""
-    return {day for (day,) in dates.distinct().collect() if day}
+
+    def __init__(self, warehouse: Warehouse, allocations: DataFrame, fact_spec: TableSpec = FACT):
+        if fact_spec.partition_by != ("date",):
+            raise ValueError(f"{fact_spec.name} is not partitioned by day")
+        self.allocations = allocations
+        self.store = EntryStore(warehouse)
+        self.fact, self.daily, self.stale = map(warehouse.table, (fact_spec, DAILY_ENTRIES, STALE_DAYS))
+
+    def seed(self, entries: DataFrame) -> None:
+        """Store the entries as first logged and their fact, unless that has been done."""
+        if self.store.is_seeded():
+            return
+        versions = first_versions(entries)
+        contents = {self.fact: build_fact(self.allocations, versions), self.daily: _dated(versions)}
+        for table in contents:
+            table.clear()
+        writes = {table.spec.name: partial(table.append, rows) for table, rows in contents.items()}
+        run_together(self.fact.spark, writes)
+        self.store.seed(entries)
+
+    def apply(self, changes: DataFrame) -> list[str]:
+        """Apply a change feed, and return the days that were rebuilt. Repeated or outdated changes touch none."""
+        return self.refresh(newer_versions(self.store.versions.read(near=changes), changes))
+
+    def refresh(self, newer: DataFrame) -> list[str]:
+        """Put newer versions in place, reading and rewriting only the days of their old and new dates."""
+        newer = materialize(newer, "versions")
+        replaced = self.store.versions.read(near=newer).join(newer, "entry_id", "left_semi")
+        self.stale.append(_dated(replaced.unionByName(newer)).select("date").distinct())
+        days = self.fact.slices_of(self.stale.read())
+
+        unchanged = self.daily.read_slices(days).join(newer, "entry_id", "left_anti")
+        self.daily.overwrite_slices(unchanged.unionByName(_dated(newer)), days)
+        self.fact.overwrite_slices(build_fact(self.allocations, self.daily.read_slices(days).drop("date")), days)
+        self.store.versions.upsert(newer)
+        self.stale.clear()
+        return sorted(days)
+
+
+def _dated(versions: DataFrame) -> DataFrame:
+    """The live entries that have a readable work date, with that ``date``."""
+    dated = live(versions).withColumn("date", read_date("work_date"))
+    return dated.where("date IS NOT NULL").select(*DAILY_ENTRIES.schema.names)
 
 
 def compact_by_month(warehouse: Warehouse, daily: Table) -> Table:
@@ -66,12 +85,10 @@ def compact_by_month(warehouse: Warehouse, daily: Table) -> Table:
 def refresh_changed_fact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, apply the change feed by replacing only the days it touches, and return the fact."""
     allocations, entries = read_exports(spark, data_dir)
-    fact = Warehouse.scratch(spark, "refresh").table(FACT)
-    versions = first_versions(entries)
-    with cached(versions):
-        fact.append(build_fact(allocations, versions))
-        refresh_days(fact, allocations, versions, newer_versions(versions, ENTRY_CHANGES.read(spark, data_dir)))
-    return fact.read()
+    edited = EditedFact(Warehouse.scratch(spark, "refresh"), allocations)
+    edited.seed(entries)
+    edited.apply(ENTRY_CHANGES.read(spark, data_dir))
+    return edited.fact.read()
 
 
 @job

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from threading import Lock
 
@@ -20,23 +21,27 @@ from tallystar.warehouse.star import StoredStar, validated
 from tallystar.warehouse.tables import Warehouse
 
 LOAD_JOURNAL = TableSpec("load_journal", "step STRING NOT NULL, finished_at TIMESTAMP NOT NULL")
+STAGED_FACT = replace(MONTHLY_FACT, name="staged_fact", cluster_by=())
 
 _CLAIMED = "claimed"
+_STAGED = "staged"
 
 Writes = dict[str, Callable[[], None]]
 
 
 class ResumableLoad:
-    """Loads an empty database in steps, each dimension and then each year of facts, and journals them.
+    """Loads an empty database in steps, each dimension and then each month of facts, and journals them.
 
     A step replaces its own table or partitions and is journalled afterwards. One that was cut off, even
-    between the two, is therefore simply done again, and nothing is lost or doubled.
+    between the two, is therefore simply done again, and nothing is lost or doubled. The fact is built once, into a
+    staging table by month, so that a month's step reads only that month and a restart does not join again.
     """
 
     def __init__(self, warehouse: Warehouse, fact_spec: TableSpec = FACT):
         self.spark = warehouse.spark
         self.stored = StoredStar(warehouse, fact_spec)
         self.journal = warehouse.table(LOAD_JOURNAL)
+        self.staged = warehouse.table(STAGED_FACT)
         self._journal_lock = Lock()
 
     def run(self, star: Star, max_writes: int | None = None) -> list[str]:
@@ -49,23 +54,28 @@ class ResumableLoad:
         if _CLAIMED not in finished:
             self._perform(_CLAIMED, self._require_empty)
         performed = []
-        for phase in (self._dimension_writes, self._fact_writes):
+        for phase in (self._dimension_writes, partial(self._fact_writes, is_staged=_STAGED in finished)):
             allowed = None if max_writes is None else max_writes - len(performed)
             writes = phase(star) if allowed != 0 else {}
             due = [step for step in writes if step not in finished][:allowed]
-            run_together(self.spark, [partial(self._perform, step, writes[step]) for step in due])
+            run_together(self.spark, {step: partial(self._perform, step, writes[step]) for step in due})
             performed += due
+        if len(performed) != max_writes and self.staged.slices():
+            self.staged.clear()
         return performed
 
     def _dimension_writes(self, star: Star) -> Writes:
         tables = self.stored.dimensions
         return {table.spec.name: partial(table.overwrite, star[table.spec.name]) for table in tables}
 
-    def _fact_writes(self, star: Star) -> Writes:
-        fact, year_of_fact = star[FACT.name], F.year("date")
-        years = sorted(fact.agg(F.collect_set(year_of_fact)).first()[0])
-        write = self.stored.fact.overwrite_partitions
-        return {f"{FACT.name}/{year}": partial(write, fact.where(year_of_fact == year)) for year in years}
+    def _fact_writes(self, star: Star, is_staged: bool) -> Writes:
+        if not is_staged:
+            self._perform(_STAGED, partial(self.staged.overwrite, star[FACT.name]))
+
+        def copy(month: str) -> None:
+            self.stored.fact.overwrite_partitions(self.staged.read_slices([month]))
+
+        return {f"{FACT.name}/{month[:7]}": partial(copy, month) for month in sorted(self.staged.slices())}
 
     def _require_empty(self) -> None:
         tables = self.stored.read().items()
@@ -103,8 +113,8 @@ def daily_control_totals(star: Star) -> DataFrame:
 def resume_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star with a stop halfway through its dimensions, restart, and give daily control totals."""
     warehouse = Warehouse.scratch(spark, "star")
-    with validated(build_star(*read_exports_spread(spark, data_dir))) as star:
-        ResumableLoad(warehouse, MONTHLY_FACT).run(star, max_writes=3)
-        restarted = ResumableLoad(warehouse, MONTHLY_FACT)
-        restarted.run(star)
+    star = validated(build_star(*read_exports_spread(spark, data_dir)))
+    ResumableLoad(warehouse, MONTHLY_FACT).run(star, max_writes=3)
+    restarted = ResumableLoad(warehouse, MONTHLY_FACT)
+    restarted.run(star)
     return daily_control_totals(restarted.stored.read())

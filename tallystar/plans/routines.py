@@ -7,13 +7,11 @@ from dataclasses import replace
 
 from tallystar.history.plan import PLAN_HISTORY, update_history
 from tallystar.operators.changes import first_versions, latest_versions, newer_versions
-from tallystar.operators.facts import build_fact, build_star
+from tallystar.operators.facts import build_star
 from tallystar.plans.incremental import IncrementalFact
-from tallystar.plans.maintenance import refresh_days
+from tallystar.plans.maintenance import EditedFact
 from tallystar.plans.resumable import ResumableLoad
-from tallystar.runtime import materialize
 from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ENTRY_CHANGES, read_exports
-from tallystar.warehouse.entries import EntryStore
 from tallystar.warehouse.keyed import KeyedTable
 from tallystar.warehouse.specs import FACT
 from tallystar.warehouse.star import validated
@@ -25,8 +23,7 @@ EDITED_FACT = replace(FACT, name="fact_as_edited")
 
 def first_load(warehouse: Warehouse, data_dir: str) -> None:
     """Load the star into an empty database, or finish a load that was cut off."""
-    with validated(build_star(*read_exports(warehouse.spark, data_dir))) as star:
-        ResumableLoad(warehouse).run(star)
+    ResumableLoad(warehouse).run(validated(build_star(*read_exports(warehouse.spark, data_dir))))
 
 
 def new_entries(warehouse: Warehouse, data_dir: str) -> None:
@@ -37,15 +34,11 @@ def new_entries(warehouse: Warehouse, data_dir: str) -> None:
 def entry_changes(warehouse: Warehouse, data_dir: str) -> None:
     """Apply new entries and the change feed to ``current_entries`` and to the touched days of ``fact_as_edited``."""
     allocations, entries = read_exports(warehouse.spark, data_dir)
-    store, fact = EntryStore(warehouse), warehouse.table(EDITED_FACT)
-    if not store.is_seeded():
-        fact.overwrite(build_fact(allocations, first_versions(entries)))
-        store.seed(entries)
-    changes, known = ENTRY_CHANGES.read(warehouse.spark, data_dir), store.versions.read()
+    edited = EditedFact(warehouse, allocations, EDITED_FACT)
+    edited.seed(entries)
+    changes, known = ENTRY_CHANGES.read(warehouse.spark, data_dir), edited.store.versions.read()
     unheard_of = entries.join(known, "entry_id", "left_anti").join(latest_versions(changes), "entry_id", "left_anti")
-    newer = materialize(newer_versions(known, changes).unionByName(first_versions(unheard_of)), "versions")
-    refresh_days(fact, allocations, known, newer)
-    store.versions.upsert(newer)
+    edited.refresh(newer_versions(known, changes).unionByName(first_versions(unheard_of)))
 
 
 def plan_history(warehouse: Warehouse, data_dir: str) -> None:

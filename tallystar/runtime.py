@@ -1,15 +1,23 @@
 """The Spark session and the shared folder in which jobs keep their intermediate tables."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.errors import WriteError
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,24 +31,46 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting, how many blocks of ``preferring`` are open.
+_open_preferences: Counter = Counter()
+_preferences_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are tuned for. They also run in any other session."""
     builder = SparkSession.builder.appName("tallystar").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(LISTING_TASKS, spark.conf.get(LISTING_TASKS, listing_tasks(spark)))
+    return spark
+
+
+def listing_tasks(spark: SparkSession) -> str:
+    """How many tasks should list a table's files. By default Spark starts one for each of its daily folders."""
+    return str(max(8, spark.sparkContext.defaultParallelism))
 
 
 @contextmanager
 def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Tune the session for the length of a block, unless its owner has chosen a value for the setting."""
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, value)
+    """Tune the session for the length of a block, unless its owner has chosen a value for the setting.
+
+    Blocks may overlap across threads. The first one sets the value, and the last one to end removes it.
+    """
+    key = (spark._jsparkSession.hashCode(), setting)
+    with _preferences_lock:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+            _open_preferences.setdefault(key, 0)
+        if is_ours := key in _open_preferences:
+            _open_preferences[key] += 1
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        with _preferences_lock:
+            if is_ours:
+                _open_preferences[key] -= 1
+                if not _open_preferences[key]:
+                    del _open_preferences[key]
+                    spark.conf.unset(setting)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -60,14 +90,16 @@ def spread(scan: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, below ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave that setting out; it then gets a temporary folder.
+    Only a single-machine session may leave that setting out; it then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallystar-"))
+        own_folder = tempfile.mkdtemp(prefix="tallystar-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/tallystar/{label}_{uuid.uuid4().hex[:12]}"
 
@@ -94,6 +126,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = _on_file_system(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def set_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. That is atomic on every file system, so it can stand for "all of this is complete"."""
+    file_system, location = _on_file_system(spark, path)
+    file_system.create(location).close()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from its root. The catalog would resolve a relative one against its own folder."""
     file_system, location = _on_file_system(spark, path)
@@ -114,8 +159,10 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Submit independent Spark actions side by side, wait for all of them and raise the first failure."""
+def run_together(spark: SparkSession, writes: Mapping[str, Callable[[], object]]) -> dict:
+    """Run named, independent writes side by side to their end. One ``WriteError`` names all that failed."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        futures = {name: pool.submit(inheritable_thread_target(spark)(write)) for name, write in writes.items()}
+    if failures := {name: future.exception() for name, future in futures.items() if future.exception()}:
+        raise WriteError(failures) from next(iter(failures.values()))
+    return {name: future.result() for name, future in futures.items()}

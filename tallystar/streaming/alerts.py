@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import utc_date
+from tallystar.functions.exact import MANTISSA_SUM, extreme_part, ordinary_part
 from tallystar.jobs import job
-from tallystar.operators.cleaning import planned_assignments, valid_entries
+from tallystar.operators.cleaning import valid_allocations, valid_entries
 from tallystar.operators.combine import attach
-from tallystar.operators.ordered import running_total
+from tallystar.operators.ordered import running_totals
 from tallystar.rules import ASSIGNMENT
 from tallystar.sources.tables import ALLOCATIONS, TIME_ENTRIES
 from tallystar.streaming.arrivals import entry_log
@@ -20,10 +21,10 @@ from tallystar.warehouse.tables import Warehouse
 
 _ASSIGNMENT = "client STRING NOT NULL, project STRING NOT NULL, person STRING NOT NULL"
 
-# changed_since is the earliest logged_at among the entries that the last batch with any brought.
+# all_hours sums the hours of ordinary size, and first_extreme_at is when any others were first logged.
 ASSIGNMENT_PROGRESS = TableSpec(
     "assignment_progress",
-    f"{_ASSIGNMENT}, all_hours DOUBLE NOT NULL, changed_since TIMESTAMP NOT NULL, last_batch BIGINT NOT NULL",
+    f"{_ASSIGNMENT}, all_hours {MANTISSA_SUM} NOT NULL, first_extreme_at TIMESTAMP",
     key=tuple(ASSIGNMENT),
 )
 BUDGET_ALERTS = TableSpec(
@@ -40,6 +41,9 @@ class BudgetAlerts(StreamJob):
     A late entry can move an alert or, if it is a correction, undo it. It affects nothing before its own
     time, though. So each batch rewinds the assignments it touches just to their earliest new entry and
     replays from there, and alerts before that point stand.
+
+    Rewinding subtracts, which only decimals do exactly. Hours too large or small for them are summed apart and never
+    subtracted: an assignment that has any is rewound to the first of those.
     """
 
     sources = (TIME_ENTRIES,)
@@ -48,42 +52,52 @@ class BudgetAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, allocations: DataFrame, thresholds: tuple[int, ...] = (75, 100)):
         super().__init__(warehouse)
         self.thresholds = thresholds
-        estimated = planned_assignments(allocations).where("estimated_hours > 0")
-        self.budgets = estimated.selectExpr(*ASSIGNMENT, "estimated_hours AS budget_hours")
+        estimate = F.col("estimated_hours")
+        budgets = valid_allocations(allocations).groupBy(*ASSIGNMENT).agg(
+            F.sum(ordinary_part(estimate)).alias("budget"), F.sum(extreme_part(estimate)).alias("extreme_budget")
+        )
+        self.budgets = budgets.selectExpr("*", "budget + extreme_budget AS budget_hours").where("budget_hours > 0")
         self.entries = entry_log(warehouse, f"{_ASSIGNMENT}, hours_logged DOUBLE NOT NULL")
         self.progress = KeyedTable(warehouse, ASSIGNMENT_PROGRESS)
-        self.alerts = KeyedTable(warehouse, BUDGET_ALERTS)
+        self.alerts = KeyedTable(warehouse, BUDGET_ALERTS, locality=self.progress.locality)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return valid_entries(*streams).select(*self.entries.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.entries.admit(batch, batch_id)
+        hours = F.col("hours_logged")
         added = fresh.rows.groupBy(*ASSIGNMENT).agg(
-            F.sum("hours_logged").alias("all_hours"),
-            F.min("logged_at").alias("changed_since"),
-            F.lit(batch_id).alias("last_batch"),
+            F.sum(ordinary_part(hours)).alias("all_hours"),
+            F.min(F.when(extreme_part(hours) != 0, F.col("logged_at"))).alias("first_extreme_at"),
+            F.min("logged_at").alias("first_new_at"),
         )
-        self.progress.accumulate(added, {"all_hours": add}, batch_id)
-        progress = self.progress.read(before=batch_id + 1)
-        touched = progress.where(F.col("last_batch") == batch_id).join(self.budgets, ASSIGNMENT)
-
-        def rewound(rows: DataFrame) -> DataFrame:
-            return attach(rows, touched, ASSIGNMENT, "inner").where("logged_at >= changed_since")
-
-        raised = self._first_crossings(rewound(self.entries.between(fresh.first_day, datetime.date.max, batch_id)))
-        stored = self.alerts.read(before=batch_id).join(touched.drop("budget_hours"), ASSIGNMENT)
+        progress = self.progress.combined(added, {"all_hours": add, "first_extreme_at": F.least}, batch_id)
+        self.progress.upsert(progress, batch_id)
+        changed_since = F.least("first_new_at", "first_extreme_at")
+        touched = progress.withColumn("changed_since", changed_since).join(self.budgets, ASSIGNMENT)
+
+        (first_day,) = progress.agg(utc_date(F.min(changed_since))).first()
+        recent = attach(self.entries.between(first_day, datetime.date.max, batch_id), touched, ASSIGNMENT, "inner")
+        raised = self._first_crossings(recent.where("logged_at >= changed_since"))
+        stored = self.alerts.read(before=batch_id, near=fresh.rows).join(touched.drop("budget_hours"), ASSIGNMENT)
         standing = stored.where("logged_at < changed_since")
         revised = raised.join(standing, self.alerts.key, "left_anti")
         self.alerts.upsert(revised, batch_id, removed=stored.where("logged_at >= changed_since"))
 
     def _first_crossings(self, replayed: DataFrame) -> DataFrame:
-        order = ["logged_at", "entry_id"]
-        summed = running_total(replayed, ASSIGNMENT, order, F.col("hours_logged"), utc_date("logged_at"))
-        levels = summed.selectExpr("*", "all_hours - group_total + running AS running_hours").withColumn(
+        order, hours = ["logged_at", "entry_id"], F.col("hours_logged")
+        parts = {"ordinary": ordinary_part(hours), "extreme": extreme_part(hours)}
+        summed = running_totals(replayed, ASSIGNMENT, order, parts, utc_date("logged_at"))
+        used = F.expr("all_hours - total_ordinary + running_ordinary")
+        levels = summed.withColumn("running_hours", used + F.col("running_extreme")).withColumn(
             "threshold_percent", F.explode(F.lit(list(self.thresholds)))
         )
-        reached = levels.where("running_hours * 100 >= budget_hours * threshold_percent")
+        # Narrowed so that the products stay within the 38 digits in which Spark does not round.
+        narrow, percent = "decimal(32, 18)", F.col("threshold_percent")
+        lead = used.cast(narrow) * 100 - F.col("budget").cast(narrow) * percent.cast("decimal(4)")
+        extreme_lead = F.col("running_extreme") - F.col("extreme_budget") * (percent / 100)
+        reached = levels.where(lead.cast("double") / 100 + extreme_lead >= 0)
         first = F.min(F.struct(*order, "running_hours", "budget_hours"))
         return reached.groupBy(*self.alerts.key).agg(first.alias("first")).select(*self.alerts.key, "first.*")
 

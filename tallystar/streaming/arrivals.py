@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_literal, month_start, utc_date
+from tallystar.warehouse.batches import BatchTable
 from tallystar.warehouse.specs import TableSpec
 from tallystar.warehouse.tables import Warehouse
 
@@ -35,17 +36,17 @@ class ArrivalLog:
         self._id_column = id_column
         self._time_column = time_column
         dated = declared.with_columns("arrival_day DATE NOT NULL").by_month("arrival_day")
-        self._table = warehouse.table(dated.sliced_by("batch_id"))
+        self._table = BatchTable(warehouse, dated)
 
     def admit(self, batch: DataFrame, batch_id: int) -> Admitted:
         """Store the rows that no earlier batch brought, and return them."""
+        self._table.fold(batch_id)
         day = utc_date(self._time_column)
         first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
         fresh = batch.select(*self.columns).distinct()
         if batch_id > 0:
             fresh = fresh.join(self.between(first_day, last_day, batch_id - 1), self._id_column, "left_anti")
-        self._table.overwrite_slice(fresh.withColumn("arrival_day", day), batch_id)
-        stored = self._table.read().where(F.col("batch_id") == batch_id)
+        stored = self._table.write(fresh.withColumn("arrival_day", day), batch_id)
         return Admitted(stored.select(*self.columns), first_day, last_day)
 
     def between(
@@ -53,8 +54,8 @@ class ArrivalLog:
     ) -> DataFrame:
         """The rows of these days and ``margin`` days around them, as stored by batches up to this one."""
         first, last = F.date_sub(date_literal(first_day), margin), F.date_add(date_literal(last_day), margin)
-        folders = (F.col("batch_id") <= batch_id) & F.col("month_start").between(month_start(first), last)
-        return self._table.read().where(folders & F.col("arrival_day").between(first, last)).select(*self.columns)
+        folders = self._table.read(before=batch_id + 1).where(F.col("month_start").between(month_start(first), last))
+        return folders.where(F.col("arrival_day").between(first, last)).select(*self.columns)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self.columns)

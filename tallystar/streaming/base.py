@@ -18,6 +18,8 @@ from tallystar.sources.arrivals import split_by_arrival
 from tallystar.sources.tables import SourceTable
 from tallystar.warehouse.tables import Warehouse
 
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 class StreamJob(ABC):
     """A job that keeps tables current. It needs a database of its own, in which it also saves its progress.
@@ -57,11 +59,14 @@ class StreamJob(ABC):
 
         Args:
             every: An interval such as ``1 minute`` to keep watching; by default stop when nothing is waiting.
-            read_options: Options of Spark's file source, such as ``maxBytesPerTrigger``.
+            read_options: Options of Spark's file source, such as ``maxBytesPerTrigger``. Unless they set a limit,
+                a backlog is taken in micro-batches of ``BATCH_BYTES_PER_CORE``.
         """
+        if not any(name.lower().endswith("pertrigger") for name in read_options):
+            read_options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
         streams = [source.stream(self.spark, data_dir, **read_options) for source in self.sources]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.process)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self.process)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     @classmethod

@@ -16,6 +16,7 @@ from tallystar.runtime import run_together
 from tallystar.sources.tables import ENTRY_CHANGES, TIME_ENTRIES
 from tallystar.streaming.arrivals import ArrivalLog, entry_log
 from tallystar.streaming.base import StreamJob
+from tallystar.warehouse.batches import BatchTable
 from tallystar.warehouse.keyed import KeyedTable
 from tallystar.warehouse.specs import TableSpec
 from tallystar.warehouse.tables import Warehouse
@@ -53,7 +54,7 @@ class LoggingSessions(StreamJob):
         self._gap = gap // _MICROSECOND
         self._gap_days = gap.days + 1
         self.entries = entry_log(warehouse, "person STRING, work_date DATE, hours_logged DOUBLE")
-        self.sessions = KeyedTable(warehouse, LOGGING_SESSIONS)
+        self.sessions = KeyedTable(warehouse, LOGGING_SESSIONS, locality="xxhash64(person)")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return valid_entries(*streams).select(*self.entries.columns)
@@ -72,7 +73,7 @@ class LoggingSessions(StreamJob):
             (F.min("micros") - self._gap).alias("earliest"), (F.max("micros") + self._gap).alias("latest")
         )
         horizon = F.date_sub(date_literal(admitted.first_day), self._gap_days)
-        recent = self.sessions.read(before=batch_id).where(F.col("last_day") >= horizon)
+        recent = self.sessions.read(before=batch_id, near=fresh).where(F.col("last_day") >= horizon)
         reopened = attach(recent, reach, ["person"], "inner").where(
             "unix_micros(last_logged_at) >= earliest AND unix_micros(first_logged_at) <= latest"
         )
@@ -115,7 +116,7 @@ class QuickCorrections(StreamJob):
         self.entries = entry_log(warehouse, "old_hours DOUBLE")
         columns = "change_id BIGINT, entry_id BIGINT, change_type STRING, changed_at TIMESTAMP, new_hours DOUBLE"
         self.changes = ArrivalLog(warehouse, "change_arrivals", columns, "change_id", "changed_at")
-        self.corrections = warehouse.table(QUICK_CORRECTIONS.sliced_by("batch_id"))
+        self.corrections = BatchTable(warehouse, QUICK_CORRECTIONS)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         entries, changes = streams
@@ -127,11 +128,11 @@ class QuickCorrections(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        admissions = [
-            partial(self.entries.admit, batch.where("change_id IS NULL"), batch_id),
-            partial(self.changes.admit, batch.where("change_id IS NOT NULL"), batch_id),
-        ]
-        entries, changes = run_together(batch.sparkSession, admissions)
+        admissions = {
+            "entry_arrivals": partial(self.entries.admit, batch.where("change_id IS NULL"), batch_id),
+            "change_arrivals": partial(self.changes.admit, batch.where("change_id IS NOT NULL"), batch_id),
+        }
+        entries, changes = run_together(batch.sparkSession, admissions).values()
         all_entries = self.entries.between(changes.first_day, changes.last_day, batch_id, margin=1)
         earlier_changes = self.changes.between(entries.first_day, entries.last_day, batch_id - 1, margin=1)
         pairs = union_all(
@@ -140,10 +141,10 @@ class QuickCorrections(StreamJob):
         elapsed = F.unix_micros("changed_at") - F.unix_micros("logged_at")
         quick = pairs.where(elapsed.between(0, datetime.timedelta(days=1) // _MICROSECOND))
         timed = quick.withColumn("seconds_after", seconds_between("logged_at", "changed_at"))
-        self.corrections.overwrite_slice(timed, batch_id)
+        self.corrections.write(timed, batch_id)
 
     def result(self) -> DataFrame:
-        return self.corrections.read().drop("batch_id")
+        return self.corrections.read()
 
 
 @job

@@ -17,9 +17,10 @@ from tallystar.runtime import run_together
 from tallystar.sources.tables import ALLOCATIONS, DELIVERIES, ENTRY_TEXT, TIME_ENTRIES
 from tallystar.streaming.arrivals import entry_log
 from tallystar.streaming.base import StreamJob
+from tallystar.warehouse.batches import BatchTable
 from tallystar.warehouse.keyed import KeyedTable
 from tallystar.warehouse.specs import DIMENSION_TABLES, FACT, MONTHLY_FACT, TASKS, TableSpec
-from tallystar.warehouse.tables import Table, Warehouse
+from tallystar.warehouse.tables import Warehouse
 
 DELIVERY_VERDICTS = TableSpec("delivery_verdicts", "delivery_id BIGINT NOT NULL, status STRING NOT NULL")
 ENTRY_QUARANTINE = TableSpec("entry_quarantine", f"{TIME_ENTRIES.schema}, reason STRING NOT NULL")
@@ -39,20 +40,15 @@ class DeliveryLoad(StreamJob):
 
     def __init__(self, warehouse: Warehouse, fact_spec: TableSpec = MONTHLY_FACT):
         super().__init__(warehouse)
-        self.verdicts = warehouse.table(DELIVERY_VERDICTS.sliced_by("batch_id"))
-        self.dimensions = [warehouse.table(spec.sliced_by("batch_id")) for spec in DIMENSION_TABLES]
-        self.fact = warehouse.table(fact_spec.with_columns("delivery_id BIGINT NOT NULL").sliced_by("batch_id"))
+        self.verdicts = BatchTable(warehouse, DELIVERY_VERDICTS)
+        self.dimensions = [KeyedTable(warehouse, spec) for spec in DIMENSION_TABLES]
+        self.fact = BatchTable(warehouse, fact_spec.with_columns("delivery_id BIGINT NOT NULL"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def store(verdicts: DataFrame) -> DataFrame:
-            self.verdicts.overwrite_slice(verdicts, batch_id)
-            return self.verdicts.read().where(F.col("batch_id") == batch_id)
-
-        with screened(batch, store=store) as intake:
-            star = intake.star()
-            additions = [partial(_add_members, table, star[table.spec.name], batch_id) for table in self.dimensions]
-            run_together(batch.sparkSession, additions)
-            self.fact.overwrite_slice(star[FACT.name], batch_id)
+        star = screened(batch, store=partial(self.verdicts.write, batch_id=batch_id)).star()
+        additions = {table.name: partial(table.insert_new, star[table.name], batch_id) for table in self.dimensions}
+        run_together(batch.sparkSession, additions)
+        self.fact.write(star[FACT.name], batch_id)
 
     def result(self) -> DataFrame:
         """Each delivery's status, with the rows, keys and hours of the facts stored for it."""
@@ -61,12 +57,7 @@ class DeliveryLoad(StreamJob):
             F.count_distinct("work_tracking_id").alias("distinct_keys"),
             logged_hours(),
         )
-        return self.verdicts.read().drop("batch_id").join(loaded, "delivery_id", "left").fillna(0)
-
-
-def _add_members(dimension: Table, members: DataFrame, batch_id: int) -> None:
-    known = dimension.read().where(F.col("batch_id") < batch_id)
-    dimension.overwrite_slice(members.join(known, list(dimension.spec.key), "left_anti"), batch_id)
+        return self.verdicts.read().join(loaded, "delivery_id", "left").fillna(0)
 
 
 class FactLoad(StreamJob):
@@ -78,14 +69,14 @@ class FactLoad(StreamJob):
     def __init__(self, warehouse: Warehouse, allocations: DataFrame, fact_spec: TableSpec = MONTHLY_FACT):
         super().__init__(warehouse)
         self.allocations = allocations
-        self.fact = warehouse.table(fact_spec.sliced_by("batch_id"))
-        self.quarantine = warehouse.table(ENTRY_QUARANTINE.sliced_by("batch_id"))
+        self.fact = BatchTable(warehouse, fact_spec)
+        self.quarantine = BatchTable(warehouse, ENTRY_QUARANTINE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        writes = [
-            partial(self.fact.overwrite_slice, build_fact(self.allocations, batch), batch_id),
-            partial(self.quarantine.overwrite_slice, rejected_entries(self.allocations, batch), batch_id),
-        ]
+        writes = {
+            FACT.name: partial(self.fact.write, build_fact(self.allocations, batch), batch_id),
+            ENTRY_QUARANTINE.name: partial(self.quarantine.write, rejected_entries(self.allocations, batch), batch_id),
+        }
         run_together(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
@@ -118,14 +109,17 @@ class TaskDimension(StreamJob):
         self.tasks = KeyedTable(warehouse, LIVE_TASKS)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Minima and maxima ignore repeats, so a streaming aggregate suffices; it emits the touched tasks."""
         (entries,) = streams
-        return entries.where(~is_missing("task")).groupBy(F.col("task").alias("task_name")).agg(
-            F.min("logged_at").alias("first_logged_at"), F.max("logged_at").alias("last_logged_at")
-        )
+        return entries.where(~is_missing("task")).selectExpr("task AS task_name", "logged_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.tasks.upsert(batch.withColumn("task_id", surrogate_key("task_name")), batch_id)
+        """Minima and maxima ignore repeats, so the stored dimension is all the memory that this needs."""
+        seen = batch.groupBy("task_name").agg(
+            surrogate_key("task_name").alias("task_id"),
+            F.min("logged_at").alias("first_logged_at"),
+            F.max("logged_at").alias("last_logged_at"),
+        )
+        self.tasks.accumulate(seen, {"first_logged_at": F.least, "last_logged_at": F.greatest}, batch_id)
 
     def result(self) -> DataFrame:
         return self.tasks.read()

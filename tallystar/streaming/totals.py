@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import utc_date, utc_midnight
+from tallystar.functions.exact import MANTISSA_SUM, band, from_bands, mantissa
 from tallystar.functions.measures import billable_hours, logged_hours, total
 from tallystar.jobs import job
 from tallystar.operators.changes import live, newer_versions
@@ -29,7 +30,10 @@ CLIENT_DAYS = TableSpec(
     cluster_by=("work_date", "client"),
 )
 PROJECT_TOTALS = TableSpec(
-    "project_totals", f"client STRING NOT NULL, project STRING NOT NULL, {_HOURS}", key=("client", "project")
+    "project_totals",
+    f"""client STRING NOT NULL, project STRING NOT NULL, band INT NOT NULL, entry_count BIGINT NOT NULL,
+        hours_logged {MANTISSA_SUM} NOT NULL, billable_hours {MANTISSA_SUM} NOT NULL""",
+    key=("client", "project", "band"),
 )
 QUALITY_WINDOWS = TableSpec(
     "quality_windows",
@@ -47,7 +51,7 @@ class DailyClientHours(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.entries = entry_log(warehouse, "client STRING, work_date DATE, hours_logged DOUBLE, billable BOOLEAN")
-        self.totals = KeyedTable(warehouse, CLIENT_DAYS)
+        self.totals = KeyedTable(warehouse, CLIENT_DAYS, locality="year(work_date) * 12 + month(work_date)")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return valid_entries(*streams).select(*self.entries.columns)
@@ -70,6 +74,7 @@ class NetProjectHours(StreamJob):
 
     A change that wins takes the entry's old version out of the totals and puts the new one in, so a batch
     writes only the entries and projects that it touches. Revision 0 of both tables is the starting state.
+    Totals are exact decimals per band of magnitude, so taking hours out leaves no trace of them, however large.
     """
 
     sources = (ENTRY_CHANGES,)
@@ -85,7 +90,7 @@ class NetProjectHours(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         revision = batch_id + 1
-        known = self.entries.versions_near(batch, before=revision)
+        known = self.entries.versions.read(before=revision, near=batch)
         newer = newer_versions(known, batch)
         with cached(newer):
             replaced = known.join(newer, "entry_id", "left_semi")
@@ -95,13 +100,16 @@ class NetProjectHours(StreamJob):
             self.entries.versions.upsert(newer, revision)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        hours = [from_bands("band", name).alias(name) for name in ("hours_logged", "billable_hours")]
+        return self.totals.read().groupBy(*CLIENT_PROJECT).agg(F.sum("entry_count").alias("entry_count"), *hours)
 
 
 def _net_hours(versions: DataFrame) -> DataFrame:
-    """Totals per client project of versions that count with their ``sign``, 1 or -1."""
-    signed = valid_entries(live(versions)).withColumn("hours_logged", F.col("hours_logged") * F.col("sign"))
-    return signed.groupBy(*CLIENT_PROJECT).agg(F.sum("sign").alias("entry_count"), logged_hours(), billable_hours())
+    """Totals per client project and band of versions that count with their ``sign``, 1 or -1."""
+    hours = F.col("hours_logged") * F.col("sign")
+    signed = valid_entries(live(versions)).withColumns({"band": band(hours), "hours_logged": mantissa(hours)})
+    totals = signed.groupBy(*CLIENT_PROJECT, "band")
+    return totals.agg(F.sum("sign").alias("entry_count"), logged_hours(), billable_hours())
 
 
 class QualityMonitor(StreamJob):

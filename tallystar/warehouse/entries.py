@@ -1,7 +1,6 @@
 """The stored time entries, kept current by merging the change feed into them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallystar.operators.changes import first_versions, live, newer_versions
 from tallystar.sources.tables import ENTRY_TEXT
@@ -19,10 +18,14 @@ CURRENT_ENTRIES = TableSpec(
 
 
 class EntryStore:
-    """The latest version of every entry. A merge writes only the entries that it changes."""
+    """The latest version of every entry. A merge writes only the entries that it changes.
+
+    Runs of consecutive ids share a bucket. Most changes concern recent entries and so read few buckets, and a late
+    edit of an old entry adds just its own.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self.versions = KeyedTable(warehouse, CURRENT_ENTRIES)
+        self.versions = KeyedTable(warehouse, CURRENT_ENTRIES, locality="shiftright(entry_id, 16)")
 
     def is_seeded(self) -> bool:
         return self.versions.next_revision() > 0
@@ -32,14 +35,9 @@ class EntryStore:
         if not self.is_seeded():
             self.versions.upsert(first_versions(entries), revision=0)
 
-    def versions_near(self, changes: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored versions within the changes' range of ids. Files are ordered by id, so the rest is skipped."""
-        lowest, highest = changes.agg(F.min("entry_id"), F.max("entry_id")).first()
-        return self.versions.read(before).where(F.col("entry_id").between(F.lit(lowest), F.lit(highest)))
-
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes. Changes that are repeated or outdated have no effect."""
-        self.versions.upsert(newer_versions(self.versions_near(changes), changes))
+        self.versions.upsert(newer_versions(self.versions.read(near=changes), changes))
 
     def read(self) -> DataFrame:
         """The entries that exist now, as raw text."""

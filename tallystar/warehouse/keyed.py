@@ -1,14 +1,19 @@
 """Upserts on plain Parquet, which cannot change a row in place."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.runtime import names_in, set_marker, shuffle_partitions
 from tallystar.warehouse.specs import TableSpec
 from tallystar.warehouse.tables import Warehouse
 
 Combiner = Callable[[Column, Column], Column]
+# The revision and the bucket of a folder.
+Folder = tuple[int, int]
 
 
 def add(stored: Column, new: Column) -> Column:
@@ -17,51 +22,71 @@ def add(stored: Column, new: Column) -> Column:
 
 
 class KeyedTable:
-    """A table with one current row per key.
-
-    Each upsert is a numbered revision that stores only the rows it changes, so it costs what the change
-    costs. A revision is computed from earlier ones alone and replaces its own folder: repeating it after a
-    crash gives the same table, which makes streams exactly-once. Every ``snapshot_every``-th revision holds
-    the whole table, so a reader needs one snapshot and a bounded number of changes. Revisions count from 0
-    without gaps, and ``snapshot_every`` must stay the same for the life of a table.
+    """A table with one current row per key, kept in buckets so that a change reads only those that it touches.
+
+    Each upsert is a numbered revision that stores only the rows it changes. It is computed from earlier ones alone
+    and replaces its own folder: repeating it after a crash gives the same table, which makes streams exactly-once.
+    Every ``snapshot_every``-th revision instead holds the whole of each bucket that has changed, and the revision after
+    it drops what that superseded. So a bucket never has more than ``snapshot_every`` + 1 folders.
+
+    Args:
+        locality: SQL for an integer that depends on the key alone; rows that agree in it share a bucket. By default
+            a hash of the key. Like ``snapshot_every``, it must stay the same for the life of a table.
+        buckets: How many a new table gets; by default the session's shuffle partitions or twice its cores, whichever
+            is less. An existing table keeps its number.
     """
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec, snapshot_every: int = 50):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        spec: TableSpec,
+        snapshot_every: int = 16,
+        locality: str | None = None,
+        buckets: int | None = None,
+    ):
+        self.name = spec.name
         self.key = list(spec.key)
         self.columns = spec.schema.names
+        self.locality = locality or f"xxhash64({', '.join(self.key)})"
         self._snapshot_every = snapshot_every
-        self._log = warehouse.table(spec.with_columns("is_live BOOLEAN NOT NULL").sliced_by("revision"))
+        self._bucket = f"pmod({self.locality}, {_bucket_count(warehouse, spec, buckets)})"
+        logged = replace(spec.with_columns("is_live BOOLEAN NOT NULL"), derived={"bucket": self._bucket})
+        self._log = warehouse.table(logged.sliced_by("bucket").sliced_by("revision"))
 
     def next_revision(self) -> int:
-        return max(map(int, self._log.slices()), default=-1) + 1
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a revision."""
-        last = (self.next_revision() if before is None else before) - 1
-        snapshot = last - last % self._snapshot_every
-        log = self._log.read()
-        rows = log.where((F.col("revision") == snapshot) & F.col("is_live")).select(*self.columns)
-        if last in (snapshot, -1):
-            return rows
-        return self._apply(rows, log.where(F.col("revision").between(snapshot + 1, last)))
+        return max((revision for revision, _ in self._folders()), default=-1) + 1
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before the revision being written; with ``near``, only those rows' buckets."""
+        folders = self._in_use(self._folders(), before)
+        if near is not None and folders:
+            buckets = self._buckets_of(near)
+            folders = {folder for folder in folders if folder[1] in buckets}
+        return self._rows(folders)
 
     def upsert(self, rows: DataFrame, revision: int | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key. Stored rows in ``removed`` go, unless replaced."""
         revision = self.next_revision() if revision is None else revision
+        earlier = self._drop_superseded(revision)
         changes = rows.select(*self.columns, F.lit(True).alias("is_live"))
-        if revision > 0 and removed is not None:
+        if earlier and removed is not None:
             changes = changes.unionByName(removed.select(*self.columns, F.lit(False).alias("is_live")))
-        if revision > 0 and revision % self._snapshot_every == 0:
-            whole = self._apply(self.read(before=revision), changes.withColumn("revision", F.lit(revision)))
-            # The removals stay in, or a snapshot that empties the table would leave no trace of itself.
-            changes = whole.withColumn("is_live", F.lit(True)).unionByName(changes.where("NOT is_live"))
+        if earlier and self._is_snapshot(revision):
+            changed = self._buckets_of(changes) | {bucket for each, bucket in earlier if not self._is_snapshot(each)}
+            folders = {folder for folder in earlier if folder[1] in changed}
+            # The removals stay in, or a bucket that they empty would get no folder to supersede its old ones.
+            changes = self._merged(folders, changes.withColumn("revision", F.lit(revision)))
         self._log.overwrite_slice(changes, revision)
 
+    def insert_new(self, rows: DataFrame, revision: int) -> None:
+        """Insert those of ``rows`` whose key is not stored yet."""
+        self.upsert(rows.join(self.read(before=revision, near=rows), self.key, "left_anti"), revision)
+
     def combined(self, rows: DataFrame, combiners: Mapping[str, Combiner], revision: int) -> DataFrame:
         """``rows``, with each named column combined with the value its key had before a revision."""
         if revision == 0:
             return rows
-        stored = self.read(before=revision).select(*self.key, F.struct(*combiners).alias("stored"))
+        stored = self.read(before=revision, near=rows).select(*self.key, F.struct(*combiners).alias("stored"))
         merged = {name: combine(F.col("stored")[name], F.col(name)) for name, combine in combiners.items()}
         return rows.join(stored, self.key, "left").withColumns(merged).drop("stored")
 
@@ -72,8 +97,56 @@ class KeyedTable:
         revision = self.next_revision() if revision is None else revision
         self.upsert(self.combined(rows, combiners, revision), revision)
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        last_word = F.max_by(F.struct(*self.columns, "is_live"), F.struct("revision", "is_live"))
+    def _is_snapshot(self, revision: int) -> bool:
+        return revision % self._snapshot_every == 0
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return set(rows.agg(F.collect_set(F.expr(self._bucket))).first()[0])
+
+    def _folders(self) -> set[Folder]:
+        listing = self._log.spark.sql(f"SHOW PARTITIONS {self._log.name}").collect()
+        return {tuple(map(int, re.match(r"revision=(\d+)/bucket=(\d+)", name).groups())) for (name,) in listing}
+
+    def _in_use(self, folders: set[Folder], before: int | None) -> set[Folder]:
+        """Each bucket's last snapshot before a revision, and its changes since."""
+        folders = sorted(folder for folder in folders if before is None or folder[0] < before)
+        snapshots = {bucket: revision for revision, bucket in folders if self._is_snapshot(revision)}
+        return {(revision, bucket) for revision, bucket in folders if revision >= snapshots.get(bucket, 0)}
+
+    def _drop_superseded(self, revision: int) -> set[Folder]:
+        """Once a revision is begun no earlier one is ever repeated, so keep and return only what it builds on."""
+        folders = self._folders()
+        needed = self._in_use(folders, revision)
+        needed_revisions = {each for each, _ in needed}
+        superseded = {folder for folder in folders - needed if folder[0] < revision}
+        for values in {folder if folder[0] in needed_revisions else folder[:1] for folder in superseded}:
+            self._log.drop_slice(*values)
+        return needed
+
+    def _rows(self, folders: set[Folder]) -> DataFrame:
+        return self._merged(folders).where("is_live").select(*self.columns)
+
+    def _merged(self, folders: set[Folder], newest: DataFrame | None = None) -> DataFrame:
+        """The last word on each key in these folders and the ``newest`` changes, with whether it ``is_live``."""
+        columns = [*self.columns, "is_live"]
+        snapshots = {folder for folder in folders if self._is_snapshot(folder[0])}
+        rows = self._scan(snapshots).where("is_live").select(*columns)
+        if folders == snapshots and newest is None:
+            return rows
+        changes = self._scan(folders - snapshots).drop("bucket")
+        changes = changes if newest is None else newest.unionByName(changes)
+        last_word = F.max_by(F.struct(*columns), F.struct("revision", "is_live"))
         latest = changes.groupBy(*self.key).agg(last_word.alias("latest")).select("latest.*")
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        return latest.where("is_live").select(*self.columns).unionByName(untouched)
+        return latest.unionByName(rows.join(changes.select(*self.key), self.key, "left_anti"))
+
+    def _scan(self, folders: Collection[Folder]) -> DataFrame:
+        names = ", ".join(f"'{revision}/{bucket}'" for revision, bucket in folders)
+        return self._log.read().where(f"concat(revision, '/', bucket) IN ({names})" if names else "false")
+
+
+def _bucket_count(warehouse: Warehouse, spec: TableSpec, wanted: int | None) -> int:
+    spark, markers = warehouse.spark, f"{warehouse.folder()}/_buckets/{spec.name}"
+    if not names_in(spark, markers):
+        default = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+        set_marker(spark, f"{markers}/{wanted or default}")
+    return int(names_in(spark, markers)[0])

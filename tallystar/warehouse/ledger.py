@@ -12,7 +12,7 @@ from tallystar.warehouse.tables import Warehouse
 DELIVERY_LEDGER = TableSpec(
     "delivery_ledger",
     "delivery_id BIGINT NOT NULL, received_at TIMESTAMP NOT NULL, content_hash BINARY NOT NULL",
-)
+).sliced_by("load_no")
 
 
 class DeliveryLedger:
@@ -21,9 +21,14 @@ class DeliveryLedger:
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(DELIVERY_LEDGER)
 
+    def next_load(self) -> int:
+        """The number that the next ``record`` commits. Whatever is stored under it until then may be replaced."""
+        return max(map(int, self.table.slices()), default=-1) + 1
+
     def record(self, deliveries: DataFrame) -> None:
-        """Add the deliveries that the ledger does not have yet."""
-        self.table.append(_hashed(deliveries).join(self.table.read(), "delivery_id", "left_anti"))
+        """Add the deliveries that the ledger does not have yet, all at once."""
+        unknown = _hashed(deliveries).join(self.table.read(), ["delivery_id", "content_hash"], "left_anti")
+        self.table.overwrite_slice(unknown, self.next_load())
 
     def unseen(self, deliveries: DataFrame) -> DataFrame:
         """Of the deliveries whose content is not recorded, the earliest with each content."""

@@ -46,9 +46,9 @@ class TableSpec:
             derived={**self.derived, "month_start": f"trunc({date_column}, 'month')"},
         )
 
-    def sliced_by(self, counter: str) -> "TableSpec":
+    def sliced_by(self, counter: str, data_type: str = "BIGINT") -> "TableSpec":
         """The same table with a numbered folder per write, so that a repeated write replaces itself."""
-        extended = self.with_columns(f"{counter} BIGINT NOT NULL")
+        extended = self.with_columns(f"{counter} {data_type} NOT NULL")
         return replace(extended, partition_by=(counter, *self.partition_by))
 
 

@@ -1,7 +1,6 @@
 """Storing the star schema: six dimensions and the fact."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,51 +10,64 @@ from tallystar.functions.measures import total
 from tallystar.operators.combine import constant_rows, union_all
 from tallystar.operators.facts import Star
 from tallystar.operators.validation import check_schemas, null_violations, require_clean
-from tallystar.runtime import cached, run_together
+from tallystar.runtime import run_together
 from tallystar.warehouse.specs import DIMENSION_TABLES, FACT, STAR_TABLES, TableSpec
 from tallystar.warehouse.tables import Table, Warehouse
 
 WRITE_MODES = {"append": Table.append, "overwrite": Table.overwrite}
 
 
-@contextmanager
-def validated(star: Star) -> Iterator[Star]:
-    """Check columns, types and required values of all seven tables, and keep them cached for writing."""
+def validated(star: Star) -> Star:
+    """The star, once the columns, types and required values of all seven tables are checked. Nothing is cached."""
     check_schemas(star, STAR_TABLES)
-    with cached(*(star[spec.name] for spec in STAR_TABLES)):
-        require_clean(null_violations(star, STAR_TABLES))
-        yield star
+    require_clean(null_violations(star, STAR_TABLES))
+    return star
 
 
 class StoredStar:
-    """The seven tables in a warehouse, created if they are missing. ``fact_spec`` sets the fact's layout."""
+    """The seven tables in a warehouse, created if they are missing.
 
-    def __init__(self, warehouse: Warehouse, fact_spec: TableSpec = FACT):
+    Args:
+        fact_spec: The fact's layout.
+        numbered: Give every table a slice per ``load_no``, for ``write_load``.
+    """
+
+    def __init__(self, warehouse: Warehouse, fact_spec: TableSpec = FACT, numbered: bool = False):
+        self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.dimensions = [warehouse.table(spec) for spec in DIMENSION_TABLES]
-        self.fact = warehouse.table(fact_spec)
+        specs = [spec.sliced_by("load_no") if numbered else spec for spec in (*DIMENSION_TABLES, fact_spec)]
+        creations = {declared.name: partial(warehouse.table, spec) for declared, spec in zip(STAR_TABLES, specs)}
+        self.tables: dict[str, Table] = run_together(self.spark, creations)
+        *self.dimensions, self.fact = self.tables.values()
 
     def load(self, star: Star, mode: str = "append") -> None:
         """Validate a star, then write it. If validation fails, nothing is written."""
-        with validated(star):
-            self.write(star, mode)
+        self.write(validated(star), mode)
 
     def write(self, star: Star, mode: str = "append") -> None:
-        """Write the dimensions side by side, then the fact.
+        """Append to the tables, or replace all seven or none. A ``WriteError`` names each table that failed."""
+        if mode == "overwrite":
+            self.warehouse.replace({table: star[name] for name, table in self.tables.items()})
+        else:
+            self._dimensions_then_fact(star, WRITE_MODES[mode])
+
+    def write_load(self, star: Star, load_no: int) -> None:
+        """Store a star as one load of numbered tables, in place of whatever a failed attempt left under its number."""
+        self._dimensions_then_fact(star, partial(Table.overwrite_slice, value=load_no))
 
-        Parquet has no transaction across tables. In this order a failed append leaves no fact that points
-        at a member that was never stored.
-        """
-        write = WRITE_MODES[mode]
-        run_together(self.spark, [partial(write, table, star[table.spec.name]) for table in self.dimensions])
-        write(self.fact, star[FACT.name])
+    def _dimensions_then_fact(self, star: Star, write: Callable[[Table, DataFrame], None]) -> None:
+        """In this order a failure leaves no fact that points at a member that was never stored."""
+        writes = {name: partial(write, table, star[name]) for name, table in self.tables.items()}
+        fact_write = {FACT.name: writes.pop(FACT.name)}
+        run_together(self.spark, writes)
+        run_together(self.spark, fact_write)
 
     def read(self) -> Star:
-        return {**{table.spec.name: table.read() for table in self.dimensions}, FACT.name: self.fact.read()}
+        return {name: table.read() for name, table in self.tables.items()}
 
     def summary(self) -> DataFrame:
         """Per stored table: its rows, its different keys, and the least and greatest key."""
-        tables = [*self.dimensions, self.fact]
+        tables = self.tables.values()
         keys = union_all(
             table.read().select(F.lit(table.spec.name), F.col(*table.spec.key).cast("string")).toDF("table_name", "key")
             for table in tables

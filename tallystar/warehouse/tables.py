@@ -1,28 +1,40 @@
 """Parquet tables in the Spark catalog, created and written according to their declarations."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.errors import WriteError
 from tallystar.functions.quoting import identifier, literal
 from tallystar.operators.combine import constant_rows
-from tallystar.runtime import absolute_path, path_exists, preferring, scratch_folder
+from tallystar.runtime import (
+    LISTING_TASKS,
+    absolute_path,
+    listing_tasks,
+    names_in,
+    path_exists,
+    preferring,
+    run_together,
+    scratch_folder,
+    set_marker,
+)
 from tallystar.warehouse.specs import TableSpec
 
 _REPLACE_ALL = "WITH ('partitionOverwriteMode' = 'static')"
 _REPLACE_WRITTEN = "WITH ('partitionOverwriteMode' = 'dynamic')"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Table:
     """One stored table. Every write binds columns by name, casts them and refuses required nulls."""
 
-    def __init__(self, spark: SparkSession, database: str, spec: TableSpec):
-        self.spark = spark
+    def __init__(self, warehouse: "Warehouse", spec: TableSpec, suffix: str = ""):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
         self.spec = spec
-        self.name = f"{identifier(database)}.{identifier(spec.name)}"
+        self.name = f"{identifier(warehouse.database)}.{identifier(spec.name + suffix)}"
 
     def read(self) -> DataFrame:
         """The stored rows, in declared column order."""
@@ -30,14 +42,25 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.spec.schema.names)
 
+    def read_slices(self, values: Collection[str]) -> DataFrame:
+        """The rows of some slices, given as text. No other folder is listed or read."""
+        column = self.spec.schema[self.spec.partition_by[0]]
+        wanted = [f"CAST({literal(value)} AS {column.dataType.simpleString()})" for value in values]
+        return self.read().where(f"{identifier(column.name)} IN ({', '.join(wanted)})" if wanted else "false")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. The write gets a work folder of its own, or it would commit what a killed one left."""
         attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
         self._insert(f"INSERT INTO {self.name} WITH ({attempt})", rows, self.spec.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace everything that is stored."""
-        self._insert(f"INSERT OVERWRITE {self.name} {_REPLACE_ALL}", rows, self.spec.partition_by)
+        """Replace everything that is stored. The rows may come from the table, and a failure leaves it as it was."""
+        self.warehouse.replace({self: rows})
+
+    def clear(self) -> None:
+        """Remove all rows."""
+        nothing = constant_rows(self.spark, [], self.spec.columns)
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {_REPLACE_ALL} BY NAME SELECT * FROM {{rows}}", rows=nothing)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows, once all are written, and leave the others."""
@@ -49,24 +72,39 @@ class Table:
         self.drop_slice(value)
         self._insert(f"INSERT OVERWRITE {self.name} {_REPLACE_WRITTEN}", rows.withColumn(first, F.lit(value)), others)
 
-    def drop_slice(self, value: object) -> None:
-        """Remove the rows of a slice, if it has any."""
-        first, *others = self.spec.partition_by
-        selector = f"{identifier(first)} = {literal(str(value))}"
+    def overwrite_slices(self, rows: DataFrame, values: Collection[str]) -> None:
+        """Make these rows the whole of several slices, emptying those for which there are none."""
+        if values:
+            emptied = set(values) - self.slices_of(rows)
+            self.overwrite_partitions(rows)
+            for value in emptied:
+                self.drop_slice(value)
+
+    def drop_slice(self, value: object, *inner_values: object) -> None:
+        """Remove the rows of a slice, if it has any, or only those with the next partition columns' values."""
+        fixed = dict(zip(self.spec.partition_by, (value, *inner_values)))
+        others = self.spec.partition_by[len(fixed) :]
+        selector = ", ".join(f"{identifier(name)} = {literal(str(each))}" for name, each in fixed.items())
         if not self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION ({selector})").take(1):
             return
         # Dropping alone would leave the files of an external table, to come back when it is re-attached.
         target = ", ".join([selector, *map(identifier, others)])
         self.spark.sql(
             f"INSERT OVERWRITE {self.name} {_REPLACE_ALL} PARTITION ({target}) BY NAME SELECT * FROM {{nothing}}",
-            nothing=constant_rows(self.spark, [], self.spec.columns).drop(first),
+            nothing=constant_rows(self.spark, [], self.spec.columns).drop(*fixed),
         )
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({selector})")
 
     def slices(self) -> set[str]:
         """The values of the first partition column that the catalog knows, as text."""
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row.partition.split("/")[0].split("=", 1)[1] for row in listing}
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").coalesce(1)
+        return set(listing.agg(F.collect_set(F.regexp_extract("partition", "=([^/]*)", 1))).first()[0])
+
+    def slices_of(self, rows: DataFrame) -> set[str]:
+        """The slices in which these rows belong, as text."""
+        first = self.spec.partition_by[0]
+        values = rows.selectExpr(f"{self.spec.derived.get(first, identifier(first))} AS value").distinct()
+        return {value for (value,) in values.select(F.col("value").cast("string")).collect() if value is not None}
 
     def _insert(self, statement: str, rows: DataFrame, gather_by: Sequence[str]) -> None:
         """Bring each partition's rows together, put them in cluster order and write them.
@@ -81,9 +119,11 @@ class Table:
             arranged = arranged.hint("rebalance", *gather_by)
         if order := [*self.spec.partition_by, *self.spec.cluster_by]:
             arranged = arranged.sortWithinPartitions(*order)
+        spark = rows.sparkSession
         # Otherwise a small load is merged into one task, which then writes hundreds of files in turn.
-        with preferring(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k"):
-            rows.sparkSession.sql(f"{statement} BY NAME SELECT * FROM {{rows}}", rows=arranged)
+        small_tasks = preferring(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+        with small_tasks, preferring(spark, LISTING_TASKS, listing_tasks(spark)):
+            spark.sql(f"{statement} BY NAME SELECT * FROM {{rows}}", rows=arranged)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns. Parquet ignores ``NOT NULL``, so a required null raises here."""
@@ -103,15 +143,13 @@ class Warehouse:
 
     With a ``location`` each table lives in a folder of its name below it, and a session whose catalog does
     not know the table yet picks up what earlier runs stored there. Without one the catalog manages the files.
+    A table that has been replaced lives in a folder whose name ends in the *edition* that replaced it.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
         self.location = absolute_path(spark, location) if location else None
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            # By default every read of a table starts one task for each of its daily folders, just to list it.
-            spark.conf.set(_LISTING_TASKS, max(8, spark.sparkContext.defaultParallelism))
         placement = f"LOCATION {literal(self.location)}" if self.location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placement}")
 
@@ -127,15 +165,66 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The declared table, created if it is missing. An existing one is never altered."""
-        table = Table(self.spark, self.database, spec)
-        if self.spark.catalog.tableExists(table.name):
-            return table
+        table = Table(self, spec)
+        editions = (each for each in reversed(self._editions()) if path_exists(self.spark, self._home(spec, each)))
+        edition = next(editions, "")
+        if not self.spark.catalog.tableExists(table.name):
+            self._create(table, edition)
+        elif edition and self.spark.sql(f"SHOW TBLPROPERTIES {table.name} ('edition')").first().value != edition:
+            # A replacement was complete, but its run ended before this catalog heard of it.
+            self._switch(table, edition)
+        return table
+
+    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace all rows of several tables, or of none.
+
+        The new rows go to new folders side by side while the old ones stay readable. If any write fails, a
+        ``WriteError`` names every table that did. Otherwise one marker makes the edition count; the catalog follows.
+        """
+        edition = f"_{len(self._editions()):08}_{secrets.token_hex(4)}"
+
+        def prepare(table: Table) -> None:
+            successor = Table(self, table.spec, edition)
+            self._create(successor, edition)
+            successor.append(contents[table])
+
+        try:
+            run_together(self.spark, {table.spec.name: partial(prepare, table) for table in contents})
+        except WriteError:
+            for table in contents:
+                self._discard(Table(self, table.spec, edition))
+            raise
+        set_marker(self.spark, f"{self.folder()}/_editions/{edition}")
+        for table in contents:
+            self._switch(table, edition)
+
+    def _editions(self) -> list[str]:
+        return names_in(self.spark, f"{self.folder()}/_editions")
+
+    def _home(self, spec: TableSpec, edition: str) -> str:
+        return f"{self.folder()}/{spec.name}{edition}"
+
+    def _create(self, table: Table, edition: str) -> None:
+        spec = table.spec
         # Writes enforce NOT NULL themselves. Declared on a partition column, it makes Spark drop the cluster order.
         statement = f"CREATE TABLE IF NOT EXISTS {table.name} ({spec.schema.toNullable().toDDL()}) USING parquet"
         if spec.partition_by:
             statement += f" PARTITIONED BY ({', '.join(map(identifier, spec.partition_by))})"
-        folder = self.location and f"{self.location}/{spec.name}"
-        self.spark.sql(f"{statement} LOCATION {literal(folder)}" if folder else statement)
+        if folder := (self.location or edition) and self._home(spec, edition):
+            statement += f" LOCATION {literal(folder)} TBLPROPERTIES ('edition' = {literal(edition)})"
+        self.spark.sql(statement)
         if folder and spec.partition_by and path_exists(self.spark, folder):
             self.spark.catalog.recoverPartitions(table.name)
-        return table
+
+    def _switch(self, table: Table, edition: str) -> None:
+        successor, retired = Table(self, table.spec, edition), Table(self, table.spec, f"_before{edition}")
+        if not self.spark.catalog.tableExists(successor.name):
+            self._create(successor, edition)
+        self.spark.sql(f"ALTER TABLE {table.name} RENAME TO {retired.name}")
+        self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {table.name}")
+        self._discard(retired)
+
+    def _discard(self, table: Table) -> None:
+        if self.spark.catalog.tableExists(table.name):
+            table.clear()
+            self.spark.sql(f"DROP TABLE {table.name}")

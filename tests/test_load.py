@@ -16,6 +16,7 @@ from tallystar.rules import Rules
 from tallystar.sources.tables import DELIVERIES
 from tallystar.streaming.base import all_streams
 from tallystar.warehouse.external import ExternalWarehouse
+from tallystar.warehouse.ledger import DeliveryLedger
 from tallystar.warehouse.specs import FACT, NAME_DIMENSIONS
 from tallystar.warehouse.star import StoredStar
 from tests.comparison import rows_of
@@ -146,6 +147,18 @@ def test_resends_and_reruns_can_be_skipped(load, tmp_path):
         assert load(deliveries_table=table, skip_resends=True).fact.read().count() == facts
 
 
+def test_a_crash_before_the_ledger_doubles_nothing(load, tmp_path, monkeypatch):
+    def crash(*_arguments):
+        raise OSError("connection lost")
+
+    table = DELIVERIES.path(write_tables(tmp_path, deliveries=[delivery(1)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DeliveryLedger, "record", crash)
+        load(deliveries_table=table, skip_resends=True)
+    star = load(deliveries_table=table, skip_resends=True).read()
+    assert (star[FACT.name].count(), star["dim_clients"].count()) == (5, 2)
+
+
 def test_the_star_can_be_published_outside_the_catalog(spark, load, export_paths, tmp_path):
     outside = ExternalWarehouse("orc", {"path": f"{tmp_path}/published/{{table}}"})
     for name, rows in load(**export_paths(), publish_to=outside).read().items():

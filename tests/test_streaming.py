@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from tallystar.cli import main
 from tallystar.crosscheck import sql_for
-from tallystar.sources.tables import DELIVERIES, ENTRY_CHANGES, TIME_ENTRIES
+from tallystar.runtime import path_exists
+from tallystar.sources.tables import ALLOCATIONS, DELIVERIES, ENTRY_CHANGES, TIME_ENTRIES
 from tallystar.streaming import alerts, habits, loading, totals
 from tallystar.streaming.base import all_streams
 from tallystar.warehouse.tables import Warehouse
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.parallel import side_by_side
-from tests.samples import ENTRIES_CSV, allocation, arrow_table, change, delivery, entry, write_tables
+from tests.samples import ENTRIES_CSV, allocation, arrow_table, change, delivery, entry, frame, write_tables
 
 STREAMS = {
     alerts.BudgetAlerts: alerts.stream_budget_alerts,
@@ -101,6 +102,36 @@ def test_a_late_correction_withdraws_and_moves_alerts(open_stream, feed):
     assert rows_of(revised, "threshold_percent", "entry_id", "running_hours") == [(75, 2, 39.0)]
 
 
+@pytest.mark.parametrize("arrival", ["one batch", "two batches", "shuffled"])
+def test_later_entries_of_any_size_do_not_disturb_an_exact_crossing(spark, warehouse, feed, arrival):
+    chance, rows = random.Random(0), []
+    for person in range(200):
+        hours = ["0.1", "0.2", "5.7", *(str(chance.randint(1, 4) / 10) for _ in range(4)), "1e300", "-1e300"]
+        rows += [
+            entry(100 * place + 1000 * person, f"2024-03-{10 + place}", person=str(person), hours_logged=value)
+            for place, value in enumerate(hours[: 7 + 2 * (person % 2)])
+        ]
+    rows.sort(key=lambda row: chance.random() if arrival == "shuffled" else row["logged_at"])
+    budgets = [allocation(person=str(person), estimated_hours="8") for person in range(200)]
+    stream_job = alerts.BudgetAlerts(warehouse, frame(spark, ALLOCATIONS, budgets))
+    for batch in [rows] if arrival == "one batch" else [rows[:700], rows[700:]]:
+        result = feed(stream_job, TIME_ENTRIES, *batch)
+    places = result.groupBy("threshold_percent", result.entry_id % 1000, "running_hours").count()
+    assert rows_of(places) == [(75, 200, 6.0, 200), (100, 700, 1e300, 100)]
+
+
+@pytest.mark.parametrize("batches", [[[2, 3, 4]], [[2, 3], [4]], [[4], [3, 2]]])
+def test_deleting_huge_entries_leaves_no_trace_in_the_totals(spark, warehouse, feed, batches):
+    hours = {1: "7.5", 2: "1e18", 3: "-1.7e308", 4: "0.1"}
+    entries = [entry(number, hours_logged=value) for number, value in hours.items()]
+    entries += [entry(5, project="Huge", hours_logged="1.7e308"), entry(6, project="Tiny", hours_logged="3e-300")]
+    stream_job = totals.NetProjectHours(warehouse, frame(spark, TIME_ENTRIES, entries))
+    for batch in batches:
+        result = feed(stream_job, ENTRY_CHANGES, *[change(number, number, "delete") for number in batch])
+    huge, ordinary, tiny = (value for _, value in rows_of(result, "project", "hours_logged"))
+    assert ordinary == 7.5 and [huge / 1.7e308, tiny / 3e-300] == pytest.approx([1, 1])
+
+
 def test_a_late_entry_joins_two_sittings(open_stream, feed):
     stream_job = open_stream(habits.LoggingSessions)
     assert feed(stream_job, TIME_ENTRIES, entry(1, "2024-03-04 09:00"), entry(2, "2024-03-04 10:00")).count() == 2
@@ -135,3 +166,4 @@ def test_the_command_line_streams_into_a_lasting_database(spark, tmp_path):
     tasks = loading.TaskDimension(Warehouse(spark, "live_tasks")).tasks
     assert rows_of(tasks.read(), "task_name") == [("Build",), ("Test",)]
     assert tasks.next_revision() == 3
+    assert not path_exists(spark, f"{Warehouse(spark, 'live_tasks').folder()}/_checkpoint/state")

@@ -1,14 +1,16 @@
 """Jobs that continue from stored state: what they rewrite, and what happens when they fail or repeat."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tallystar.errors import ValidationError
 from tallystar.history.plan import PLAN_HISTORY, extend_history, plan_periods
-from tallystar.operators.changes import newer_versions
 from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.incremental import IncrementalFact
 from tallystar.plans.intake import DIMENSION_MEMBERS, merge_members
-from tallystar.plans.maintenance import refresh_days
+from tallystar.plans.maintenance import EditedFact
 from tallystar.plans.resumable import ResumableLoad
 from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, DELIVERIES, ENTRY_CHANGES, TIME_ENTRIES
 from tallystar.warehouse.entries import EntryStore
@@ -48,12 +50,22 @@ def test_a_load_cut_off_between_a_write_and_its_record_resumes_in_a_new_catalog(
         first.run(star)
 
     restarted = ResumableLoad(Warehouse(spark, f"{warehouse.database}_again", warehouse.location))
-    assert restarted.run(star) == ["fact_work_tracking/2024", "fact_work_tracking/2025"]
+    assert restarted.run(star) == ["fact_work_tracking/2024-03", "fact_work_tracking/2025-01"]
     assert restarted.run(star) == []
     for name, rows in restarted.stored.read().items():
         assert rows_of(rows) == rows_of(star[name])
 
 
+def test_a_load_stopped_inside_the_fact_redoes_only_unfinished_months_without_building_it_again(warehouse, star):
+    load = ResumableLoad(warehouse)
+    assert load.run(star, max_writes=7)[-1] == "fact_work_tracking/2024-03"
+    march = stored_files(load.stored.fact)
+    unbuildable = {**star, FACT.name: star[FACT.name].where("raise_error('built again') IS NULL")}
+    assert ResumableLoad(warehouse).run(unbuildable) == ["fact_work_tracking/2025-01"]
+    assert march < stored_files(load.stored.fact)
+    assert load.staged.read().isEmpty()
+
+
 def test_a_resumable_load_refuses_a_database_that_holds_other_rows(warehouse, star):
     StoredStar(warehouse).fact.append(star[FACT.name])
     with pytest.raises(ValidationError, match="already in fact_work_tracking"):
@@ -88,33 +100,43 @@ def test_an_unrecorded_incremental_load_is_invisible_and_gets_replaced(spark, wa
     assert rows_of(stored.read(), "date") == [(day("2024-03-04"),)]
 
 
-def test_a_refresh_rewrites_only_touched_days_and_empties_deserted_ones(spark, warehouse, allocations):
+def test_a_refresh_reads_and_rewrites_only_touched_days_and_empties_deserted_ones(spark, warehouse, allocations):
     entries = [entry(number, work_date=f"2024-03-0{number}") for number in (1, 2, 3)]
-    store, fact = EntryStore(warehouse), warehouse.table(FACT)
-    store.seed(frame(spark, TIME_ENTRIES, [*entries, entry(4, work_date="2024-03-02")]))
-    fact.append(build_fact(allocations, store.read()))
-    (untouched,) = [path for path in stored_files(fact) if "date=2024-03-03" in path]
+    edited = EditedFact(warehouse, allocations)
+    edited.seed(frame(spark, TIME_ENTRIES, [*entries, entry(4, work_date="2024-03-02")]))
+    (untouched,) = [path for path in stored_files(edited.fact) if "date=2024-03-03" in path]
+    (unread,) = [path for path in stored_files(edited.daily) if "date=2024-03-03" in path]
+    Path(urlparse(unread).path).write_text("Corrupted for the test, so that reading this day would fail.")
 
     def apply(*rows):
         changes = frame(spark, ENTRY_CHANGES, list(rows))
-        newer = newer_versions(store.versions.read(), changes)
-        days = refresh_days(fact, allocations, store.versions.read(), newer)
-        assert refresh_days(fact, allocations, store.versions.read(), newer) == days
-        store.merge(changes)
-        assert rows_of(fact.read()) == rows_of(build_fact(allocations, store.read()))
-        return [each.day for each in days]
+        days = edited.apply(changes)
+        files = stored_files(edited.fact)
+        assert edited.apply(changes) == [] and stored_files(edited.fact) == files
+        assert rows_of(edited.fact.read()) == rows_of(build_fact(allocations, edited.store.read()))
+        return [day(each).day for each in days]
 
     assert apply(change(1, 1, "delete"), change(2, 2, "update", work_date="2024-03-09")) == [1, 2, 9]
     assert apply(change(3, 2, "update", at="2024-05-01", work_date="2024-03-08")) == [8, 9]
     assert apply(change(4, 1, "update", at="2024-03-20")) == []
-    assert untouched in stored_files(fact)
-    assert fact.slices() == {"2024-03-02", "2024-03-03", "2024-03-08"}
+    assert untouched in stored_files(edited.fact)
+    assert edited.fact.slices() == {"2024-03-02", "2024-03-03", "2024-03-08"}
+
+
+def test_the_days_of_a_failed_refresh_are_rebuilt_even_if_the_entry_has_moved_on(spark, warehouse, allocations):
+    failing = EditedFact(warehouse, allocations)
+    failing.seed(frame(spark, TIME_ENTRIES, [entry(1)]))
+    failing.store.versions.upsert = fail
+    changes = [change(1, 1, "update", work_date="2024-03-05"), change(2, 1, "update", work_date="2024-03-06")]
+    with pytest.raises(OSError):
+        failing.apply(frame(spark, ENTRY_CHANGES, changes[:1]))
+    EditedFact(warehouse, allocations).apply(frame(spark, ENTRY_CHANGES, changes))
+    assert rows_of(failing.fact.read(), "date") == [(day("2024-03-06"),)]
 
 
-def test_a_refresh_by_day_refuses_a_monthly_fact(spark, warehouse, allocations):
-    versions = EntryStore(warehouse).versions.read()
+def test_a_refresh_by_day_refuses_a_monthly_fact(warehouse, allocations):
     with pytest.raises(ValueError, match="not partitioned by day"):
-        refresh_days(warehouse.table(MONTHLY_FACT), allocations, versions, versions)
+        EditedFact(warehouse, allocations, MONTHLY_FACT)
 
 
 def test_merging_repeated_or_outdated_changes_writes_nothing(spark, warehouse):

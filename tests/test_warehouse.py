@@ -11,14 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.audits.layout import fact_layout_audit, partition_health
-from tallystar.errors import ValidationError
+from tallystar.errors import ValidationError, WriteError
 from tallystar.operators.cleaning import valid_allocations, valid_entries
 from tallystar.operators.combine import constant_rows
 from tallystar.operators.dimensions import build_calendar, resolve_ids
 from tallystar.operators.facts import build_fact, build_star
-from tallystar.operators.validation import check_schemas, require_matched
+from tallystar.operators.validation import check_schemas, null_violations, require_matched
 from tallystar.rules import ASSIGNMENT
+from tallystar.runtime import LISTING_TASKS
 from tallystar.sources.tables import ALLOCATIONS, TIME_ENTRIES, read_exports
+from tallystar.warehouse import batches
+from tallystar.warehouse.batches import BatchTable
 from tallystar.warehouse.keyed import KeyedTable, add
 from tallystar.warehouse.specs import CALENDAR, CLIENTS, FACT, MONTHLY_FACT, NAME_DIMENSIONS, PROJECTS, TableSpec
 from tallystar.warehouse.star import StoredStar
@@ -96,6 +99,42 @@ def test_overwrites_do_not_depend_on_the_session(spark, warehouse, configure, se
     assert rows_of(table.read()) == [(4, "only")]
 
 
+@pytest.mark.parametrize("is_managed", [False, True])
+def test_a_failed_overwrite_leaves_the_old_rows_and_a_good_one_may_read_them(spark, warehouse, is_managed):
+    table = (Warehouse(spark, "managed_overwrites") if is_managed else warehouse).table(PARTS)
+    table.append(rows_for(spark, PARTS, (1, "old"), (2, "old")))
+    with pytest.raises(WriteError, match="(?s)parts: .*must not be null"):
+        table.overwrite(rows_for(spark, PARTS, (1, "new"), (3, None)))
+    assert rows_of(table.read()) == [(1, "old"), (2, "old")]
+    for _ in range(2):
+        table.overwrite(table.read().selectExpr("part + 1 AS part", "name"))
+    assert rows_of(table.read()) == [(3, "old"), (4, "old")]
+    assert [each.name for each in spark.catalog.listTables(table.warehouse.database)] == ["parts"]
+
+
+def test_every_catalog_finds_a_replaced_table(spark, warehouse):
+    def through(suffix):
+        return Warehouse(spark, warehouse.database + suffix, warehouse.location).table(PARTS)
+
+    through("_stale").append(rows_for(spark, PARTS, (1, "old")))
+    through("").overwrite(rows_for(spark, PARTS, (2, "new")))
+    assert rows_of(through("_stale").read()) == rows_of(through("_new").read()) == [(2, "new")]
+
+
+def test_a_built_star_is_validated_without_a_scan_and_loaded_without_a_cache(warehouse, star, monkeypatch):
+    assert plan_of(null_violations(star, [FACT, CLIENTS.spec])).startswith("LocalTableScan <empty>")
+    monkeypatch.setattr(type(star[FACT.name]), "persist", None)
+    StoredStar(warehouse).load(star)
+
+
+def test_a_load_leaves_the_settings_of_its_session_as_they_were(spark, configure, star):
+    configure({LISTING_TASKS: "8"})
+    spark.conf.unset(LISTING_TASKS)
+    before = spark.conf.getAll
+    StoredStar(Warehouse.scratch(spark, "test")).load(star)
+    assert spark.conf.getAll == before
+
+
 def test_an_append_does_not_commit_the_leftovers_of_a_killed_one(spark, warehouse):
     table = warehouse.table(COUNTS)
     leftovers = f"{warehouse.location}/{COUNTS.name}/_temporary/0/task_1_0001_m_000000"
@@ -173,7 +212,7 @@ def test_an_invalid_star_replaces_nothing(warehouse, star):
 def test_the_fact_is_not_written_if_a_dimension_fails(warehouse, star):
     stored = StoredStar(warehouse)
     failing = star[CLIENTS.name].withColumn("client_name", F.raise_error("disk full").cast("string"))
-    with pytest.raises(Exception, match="disk full"):
+    with pytest.raises(WriteError, match="(?s)dim_clients: .*disk full"):
         stored.write({**star, CLIENTS.name: failing})
     assert stored.fact.read().isEmpty()
 
@@ -194,10 +233,17 @@ def test_looking_ids_up_agrees_with_hashing_the_names(spark, awkward_data):
 
 
 def test_lookups_use_the_ids_of_the_given_tables_even_if_loaded_twice(spark):
-    clients = rows_for(spark, CLIENTS.spec, ("C-1", "Acme"), ("C-1", "Acme"), ("C-2", None))
-    entries = frame(spark, TIME_ENTRIES, [entry(1), entry(2, client="acme"), entry(3, client=None)])
+    clients = rows_for(spark, CLIENTS.spec, ("C-1", "Acme"), ("C-1", "Acme"), ("C-2", None), ("C-3", "NA"))
+    names = ["Acme", "acme", None, "NA"]
+    entries = frame(spark, TIME_ENTRIES, [entry(number, client=name) for number, name in enumerate(names, 1)])
     resolved = resolve_ids(entries, {CLIENTS.name: clients}, [CLIENTS])
-    assert rows_of(resolved, "entry_id", "client_id") == [(1, "C-1"), (2, None), (3, None)]
+    assert rows_of(resolved, "entry_id", "client_id") == [(1, "C-1"), (2, None), (3, None), (4, None)]
+
+
+def test_two_ids_for_one_name_fail_the_lookup(spark):
+    clients = rows_for(spark, CLIENTS.spec, ("C-1", "Acme"), ("C-2", "Acme"))
+    with pytest.raises(Exception, match="dim_clients has conflicting ids C-1 C-2"):
+        resolve_ids(frame(spark, TIME_ENTRIES, [entry(1)]), {CLIENTS.name: clients}, [CLIENTS]).collect()
 
 
 def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_repeated_revisions(spark, warehouse):
@@ -218,3 +264,39 @@ def test_accumulating_a_revision_again_adds_nothing(spark, warehouse):
     for _ in range(2):
         table.accumulate(rows_for(spark, COUNTS, ("a", 2), ("b", 5)), {"total": add}, revision=1)
     assert rows_of(table.read()) == [("a", 3), ("b", 5)]
+
+
+def test_a_one_row_change_reads_one_bucket_and_old_revisions_do_not_pile_up(spark, warehouse):
+    table, one = KeyedTable(warehouse, COUNTS, snapshot_every=3, buckets=5), rows_for(spark, COUNTS, ("7", 1))
+    table.upsert(rows_for(spark, COUNTS, *[(str(number), 0) for number in range(100)]))
+    folder = Path(urlparse(warehouse.location).path, COUNTS.name)
+    (own,) = files_of(table.read(near=one))
+    others = {path: path.read_bytes() for path in folder.rglob("*.parquet") if path != own}
+    for path in others:
+        path.write_text("Corrupted for the test, so that reading this bucket would fail.")
+    for _ in range(8):
+        KeyedTable(warehouse, COUNTS, snapshot_every=3).accumulate(one, {"total": add})
+        assert len(list(folder.rglob("*.parquet"))) <= len(others) + 4 == 8
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert rows_of(table.read().groupBy("total").count()) == [(0, 99), (8, 1)]
+
+
+def test_batches_are_folded_and_survive_a_crash_at_either_end_of_a_fold(spark, warehouse, monkeypatch):
+    def crash(*_arguments):
+        raise OSError("connection lost")
+
+    table = BatchTable(warehouse, PARTS, fan_in=2)
+    # Batch 2 dies before its fold counts, and batch 4 before the folded slices are dropped.
+    set_marker = batches.set_marker
+    crashes = {2: crash, 4: lambda *arguments: crash(set_marker(*arguments))}
+    for batch_id in range(9):
+        rows = rows_for(spark, PARTS, (batch_id % 2, str(batch_id)))
+        if batch_id in crashes:
+            with monkeypatch.context() as patch, pytest.raises(OSError):
+                patch.setattr(batches, "set_marker", crashes[batch_id])
+                table.write(rows, batch_id)
+            assert table.read().count() == batch_id
+        table.write(rows, batch_id)
+    assert table.table.slices() == {"0-7", "8-8"}
+    assert rows_of(table.read(), "name") == rows_of(table.table.read(), "name") == [(str(each),) for each in range(9)]

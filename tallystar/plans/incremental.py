@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import month_start, quarter_start, utc_date
 from tallystar.functions.measures import logged_hours
 from tallystar.jobs import job
-from tallystar.operators.combine import constant_rows
+from tallystar.operators.combine import attach, constant_rows
 from tallystar.operators.facts import build_fact
 from tallystar.sources.tables import read_exports_spread
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT, TableSpec
@@ -67,6 +67,13 @@ class IncrementalFact:
         """The facts of all recorded loads, each with the columns of its load."""
         return self.facts.read().join(self.loads.read(), "load_no")
 
+    def monthly_totals(self) -> DataFrame:
+        """The recorded facts by quarter of loading and month of work, totalled before they meet their loads."""
+        rows = F.count("*").alias("fact_rows")
+        by_load = self.facts.read().groupBy("load_no", month_start("date")).agg(rows, logged_hours())
+        quarters = attach(by_load, self.loads.read(), ["load_no"], "inner").groupBy("load_quarter_start", "month_start")
+        return quarters.agg(F.sum("fact_rows").alias("fact_rows"), logged_hours())
+
 
 @job
 def incremental_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +82,4 @@ def incremental_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     allocations, entries = read_exports_spread(spark, data_dir)
     while loads := stored.append_new(allocations, entries, max_loads=4):
         logger.info("Appended %d loads", loads)
-    by_load_and_month = stored.read().groupBy("load_quarter_start", month_start("date"))
-    return by_load_and_month.agg(F.count("*").alias("fact_rows"), logged_hours())
+    return stored.monthly_totals()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallystar.llm.batches import CHUNK_BYTES, equal_runs, offsets_of, ranges, runs, spans_of
 from tallystar.llm.suffix_groups import suffix_arrays
 from tallystar.llm.tables import read_documents, settled, spare_name
+from tallystar.operators.combine import attach
 from tallystar.runtime import materialize
 
 MIN_BYTES = 200
@@ -67,22 +68,23 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
     """``id``, ``start`` and ``end`` of spans, overlapping or not, that cover just the repeated windows in ``data``."""
     anchor_size, *longer = anchor_sizes
     passages = _shared_passages(texts, window, anchor_size)
-    distinct = settled(passages.groupBy("anchor", "id", "data").agg(F.count("*").alias("copies")), "distinct_passages")
-    found = distinct.where("copies > 1").selectExpr("id", "0L AS start", "CAST(length(data) AS BIGINT) AS end")
+    distinct = passages.groupBy("anchor", "id", "size").agg(F.count("*").alias("copies"))
+    distinct = settled(distinct, "distinct_passages")
+    found = distinct.where("copies > 1").selectExpr("id", "0L AS start", "size AS end")
 
-    lanes = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("bytes"), F.min("copies").alias("fewest"))
+    lanes = distinct.groupBy("anchor").agg(F.sum("size").alias("bytes"), F.min("copies").alias("fewest"))
     # An anchor as long as the window has one passage for each length at most, so it never needs splitting.
-    crowded = (F.col("bytes") > LANE_BYTES) & F.lit(bool(longer))
-    lanes = settled(lanes.where("fewest = 1").select("anchor", "bytes", crowded.alias("crowded")), "lanes")
-    volume = dict(lanes.groupBy("crowded").sum("bytes").collect())
+    crowded = ((F.col("bytes") > LANE_BYTES) & F.lit(bool(longer))).alias("crowded")
+    undecided = attach(distinct, lanes.where("fewest = 1"), ["anchor"], "inner").select("anchor", "id", "size", crowded)
+    undecided = settled(passages.select("id", "data").dropDuplicates(["id"]).join(undecided, "id"), "undecided")
+    volume = dict(undecided.groupBy("crowded").sum("size").collect())
     if volume.get(False):
-        blocks = distinct.join(lanes.where("NOT crowded"), "anchor", "left_semi")
-        blocks = blocks.withColumn("block", F.pmod("anchor", F.lit(volume[False] // BLOCK_BYTES + 1))).groupBy("block")
-        spans = blocks.applyInArrow(lambda block: _sorted_repeats(block, window), "id BINARY, start BIGINT, end BIGINT")
-        found = found.union(spans)
+        block = F.pmod("anchor", F.lit(volume[False] // BLOCK_BYTES + 1))
+        blocks = undecided.where("NOT crowded").withColumn("block", block).groupBy("block")
+        spans = blocks.applyInArrow(lambda rows: _sorted_repeats(rows, window), "id BINARY, start BIGINT, end BIGINT")
+        found = found.union(settled(spans, "sorted_repeats"))
     if volume.get(True):
-        crowd = materialize(distinct.join(lanes.where("crowded"), "anchor", "left_semi").select("id", "data"), "crowd")
-        found = found.union(_repeated_spans(crowd, window, longer))
+        found = found.union(_repeated_spans(undecided.where("crowded").select("id", "data"), window, longer))
 
     placed = passages.join(found, "id")
     return placed.selectExpr("text_id AS id", "position + start AS start", "position + end AS end")
@@ -113,7 +115,8 @@ def _shared_passages(texts: DataFrame, window: int, anchor_size: int) -> DataFra
     wanted = places.join(materialize(shared.select("anchor"), "shared_anchors"), "anchor", "left_semi").groupBy("id")
     wanted = settled(wanted.agg(F.collect_set(F.struct("anchor", "start", "end")).alias("places")), "shared_places")
     columns = "text_id BINARY, position BIGINT, anchor BIGINT, id BINARY, data BINARY"
-    return settled(texts.join(wanted, "id").mapInArrow(extract, columns), "passages")
+    passages = texts.join(wanted, "id").mapInArrow(extract, columns)
+    return settled(passages.withColumn("size", F.length("data").cast("long")), "passages")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

@@ -114,7 +114,8 @@ def fit_quality(
     # The floor keeps a statistic that hardly varies among the examples from dominating the distance.
     fourier = FourierMap.draw(bandwidth * np.maximum(deviations, 0.05), features, seed)
     gram, moments = _normal_equations(points, fourier)
-    inverse = np.linalg.inv(gram + penalty * np.eye(features + 1))
+    # Not ``inv``: the threaded LU of some OpenBLAS builds deadlocks after a fork, and starting Spark forks.
+    inverse = np.linalg.pinv(gram + penalty * np.eye(features + 1), hermitian=True)
     weights = inverse @ moments
     return QualityModel(fourier, weights, *_calibration(points, fourier, weights, inverse))
 

@@ -89,7 +89,8 @@ def test_partition_sums_give_the_ridge_solution_of_all_rows(spark):
     rows = [(1, prose(seed)) for seed in range(50)] + [(0, "BUY!! " * size) for size in range(20, 45)]
     model = fit_quality(examples(spark, rows).repartition(5), features=32, penalty=0.5)
     ((_, features),) = model.fourier.blocks(np.array([statistics_of(text) for _, text in rows]))
-    expected = np.linalg.solve(features.T @ features + 0.5 * np.eye(33), features.T @ [label for label, _ in rows])
+    penalised = np.vstack([features, np.sqrt(0.5) * np.eye(33)])
+    expected, *_ = np.linalg.lstsq(penalised, [label for label, _ in rows] + [0] * 33)
     assert model.weights == pytest.approx(expected)
     assert (np.diff(model.curve_probabilities) >= 0).all()
     scores = model.probabilities([prose("new"), "SALE!! " * 30, "", " \n"]).to_pylist()

@@ -23,7 +23,9 @@ BUCKET_ROWS = 256
 # A bucket with more vectors or more queries than this is cut into a grid of tasks.
 SHARD_ROWS = 2048
 _BLOCK_VALUES = 1 << 21
+_SCORE_NAMES = ["query_id", "vec_id", "score"]
 _SCORES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+_SHORTLISTS = "query_id BIGINT, vec_id_list ARRAY<BIGINT>, score_list ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -67,9 +69,13 @@ def nearest_neighbours(
     indexed = _in_buckets(rows, hashing, hashing.buckets, 1)
     probing = _in_buckets(asked, hashing, lambda block: hashing.probes(block, probes), probes)
 
+    def shortlists(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        best = _best(visitors, residents, count, dimensions).group_by("query_id", use_threads=False)
+        return best.aggregate([("vec_id", "list"), ("score", "list")])
+
     by_query, by_vector = _sharded(probing, indexed)
-    cells = by_query.cogroup(by_vector)
-    scores = cells.applyInArrow(lambda left, right: _best(left, right, count, dimensions), _SCORES)
+    found = by_query.cogroup(by_vector).applyInArrow(shortlists, _SHORTLISTS)
+    scores = found.mapInArrow(lambda batches: _merged(batches, count), _SCORES)
     return Search(_ranked(scores, count), probes, reached)
 
 
@@ -113,7 +119,26 @@ def _best(queries: pa.Table, rows: pa.Table | pa.RecordBatch, count: int, dimens
         firsts, sizes = equal_runs(query)
         top = np.lexsort((ids[row], -scores, query))[ranges(firsts, np.minimum(sizes, count))]
         found.append((block_ids[query[top]], ids[row[top]], scores[top]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+    return pa.table([np.concatenate(column) for column in zip(*found)], _SCORE_NAMES)
+
+
+def _merged(shortlists: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Keep each query's best over a task's buckets, so that more probes do not mean more rows."""
+    kept = []
+    for batch in shortlists:
+        ids, scores = batch["vec_id_list"], batch["score_list"]
+        new = (batch["query_id"].take(ids.value_parent_indices()), ids.flatten(), scores.flatten())
+        queries, ids, scores = map(np.concatenate, zip(*kept, [column.to_numpy() for column in new]))
+        order = np.lexsort((ids, -scores, queries))
+        is_new = np.ones(len(order), dtype=bool)
+        is_new[1:] = np.any([each[order[1:]] != each[order[:-1]] for each in (queries, ids, scores)], axis=0)
+        firsts, sizes = equal_runs(queries[order[is_new]])
+        top = order[is_new][ranges(firsts, np.minimum(sizes, count))]
+        kept = [[queries[top], ids[top], scores[top]]]
+        if len(top) > _BLOCK_VALUES // 4:
+            yield pa.record_batch(kept.pop(), _SCORE_NAMES)
+    if kept:
+        yield pa.record_batch(kept.pop(), _SCORE_NAMES)
 
 
 def _ranked(scores: DataFrame, count: int) -> DataFrame:

@@ -74,6 +74,11 @@ def theme_hours(entries: DataFrame, min_share: float = 0.001, min_cohesion: floa
     An entry's hours are split evenly among the themes in its note, and entries without one fall under a
     null theme, so the hours add up to those of all valid entries. ``hidden_hours`` are those outside the
     ``main_task``: a theme with a high ``hidden_share`` is work that no task name shows.
+
+    Args:
+        min_share: What "recurring" means: how common two adjacent words must be among the notes to be part of a theme.
+            It loses no hours, since those of rarer phrases fall under the null theme.
+        min_cohesion: How strongly the two words must prefer each other to other neighbours.
     """
     notes = materialize(distinct_notes(entries), "notes")
     themes = note_themes(notes, materialize(linked_pairs(notes, min_share, min_cohesion), "links"))

@@ -146,7 +146,7 @@ def test_files_are_read_in_many_blocks_without_cutting_a_record(spark, tmp_path,
 def hard_files() -> list[str]:
     record = "A,B,C,D,E,F,G,H"
     swapped = HEADER.replace("Client,Project", "Project,Client")
-    leads, extras = ("\n", "\r\n", "﻿\n\n"), ("", ",", ",Name")
+    leads, extras = ("\n", "\r\n", "\ufeff\n\n"), ("", ",", ",Name")
     texts = [f"{lead}{HEADER}{extra}\n{record}\n" for lead in leads for extra in extras]
     texts += [f"{swapped},\n{record}\n", f',"two\nlines",{HEADER}\r\nx,y,{record}', HEADER, f'"{HEADER}\n{record}\n']
     texts += [f"{HEADER}\n{record.replace(name, chr(34) + name)}\n" + f"{record}\n" * 5 for name in "ABCDEFGH"]

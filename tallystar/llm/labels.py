@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.tables import whole_text
+from tallystar.llm.tables import hash_sample, whole_text
 
 MAX_LABELS = 50_000
 THRESHOLD = 0.3
@@ -29,7 +29,7 @@ def labelled_texts(
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label"))
     known = known.where("id IS NOT NULL AND label IN (0, 1)").distinct()
-    chosen = known.orderBy(F.xxhash64("id"), "id", "label").limit(max_labels)
+    chosen = hash_sample(known, max_labels, "id")
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
     return texts.join(F.broadcast(chosen), "id").select("text", "label")
 

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallystar.llm.tables import row_key, whole_text
-from tallystar.runtime import materialize
-from tallystar.runtime import shuffle_partitions
+from tallystar.llm.tables import hash_sample, row_key, whole_text
+from tallystar.runtime import materialize, shuffle_partitions
 
 RANGES_PER_TASK = 4
 SAMPLES_PER_RANGE = 16
@@ -34,7 +33,7 @@ def with_next_text(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 def _cuts(keys: DataFrame) -> list[str]:
     """A few distinct keys per task as JSON, in ascending order, the last being the largest of all."""
     wanted = shuffle_partitions(keys.sparkSession) * RANGES_PER_TASK * SAMPLES_PER_RANGE
-    sample = keys.orderBy(F.xxhash64("key")).limit(wanted).union(keys.orderBy(F.desc("key")).limit(1))
+    sample = hash_sample(keys, wanted, "key").union(keys.orderBy(F.desc("key")).limit(1))
     descending = sample.agg(F.transform(F.sort_array(F.collect_set("key"), asc=False), lambda key: F.to_json(key)))
     return descending.first()[0][::SAMPLES_PER_RANGE][::-1]
 

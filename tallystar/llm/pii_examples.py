@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import map_texts
-from tallystar.llm.tables import whole_text
+from tallystar.llm.tables import hash_sample, whole_text
 
 SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT>>"
 SPAN_LISTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -54,15 +54,15 @@ EXAMPLES_PER_EXCERPT = 16
 
 
 def invented_examples(docs: DataFrame, count: int = 4000, text: str = "text") -> DataFrame:
-    """About ``count`` rows of ``text`` and ``spans``, from excerpts of a few texts that are chosen by their hash.
+    """``count`` rows of ``text`` and ``spans``, from excerpts of a few texts that are chosen by their hash.
 
-    The result depends only on those texts. It is empty if the corpus is.
+    The result depends only on those texts. Without any, the values stand alone.
     """
     texts = docs.select(whole_text(text).alias("text"))
-    chosen = texts.orderBy(F.xxhash64("text")).limit(max(1, count // EXAMPLES_PER_EXCERPT))
+    chosen = hash_sample(texts, max(1, count // EXAMPLES_PER_EXCERPT), "text")
     excerpts = chosen.agg(F.sort_array(F.collect_list(map_texts(_excerpts, "string", "text"))).alias("excerpts"))
-    numbered = excerpts.where("size(excerpts) > 0").withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
-    seeds = F.concat_ws(" ", "number", F.get("excerpts", F.col("number") % F.size("excerpts")))
+    numbered = excerpts.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    seeds = F.concat_ws(" ", "number", F.get("excerpts", F.try_mod("number", F.size("excerpts"))))
     return numbered.select(map_texts(_examples, f"text STRING, spans {SPANS}", seeds).alias("row")).select("row.*")
 
 

@@ -41,6 +41,16 @@ def keep_where(rows: DataFrame, operator: Callable[[DataFrame], DataFrame], cond
     return operator(rows.withColumn(original, F.struct("*"))).where(condition).select(f"{original}.*")
 
 
+def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """At most ``size`` rows, those with the smallest hash of the key, so that a rerun draws the same.
+
+    A top-k alone would send that many rows of every partition to one task. A bound on the hash first cuts them to a
+    few times ``size`` in all.
+    """
+    draw, share = F.xxhash64(*key), (4 * size + 1000) / max(rows.count(), 1)
+    return rows.where(draw <= (share - 0.5) * 2.0**64).orderBy(draw).limit(size)
+
+
 def settled(rows: DataFrame, label: str) -> DataFrame:
     """As ``materialize``, for rows that took a large shuffle, whose files are then given back.
 

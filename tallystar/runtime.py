@@ -29,10 +29,6 @@ SESSION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A load or a micro-batch generates more than the default 100 classes, so each would compile all of them anew.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Every stream runs in a session of its own, which would otherwise share no compiled code with the others.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # For each session and setting, how many blocks of ``preferring`` are open.

@@ -2,7 +2,8 @@
 
 Every vector goes to one bucket per table and every query to several. They meet in a shuffle on the bucket, where the
 candidates are scored exactly. The number of probes is not guessed: a sample of the queries is answered by brute force,
-and probes are added until the tables find the wanted share of those answers.
+and probes are added until the tables find the wanted share of those answers. A query whose buckets hold too few
+vectors to fill its list is asked again with more probes, in the end with all of them.
 """
 
 import math
@@ -22,6 +23,8 @@ from tallystar.runtime import materialize
 BUCKET_ROWS = 256
 # A bucket with more vectors or more queries than this is cut into a grid of tasks.
 SHARD_ROWS = 2048
+# How many times as many buckets a query probes after its list came back short.
+WIDENING = 8
 _BLOCK_VALUES = 1 << 21
 _SCORE_NAMES = ["query_id", "vec_id", "score"]
 _SCORES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
@@ -53,7 +56,8 @@ def nearest_neighbours(
     Scores are exact, in double precision, and ties go to the smaller id. A vector with the query's own id is no
     candidate. A row takes no part if its id is null, or if its vector is null, zero, or holds a null or non-finite
     component. Shorter vectors are padded with zeros. Repeated rows count once, and queries with one id share one
-    list. Other columns are ignored. Without vectors or queries the result is empty.
+    list. A list is shorter than ``count`` only if it holds every candidate. Other columns are ignored. Without
+    vectors or queries the result is empty.
     """
     rows = materialize(_rankable(_usable(vectors, id_column, vector), count), "vectors")
     asked = materialize(_usable(queries, id_column, vector), "queries")
@@ -67,16 +71,34 @@ def nearest_neighbours(
     hashing = PolytopeHash(dimensions, max_norm, tables, max(1, round(math.log2(size / BUCKET_ROWS))), seed)
     probes, reached = _calibrate(hashing, sample, _brute_force(rows, sample, count, dimensions), recall)
     indexed = _in_buckets(rows, hashing, hashing.buckets, 1)
+    return Search(_full_lists(asked, indexed, hashing, probes, count), probes, reached)
+
+
+def _full_lists(asked: DataFrame, indexed: DataFrame, hashing: PolytopeHash, probes: int, count: int) -> DataFrame:
+    """The ranked neighbours, with a wider search for just those queries that found fewer than ``count``."""
+    found, all_buckets = _probe(asked, indexed, hashing, probes, count), 1 << hashing.bits
+    if probes >= all_buckets:
+        return found
+    found = materialize(found, "neighbours")
+    filled = found.where(F.col("rank") == count).select("query_id")
+    short = asked.join(filled.toDF("id"), "id", "left_anti")
+    if short.isEmpty():
+        return found
+    wider = _full_lists(short, indexed, hashing, min(probes * WIDENING, all_buckets), count)
+    return found.join(filled, "query_id", "left_semi").unionByName(wider)
+
+
+def _probe(asked: DataFrame, indexed: DataFrame, hashing: PolytopeHash, probes: int, count: int) -> DataFrame:
+    """Each query's best among the vectors in its nearest buckets of every table, ranked."""
     probing = _in_buckets(asked, hashing, lambda block: hashing.probes(block, probes), probes)
 
     def shortlists(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        best = _best(visitors, residents, count, dimensions).group_by("query_id", use_threads=False)
+        best = _best(visitors, residents, count, hashing.dimensions).group_by("query_id", use_threads=False)
         return best.aggregate([("vec_id", "list"), ("score", "list")])
 
     by_query, by_vector = _sharded(probing, indexed)
     found = by_query.cogroup(by_vector).applyInArrow(shortlists, _SHORTLISTS)
-    scores = found.mapInArrow(lambda batches: _merged(batches, count), _SCORES)
-    return Search(_ranked(scores, count), probes, reached)
+    return _ranked(found.mapInArrow(lambda batches: _merged(batches, count), _SCORES), count)
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:

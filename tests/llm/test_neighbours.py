@@ -75,3 +75,12 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_the_result_is_empty(spark, rows):
     assert nearest_neighbours(vectors(spark, rows), vectors(spark, rows)).neighbours.collect() == []
+
+
+def test_a_query_that_probes_only_empty_buckets_still_gets_a_full_list(spark):
+    cluster = 1 + 0.01 * np.random.default_rng(0).normal(size=(8000, 15))
+    schema = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
+    vectors = spark.createDataFrame(list(enumerate(cluster.tolist())), schema)
+    opposite = spark.createDataFrame([(-1, [-1.0] * 15)], schema)
+    found = nearest_neighbours(vectors, vectors.where("vec_id < 100").union(opposite), count=5).neighbours.collect()
+    assert sorted(row[:2] for row in found) == [(query, rank) for query in range(-1, 100) for rank in range(1, 6)]

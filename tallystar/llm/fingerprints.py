@@ -8,16 +8,15 @@ Four uniform lanes modulo 2**64 decide equality. 256 lanes of plus or minus one
 of the paragraph counts, so their angle estimates how much two documents share. This is no defence against forgery.
 """
 
+from collections.abc import Mapping
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import binary_array, map_texts
-from tallystar.llm.ordering import with_next_text
-from tallystar.llm.tables import DOCUMENTS
 
 LANES = np.dtype([("uniform", "<u8", 4), ("signs", "<i2", 256)])
 
@@ -52,6 +51,20 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return cosine(first, second)
 
 
+def compare_versions(docs: DataFrame, versions: Mapping[str, Column | str], text: str = "text") -> DataFrame:
+    """Add each text's ``fingerprint``, and for every named other version ``<name>_fingerprint`` and ``near_<name>``.
+
+    The latter is the ``likeness`` of the two. Null texts are empty, and nothing is shuffled. Every row stays, repeated
+    ones too, and other columns pass through, except that those names are replaced.
+    """
+    own = fingerprint(text)
+    added = {"fingerprint": own}
+    for name, version in versions.items():
+        other = fingerprint(version)
+        added |= {f"{name}_fingerprint": other, f"near_{name}": likeness(own, other)}
+    return docs.withColumns(added)
+
+
 def _fingerprints(texts: list[str]) -> pa.Array:
     sums = np.zeros(len(texts), LANES)
     for uniform, signs, text in zip(sums["uniform"], sums["signs"], texts):
@@ -83,23 +96,3 @@ def _packed(lanes: np.ndarray) -> pa.Array:
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left["signs"], right["signs"], dtype=np.float64)
-
-
-def fingerprint_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How each document's fingerprint responds when its last third is replaced by the start of the next document.
-
-    ``near_edited`` is its likeness to that edited text, and ``near_next`` to the next document by descending id.
-    """
-    docs = with_next_text(DOCUMENTS.read(spark, sf_dir)).withColumn("n_chars", F.length("text"))
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    docs = docs.withColumn("edited", F.concat(F.left("text", F.col("n_chars") - third), F.left("next_text", third)))
-    own, edited = fingerprint("text"), fingerprint("edited")
-    return docs.select(
-        "doc_id",
-        F.col("n_chars").cast("long"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.lower(F.hex(own)).alias("fingerprint"),
-        F.lower(F.hex(edited)).alias("edited_fingerprint"),
-        likeness(own, edited).alias("near_edited"),
-        likeness(own, fingerprint("next_text")).alias("near_next"),
-    )

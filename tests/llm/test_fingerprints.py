@@ -1,16 +1,11 @@
-"""Multiset fingerprints, and the order in which documents are compared."""
+"""Multiset fingerprints."""
 
-import hashlib
-
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.fingerprints import delete_paragraphs, fingerprint, fingerprint_edits, insert_paragraphs, likeness
-from tallystar.llm.ordering import with_next_text
-from tests.comparison import plan_of, rows_of
-from tests.llm.corpus import ODD_ROWS, documents
+from tallystar.llm.fingerprints import compare_versions, delete_paragraphs, fingerprint, insert_paragraphs, likeness
+from tests.comparison import rows_of
+from tests.llm.corpus import documents
 
 
 def paragraphs(numbers) -> str:
@@ -45,26 +40,9 @@ def test_likeness_follows_the_shared_paragraphs(spark):
     assert (found[0], found[-1]) == (1, 0)
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [[], [(5, "alone")], ODD_ROWS, [(number**3 if number % 3 else 7, f"text {number % 800}") for number in range(900)]],
-    ids=["empty", "single", "odd", "hot id"],
-)
-def test_neighbours_are_those_of_one_window_over_everything(spark, rows):
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["key", "range", "guest", "next_text"], F.lit("mine")))
-    order, text = Window.orderBy(F.desc("doc_id"), F.xxhash64("text").desc()), F.coalesce("text", F.lit(""))
-    expected = docs.select("doc_id", text, F.coalesce(F.lead(text).over(order), F.first(text).over(order)))
-    paired = with_next_text(docs)
-    assert rows_of(paired) == rows_of(expected)
-    assert "SinglePartition" not in plan_of(paired)
-
-
-def test_each_document_is_edited_with_the_start_of_the_next(spark, typical_data):
-    docs = pq.read_table(f"{typical_data}/documents.parquet").sort_by("doc_id").to_pylist()
-    report = sorted(fingerprint_edits(spark, typical_data).collect())
-    for row, doc, following in zip(report, docs, [docs[-1], *docs[:-1]], strict=True):
-        size = len(doc["text"])
-        edited = doc["text"][: size - size // 3] + following["text"][: size // 3]
-        assert row[:3] == (doc["doc_id"], size, hashlib.sha256(edited.encode()).hexdigest())
-    assert len({row.fingerprint for row in report}) == len({doc["text"] for doc in docs})
-    assert sum(row.near_edited for row in report) > 10 * sum(row.near_next for row in report)
+def test_versions_are_compared_row_by_row_even_if_a_result_takes_their_name(spark):
+    rows = [(1, "a\nb", "b\na"), (1, "a\nb", "b\na"), (2, "a", None), (None, None, "")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, draft_fingerprint STRING")
+    compared = compare_versions(docs, {"draft": "draft_fingerprint"})
+    found = rows_of(compared.selectExpr("doc_id", "fingerprint = draft_fingerprint", "near_draft"))
+    assert found == [(None, True, 1), (1, True, 1), (1, True, 1), (2, False, 0)]

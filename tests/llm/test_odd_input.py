@@ -14,7 +14,7 @@ from tests.parallel import side_by_side
 CLASHING = [
     "score", "predicted", "label", "id", "data", "start", "end", "found", "text_id", "removed", "kept", "spans",
     "matches", "n_words", "cell", "chance", "probability", "selected", "tokens", "n_tokens", "topic", "token_ids",
-    "stratum", "dotted.name",
+    "stratum", "fingerprint", "dotted.name",
 ]
 
 
@@ -27,7 +27,10 @@ OPERATORS = {
     "quality": (lambda docs: quality.score_quality(docs, quality.fit_quality(labelled(docs))), "score predicted"),
     "pieces": (lambda docs: pieces.tokenize(docs, pieces.load_piece_model()), "token_ids n_tokens round_trip"),
     "pii": (lambda docs: pii.find_pii(docs, pii.fit_pii_tagger(invented_examples(docs, 200))), "pattern_spans spans"),
-    "fingerprints": (lambda docs: docs.withColumn("print", fingerprints.fingerprint("text")), "print"),
+    "fingerprints": (
+        lambda docs: fingerprints.compare_versions(docs, {"upper": F.upper("text")}),
+        "fingerprint upper_fingerprint near_upper",
+    ),
     "repeats": (repeats.remove_repeats, "removed kept"),
     "licenses": (lambda docs: licenses.scan_licenses(docs, licenses.build_license_index(docs)), "n_words matches"),
     "mixing": (lambda docs: mixing.balanced_draw(mixing.with_tokens_and_topic(docs)), "n_tokens probability selected"),

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from tallystar.operators.cleaning import ALLOCATION_NAMES, allocation_fault, any
 from tallystar.operators.combine import union_all
 from tallystar.operators.facts import Star, build_star
 from tallystar.rules import ASSIGNMENT, DEFAULT_RULES, Rules
-from tallystar.runtime import materialize, run_together
-from tallystar.sources.deliveries import parse_files
+from tallystar.runtime import materialize
+from tallystar.sources.deliveries import ParsedDeliveries, parse_deliveries, parse_files
 from tallystar.sources.layouts import ALLOCATION_EXPORT, ENTRY_EXPORT
 
 
@@ -46,14 +45,18 @@ def _to_scratch(verdicts: DataFrame) -> DataFrame:
 def screened(
     deliveries: DataFrame, rules: Rules = DEFAULT_RULES, store: Callable[[DataFrame], DataFrame] = _to_scratch
 ) -> Intake:
-    """Put deliveries through the gate. Each file is parsed once, into Parquet in the shared folder.
+    """As ``screened_records``, for deliveries that hold their files as texts."""
+    return screened_records(parse_deliveries(deliveries, rules), rules, store)
+
+
+def screened_records(
+    parsed: ParsedDeliveries, rules: Rules = DEFAULT_RULES, store: Callable[[DataFrame], DataFrame] = _to_scratch
+) -> Intake:
+    """Put deliveries through the gate.
 
     Args:
         store: Writes the verdicts and reads them back, so that all tables of a load rest on one decision.
     """
-    frames = zip(("delivered_allocations", "delivered_entries"), _parse_both(deliveries, rules))
-    writes = {label: partial(materialize, records, label) for label, records in frames}
-    parsed = run_together(deliveries.sparkSession, writes).values()
     verdicts = store(_verdicts(*parsed, rules))
     accepted = verdicts.where("status = 'ok'").select("delivery_id")
     allocations, entries = (

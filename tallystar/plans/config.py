@@ -21,12 +21,12 @@ class LoadConfig:
         location: The folder for its tables; by default the catalog decides.
         allocations_csv: With ``entries_csv``, one pair of exports of any size.
         deliveries_table: A Parquet table of deliveries, with both files' texts in each row.
-        deliveries_folder: An inbox of ``<delivery_id>/allocations.csv`` and ``entries.csv``.
+        deliveries_folder: An inbox of ``<delivery_id>/allocations.csv`` and ``entries.csv``, files of any size.
         mode: ``append`` adds to the stored tables, ``overwrite`` replaces them.
         partition_by: ``day`` or ``month``, the grain of the fact's partitions.
-        multiline: Whether the pair of exports may have line breaks inside quotes.
+        multiline: Whether the pair of exports or the files of the inbox may have line breaks inside quotes.
         quarantine: Set the bad rows of a pair of exports aside and load the rest, instead of stopping.
-        skip_resends: Leave out deliveries whose content this or an earlier such load has seen. Its tables
+        skip_resends: Leave out deliveries whose records this or an earlier such load has seen. Its tables
             have a folder per load, so a database is loaded either always or never in this way.
         publish_to: A warehouse outside the catalog that gets the seven tables as well.
         rules: Null tokens, date formats and key width.

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.jobs import job
 from tallystar.operators.facts import Star, build_star
-from tallystar.operators.gate import screened
+from tallystar.operators.gate import screened_records
 from tallystar.operators.validation import export_violations, require_clean
 from tallystar.plans.config import LoadConfig
 from tallystar.plans.loads import QUARANTINE, quarantine_rows
-from tallystar.runtime import spread
+from tallystar.runtime import materialize, spread
 from tallystar.sources.csv_files import read_export
-from tallystar.sources.deliveries import read_delivery_folders
+from tallystar.sources.deliveries import ParsedDeliveries, parse_deliveries
+from tallystar.sources.inbox import read_inbox
 from tallystar.sources.layouts import ALLOCATION_EXPORT, ENTRY_EXPORT
 from tallystar.sources.tables import DELIVERIES
 from tallystar.warehouse.ledger import DeliveryLedger
@@ -67,23 +68,24 @@ def _load_deliveries(stored: StoredStar, config: LoadConfig) -> None:
 def _load_unseen_deliveries(stored: StoredStar, config: LoadConfig) -> None:
     """Write under the ledger's next number. If the run dies before the ledger commits it, the next one replaces it."""
     deliveries, ledger = _deliveries(stored.spark, config), DeliveryLedger(stored.warehouse)
-    star, refused = _screen(ledger.unseen(deliveries), config)
+    contents = materialize(deliveries.contents(), "delivery_contents")
+    star, refused = _screen(deliveries.only(ledger.unseen(contents)), config)
     load_no = ledger.next_load()
     stored.warehouse.table(REFUSED_DELIVERIES.sliced_by("load_no")).overwrite_slice(refused, load_no)
     stored.write_load(star, load_no)
     _publish(star, config)
-    ledger.record(deliveries)
+    ledger.record(contents)
 
 
-def _deliveries(spark: SparkSession, config: LoadConfig) -> DataFrame:
+def _deliveries(spark: SparkSession, config: LoadConfig) -> ParsedDeliveries:
     if config.deliveries_table:
-        return spread(DELIVERIES.read_path(spark, config.deliveries_table))
-    return read_delivery_folders(spark, config.deliveries_folder)
+        return parse_deliveries(spread(DELIVERIES.read_path(spark, config.deliveries_table)), config.rules)
+    return read_inbox(spark, config.deliveries_folder, config.rules, config.multiline)
 
 
-def _screen(deliveries: DataFrame, config: LoadConfig) -> tuple[Star, DataFrame]:
+def _screen(deliveries: ParsedDeliveries, config: LoadConfig) -> tuple[Star, DataFrame]:
     """The validated star of the acceptable deliveries, and the verdicts on the others."""
-    intake = screened(deliveries, config.rules)
+    intake = screened_records(deliveries, config.rules)
     refused = intake.verdicts.where("status <> 'ok'")
     if count := refused.count():
         logger.warning("Refused %d deliveries; see %s.%s", count, config.database, REFUSED_DELIVERIES.name)

@@ -3,32 +3,51 @@
 Files are independent of each other, so reading them needs no shuffle and a faulty one harms no other.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions import csv_text
 from tallystar.functions.values import read_text
+from tallystar.operators.combine import union_all
 from tallystar.rules import DEFAULT_RULES, Rules
+from tallystar.runtime import materialize, run_together
 from tallystar.sources.layouts import EXPORTS, ExportLayout
 
 
-def read_delivery_folders(spark: SparkSession, inbox: str) -> DataFrame:
-    """Deliveries from ``<inbox>/<delivery_id>/allocations.csv`` and ``entries.csv``.
+class ParsedDeliveries(NamedTuple):
+    """Both files of some deliveries, with the columns of ``parse_files``. Rows without a ``record_no`` are files."""
 
-    A delivery was received when its later file was written. A file that is absent is null.
-    """
-    names = ",".join(layout.kind for layout in EXPORTS)
-    files = spark.read.load(inbox, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}.csv")
-    delivery_id = F.regexp_extract("path", r"/(\d+)/[^/]+\z", 1).try_cast("long")
-    misplaced = F.raise_error(F.concat(F.lit("Not in a folder named by a delivery id: "), "path"))
-    texts = [
-        F.max(F.when(F.col("path").endswith(f"/{layout.kind}.csv"), F.col("content").cast("string")))
-        .alias(layout.text_column)
+    allocations: DataFrame
+    entries: DataFrame
+
+    def only(self, deliveries: DataFrame) -> "ParsedDeliveries":
+        """Those whose ``delivery_id`` is among the given ones."""
+        return ParsedDeliveries(*(records.join(deliveries, "delivery_id", "left_semi") for records in self))
+
+    def contents(self) -> DataFrame:
+        """Each ``delivery_id`` with its ``received_at`` and a ``content_hash`` of its records.
+
+        The records' hashes are summed, so their order and the way they were written do not count, and no task needs
+        all of a file. A delivery with a faulty file shares its hash with no other.
+        """
+        digests = union_all(_digests(records, layout) for records, layout in zip(self, EXPORTS))
+        parts = [F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(28)") for start in (1, 17)]
+        content_hash = F.unhex(F.sha2(F.concat_ws(",", *map(F.sum, parts)), 256))
+        return digests.groupBy("delivery_id").agg(
+            F.max("received_at").alias("received_at"), content_hash.alias("content_hash")
+        )
+
+
+def parse_deliveries(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> ParsedDeliveries:
+    """Parse both texts of every row once, into Parquet in the shared folder."""
+    writes = {
+        layout.kind: partial(materialize, parse_files(deliveries, layout, rules), f"delivered_{layout.kind}")
         for layout in EXPORTS
-    ]
-    return files.groupBy(F.coalesce(delivery_id, misplaced).alias("delivery_id")).agg(
-        F.max("modificationTime").alias("received_at"), *texts
-    )
+    }
+    return ParsedDeliveries(**run_together(deliveries.sparkSession, writes))
 
 
 def parse_files(deliveries: DataFrame, layout: ExportLayout, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -78,6 +97,12 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
     return report.withColumn("passed", F.col("missing_columns") == "")
 
 
+def _digests(records: DataFrame, layout: ExportLayout) -> DataFrame:
+    record = F.to_json(F.array(F.lit(layout.kind), *layout.columns.values()))
+    content = F.when(F.isnotnull("record_no"), record).otherwise(F.concat("file_fault", "delivery_id"))
+    return records.select("delivery_id", "received_at", F.sha2(content, 256).alias("digest"))
+
+
 def _header(layout: ExportLayout) -> Column:
     return F.coalesce(csv_text.fields(csv_text.first_record(F.col(layout.text_column))), F.array())
 

@@ -16,7 +16,10 @@ DELIVERY_LEDGER = TableSpec(
 
 
 class DeliveryLedger:
-    """Deliveries by a hash of both their files. Texts are hashed where they lie, and only hashes are compared."""
+    """Deliveries by a hash of both their files. Texts are hashed where they lie, and only hashes are compared.
+
+    Deliveries may bring a ``content_hash`` in place of their texts, if all those of one ledger do.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(DELIVERY_LEDGER)
@@ -45,8 +48,9 @@ class DeliveryLedger:
 
 
 def _hashed(deliveries: DataFrame) -> DataFrame:
-    content_hash = fingerprint("allocations_csv", "entries_csv").alias("content_hash")
-    return deliveries.select("delivery_id", "received_at", content_hash)
+    if "content_hash" not in deliveries.columns:
+        deliveries = deliveries.withColumn("content_hash", fingerprint("allocations_csv", "entries_csv"))
+    return deliveries.select("delivery_id", "received_at", "content_hash")
 
 
 def _contents(hashed: DataFrame) -> DataFrame:

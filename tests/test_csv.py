@@ -14,7 +14,7 @@ from tallystar.operators.gate import judge_deliveries
 from tallystar.rules import NULL_TOKENS
 from tallystar.sources.csv_files import bound_records, read_export, read_report, write_report
 from tallystar.sources.csv_parts import read_records
-from tallystar.sources.deliveries import header_drift, parse_files, read_delivery_folders, scan_files
+from tallystar.sources.deliveries import header_drift, parse_files, scan_files
 from tallystar.sources.layouts import ENTRY_EXPORT
 from tallystar.sources.tables import DELIVERIES, ENTRY_COLUMNS
 from tests.comparison import rows_of
@@ -88,14 +88,6 @@ def test_header_drift_lists_absent_names_in_their_declared_order(spark):
     ]
 
 
-def test_deliveries_are_read_from_an_inbox_of_files(spark, tmp_path):
-    for name, text in {"7/allocations": ALLOCATIONS_CSV, "7/entries": ENTRIES_CSV, "8/entries": HEADER}.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
-    deliveries = read_delivery_folders(spark, str(tmp_path)).drop("received_at")
-    assert rows_of(deliveries) == [(7, ALLOCATIONS_CSV, ENTRIES_CSV), (8, None, HEADER)]
-
-
 @pytest.fixture
 def export(spark, tmp_path):
     def read(*texts, **options):

@@ -2,8 +2,7 @@
 
 Spark totals the tokens of every combination of, say, source, language and topic. Raking (Deming and Stephan, 1940)
 then finds one factor per value such that the products, used as sampling probabilities, meet the targets of every
-dimension at once. Values without a target of their own are pooled, so the raked table is as large as the targets make
-it and does not grow with the corpus.
+dimension at once. Totals, targets and probabilities are DataFrames, so a dimension may have any number of values.
 """
 
 import math
@@ -11,32 +10,41 @@ import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import map_texts
 from tallystar.llm.tables import read_documents, spare_name
-from tallystar.runtime import materialize
+from tallystar.runtime import materialize, scratch_folder
 
-# For each column, the weight of each value as text. The key None stands for null and all values not named.
-Targets = Mapping[str, Mapping[str | None, float]]
+# The weight of each value as text. In a table of ``value`` and ``weight``, null is a value like any other, and one
+# without a row weighs nothing. In a mapping, the key None stands for null and all values not named.
+Weights = DataFrame | Mapping[str | None, float]
+Targets = Mapping[str, Weights]
 
 DIMENSIONS = ("source", "lang", "topic")
-MAX_CELLS = 1_000_000
+# Up to so many cells are raked in memory, which saves several Spark jobs a sweep. The result is the same either way.
+IN_MEMORY_CELLS = 250_000
 MAX_SWEEPS = 500
 TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Sampling probabilities by cell. ``error`` is the largest gap between an expected share and its target."""
+    """Sampling probabilities by cell, a combination of one level of each dimension.
+
+    ``error`` is the largest gap between the expected share of any set of a dimension's values and its target, so the
+    gaps of many small values add up.
+    """
 
     targets: Targets
-    cells: np.ndarray
-    probabilities: np.ndarray
+    probabilities: DataFrame
     expected_tokens: float
     error: float
 
@@ -65,13 +73,11 @@ def token_totals(docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, tokens
     return materialize(rows.groupBy("stratum").agg(F.sum("tokens").alias("tokens")), "token_totals")
 
 
-def tempered_targets(
-    totals: DataFrame, exponent: float = 0.5, max_lift: float = 2.0, named_values: int = 90
-) -> Targets:
+def tempered_targets(totals: DataFrame, exponent: float = 0.5, max_lift: float = 2.0) -> dict[str, DataFrame]:
     """Targets in proportion to a power of each value's tokens, which lifts small values at the cost of large ones.
 
     No value is weighted above ``max_lift`` times its present share, since a tiny one could not fill its target.
-    In each dimension the ``named_values`` largest get a target of their own. The rest share the sum of theirs.
+    Every value with tokens gets a target of its own, and so does null.
     """
     targets = {}
     for name in totals.schema["stratum"].dataType.names:
@@ -79,10 +85,7 @@ def tempered_targets(
         sizes = sizes.where("tokens > 0").withColumn("power", F.pow("tokens", exponent))
         all_tokens, all_powers = (total or 1 for total in sizes.agg(F.sum("tokens"), F.sum("power")).first())
         weight = F.least(F.col("power") / all_powers, max_lift * F.col("tokens") / all_tokens)
-        weights = sizes.select("value", weight.alias("weight"))
-        named = dict(weights.dropna().orderBy(F.desc("weight"), "value").limit(named_values).collect())
-        rest = weights.where(F.isnull("value") | ~F.col("value").isin(list(named))).agg(F.sum("weight")).first()[0]
-        targets[name] = {**named, None: rest or 0.0}
+        targets[name] = sizes.select("value", weight.alias("weight"))
     return targets
 
 
@@ -93,80 +96,135 @@ def fit_mixture(totals: DataFrame, targets: Targets, keep_share: float = 0.5, le
     If that would take it below ``least_share``, it keeps its size instead, the first dimension has precedence, and
     ``error`` tells how far off it is. Weights are relative, and those of values without tokens are ignored.
     """
-    shape = _shape(targets)
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets span {math.prod(shape)} combinations; at most {MAX_CELLS} can be raked.")
-    weights = [np.array([each.get(None, 0.0), *map(each.get, _named(each))], float) for each in targets.values()]
-    if not all(np.isfinite(each).all() and (each >= 0).all() for each in weights):
-        raise ValueError("Target weights must be finite and not negative.")
-
-    pooled = totals.groupBy(_cell(targets, F.col("stratum")).alias("cell")).agg(F.sum("tokens").alias("tokens"))
-    table = pooled.toArrow().sort_by("cell")
-    cells, tokens = table["cell"].to_numpy(), table["tokens"].to_numpy().astype(float)
-    levels = np.unravel_index(cells, shape)
-    weights = [each * (np.bincount(level, tokens, len(each)) > 0) for each, level in zip(weights, levels)]
-    if keep_share <= 0 or not all(each.any() for each in weights):
-        return Mixture(targets, cells, np.zeros(len(cells)), 0.0, 0.0)
-
-    shares = [each / each.sum() for each in weights]
-    requested, *smaller = min(keep_share, 1.0) * 0.9 ** np.arange(100)
-    probabilities, error = _rake(tokens, levels, shares, requested)
-    if error >= TOLERANCE:
-        fits = (_rake(tokens, levels, shares, share) for share in smaller if share >= least_share)
-        probabilities, error = next((fit for fit in fits if fit[1] < TOLERANCE), (probabilities, error))
-    return Mixture(targets, cells, probabilities, float(probabilities @ tokens), error)
+    levels = _levels(targets, F.col("stratum"))
+    cells = materialize(totals.withColumns(levels).groupBy(*levels).agg(F.sum("tokens").alias("tokens")), "cells")
+    margins = {level: _margin(cells, level, weights) for level, weights in zip(levels, targets.values())}
+    if keep_share <= 0 or any(margin is None for margin in margins.values()):
+        return Mixture(targets, cells.withColumn("probability", F.lit(0.0)), 0.0, 0.0)
+
+    count, all_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    rake = cache(partial(_rake_in_memory if count <= IN_MEMORY_CELLS else _rake_by_joins, cells, margins, all_tokens))
+    requested, *smaller = (min(keep_share, 1.0) * 0.9**step for step in range(100))
+    shares = [requested, *(share for share in smaller if share >= least_share)]
+    fits = map(rake, _fillable(shares, margins, all_tokens))
+    probabilities, error = next((fit for fit in fits if fit[1] < TOLERANCE), None) or rake(requested)
+    (expected_tokens,) = probabilities.agg(F.sum(F.col("probability") * F.col("tokens"))).first()
+    return Mixture(targets, probabilities, expected_tokens, error)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, key: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
-    """Add each row's ``probability`` and whether it is ``selected``. The documents are not shuffled.
+    """Add each row's ``probability`` and whether it is ``selected``.
 
     The draw is a hash of the seed and the ``key`` columns, so a rerun or a retried task selects the same rows, and
     rows with equal keys, null ones included, get the same draw. A combination that the fit has not seen is never
-    selected. Other columns pass through, except that those two names are replaced.
+    selected. Other columns pass through, except that those two names are replaced. The documents are shuffled only
+    if there are too many cells to broadcast.
     """
     cell, chance = spare_name(docs, "cell"), spare_name(docs, "chance")
-    table = docs.sparkSession.createDataFrame(pa.table({cell: mixture.cells, chance: mixture.probabilities}))
-    # At most MAX_CELLS rows.
-    joined = docs.join(F.broadcast(table), _cell(mixture.targets, F.struct(*mixture.targets)) == F.col(cell), "left")
+    levels = _levels(mixture.targets, F.struct(*mixture.targets))
+    table = mixture.probabilities.select(F.array(*levels).alias(cell), F.col("probability").alias(chance))
+    joined = docs.join(table, F.array(*levels.values()) == F.col(cell), "left")
     probability = F.coalesce(chance, F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
     return joined.withColumns({"probability": probability, "selected": draw < probability}).drop(cell, chance)
 
 
-def _named(weights: Mapping[str | None, float]) -> list[str]:
-    return [value for value in weights if value is not None]
+def _level(value: Column) -> Column:
+    """A value as a join key, which is never null and tells null from the empty text."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
-def _shape(targets: Targets) -> list[int]:
-    return [len(_named(weights)) + 1 for weights in targets.values()]
+def _levels(targets: Targets, stratum: Column) -> dict[str, Column]:
+    """A stratum's level in each dimension, under the name of its column in the table of cells."""
+    levels = {}
+    for number, (name, weights) in enumerate(targets.items()):
+        value = stratum[name].cast("string")
+        if isinstance(weights, Mapping):
+            value = F.when(value.isin([each for each in weights if each is not None]), value)
+        levels[f"level_{number}"] = _level(value)
+    return levels
+
+
+def _margin(cells: DataFrame, level: str, weights: Weights) -> DataFrame | None:
+    """The tokens ``available`` and the share ``wanted`` at each level; None if no level has tokens and weight."""
+    if isinstance(weights, Mapping):
+        given = {"value": pa.array(weights, pa.string()), "weight": np.array(list(weights.values()), float)}
+        weights = cells.sparkSession.createDataFrame(pa.table(given))
+    weight = F.col("weight").cast("double")
+    if not weights.where(weight.isNull() | F.isnan(weight) | (weight < 0) | (weight == math.inf)).isEmpty():
+        raise ValueError("Target weights must be finite and not negative.")
+
+    weights = weights.groupBy(_level(F.col("value")).alias(level)).agg(F.sum(weight).alias("weight"))
+    sizes = cells.groupBy(level).agg(F.sum("tokens").alias("available")).join(weights, level, "left")
+    usable = F.coalesce(F.when(F.col("available") > 0, weight), F.lit(0.0))
+    margin = materialize(sizes.withColumn("weight", usable), "margin")
+    (total,) = margin.agg(F.sum(weight)).first()
+    return margin.select(level, "available", (weight / total).alias("wanted")) if total else None
 
 
-def _cell(targets: Targets, stratum: Column) -> Column:
-    """A stratum's place in the flattened table of all named values; level 0 of a dimension pools the others."""
-    cell = F.lit(0).cast("long")
-    for (name, weights), size in zip(targets.items(), _shape(targets)):
-        level = F.array_position(F.lit(_named(weights)).cast("array<string>"), stratum[name].cast("string"))
-        cell = cell * size + F.coalesce(level, F.lit(0))
-    return cell
+def _fillable(shares: Sequence[float], margins: Mapping[str, DataFrame], all_tokens: int) -> list[float]:
+    """The sample sizes at which every level has the tokens for its target. No raking could succeed at the others."""
+    lacking = [F.greatest(F.col("wanted") - F.col("available") / (share * all_tokens), F.lit(0.0)) for share in shares]
+    shortfalls = [margin.agg(*map(F.sum, lacking)).first() for margin in margins.values()]
+    return [share for share, *gaps in zip(shares, *shortfalls) if max(gaps) < TOLERANCE]
 
 
-def _rake(
-    tokens: np.ndarray, levels: Sequence[np.ndarray], shares: Sequence[np.ndarray], keep_share: float
-) -> tuple[np.ndarray, float]:
+def _rake_by_joins(
+    cells: DataFrame, margins: Mapping[str, DataFrame], all_tokens: int, keep_share: float
+) -> tuple[DataFrame, float]:
     """Scale each dimension to its targets in turn, counting no cell as more than wholly taken."""
-    factors, budget = np.full(len(tokens), keep_share), keep_share * tokens.sum()
+    spark, budget = cells.sparkSession, keep_share * all_tokens
+    probability, gap = F.least("factor", F.lit(1.0)), F.col("reached") - F.col("wanted")
+    step = F.col("wanted") / F.greatest("reached", F.lit(1e-100))
+    # A step reads only the one before it, so two folders do for any number of sweeps.
+    folders = cycle([scratch_folder(spark, "factors") for _ in range(2)])
+    raked = cells.withColumn("factor", F.lit(keep_share))
 
-    def reached(level: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(level, np.minimum(factors, 1) * tokens, size) / budget
+    def reached(level: str) -> DataFrame:
+        share = F.sum(probability * F.col("tokens")) / budget
+        return raked.groupBy(level).agg(share.alias("reached")).join(margins[level], level)
 
     for _ in range(MAX_SWEEPS):
-        for level, wanted in zip(levels[::-1], shares[::-1]):
-            steps = wanted / np.maximum(reached(level, len(wanted)), 1e-100)
-            factors = np.minimum(factors * steps[level], 1e100)
-        error = max(np.abs(reached(level, len(wanted)) - wanted).max() for level, wanted in zip(levels, shares))
+        for level in reversed(margins):
+            folder, factor = next(folders), F.least(F.col("factor") * step, F.lit(1e100))
+            scaled = raked.join(reached(level), level).select(*cells.columns, factor.alias("factor"))
+            scaled.write.parquet(folder, mode="overwrite")
+            raked = spark.read.schema(scaled.schema).parquet(folder)
+        error = max(_error(*reached(level).agg(F.sum(F.abs(gap)), F.sum(gap)).first()) for level in margins)
         if error < TOLERANCE:
             break
-    return np.minimum(factors, 1), float(error)
+    return raked.select(*cells.columns, probability.alias("probability")), error
+
+
+def _rake_in_memory(
+    cells: DataFrame, margins: Mapping[str, DataFrame], all_tokens: int, keep_share: float
+) -> tuple[DataFrame, float]:
+    """The steps of ``_rake_by_joins`` on arrays. No margin has more rows than there are cells."""
+    table = cells.toArrow().sort_by([(level, "ascending") for level in margins])
+    tokens, budget = table["tokens"].to_numpy().astype(float), keep_share * all_tokens
+    factors, dimensions = np.full(len(tokens), keep_share), []
+    for level, margin in margins.items():
+        rows = margin.toArrow().sort_by(level)
+        dimensions.append((pc.index_in(table[level], rows[level]).to_numpy(), rows["wanted"].to_numpy()))
+
+    def reached(places: np.ndarray) -> np.ndarray:
+        return np.bincount(places, np.minimum(factors, 1) * tokens) / budget
+
+    for _ in range(MAX_SWEEPS):
+        for places, wanted in reversed(dimensions):
+            steps = wanted / np.maximum(reached(places), 1e-100)
+            factors = np.minimum(factors * steps[places], 1e100)
+        gaps = [reached(places) - wanted for places, wanted in dimensions]
+        error = max(_error(np.abs(gap).sum(), gap.sum()) for gap in gaps)
+        if error < TOLERANCE:
+            break
+    table = table.append_column("probability", pa.array(np.minimum(factors, 1)))
+    return F.broadcast(cells.sparkSession.createDataFrame(table)), error
+
+
+def _error(absolute_gaps: float, signed_gaps: float) -> float:
+    """The larger of a dimension's total excess and its total shortfall, from two sums over its levels."""
+    return float(absolute_gaps + abs(signed_gaps)) / 2
 
 
 def balanced_draw(profiled: DataFrame) -> DataFrame:

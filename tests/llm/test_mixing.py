@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from tallystar.llm import mixing
 from tallystar.llm.mixing import (
+    balanced_draw,
     draw_mixture,
     fit_mixture,
     source_mixture,
@@ -69,11 +71,46 @@ def test_the_drawn_tokens_follow_the_targets_however_the_rows_are_partitioned(sp
     assert rows_of(draw_mixture(docs.repartition(3), mixture).where("selected"), "doc_id") == rows_of(drawn, "doc_id")
 
 
-def test_tempered_targets_pool_the_small_values_and_null_and_at_most_double_them(spark):
+def test_tempered_targets_name_every_value_and_null_and_at_most_double_them(spark):
     sizes = [("a", 100), ("b", 64), ("c", 9), ("d", 4), (None, 1)]
     rows = constant_rows(spark, sizes, "source STRING, n_tokens BIGINT")
-    targets = tempered_targets(token_totals(rows, ["source"]), named_values=2)
-    assert targets == {"source": pytest.approx({"a": 10 / 24, "b": 8 / 24, None: 2 * 14 / 178})}
+    targets = tempered_targets(token_totals(rows, ["source"]))
+    wanted = {"a": 10 / 24, "b": 8 / 24, "c": 2 * 9 / 178, "d": 2 * 4 / 178, None: 2 * 1 / 178}
+    assert {name: dict(weights.collect()) for name, weights in targets.items()} == {"source": pytest.approx(wanted)}
+
+
+@pytest.mark.parametrize("by_joins", [False, True])
+def test_sources_of_one_size_are_drawn_alike_however_many_there_are(spark, monkeypatch, by_joins):
+    if by_joins:
+        monkeypatch.setattr(mixing, "IN_MEMORY_CELLS", 0)
+    docs = spark.range(1100).selectExpr(
+        "id AS doc_id",
+        "CASE id WHEN 0 THEN NULL WHEN 100 THEN '' ELSE string(id) END AS source",
+        "'en' AS lang",
+        "0 AS topic",
+        "IF(id < 100, 1000000, 10000) AS n_tokens",
+    )
+    found = [probability for _, probability in rows_of(balanced_draw(docs), "doc_id", "probability")]
+    # The large sources weigh 1/2 together and the small ones 2/11, which they can fill after four shrinks.
+    budget = 110e6 * 0.5 * 0.9**4
+    assert found == pytest.approx([budget * 11 / 15 / 100e6] * 100 + [budget * 4 / 15 / 10e6] * 1000)
+
+
+def test_targets_may_span_over_a_million_combinations(spark):
+    weights = {str(number): 1 + number for number in range(1001)}
+    rows = [("0", "0", 100), ("2", "2", 100)]
+    _, found = probabilities(spark, rows, {"source": weights, "lang": weights}, keep_share=0.2)
+    assert found == pytest.approx([0.1, 0.3])
+
+
+def test_raking_by_joins_agrees_with_raking_in_memory_when_a_cell_is_wholly_taken(spark, monkeypatch):
+    rows = [("web", "en", 4000), ("web", "de", 3000), ("books", "en", 2000), ("books", "de", 20)]
+    targets = {"source": {"web": 3, "books": 2}, "lang": {"en": 3, "de": 2}}
+    in_memory, wanted = probabilities(spark, rows, targets, keep_share=0.3)
+    monkeypatch.setattr(mixing, "IN_MEMORY_CELLS", 0)
+    by_joins, found = probabilities(spark, rows, targets, keep_share=0.3)
+    assert found == pytest.approx(wanted, rel=1e-12) and found[3] == 1
+    assert by_joins.error == pytest.approx(in_memory.error) and by_joins.error < 1e-6
 
 
 def test_documents_with_one_keyword_share_a_topic(spark):

@@ -5,14 +5,28 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallystar.operators.facts import build_fact
 from tallystar.plans.archive import archive_exports
+from tallystar.plans.publishing import apply_fact_changes, fact_changes
+from tallystar.runtime import materialize
 from tallystar.sources.layouts import ENTRY_EXPORT
+from tallystar.sources.tables import read_exports
+from tallystar.warehouse.specs import FACT, MONTHLY_FACT
 from tests.comparison import rows_of
-from tests.samples import csv_text, entry
+from tests.samples import allocation, csv_text, entry, write_tables
 
 ROWS = 3000
 
 
+@pytest.fixture
+def data(tmp_path, configure):
+    """One fact for each entry, in a session that treats every table as too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = [entry(number, person=f"P{number % 10}", note=f"note {number}") for number in range(ROWS)]
+    allocations = [allocation(person=f"P{number}") for number in range(10)]
+    return write_tables(tmp_path, allocations=allocations, time_entries=entries)
+
+
 @contextmanager
 def watched(spark):
     """Afterwards holds the ``plans`` that ran in the block, and how many rows they ``shuffled``."""
@@ -42,3 +56,14 @@ def test_archiving_leaves_the_records_where_they_are_read(spark, configure, ware
     expected = [(number + 1, number + 2 + 61 * -(-number // 100), note) for number, note in enumerate(notes)]
     assert rows_of(archive, "record_no", "first_line", "note") == expected
     assert work.shuffled < ROWS / 4
+
+
+def test_a_change_set_is_applied_with_one_shuffle_of_the_copy(spark, warehouse, data):
+    allocations, entries = read_exports(spark, data)
+    copy, new = warehouse.table(MONTHLY_FACT), build_fact(allocations, entries.where("entry_id > 4"))
+    copy.append(build_fact(allocations, entries.where("entry_id <> 9")))
+    changes = materialize(fact_changes(copy.read(), new), "test")
+    with watched(spark) as work:
+        apply_fact_changes(copy, changes)
+    assert rows_of(copy.read(), *FACT.schema.names) == rows_of(new)
+    assert work.shuffled < 1.5 * ROWS

@@ -34,8 +34,8 @@ def suggest_clients(
     is the sum of the votes of the person's circles. Ties go to the smaller name.
 
     Not all clients need scoring to find the best exactly (Fagin et al., PODS 2001). Those at the head of any circle's
-    list are scored in full. The votes just below the heads bound what any other client can reach, and only the people
-    for whom that could still matter go deeper.
+    list are scored in full if they can still win. The votes just below the heads bound what any other client can
+    reach, and only the people for whom that could still matter go deeper.
     """
     history = valid_allocations(allocations).where(F.col("start_date") < cutoff)
     known = materialize(history.select("person", "client").distinct(), "known_clients")
@@ -58,32 +58,57 @@ def suggest_clients(
 
 def _leaders(people: DataFrame, known: DataFrame, lists: DataFrame, top: int) -> DataFrame:
     """Each person's best clients among those down to their ``depth``, and whether no deeper one can beat these."""
-    seats = people.withColumn("circle", F.explode("circles"))
-    heads = seats.withColumn("place", F.explode(F.sequence(F.lit(1), "depth"))).join(lists, ["circle", "place"])
-    candidates = heads.select("person", "client").distinct().join(known, ["person", "client"], "left_anti")
-    votes = candidates.join(seats.select("person", "circle"), "person").join(lists, ["circle", "client"])
+    # Spark takes exploded rows to be as small as their source and would broadcast them, so every join names its method.
+    lists, seats = lists.hint("merge"), people.select("person", "depth", F.explode("circles").alias("circle"))
+    below = seats.withColumn("place", F.col("depth") + 1).join(lists, ["circle", "place"], "left")
+    # To reach the bound a client must tie with the next place of every list, so it cannot have an earlier name.
+    bound = F.struct((-F.sum("vote")).alias("cost"), F.max("client").alias("client"))
+    bounds = below.groupBy("person").agg(F.when(F.count("vote") > 0, bound).alias("bound")).hint("merge")
+
+    candidates = _contenders(below, bounds, known, lists, top).join(people.hint("merge"), "person")
+    lookups = candidates.select("person", "client", F.explode("circles").alias("circle"))
+    votes = lookups.join(lists, ["circle", "client"])
     scored = votes.groupBy("person", "client").agg((-F.sum("vote")).alias("cost"))
     best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("person").orderBy("cost", "client")))
     leaders = best.where(F.col("rank") <= top).groupBy("person").agg(
         F.sort_array(F.collect_list(F.struct("cost", "client"))).alias("leaders")
     )
-    # To reach the bound a client must tie with the next place of every list, so it cannot have an earlier name.
-    below = seats.withColumn("place", F.col("depth") + 1).join(lists, ["circle", "place"]).groupBy("person")
-    bounds = below.agg(F.struct((-F.sum("vote")).alias("cost"), F.max("client").alias("client")).alias("bound"))
     is_final = F.isnull("bound") | (F.element_at("leaders", -1) < F.col("bound"))
-    return people.join(leaders, "person").join(bounds, "person", "left").withColumn("is_final", is_final)
+    return people.join(leaders.hint("merge"), "person").join(bounds, "person", "left").withColumn("is_final", is_final)
+
+
+def _contenders(below: DataFrame, bounds: DataFrame, known: DataFrame, lists: DataFrame, top: int) -> DataFrame:
+    """The new clients at the heads of a person's lists, but for those that ``top`` others are sure to beat.
+
+    A client is sure of its votes at the heads, and from each other list gets at most the vote just ``below`` the head.
+    """
+    lengths = lists.groupBy("circle").agg(F.max("place").alias("length"))
+    seats = attach(below, lengths.hint("merge"), ["circle"], "inner")
+    place = F.explode(F.sequence(F.lit(1), F.least("depth", "length"))).alias("place")
+    heads = seats.select("person", "circle", F.coalesce("vote", F.lit(0)).alias("next_vote"), place)
+    seen = heads.join(lists, ["circle", "place"]).select("person", "client", "vote", "next_vote")
+    both = union_all([seen, known.withColumn("is_known", F.lit(True))]).repartition("person")
+    sums = both.groupBy("person", "client").agg(
+        F.sum("vote").alias("sure"), F.sum(F.expr("vote - next_vote")).alias("lead"), F.count("is_known").alias("known")
+    )
+    worst = F.struct((-F.col("sure")).alias("cost"), "client")
+    least_cost = F.coalesce("bound.cost", F.lit(0)) - F.col("lead")
+    best = F.struct(least_cost.cast(sums.schema["sure"].dataType).alias("cost"), "client")
+    so_far = Window.partitionBy("person").orderBy(F.desc("sure"), "client").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = sums.where("known = 0").withColumn("to_beat", F.nth_value(worst, top).over(so_far)).join(bounds, "person")
+    return ranked.where(F.isnull("to_beat") | (best <= F.col("to_beat"))).select("person", "client")
 
 
 def _circle_lists(known: DataFrame, members: DataFrame) -> DataFrame:
     """Each circle's clients with their ``place``, commonest first and then by name, and their ``vote``."""
-    staffed = attach(known, members, ["person"], "inner").groupBy("circle", "client").count()
+    staffed = attach(known, members.hint("merge"), ["person"], "inner").groupBy("circle", "client").count()
     chunk = F.struct(-F.col("count"), F.substring("client", 1, 2))
-    placed = running_total(staffed, ["circle"], ["client"], F.lit(1), chunk)
+    placed = running_total(staffed.hint("merge"), ["circle"], ["client"], F.lit(1), chunk)
     sizes = members.groupBy("circle").agg(F.count("*").alias("size"))
     weight = F.when(F.col("circle") == _EVERYONE, _EVERYONE_WEIGHT).otherwise(1)
     # Decimal votes add up alike in any order, so ties are broken the same way in every run.
     vote = (weight * F.col("count") / (F.col("size") + _SMOOTHING)).cast("decimal(16,15)")
-    lists = attach(placed, sizes, ["circle"])
+    lists = attach(placed, sizes.hint("merge"), ["circle"])
     return lists.select("circle", F.col("running").alias("place"), "client", vote.alias("vote"))
 
 

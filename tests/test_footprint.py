@@ -5,15 +5,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallystar.learning.recommendations import suggest_clients
 from tallystar.operators.facts import build_fact
 from tallystar.plans.archive import archive_exports
 from tallystar.plans.publishing import apply_fact_changes, fact_changes
 from tallystar.runtime import materialize
 from tallystar.sources.layouts import ENTRY_EXPORT
-from tallystar.sources.tables import read_exports
+from tallystar.sources.tables import ALLOCATIONS, read_exports
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT
 from tests.comparison import rows_of
-from tests.samples import allocation, csv_text, entry, write_tables
+from tests.samples import allocation, csv_text, entry, frame, write_tables
 
 ROWS = 3000
 
@@ -67,3 +68,10 @@ def test_a_change_set_is_applied_with_one_shuffle_of_the_copy(spark, warehouse,
         apply_fact_changes(copy, changes)
     assert rows_of(copy.read(), *FACT.schema.names) == rows_of(new)
     assert work.shuffled < 1.5 * ROWS
+
+
+def test_suggestions_broadcast_nothing(spark):
+    booked = [allocation(person=f"P{number // 2}", client=f"C{number % 7}") for number in range(20)]
+    with watched(spark) as work:
+        assert suggest_clients(frame(spark, ALLOCATIONS, booked)).count() == 50
+    assert not any("BroadcastExchange" in plan for plan in work.plans)

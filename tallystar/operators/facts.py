@@ -30,7 +30,8 @@ def build_fact(
     """The fact of the valid rows of two raw exports.
 
     An id is a function of its name, so the names are hashed rather than looked up. That leaves one join,
-    whose hot assignments adaptive execution splits, and four of the five hashes on its small side.
+    whose hot assignments adaptive execution splits, and four of the five hashes on its small side. Only that side
+    is held in memory; the entries stream past it, however many one assignment has.
 
     Args:
         within: Further columns in which a pair must agree, such as the delivery.
@@ -39,7 +40,7 @@ def build_fact(
     keys = [*within, *ASSIGNMENT]
     planned = valid_allocations(allocations, rules).withColumns(allocation_ids(rules)).drop("task")
     logged = valid_entries(entries, rules).withColumnsRenamed({"work_date": "date", "note": "task_note"})
-    pairs = logged.join(planned, keys).withColumn("task_id", surrogate_key("task", rules))
+    pairs = logged.join(planned.hint("shuffle_hash"), keys).withColumn("task_id", surrogate_key("task", rules))
     return pairs.withColumn("work_tracking_id", composite_key(rules)).select(*FACT.schema.names, *keep)
 
 

@@ -8,12 +8,13 @@ import pytest
 from tallystar.learning.recommendations import suggest_clients
 from tallystar.operators.facts import build_fact
 from tallystar.plans.archive import archive_exports
+from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes
 from tallystar.runtime import materialize
 from tallystar.sources.layouts import ENTRY_EXPORT
 from tallystar.sources.tables import ALLOCATIONS, read_exports
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.samples import allocation, csv_text, entry, frame, write_tables
 
 ROWS = 3000
@@ -75,3 +76,7 @@ def test_suggestions_broadcast_nothing(spark):
     with watched(spark) as work:
         assert suggest_clients(frame(spark, ALLOCATIONS, booked)).count() == 50
     assert not any("BroadcastExchange" in plan for plan in work.plans)
+
+
+def test_no_task_of_the_fact_holds_its_entries(spark, data):
+    assert "Sort" not in plan_of(fact_work_tracking(spark, data))

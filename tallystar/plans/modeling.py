@@ -16,7 +16,7 @@ from tallystar.warehouse.specs import CLIENTS, PERSONS, PROJECTS, ROLES, STAR_TA
 @job
 def fact_work_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who logged how many hours, on which task and day, against which allocation."""
-    return build_fact(*read_exports_spread(spark, data_dir))
+    return build_fact(*read_exports_spread(spark, data_dir), pack=False)
 
 
 @job

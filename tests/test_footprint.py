@@ -4,20 +4,23 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.learning.recommendations import suggest_clients
+from tallystar.operators.changes import current_entries
 from tallystar.operators.facts import build_fact
 from tallystar.plans.archive import archive_exports
 from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes
 from tallystar.runtime import materialize
 from tallystar.sources.layouts import ENTRY_EXPORT
-from tallystar.sources.tables import ALLOCATIONS, read_exports
+from tallystar.sources.tables import ALLOCATIONS, ENTRY_CHANGES, read_exports
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT
 from tests.comparison import plan_of, rows_of
 from tests.samples import allocation, csv_text, entry, frame, write_tables
 
 ROWS = 3000
+NAME_BYTES = 512
 
 
 @pytest.fixture
@@ -29,21 +32,37 @@ def data(tmp_path, configure):
     return write_tables(tmp_path, allocations=allocations, time_entries=entries)
 
 
+@pytest.fixture
+def long_names(spark, configure):
+    """Allocations and entries of a hundred people with long names, who log their work in turn."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    parts = [F.sha2(F.concat(F.col("id") % 100, F.lit(f"/{part}")), 512) for part in range(NAME_BYTES // 128)]
+
+    def table(size, row):
+        values = {name: F.lit(value) for name, value in row.items()}
+        values.update(person=F.concat(*parts), entry_id=F.col("id"))
+        return materialize(spark.range(size, numPartitions=1).withColumns(values).select(*row), "test")
+
+    return table(100, allocation()), table(ROWS, entry(0, note="work"))
+
+
 @contextmanager
 def watched(spark):
-    """Afterwards holds the ``plans`` that ran in the block, and how many rows they ``shuffled``."""
+    """Afterwards holds the ``plans`` that ran in the block, how many rows they ``shuffled`` and in what ``size``."""
     context, queries = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     context.listenerBus().waitUntilEmpty()
     newest = as_list(queries.executionsList(max(0, queries.executionsCount() - 1), 1))
-    number, work = newest[0].executionId() + 1 if newest else 0, SimpleNamespace(plans=[], shuffled=0)
+    number, work = newest[0].executionId() + 1 if newest else 0, SimpleNamespace(plans=[], shuffled=0, size=0)
     yield work
     context.listenerBus().waitUntilEmpty()
     while (query := queries.execution(number)).isDefined():
         work.plans.append(query.get().physicalPlanDescription())
         # Spark may already have forgotten a stage that it skipped.
         for stage in filter(spark.sparkContext.statusTracker().getStageInfo, as_list(query.get().stages().toList())):
-            work.shuffled += context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+            figures = context.statusStore().lastStageAttempt(stage)
+            work.shuffled += figures.shuffleWriteRecords()
+            work.size += figures.shuffleWriteBytes()
         number += 1
     assert work.plans
 
@@ -80,3 +99,10 @@ def test_suggestions_broadcast_nothing(spark):
 
 def test_no_task_of_the_fact_holds_its_entries(spark, data):
     assert "Sort" not in plan_of(fact_work_tracking(spark, data))
+
+
+def test_edited_entries_reach_the_fact_without_shuffling_every_name(spark, long_names):
+    allocations, entries = long_names
+    with watched(spark) as work:
+        assert len(build_fact(allocations, current_entries(entries, frame(spark, ENTRY_CHANGES, []))).collect()) == ROWS
+    assert work.size < ROWS * NAME_BYTES * 0.6

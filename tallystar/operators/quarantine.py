@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.cleaning import allocation_fault, entry_fault, valid_allocations, valid_entries
-from tallystar.operators.combine import attach
+from tallystar.operators.combine import attach, packed
 from tallystar.rules import ASSIGNMENT, DEFAULT_RULES, Rules
 
 
@@ -20,6 +20,6 @@ def rejected_entries(allocations: DataFrame, entries: DataFrame, rules: Rules =
 
 def _rejected(rows: DataFrame, fault: Column, partners: DataFrame) -> DataFrame:
     assignments = partners.select(*ASSIGNMENT).distinct().withColumn("is_matched", F.lit(True))
-    judged = attach(rows.withColumn("reason", fault), assignments, ASSIGNMENT)
+    judged = attach(packed(rows, ASSIGNMENT).withColumn("reason", fault), assignments, ASSIGNMENT)
     rejected = judged.where("reason IS NOT NULL OR is_matched IS NULL")
     return rejected.fillna("unmatched", ["reason"]).drop("is_matched")

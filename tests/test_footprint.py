@@ -13,6 +13,7 @@ from tallystar.plans.archive import archive_exports
 from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes
 from tallystar.runtime import materialize
+from tallystar.sources.csv_files import read_export, write_report
 from tallystar.sources.layouts import ENTRY_EXPORT
 from tallystar.sources.tables import ALLOCATIONS, ENTRY_CHANGES, read_exports
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT
@@ -106,3 +107,13 @@ def test_edited_entries_reach_the_fact_without_shuffling_every_name(spark, long_
     with watched(spark) as work:
         assert len(build_fact(allocations, current_entries(entries, frame(spark, ENTRY_CHANGES, []))).collect()) == ROWS
     assert work.size < ROWS * NAME_BYTES * 0.6
+
+
+def test_a_compressed_export_is_read_without_shuffling_its_lines(spark, data, tmp_path):
+    entries = read_exports(spark, data)[1].select(*ENTRY_EXPORT.columns.values())
+    write_report(entries.toDF(*ENTRY_EXPORT.columns), f"{tmp_path}/export", compression="gzip")
+    with watched(spark) as work:
+        read = read_export(spark, f"{tmp_path}/export", ENTRY_EXPORT)
+    assert list(tmp_path.glob("export/*.csv.gz"))
+    assert rows_of(read) == rows_of(entries)
+    assert work.shuffled < ROWS / 4

@@ -44,12 +44,15 @@ class StoredStar:
         """Validate a star, then write it. If validation fails, nothing is written."""
         self.write(validated(star), mode)
 
-    def write(self, star: Star, mode: str = "append") -> None:
-        """Append to the tables, or replace all seven or none. A ``WriteError`` names each table that failed."""
+    def write(self, star: Star, mode: str = "append", gathered: bool = False) -> None:
+        """Append to the tables, or replace all seven or none. A ``WriteError`` names each table that failed.
+
+        A fact that has been ``staged`` is ``gathered``, and is written without a shuffle.
+        """
         if mode == "overwrite":
-            self.warehouse.replace({table: star[name] for name, table in self.tables.items()})
+            self.warehouse.replace({table: star[name] for name, table in self.tables.items()}, gathered)
         else:
-            self._dimensions_then_fact(star, WRITE_MODES[mode])
+            self._dimensions_then_fact(star, partial(WRITE_MODES[mode], gathered=gathered))
 
     def write_load(self, star: Star, load_no: int) -> None:
         """Store a star as one load of numbered tables, in place of whatever a failed attempt left under its number."""

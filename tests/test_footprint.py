@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tallystar.learning.recommendations import suggest_clients
 from tallystar.operators.changes import current_entries
-from tallystar.operators.facts import build_fact
+from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.archive import archive_exports
 from tallystar.plans.modeling import fact_work_tracking
-from tallystar.plans.publishing import apply_fact_changes, fact_changes
+from tallystar.plans.publishing import apply_fact_changes, fact_changes, publish_star
 from tallystar.runtime import materialize
 from tallystar.sources.csv_files import read_export, write_report
 from tallystar.sources.layouts import ENTRY_EXPORT
 from tallystar.sources.tables import ALLOCATIONS, ENTRY_CHANGES, read_exports
-from tallystar.warehouse.specs import FACT, MONTHLY_FACT
+from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT
+from tallystar.warehouse.tables import staged
 from tests.comparison import plan_of, rows_of
 from tests.samples import allocation, csv_text, entry, frame, write_tables
 
@@ -117,3 +118,12 @@ def test_a_compressed_export_is_read_without_shuffling_its_lines(spark, data, tm
     assert list(tmp_path.glob("export/*.csv.gz"))
     assert rows_of(read) == rows_of(entries)
     assert work.shuffled < ROWS / 4
+
+
+def test_publishing_a_staged_fact_does_not_shuffle_it(spark, warehouse, data):
+    star = build_star(*read_exports(spark, data))
+    ready = {**star, FACT.name: staged(star[FACT.name], MONTHLY_FACT)}
+    with watched(spark) as work:
+        publish_star(warehouse, ready, MONTHLY_FACT, gathered=True)
+    assert rows_of(warehouse.table(MONTHLY_FACT).read(), *FACT.schema.names) == rows_of(star[FACT.name])
+    assert work.shuffled < star[CALENDAR.name].count() + ROWS / 4

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import utc_date, utc_midnight
 from tallystar.jobs import job
 from tallystar.operators.cleaning import entry_fault, unique_entries, valid_allocations
-from tallystar.operators.combine import attach, constant_rows
+from tallystar.operators.combine import attach, constant_rows, packed
 from tallystar.operators.facts import build_fact
 from tallystar.rules import ASSIGNMENT
 from tallystar.runtime import materialize, run_together
@@ -47,7 +47,9 @@ class HoldingLoad:
         plans = snapshots.where(F.col("snapshot_date").between(_date(days[0]), _date(days[-1])))
         arrived = entries.where(F.col("logged_at") < utc_midnight(_date(days[-1])))
         arrived = arrived if done is None else arrived.where(F.col("logged_at") >= utc_midnight(_date(done)))
-        fresh = arrived.where(entry_fault().isNull()).distinct().withColumn("attempts", F.lit(0))
+        valid = packed(arrived.where(entry_fault().isNull()), ASSIGNMENT)
+        # Ranges keep an assignment's entries together for the shuffles that follow, and still split a hot one.
+        fresh = valid.repartitionByRange(*ASSIGNMENT, "entry_id").distinct().withColumn("attempts", F.lit(0))
         waiting = self.held.read_slices([str(run_no - 1)]).drop("run_no").unionByName(fresh)
 
         tried = materialize(_attempt(waiting, plans, days), "attempts")
@@ -91,7 +93,7 @@ def _attempt(waiting: DataFrame, plans: DataFrame, days: list[int]) -> DataFrame
     """Add ``loaded_on``, the first later snapshot with an entry's assignment, and count the loads up to that one."""
     planned = valid_allocations(plans).groupBy(*ASSIGNMENT).agg(F.collect_set("snapshot_date").alias("planned_on"))
     logged_on = utc_date("logged_at")
-    matched = attach(waiting, planned, ASSIGNMENT).withColumn(
+    matched = attach(packed(waiting, ASSIGNMENT), planned.hint("shuffle_hash"), ASSIGNMENT).withColumn(
         "loaded_on", F.array_min(F.filter("planned_on", lambda day: day > logged_on))
     )
     until = F.coalesce("loaded_on", _date(days[-1]))

@@ -10,16 +10,17 @@ from tallystar.learning.recommendations import suggest_clients
 from tallystar.operators.changes import current_entries
 from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.archive import archive_exports
+from tallystar.plans.holding import HoldingLoad
 from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes, publish_star
 from tallystar.runtime import materialize
 from tallystar.sources.csv_files import read_export, write_report
 from tallystar.sources.layouts import ENTRY_EXPORT
-from tallystar.sources.tables import ALLOCATIONS, ENTRY_CHANGES, read_exports
+from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, ENTRY_CHANGES, read_exports
 from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT
 from tallystar.warehouse.tables import staged
 from tests.comparison import plan_of, rows_of
-from tests.samples import allocation, csv_text, entry, frame, write_tables
+from tests.samples import allocation, csv_text, day, entry, frame, write_tables
 
 ROWS = 3000
 NAME_BYTES = 512
@@ -127,3 +128,12 @@ def test_publishing_a_staged_fact_does_not_shuffle_it(spark, warehouse, data):
         publish_star(warehouse, ready, MONTHLY_FACT, gathered=True)
     assert rows_of(warehouse.table(MONTHLY_FACT).read(), *FACT.schema.names) == rows_of(star[FACT.name])
     assert work.shuffled < star[CALENDAR.name].count() + ROWS / 4
+
+
+def test_entries_are_held_without_shuffling_every_name(spark, warehouse, long_names):
+    snapshots = frame(spark, ALLOCATION_SNAPSHOTS, [allocation(snapshot_date=day("2024-04-01"))])
+    load = HoldingLoad(warehouse)
+    with watched(spark) as work:
+        load.run(snapshots, long_names[1])
+    assert load.held.read().count() == ROWS
+    assert work.size < ROWS * NAME_BYTES * 0.4

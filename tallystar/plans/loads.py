@@ -13,9 +13,9 @@ from tallystar.operators.quarantine import rejected_allocations, rejected_entrie
 from tallystar.rules import DEFAULT_RULES, Rules
 from tallystar.runtime import run_together, spread
 from tallystar.sources.tables import ENTRY_CHANGES, TIME_ENTRIES, read_exports, read_exports_spread
-from tallystar.warehouse.specs import MONTHLY_FACT, TableSpec
+from tallystar.warehouse.specs import FACT, MONTHLY_FACT, TableSpec
 from tallystar.warehouse.star import StoredStar, validated
-from tallystar.warehouse.tables import Warehouse
+from tallystar.warehouse.tables import Warehouse, staged
 
 # The raw columns of both exports side by side; those of the other export are null.
 QUARANTINE = TableSpec(
@@ -42,8 +42,9 @@ def load_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the star to a new database twice, and summarise the tables: appends never remove repeats."""
     stored = StoredStar(Warehouse.scratch(spark, "star"))
     star = validated(build_star(*read_exports_spread(spark, data_dir)))
-    stored.write(star)
-    stored.write(star)
+    star[FACT.name] = staged(star[FACT.name], FACT)
+    stored.write(star, gathered=True)
+    stored.write(star, gathered=True)
     return stored.summary()
 
 

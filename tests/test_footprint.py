@@ -11,6 +11,7 @@ from tallystar.operators.changes import current_entries
 from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.archive import archive_exports
 from tallystar.plans.holding import HoldingLoad
+from tallystar.plans.loads import load_star_append
 from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes, publish_star
 from tallystar.runtime import materialize
@@ -137,3 +138,10 @@ def test_entries_are_held_without_shuffling_every_name(spark, warehouse, long_na
         load.run(snapshots, long_names[1])
     assert load.held.read().count() == ROWS
     assert work.size < ROWS * NAME_BYTES * 0.4
+
+
+def test_a_star_that_is_appended_twice_is_built_once(spark, data):
+    with watched(spark) as work:
+        summary = load_star_append(spark, data)
+    assert (FACT.name, 2 * ROWS) in rows_of(summary, "table_name", "row_count")
+    assert sum("Join" in plan for plan in work.plans) == 1

@@ -2,11 +2,14 @@
 
 import datetime
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_literal, month_start, utc_date
+from tallystar.operators.combine import union_all
 from tallystar.warehouse.batches import BatchTable
 from tallystar.warehouse.specs import TableSpec
 from tallystar.warehouse.tables import Warehouse
@@ -26,8 +29,8 @@ class ArrivalLog:
 
     Rows with one id are copies and so have the same time. A batch is therefore checked only against the
     stored rows of its own days, which the layout lets Spark find without reading the others. Unlike the
-    state of a streaming ``dropDuplicates``, the log can outgrow the executors, and copies are merged before
-    they are shuffled.
+    state of a streaming ``dropDuplicates``, the log can outgrow the executors. A batch is shuffled once, into
+    ranges of ids, and each task sorts and writes its own range; no task keeps a hash table of the rows it has read.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str, id_column: str, time_column: str):
@@ -43,10 +46,15 @@ class ArrivalLog:
         self._table.fold(batch_id)
         day = utc_date(self._time_column)
         first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
-        fresh = batch.select(*self.columns).distinct()
+        rows = batch.select(*self.columns, F.lit(True).alias("is_new"))
         if batch_id > 0:
-            fresh = fresh.join(self.between(first_day, last_day, batch_id - 1), self._id_column, "left_anti")
-        stored = self._table.write(fresh.withColumn("arrival_day", day), batch_id)
+            known = self.between(first_day, last_day, batch_id - 1)
+            rows = union_all([rows, known.select(self._id_column, F.lit(False).alias("is_new"))])
+        same_id = Window.partitionBy(self._id_column).orderBy("is_new", *self.columns)
+        is_copy = reduce(and_, (F.lag(name).over(same_id).eqNullSafe(F.col(name)) for name in rows.columns))
+        is_first = F.first("is_new").over(same_id) & ~is_copy
+        fresh = rows.repartitionByRange(self._id_column).withColumn("is_first", is_first).where("is_first")
+        stored = self._table.write(fresh.withColumn("arrival_day", day), batch_id, gathered=True)
         return Admitted(stored.select(*self.columns), first_day, last_day)
 
     def between(

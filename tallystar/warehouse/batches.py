@@ -22,11 +22,11 @@ class BatchTable:
         self._fan_in = fan_in
         self._markers = f"{warehouse.folder()}/_folds/{spec.name}"
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int, gathered: bool = False) -> DataFrame:
         """Store the rows of a batch, and return them as stored. Call ``fold`` first if they depend on ``read``."""
         self.fold(batch_id)
         own = f"{batch_id}-{batch_id}"
-        self.table.overwrite_slice(rows, own)
+        self.table.overwrite_slice(rows, own, gathered)
         return self.table.read_slices([own]).drop("batches")
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -82,11 +82,12 @@ class Table:
         gather_by = () if gathered else self.spec.partition_by
         self._insert(f"INSERT OVERWRITE {self.name} {_REPLACE_WRITTEN}", rows, gather_by)
 
-    def overwrite_slice(self, rows: DataFrame, value: object) -> None:
+    def overwrite_slice(self, rows: DataFrame, value: object, gathered: bool = False) -> None:
         """Make these rows, even none, the whole of a *slice*: one value of the first partition column."""
         first, *others = self.spec.partition_by
         self.drop_slice(value)
-        self._insert(f"INSERT OVERWRITE {self.name} {_REPLACE_WRITTEN}", rows.withColumn(first, F.lit(value)), others)
+        sliced = rows.withColumn(first, F.lit(value))
+        self._insert(f"INSERT OVERWRITE {self.name} {_REPLACE_WRITTEN}", sliced, () if gathered else others)
 
     def overwrite_slices(self, rows: DataFrame, values: Collection[str], gathered: bool = False) -> None:
         """Make these rows the whole of several slices, emptying those for which there are none."""

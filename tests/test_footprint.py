@@ -17,7 +17,8 @@ from tallystar.plans.publishing import apply_fact_changes, fact_changes, publish
 from tallystar.runtime import materialize
 from tallystar.sources.csv_files import read_export, write_report
 from tallystar.sources.layouts import ENTRY_EXPORT
-from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, ENTRY_CHANGES, read_exports
+from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, ENTRY_CHANGES, ENTRY_TEXT, read_exports
+from tallystar.streaming.arrivals import entry_log
 from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT
 from tallystar.warehouse.tables import staged
 from tests.comparison import plan_of, rows_of
@@ -145,3 +146,12 @@ def test_a_star_that_is_appended_twice_is_built_once(spark, data):
         summary = load_star_append(spark, data)
     assert (FACT.name, 2 * ROWS) in rows_of(summary, "table_name", "row_count")
     assert sum("Join" in plan for plan in work.plans) == 1
+
+
+def test_arrivals_are_admitted_with_one_shuffle(spark, warehouse, data):
+    entries, log = read_exports(spark, data)[1], entry_log(warehouse, ENTRY_TEXT)
+    log.admit(entries.where("entry_id < 10"), 0)
+    with watched(spark) as work:
+        log.admit(entries.union(entries.where("entry_id < 20")), 1)
+    assert rows_of(log.read()) == rows_of(entries)
+    assert work.shuffled < 1.5 * ROWS

@@ -9,7 +9,7 @@ from tallystar.functions.dates import utc_date
 from tallystar.functions.exact import MANTISSA_SUM, extreme_part, ordinary_part
 from tallystar.jobs import job
 from tallystar.operators.cleaning import valid_allocations, valid_entries
-from tallystar.operators.combine import attach
+from tallystar.operators.combine import attach, packed
 from tallystar.operators.ordered import running_totals
 from tallystar.rules import ASSIGNMENT
 from tallystar.sources.tables import ALLOCATIONS, TIME_ENTRIES
@@ -20,6 +20,8 @@ from tallystar.warehouse.specs import TableSpec
 from tallystar.warehouse.tables import Warehouse
 
 _ASSIGNMENT = "client STRING NOT NULL, project STRING NOT NULL, person STRING NOT NULL"
+# Most assignments have one entry a day, so daily subtotals would be nearly as many rows as the entries.
+_SUBTOTAL_DAYS = 16
 
 # all_hours sums the hours of ordinary size, and first_extreme_at is when any others were first logged.
 ASSIGNMENT_PROGRESS = TableSpec(
@@ -78,7 +80,8 @@ class BudgetAlerts(StreamJob):
         touched = progress.withColumn("changed_since", changed_since).join(self.budgets, ASSIGNMENT)
 
         (first_day,) = progress.agg(utc_date(F.min(changed_since))).first()
-        recent = attach(self.entries.between(first_day, datetime.date.max, batch_id), touched, ASSIGNMENT, "inner")
+        logged = packed(self.entries.between(first_day, datetime.date.max, batch_id), ASSIGNMENT)
+        recent = attach(logged, touched.hint("shuffle_hash"), ASSIGNMENT, "inner")
         raised = self._first_crossings(recent.where("logged_at >= changed_since"))
         stored = self.alerts.read(before=batch_id, near=fresh.rows).join(touched.drop("budget_hours"), ASSIGNMENT)
         standing = stored.where("logged_at < changed_since")
@@ -88,7 +91,8 @@ class BudgetAlerts(StreamJob):
     def _first_crossings(self, replayed: DataFrame) -> DataFrame:
         order, hours = ["logged_at", "entry_id"], F.col("hours_logged")
         parts = {"ordinary": ordinary_part(hours), "extreme": extreme_part(hours)}
-        summed = running_totals(replayed, ASSIGNMENT, order, parts, utc_date("logged_at"))
+        period = F.floor(F.unix_date(utc_date("logged_at")) / _SUBTOTAL_DAYS)
+        summed = running_totals(replayed, ASSIGNMENT, order, parts, period)
         used = F.expr("all_hours - total_ordinary + running_ordinary")
         levels = summed.withColumn("running_hours", used + F.col("running_extreme")).withColumn(
             "threshold_percent", F.explode(F.lit(list(self.thresholds)))

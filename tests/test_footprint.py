@@ -18,6 +18,7 @@ from tallystar.runtime import materialize
 from tallystar.sources.csv_files import read_export, write_report
 from tallystar.sources.layouts import ENTRY_EXPORT
 from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, ENTRY_CHANGES, ENTRY_TEXT, read_exports
+from tallystar.streaming.alerts import BudgetAlerts
 from tallystar.streaming.arrivals import entry_log
 from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT
 from tallystar.warehouse.tables import staged
@@ -155,3 +156,13 @@ def test_arrivals_are_admitted_with_one_shuffle(spark, warehouse, data):
         log.admit(entries.union(entries.where("entry_id < 20")), 1)
     assert rows_of(log.read()) == rows_of(entries)
     assert work.shuffled < 1.5 * ROWS
+
+
+def test_daily_entries_are_shuffled_three_times_for_their_alerts(spark, warehouse, data):
+    allocations, entries = read_exports(spark, data)
+    daily = entries.withColumn("logged_at", F.expr("timestampadd(DAY, entry_id DIV 10, logged_at)"))
+    alerts = BudgetAlerts(warehouse, allocations)
+    with watched(spark) as work:
+        alerts.process(alerts.prepare(daily), 0)
+    assert rows_of(alerts.result(), "threshold_percent", "running_hours") == [(75, 30.0)] * 10 + [(100, 40.0)] * 10
+    assert work.shuffled < 4 * ROWS

@@ -1,8 +1,11 @@
 """The stored time entries, kept current by merging the change feed into them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.operators.changes import first_versions, live, newer_versions
+from tallystar.operators.combine import packed
+from tallystar.rules import ASSIGNMENT
 from tallystar.sources.tables import ENTRY_TEXT
 from tallystar.warehouse.keyed import KeyedTable
 from tallystar.warehouse.specs import TableSpec
@@ -33,7 +36,9 @@ class EntryStore:
     def seed(self, entries: DataFrame) -> None:
         """Store the entries as first logged, unless the table has been filled before."""
         if not self.is_seeded():
-            self.versions.upsert(first_versions(entries), revision=0)
+            bucketed = packed(entries, ASSIGNMENT).withColumn("bucket", F.expr(self.versions.bucket))
+            versions = first_versions(bucketed.repartitionByRange("bucket", "entry_id"), within=["bucket"])
+            self.versions.upsert(versions, revision=0, gathered=True)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes. Changes that are repeated or outdated have no effect."""

@@ -49,8 +49,8 @@ class KeyedTable:
         self.columns = spec.schema.names
         self.locality = locality or f"xxhash64({', '.join(self.key)})"
         self._snapshot_every = snapshot_every
-        self._bucket = f"pmod({self.locality}, {_bucket_count(warehouse, spec, buckets)})"
-        logged = replace(spec.with_columns("is_live BOOLEAN NOT NULL"), derived={"bucket": self._bucket})
+        self.bucket = f"pmod({self.locality}, {_bucket_count(warehouse, spec, buckets)})"
+        logged = replace(spec.with_columns("is_live BOOLEAN NOT NULL"), derived={"bucket": self.bucket})
         self._log = warehouse.table(logged.sliced_by("bucket").sliced_by("revision"))
 
     def next_revision(self) -> int:
@@ -64,7 +64,9 @@ class KeyedTable:
             folders = {folder for folder in folders if folder[1] in buckets}
         return self._rows(folders)
 
-    def upsert(self, rows: DataFrame, revision: int | None = None, removed: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, revision: int | None = None, removed: DataFrame | None = None, gathered: bool = False
+    ) -> None:
         """Insert or replace ``rows``, one per key. Stored rows in ``removed`` go, unless replaced."""
         revision = self.next_revision() if revision is None else revision
         earlier = self._drop_superseded(revision)
@@ -76,7 +78,7 @@ class KeyedTable:
             folders = {folder for folder in earlier if folder[1] in changed}
             # The removals stay in, or a bucket that they empty would get no folder to supersede its old ones.
             changes = self._merged(folders, changes.withColumn("revision", F.lit(revision)))
-        self._log.overwrite_slice(changes, revision)
+        self._log.overwrite_slice(changes, revision, gathered)
 
     def insert_new(self, rows: DataFrame, revision: int) -> None:
         """Insert those of ``rows`` whose key is not stored yet."""
@@ -101,7 +103,7 @@ class KeyedTable:
         return revision % self._snapshot_every == 0
 
     def _buckets_of(self, rows: DataFrame) -> set[int]:
-        return set(rows.agg(F.collect_set(F.expr(self._bucket))).first()[0])
+        return set(rows.agg(F.collect_set(F.expr(self.bucket))).first()[0])
 
     def _folders(self) -> set[Folder]:
         listing = self._log.spark.sql(f"SHOW PARTITIONS {self._log.name}").collect()

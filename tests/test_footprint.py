@@ -20,6 +20,7 @@ from tallystar.sources.layouts import ENTRY_EXPORT
 from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, ENTRY_CHANGES, ENTRY_TEXT, read_exports
 from tallystar.streaming.alerts import BudgetAlerts
 from tallystar.streaming.arrivals import entry_log
+from tallystar.warehouse.entries import EntryStore
 from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT
 from tallystar.warehouse.tables import staged
 from tests.comparison import plan_of, rows_of
@@ -166,3 +167,11 @@ def test_daily_entries_are_shuffled_three_times_for_their_alerts(spark, warehous
         alerts.process(alerts.prepare(daily), 0)
     assert rows_of(alerts.result(), "threshold_percent", "running_hours") == [(75, 30.0)] * 10 + [(100, 40.0)] * 10
     assert work.shuffled < 4 * ROWS
+
+
+def test_the_entry_store_is_seeded_with_one_shuffle(spark, warehouse, data):
+    entries, store = read_exports(spark, data)[1], EntryStore(warehouse)
+    with watched(spark) as work:
+        store.seed(entries.union(entries.where("entry_id < 20")))
+    assert rows_of(store.read()) == rows_of(entries)
+    assert work.shuffled < 1.5 * ROWS

@@ -12,7 +12,7 @@ from tallystar.operators.facts import Star, build_star, fact_totals
 from tallystar.runtime import materialize, scratch_folder
 from tallystar.sources.csv_files import read_report, write_report
 from tallystar.sources.tables import read_exports, read_exports_spread
-from tallystar.warehouse.specs import FACT, TableSpec
+from tallystar.warehouse.specs import FACT, NAME_DIMENSIONS, TableSpec
 
 WORK_REPORT = TableSpec(
     "work_report",
@@ -28,7 +28,9 @@ def _totals(*names: str) -> list[Column]:
 
 def export_work_report(star: Star, path: str) -> None:
     """Write one CSV record per fact to a new folder, with names in the place of ids."""
-    write_report(resolve_names(star[FACT.name], star).select(*WORK_REPORT.schema.names), path)
+    # Once stored, a dimension has a known size, and the fact is shuffled only for one that is too large to broadcast.
+    names = {dimension.name: materialize(star[dimension.name], dimension.name) for dimension in NAME_DIMENSIONS}
+    write_report(resolve_names(star[FACT.name], {**star, **names}).select(*WORK_REPORT.schema.names), path)
 
 
 def client_project_task_rollup(allocations: DataFrame, entries: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tallystar.learning.recommendations import suggest_clients
 from tallystar.operators.changes import current_entries
+from tallystar.operators.dimensions import build_dimension
 from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.archive import archive_exports
 from tallystar.plans.holding import HoldingLoad
 from tallystar.plans.loads import load_star_append
 from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes, publish_star
+from tallystar.reports.star import export_work_report
 from tallystar.runtime import materialize
 from tallystar.sources.csv_files import read_export, write_report
 from tallystar.sources.layouts import ENTRY_EXPORT
@@ -21,7 +23,7 @@ from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, ENTRY_CH
 from tallystar.streaming.alerts import BudgetAlerts
 from tallystar.streaming.arrivals import entry_log
 from tallystar.warehouse.entries import EntryStore
-from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT
+from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT, TASKS
 from tallystar.warehouse.tables import staged
 from tests.comparison import plan_of, rows_of
 from tests.samples import allocation, csv_text, day, entry, frame, write_tables
@@ -175,3 +177,14 @@ def test_the_entry_store_is_seeded_with_one_shuffle(spark, warehouse, data):
         store.seed(entries.union(entries.where("entry_id < 20")))
     assert rows_of(store.read()) == rows_of(entries)
     assert work.shuffled < 1.5 * ROWS
+
+
+def test_the_fact_is_not_shuffled_for_a_small_dimension_of_a_large_table(spark, configure, data, tmp_path):
+    allocations, entries = read_exports(spark, data)
+    many = spark.range(1_000_000).withColumn("task", F.expr("IF(id > 0, 'Build', 'Plan')"))
+    star = {**build_star(allocations, entries), TASKS.name: build_dimension(many, TASKS)}
+    star[FACT.name] = materialize(star[FACT.name], "test")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    with watched(spark) as work:
+        export_work_report(star, f"{tmp_path}/report")
+    assert work.shuffled < ROWS / 4

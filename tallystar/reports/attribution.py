@@ -54,9 +54,9 @@ def booking_territories(allocations: DataFrame) -> DataFrame:
 def attribute_entries(allocations: DataFrame, entries: DataFrame) -> DataFrame:
     """Each valid entry once, with its nearest allocation and how far outside that it lies."""
     worked = unique_entries(entries, *ASSIGNMENT, "work_date", "hours_logged")
-    placed = join_covering_ranges(
-        worked, "work_date", booking_territories(allocations), ASSIGNMENT, _TERRITORY_BIN_DAYS
-    )
+    # Only the territories are held in memory, so no task sorts all entries of a hot assignment.
+    territories = booking_territories(allocations).hint("shuffle_hash")
+    placed = join_covering_ranges(worked, "work_date", territories, ASSIGNMENT, _TERRITORY_BIN_DAYS)
     early, late = F.datediff("booking.start_date", "work_date"), F.datediff("work_date", "booking.end_date")
     placement = (
         F.when(F.isnull("booking"), "unallocated")

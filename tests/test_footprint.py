@@ -15,6 +15,7 @@ from tallystar.plans.holding import HoldingLoad
 from tallystar.plans.loads import load_star_append
 from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes, publish_star
+from tallystar.reports.attribution import allocation_consumption
 from tallystar.reports.star import export_work_report
 from tallystar.runtime import materialize
 from tallystar.sources.csv_files import read_export, write_report
@@ -188,3 +189,8 @@ def test_the_fact_is_not_shuffled_for_a_small_dimension_of_a_large_table(spark,
     with watched(spark) as work:
         export_work_report(star, f"{tmp_path}/report")
     assert work.shuffled < ROWS / 4
+
+
+def test_entries_are_not_sorted_to_meet_their_bookings(spark, data):
+    joins = [line for line in plan_of(allocation_consumption(spark, data)).splitlines() if "Join" in line]
+    assert ["ShuffledHashJoin" in line for line in joins if "work_date" in line] == [True]

@@ -88,10 +88,11 @@ def graded_entries(entries: DataFrame) -> DataFrame:
 def unique_entries(entries: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``entry_id`` and some columns of the valid entries, each entry once.
 
-    Rows with one id are copies, so a ``distinct`` over the needed columns removes them. It merges copies
-    before the shuffle and leaves the other columns, the long notes above all, out of it.
+    Rows with one id are copies, so a ``distinct`` over the needed columns removes them. That leaves the other
+    columns, the long notes above all, out of the shuffle. Copies are merged after it: nearly all rows differ, so
+    merging them first would only make each task hold its whole split in a hash table.
     """
-    return valid_entries(entries).select("entry_id", *columns).distinct()
+    return valid_entries(entries).select("entry_id", *columns).repartition("entry_id").distinct()
 
 
 def planned_assignments(allocations: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystar.learning.recommendations import suggest_clients
 from tallystar.operators.changes import current_entries
+from tallystar.operators.cleaning import unique_entries
 from tallystar.operators.dimensions import build_dimension
 from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.archive import archive_exports
@@ -194,3 +195,8 @@ def test_the_fact_is_not_shuffled_for_a_small_dimension_of_a_large_table(spark,
 def test_entries_are_not_sorted_to_meet_their_bookings(spark, data):
     joins = [line for line in plan_of(allocation_consumption(spark, data)).splitlines() if "Join" in line]
     assert ["ShuffledHashJoin" in line for line in joins if "work_date" in line] == [True]
+
+
+def test_the_tasks_that_scan_entries_keep_no_table_of_them(spark, data):
+    _, scanning = plan_of(unique_entries(read_exports(spark, data)[1], "person")).split("Exchange")
+    assert "Aggregate" not in scanning

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.keys import composite_key, fact_key_text, surrogate_key
@@ -26,13 +26,14 @@ def _keyed(allocations: DataFrame, work: DataFrame) -> DataFrame:
     roles = valid_allocations(allocations).groupBy(*ASSIGNMENT, "job_role").agg(
         F.count("*").alias("allocation_rows")
     )
-    paired = attach(work, roles.withColumns(allocation_ids()), ASSIGNMENT, "inner")
+    paired = attach(work, roles.withColumns(allocation_ids()).hint("shuffle_hash"), ASSIGNMENT, "inner")
     return paired.withColumns({"task_id": surrogate_key("task"), "date": F.col("work_date")})
 
 
 def fact_references(allocations: DataFrame, entries: DataFrame) -> DataFrame:
     """The fact's five ids and date, with the number of ``fact_rows`` in place of the rows themselves."""
-    keyed = _keyed(allocations, valid_entries(entries).groupBy(*_WORK).count())
+    # Most groups have one row, so counting before the shuffle would make each task hold its whole split.
+    keyed = _keyed(allocations, valid_entries(entries).repartition(*_WORK).groupBy(*_WORK).count())
     return keyed.withColumn("fact_rows", F.col("count") * F.col("allocation_rows"))
 
 
@@ -61,20 +62,25 @@ def key_collisions(
 ) -> DataFrame:
     """Per table and key width, how many of the different ``key_text`` values share a shortened hash.
 
-    Texts that collide at any width collide at the narrowest. So the hashes are shuffled once by that key,
-    and all widths are counted without another shuffle.
+    Texts that collide at any width collide at the narrowest. So the texts are shuffled once by that key,
+    and repeats are removed and all widths counted without another shuffle.
     """
-    hashes = texts.distinct().select("table_name", F.sha2("key_text", 256).alias("hash"))
-    neighbours = hashes.withColumn("narrowest", F.substring("hash", 1, min(widths))).repartition("narrowest")
-    shortened = neighbours.withColumn("key_width", F.explode(F.lit(list(widths))))
-    keys = shortened.groupBy("table_name", "narrowest", "key_width", F.left("hash", "key_width")).count()
+    digest = F.sha2("key_text", 256)
+    routed = texts.withColumn("narrowest", F.substring(digest, 1, min(widths))).repartition("narrowest")
+    neighbours = routed.distinct().select("table_name", "narrowest", digest.alias("hash"))
+    in_order = Window.partitionBy("narrowest", "table_name").orderBy("hash")
+    earlier = {f"hash_{back}": F.lag("hash", back).over(in_order) for back in (1, 2)}
+    shortened = neighbours.withColumns(earlier).withColumn("key_width", F.explode(F.lit(list(widths))))
+    # A key's first text shares it with no earlier text and its second with one, so no table of all keys is needed.
+    sharing = sum(F.left(name, "key_width").eqNullSafe(F.left("hash", "key_width")).cast("int") for name in earlier)
+    keys = shortened.withColumn("sharing", sharing)
 
     expected = [(table, width) for table in tables for width in widths]
     lines = constant_rows(texts.sparkSession, expected, "table_name STRING, key_width BIGINT")
-    return union_all([keys.select(*lines.columns, "count"), lines]).groupBy(*lines.columns).agg(
-        total("count").alias("distinct_texts"),
-        F.count("count").alias("distinct_keys"),
-        F.count_if(F.col("count") > 1).alias("colliding_keys"),
+    return union_all([keys.select(*lines.columns, "sharing"), lines]).groupBy(*lines.columns).agg(
+        F.count("sharing").alias("distinct_texts"),
+        F.count_if(F.col("sharing") == 0).alias("distinct_keys"),
+        F.count_if(F.col("sharing") == 1).alias("colliding_keys"),
     )
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.audits.keys import key_collisions
 from tallystar.learning.recommendations import suggest_clients
 from tallystar.operators.changes import current_entries
 from tallystar.operators.cleaning import unique_entries
@@ -200,3 +201,11 @@ def test_entries_are_not_sorted_to_meet_their_bookings(spark, data):
 def test_the_tasks_that_scan_entries_keep_no_table_of_them(spark, data):
     _, scanning = plan_of(unique_entries(read_exports(spark, data)[1], "person")).split("Exchange")
     assert "Aggregate" not in scanning
+
+
+def test_key_texts_are_audited_with_one_shuffle(spark):
+    texts = spark.range(ROWS + 20).selectExpr("'facts' AS table_name", f"string(id % {ROWS}) AS key_text")
+    with watched(spark) as work:
+        audit = rows_of(key_collisions(texts, ["facts"], [1, 64]))
+    assert audit == [("facts", 1, ROWS, 16, 16), ("facts", 64, ROWS, ROWS, 0)]
+    assert work.shuffled < 1.5 * ROWS

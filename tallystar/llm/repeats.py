@@ -86,8 +86,17 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
     if volume.get(True):
         found = found.union(_repeated_spans(undecided.where("crowded").select("id", "data"), window, longer))
 
-    placed = passages.join(found, "id")
-    return placed.selectExpr("text_id AS id", "position + start AS start", "position + end AS end")
+    placed = passages.join(settled(_maximal_spans(found), "passage_spans"), "id")
+    spans = placed.select("text_id", "position", F.inline("spans"))
+    return spans.selectExpr("text_id AS id", "position + start AS start", "position + end AS end")
+
+
+def _maximal_spans(found: DataFrame) -> DataFrame:
+    """One row per passage, with ``spans`` that neither overlap nor touch. A passage with copies thus has just one."""
+    bounds = found.groupBy("id").agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")])
+    starts = F.filter("start", lambda start, at: F.coalesce(start > F.get("end", at - 1), F.lit(True)))
+    ends = F.filter("end", lambda end, at: F.coalesce(end < F.get("start", at + 1), F.lit(True)))
+    return bounds.select("id", F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
 
 
 def _shared_passages(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:

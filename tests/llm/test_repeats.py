@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallystar.llm.repeats import remove_repeats, repeated_bytes
+from tallystar.llm.repeats import _repeated_spans, remove_repeats, repeated_bytes
 from tallystar.llm.suffix_groups import suffix_arrays
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose
@@ -90,3 +90,11 @@ def test_the_report_agrees_with_brute_force(spark, typical_data):
         for doc_id, text, (spans, kept) in zip(docs["doc_id"], docs["text"], brute_force(docs["text"], 200))
     ]
     assert rows_of(repeated_bytes(spark, typical_data)) == expected
+
+
+def test_a_copy_among_many_near_copies_gets_one_span(spark):
+    # Made up for the test. Of two letters one is the anchor of nearly every window, which crowds it.
+    near = [(b"near %d" % seed, letters(seed, 60).encode()) for seed in range(300)]
+    copies = [(b"copy", b"aabbab" * 10)] * 50
+    spans = _repeated_spans(spark.createDataFrame(near + copies, "id BINARY, data BINARY"), 14, [1, 14])
+    assert rows_of(spans.where("string(id) = 'copy'"), "start", "end") == [(0, 60)] * 50

@@ -82,7 +82,8 @@ class BudgetAlerts(StreamJob):
         (first_day,) = progress.agg(utc_date(F.min(changed_since))).first()
         logged = packed(self.entries.between(first_day, datetime.date.max, batch_id), ASSIGNMENT)
         recent = attach(logged, touched.hint("shuffle_hash"), ASSIGNMENT, "inner")
-        raised = self._first_crossings(recent.where("logged_at >= changed_since"))
+        # Naming the id keeps it in the rows that the subtotals read, so they and the running sums share one shuffle.
+        raised = self._first_crossings(recent.where("(logged_at, entry_id) >= (changed_since, entry_id)"))
         stored = self.alerts.read(before=batch_id, near=fresh.rows).join(touched.drop("budget_hours"), ASSIGNMENT)
         standing = stored.where("logged_at < changed_since")
         revised = raised.join(standing, self.alerts.key, "left_anti")

@@ -1,7 +1,9 @@
 """Upkeep of a fact that is stored by day: applying edits to it and compacting it."""
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
-from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +12,24 @@ from tallystar.functions.measures import logged_hours
 from tallystar.functions.values import read_date
 from tallystar.jobs import job
 from tallystar.operators.changes import first_versions, live, newer_versions
+from tallystar.operators.combine import packed, union_all
 from tallystar.operators.facts import build_fact
-from tallystar.runtime import materialize, run_together
+from tallystar.rules import ASSIGNMENT
+from tallystar.runtime import LISTING_TASKS, listing_tasks, materialize, names_in, path_exists, preferring, set_marker
 from tallystar.sources.tables import ENTRY_CHANGES, ENTRY_TEXT, read_exports, read_exports_spread
-from tallystar.warehouse.entries import EntryStore
+from tallystar.warehouse.entries import CURRENT_ENTRIES, EntryStore
 from tallystar.warehouse.specs import FACT, MONTHLY_FACT, TableSpec
-from tallystar.warehouse.tables import Table, Warehouse
+from tallystar.warehouse.tables import Table, Warehouse, staged
 
 COMPACTED_FACT = replace(MONTHLY_FACT, name=f"{FACT.name}_monthly")
 DAILY_ENTRIES = TableSpec("daily_entries", f"entry_id BIGINT NOT NULL, {ENTRY_TEXT}").sliced_by("date", "DATE")
 STALE_DAYS = TableSpec("stale_days", "date DATE")
 
+# What one task should hold in its join, sort for its write, and write files for.
+ALLOCATIONS_PER_BUCKET = 500_000
+ENTRIES_PER_TASK = 750_000
+DAYS_PER_TASK = 100
+
 
 class EditedFact:
     """A fact that follows edits, beside the current entries by id and by work date.
@@ -28,6 +37,9 @@ class EditedFact:
     Facts carry no entry id and their key repeats, so single rows cannot be patched. A whole day is rebuilt
     from that day's entries instead, which also makes a refresh safe to repeat. Days are noted as stale before
     anything else is written, so those of a failed run are rebuilt by the next, whatever that one brings.
+
+    The entries are shuffled once, when they are first stored. Each day's are bucketed by assignment, so from then on
+    allocations and edits travel to them, and the task that reads them writes their facts.
     """
 
     def __init__(self, warehouse: Warehouse, allocations: DataFrame, fact_spec: TableSpec = FACT):
@@ -35,19 +47,21 @@ class EditedFact:
             raise ValueError(f"{fact_spec.name} is not partitioned by day")
         self.allocations = allocations
         self.store = EntryStore(warehouse)
-        self.fact, self.daily, self.stale = map(warehouse.table, (fact_spec, DAILY_ENTRIES, STALE_DAYS))
+        specs = (fact_spec, _daily_spec(warehouse, allocations), STALE_DAYS)
+        self.fact, self.daily, self.stale = map(warehouse.table, specs)
+        self._bucketed = bool(self.daily.spec.bucket_by)
 
     def seed(self, entries: DataFrame) -> None:
         """Store the entries as first logged and their fact, unless that has been done."""
         if self.store.is_seeded():
             return
-        versions = first_versions(entries)
-        contents = {self.fact: build_fact(self.allocations, versions), self.daily: _dated(versions)}
-        for table in contents:
+        versions = _first_versions_by_day(entries)
+        for table in (self.fact, self.daily):
             table.clear()
-        writes = {table.spec.name: partial(table.append, rows) for table, rows in contents.items()}
-        run_together(self.fact.spark, writes)
-        self.store.seed(entries)
+        self.daily.append(_dated(versions), gathered=True)
+        with _joining_buckets(self.fact.spark):
+            self.fact.append(self._facts_of(self.daily.slices()), self._bucketed)
+        self.store.seed_versions(versions)
 
     def apply(self, changes: DataFrame) -> list[str]:
         """Apply a change feed, and return the days that were rebuilt. Repeated or outdated changes touch none."""
@@ -60,13 +74,90 @@ class EditedFact:
         self.stale.append(_dated(replaced.unionByName(newer)).select("date").distinct())
         days = self.fact.slices_of(self.stale.read())
 
-        unchanged = self.daily.read_slices(days).join(newer, "entry_id", "left_anti")
-        self.daily.overwrite_slices(unchanged.unionByName(_dated(newer)), days)
-        self.fact.overwrite_slices(build_fact(self.allocations, self.daily.read_slices(days).drop("date")), days)
+        if days:
+            with _joining_buckets(self.fact.spark):
+                self.daily.overwrite_slices(self._edited_entries(days, newer), days, self._bucketed, stage=False)
+                self.fact.overwrite_slices(self._facts_of(days), days, self._bucketed, stage=False)
         self.store.versions.upsert(newer)
         self.stale.clear()
         return sorted(days)
 
+    def _edited_entries(self, days: Collection[str], newer: DataFrame) -> DataFrame:
+        """The entries of some days with the newer versions in place. Of the stored ones only ids are shuffled."""
+        stored = self._entries_of(days)
+        outdated = materialize(stored.select("shard", "entry_id").join(newer, "entry_id", "left_semi"), "outdated")
+        kept = [run.join(outdated.hint("shuffle_hash"), outdated.columns, "left_anti") for run in self._runs(stored)]
+        return union_all([*kept, _dated(newer).hint("rebalance", "date")])
+
+    def _facts_of(self, days: Collection[str]) -> DataFrame:
+        planned, runs = self._with_shard(self.allocations), self._runs(self._entries_of(days))
+        return union_all(build_fact(planned, run.drop("date"), within=["shard"], pack=False) for run in runs)
+
+    def _entries_of(self, days: Collection[str]) -> DataFrame:
+        stored = self.daily.read_slices(days)
+        return stored if self._bucketed else self._with_shard(stored)
+
+    def _with_shard(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", F.expr(_shard(self.daily.spec.buckets)))
+
+    def _runs(self, stored: DataFrame) -> list[DataFrame]:
+        """Cut stored entries into runs of days. A join gives a whole bucket to one task, so each is joined apart."""
+        runs, room = [], 0
+        for day, rows in sorted(stored.groupBy("date").count().selectExpr("string(date)", "count").collect()):
+            if rows > room or len(runs[-1]) == DAYS_PER_TASK:
+                runs.append([])
+                room = ENTRIES_PER_TASK * self.daily.spec.buckets
+            runs[-1].append(day)
+            room -= rows
+        return [stored.where(f"date BETWEEN DATE '{run[0]}' AND DATE '{run[-1]}'") for run in runs] or [stored]
+
+
+def _shard(buckets: int) -> str:
+    """SQL for a small number that an assignment's rows share. Spark hashes it, so it takes many to fill all buckets."""
+    return f"CAST(pmod(xxhash64({', '.join(ASSIGNMENT)}), {64 * buckets}) AS INT)"
+
+
+def _daily_spec(warehouse: Warehouse, allocations: DataFrame) -> TableSpec:
+    """A new table gets buckets by the size of the plan. An existing one keeps those that it has, even if none."""
+    spark, markers = warehouse.spark, f"{warehouse.folder()}/_buckets/{DAILY_ENTRIES.name}"
+    if not names_in(spark, markers):
+        if path_exists(spark, f"{warehouse.folder()}/{DAILY_ENTRIES.name}"):
+            return DAILY_ENTRIES
+        set_marker(spark, f"{markers}/{max(1, ceil(allocations.count() / ALLOCATIONS_PER_BUCKET))}")
+    buckets = int(names_in(spark, markers)[0])
+    return replace(
+        DAILY_ENTRIES.with_columns("shard INT"),
+        cluster_by=tuple(ASSIGNMENT),
+        derived={"shard": _shard(buckets)},
+        bucket_by=("shard",),
+        buckets=buckets,
+    )
+
+
+@contextmanager
+def _joining_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let a join use buckets on a part of its keys, and keep a union from merging the tasks of equal buckets."""
+    with (
+        preferring(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+        preferring(spark, "spark.sql.unionOutputPartitioning", "false"),
+        preferring(spark, LISTING_TASKS, listing_tasks(spark)),
+    ):
+        yield
+
+
+def _first_versions_by_day(entries: DataFrame) -> DataFrame:
+    """Each entry once, staged in ranges of work dates. Copies share their date, so the same shuffle merges them."""
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, ceil(entries.count() / ENTRIES_PER_TASK))
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        dated = packed(rows, ASSIGNMENT).withColumn("date", read_date("work_date"))
+        versions = first_versions(dated.repartitionByRange(tasks, "date", "entry_id"), within=["date"])
+        return staged(versions, CURRENT_ENTRIES, gathered=True)
+
+    versions = by_day(entries)
+    days_per_id = versions.select("entry_id").repartitionByRange(tasks, "entry_id").groupBy("entry_id").count()
+    return by_day(entries.dropDuplicates(["entry_id"])) if days_per_id.where("count > 1").count() else versions
+
 
 def _dated(versions: DataFrame) -> DataFrame:
     """The live entries that have a readable work date, with that ``date``."""

@@ -37,7 +37,11 @@ class EntryStore:
         """Store the entries as first logged, unless the table has been filled before."""
         if not self.is_seeded():
             bucketed = packed(entries, ASSIGNMENT).withColumn("bucket", F.expr(self.versions.bucket))
-            versions = first_versions(bucketed.repartitionByRange("bucket", "entry_id"), within=["bucket"])
+            self.seed_versions(first_versions(bucketed.repartitionByRange("bucket", "entry_id"), within=["bucket"]))
+
+    def seed_versions(self, versions: DataFrame) -> None:
+        """As ``seed``, for first versions that hold each entry once already. They need no shuffle."""
+        if not self.is_seeded():
             self.versions.upsert(versions, revision=0, gathered=True)
 
     def merge(self, changes: DataFrame) -> None:

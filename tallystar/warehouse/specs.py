@@ -17,6 +17,7 @@ class TableSpec:
         partition_by: Columns whose values each get a folder.
         cluster_by: Columns by which the rows of a file are ordered, so that readers can skip row groups.
         derived: SQL for columns that the writer computes from the others.
+        bucket_by: Columns by whose hash rows go into ``buckets`` files, so that joins on them need no shuffle.
     """
 
     name: str
@@ -25,6 +26,8 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     derived: dict[str, str] = field(default_factory=dict)
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = 1
 
     @cached_property
     def schema(self) -> StructType:

@@ -89,12 +89,17 @@ class Table:
         sliced = rows.withColumn(first, F.lit(value))
         self._insert(f"INSERT OVERWRITE {self.name} {_REPLACE_WRITTEN}", sliced, () if gathered else others)
 
-    def overwrite_slices(self, rows: DataFrame, values: Collection[str], gathered: bool = False) -> None:
-        """Make these rows the whole of several slices, emptying those for which there are none."""
+    def overwrite_slices(
+        self, rows: DataFrame, values: Collection[str], gathered: bool = False, stage: bool = True
+    ) -> None:
+        """Make these rows the whole of several slices, emptying those for which there are none.
+
+        Without ``stage`` the rows are computed twice instead of written twice, which suits those that need no shuffle.
+        """
         if values:
-            rows = staged(rows, self.spec, gathered)
+            rows = staged(rows, self.spec, gathered) if stage else rows
             emptied = set(values) - self.slices_of(rows)
-            self.overwrite_partitions(rows, gathered=True)
+            self.overwrite_partitions(rows, gathered=gathered or stage)
             for value in emptied:
                 self.drop_slice(value)
 
@@ -241,6 +246,11 @@ class Warehouse:
         statement = f"CREATE TABLE IF NOT EXISTS {table.name} ({spec.schema.toNullable().toDDL()}) USING parquet"
         if spec.partition_by:
             statement += f" PARTITIONED BY ({', '.join(map(identifier, spec.partition_by))})"
+        if spec.bucket_by:
+            statement += f" CLUSTERED BY ({', '.join(map(identifier, spec.bucket_by))})"
+            if spec.cluster_by:
+                statement += f" SORTED BY ({', '.join(map(identifier, spec.cluster_by))})"
+            statement += f" INTO {spec.buckets} BUCKETS"
         if folder := (self.location or edition) and self._home(spec, edition):
             statement += f" LOCATION {literal(folder)} TBLPROPERTIES ('edition' = {literal(edition)})"
         self.spark.sql(statement)

@@ -15,6 +15,7 @@ from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.archive import archive_exports
 from tallystar.plans.holding import HoldingLoad
 from tallystar.plans.loads import load_star_append
+from tallystar.plans.maintenance import EditedFact
 from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes, publish_star
 from tallystar.reports.attribution import allocation_consumption
@@ -29,7 +30,7 @@ from tallystar.warehouse.entries import EntryStore
 from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT, TASKS
 from tallystar.warehouse.tables import staged
 from tests.comparison import plan_of, rows_of
-from tests.samples import allocation, csv_text, day, entry, frame, write_tables
+from tests.samples import allocation, change, csv_text, day, entry, frame, write_tables
 
 ROWS = 3000
 NAME_BYTES = 512
@@ -209,3 +210,16 @@ def test_key_texts_are_audited_with_one_shuffle(spark):
         audit = rows_of(key_collisions(texts, ["facts"], [1, 64]))
     assert audit == [("facts", 1, ROWS, 16, 16), ("facts", 64, ROWS, ROWS, 0)]
     assert work.shuffled < 1.5 * ROWS
+
+
+def test_entries_are_shuffled_once_to_be_stored_and_never_to_be_refreshed(spark, warehouse, long_names):
+    allocations, entries = long_names
+    note = F.concat(*[F.sha2(F.concat("entry_id", F.lit(f"/{part}")), 512) for part in range(NAME_BYTES // 128)])
+    entries, edited = materialize(entries.withColumn("note", note), "test"), EditedFact(warehouse, allocations)
+    with watched(spark) as seeding:
+        edited.seed(entries)
+    with watched(spark) as refresh:
+        edited.apply(frame(spark, ENTRY_CHANGES, [change(1, 7, "delete")]))
+    assert rows_of(edited.fact.read()) == rows_of(build_fact(allocations, entries.where("entry_id <> 7")))
+    assert seeding.size < ROWS * NAME_BYTES * 2
+    assert refresh.size < ROWS * NAME_BYTES * 0.25

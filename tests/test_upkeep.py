@@ -7,10 +7,11 @@ import pytest
 
 from tallystar.errors import ValidationError
 from tallystar.history.plan import PLAN_HISTORY, extend_history, plan_periods
+from tallystar.operators.changes import current_entries
 from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.incremental import IncrementalFact
 from tallystar.plans.intake import DIMENSION_MEMBERS, merge_members
-from tallystar.plans.maintenance import EditedFact
+from tallystar.plans.maintenance import DAILY_ENTRIES, EditedFact
 from tallystar.plans.resumable import ResumableLoad
 from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, DELIVERIES, ENTRY_CHANGES, TIME_ENTRIES
 from tallystar.warehouse.entries import EntryStore
@@ -134,6 +135,34 @@ def test_the_days_of_a_failed_refresh_are_rebuilt_even_if_the_entry_has_moved_on
     assert rows_of(failing.fact.read(), "date") == [(day("2024-03-06"),)]
 
 
+@pytest.mark.parametrize("bucketed", [True, False])
+def test_a_refresh_keeps_the_layout_in_which_the_days_are_stored(spark, warehouse, monkeypatch, bucketed):
+    monkeypatch.setattr("tallystar.plans.maintenance.ALLOCATIONS_PER_BUCKET", 3)
+    monkeypatch.setattr("tallystar.plans.maintenance.DAYS_PER_TASK", 2)
+    plan = frame(spark, ALLOCATIONS, [allocation(person=f"P{number % 7}") for number in range(9)])
+    logged = [entry(number, person=f"P{number % 8}", work_date=f"2024-03-0{1 + number % 3}") for number in range(24)]
+    entries = frame(spark, TIME_ENTRIES, [*logged, logged[5], entry(30, person=None)])
+    moved = change(2, 2, "update", person="P5", work_date="2024-03-01")
+    changes = frame(spark, ENTRY_CHANGES, [change(1, 1, "delete"), moved, change(3, 30, "update", person="P0")])
+    if not bucketed:
+        warehouse.table(DAILY_ENTRIES).append(entries.withColumn("date", entries.work_date))
+    EditedFact(warehouse, plan).seed(entries)
+
+    doubled, reattached = plan.union(plan), Warehouse(spark, f"{warehouse.database}_again", warehouse.location)
+    edited = EditedFact(reattached, doubled)
+    edited.apply(changes)
+    assert (edited.daily.spec.bucket_by, edited.daily.spec.buckets) == ((("shard",), 3) if bucketed else ((), 1))
+    assert rows_of(edited.daily.read(), "entry_id") == rows_of(edited.store.read(), "entry_id")
+    assert rows_of(edited.fact.read()) == rows_of(build_fact(doubled, current_entries(entries, changes)))
+
+
+def test_an_id_that_was_exported_with_two_dates_is_stored_once(spark, warehouse, allocations):
+    edited = EditedFact(warehouse, allocations)
+    edited.seed(frame(spark, TIME_ENTRIES, [entry(1), entry(1, work_date="2024-03-05")]))
+    assert rows_of(edited.store.read(), "entry_id") == [(1,)]
+    assert rows_of(edited.fact.read()) == rows_of(build_fact(allocations, edited.store.read()))
+
+
 def test_a_refresh_by_day_refuses_a_monthly_fact(warehouse, allocations):
     with pytest.raises(ValueError, match="not partitioned by day"):
         EditedFact(warehouse, allocations, MONTHLY_FACT)

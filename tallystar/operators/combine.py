@@ -28,6 +28,16 @@ def packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return neighbours.withColumn(keys[0], F.explode(F.array(keys[0])))
 
 
+def held(lookup: DataFrame) -> DataFrame:
+    """Mark the side of a join that tasks keep in memory, so that the other streams past it and is never sorted.
+
+    A lookup that is small enough to be broadcast gets no hint, which would rule that out.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup if size <= threshold else lookup.hint("shuffle_hash")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows whose keys may be hot to an aggregate on those keys. Null matches null, as in ``groupBy``.
 

@@ -13,7 +13,7 @@ from tallystar.functions.dates import CALENDAR_END, utc_date
 from tallystar.functions.keys import composite_key, surrogate_key
 from tallystar.functions.measures import logged_hours
 from tallystar.jobs import job
-from tallystar.operators.combine import constant_rows
+from tallystar.operators.combine import attach, constant_rows, held
 from tallystar.operators.dimensions import build_dimension, stack_members
 from tallystar.operators.facts import Star, build_star
 from tallystar.operators.gate import screened
@@ -50,11 +50,13 @@ def erase_persons(stored: StoredStar, persons: DataFrame, rules: Rules = DEFAULT
     placeholder = build_dimension(constant_rows(stored.spark, [(FORMER_STAFF,)], "person STRING"), PERSONS, rules)
     dimension.append(placeholder.join(dimension.read(), "person_id", "left_anti"))
 
-    touched = fact.read_slices(fact.slices_of(fact.read().join(erased, "person_id", "left_semi")))
-    anonymous = {"person_id": stand_in, "task_note": F.lit(None)}
-    hidden = touched.join(erased, "person_id", "left_semi").withColumns(anonymous)
-    others = touched.join(erased, "person_id", "left_anti")
-    fact.overwrite_partitions(others.unionByName(hidden.withColumn("work_tracking_id", composite_key(rules))))
+    touched = fact.read_slices(fact.slices_of(fact.read().join(held(erased), "person_id", "left_semi")))
+    rows = attach(touched, held(erased.distinct().withColumn("is_erased", F.lit(True))), ["person_id"])
+    # The key comes last, as it is made from the new person_id.
+    anonymous = {"person_id": stand_in, "task_note": F.lit(None), "work_tracking_id": composite_key(rules)}
+    for name, value in anonymous.items():
+        rows = rows.withColumn(name, F.when(F.col("is_erased"), value).otherwise(F.col(name)))
+    fact.overwrite_partitions(rows)
 
     remaining = dimension.read().join(erased, "person_id", "left_anti").where(F.col("person_id") != stand_in)
     dimension.overwrite(remaining.unionByName(placeholder))
@@ -104,7 +106,8 @@ def erase_former_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     former = inactive_persons(stored.read(), datetime.date(2025, 1, 1)).select("person_id")
     erase_persons(stored, materialize(former, "former_staff"))
     star = stored.read()
-    return star[FACT.name].join(star[PERSONS.name], "person_id", "left").select(*FACT.schema.names, "person_name")
+    named = star[FACT.name].join(held(star[PERSONS.name]), "person_id", "left")
+    return named.select(*FACT.schema.names, "person_name")
 
 
 @job

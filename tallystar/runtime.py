@@ -7,7 +7,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from py4j.java_gateway import JavaObject
@@ -32,8 +32,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For each session and setting, how many blocks of ``preferring`` are open.
+# For each session and setting, how many blocks that tune it are open, and what its owner had chosen.
 _open_preferences: Counter = Counter()
+_owners_choices: dict[tuple[int, str], str | None] = {}
 _preferences_lock = Lock()
 
 
@@ -50,16 +51,26 @@ def listing_tasks(spark: SparkSession) -> str:
     return str(max(8, spark.sparkContext.defaultParallelism))
 
 
-@contextmanager
-def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Tune the session for the length of a block, unless its owner has chosen a value for the setting.
+def preferring(spark: SparkSession, setting: str, value: str) -> AbstractContextManager[None]:
+    """Tune the session for the length of a block, unless its owner has chosen a value for the setting."""
+    return _tuning(spark, setting, value, stands=lambda chosen: True)
 
-    Blocks may overlap across threads. The first one sets the value, and the last one to end removes it.
-    """
+
+def at_most(spark: SparkSession, setting: str, size: str) -> AbstractContextManager[None]:
+    """As ``preferring``, for a size that memory depends on: the owner's choice stands only if it is no larger."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return _tuning(spark, setting, size, stands=lambda chosen: in_bytes(chosen) <= in_bytes(size))
+
+
+@contextmanager
+def _tuning(spark: SparkSession, setting: str, value: str, stands: Callable[[str], bool]) -> Iterator[None]:
+    """Blocks may overlap across threads. The first one sets the value, and the last one to end puts back what was."""
     key = (spark._jsparkSession.hashCode(), setting)
     with _preferences_lock:
-        if spark.conf.get(setting, None) is None:
+        chosen = spark.conf.get(setting, None)
+        if chosen is None or not stands(chosen):
             spark.conf.set(setting, value)
+            _owners_choices[key] = chosen
             _open_preferences.setdefault(key, 0)
         if is_ours := key in _open_preferences:
             _open_preferences[key] += 1
@@ -71,7 +82,10 @@ def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
                 _open_preferences[key] -= 1
                 if not _open_preferences[key]:
                     del _open_preferences[key]
-                    spark.conf.unset(setting)
+                    if (chosen := _owners_choices.pop(key)) is None:
+                        spark.conf.unset(setting)
+                    else:
+                        spark.conf.set(setting, chosen)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

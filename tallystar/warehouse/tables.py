@@ -15,6 +15,7 @@ from tallystar.runtime import (
     LISTING_TASKS,
     PARQUET_CODEC,
     absolute_path,
+    at_most,
     listing_tasks,
     materialize,
     names_in,
@@ -33,8 +34,11 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.compression.codec": PARQUET_CODEC,
     # Otherwise a small load is merged into one task, which then writes hundreds of files in turn.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # A task sorts its whole split, and rows are ten times larger in memory than in Parquet.
+}
+# A task sorts all that it reads. Rows are ten times larger in memory than in Parquet, and five times than in a shuffle.
+_TASK_INPUT_LIMITS = {
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
 }
 
 
@@ -171,6 +175,8 @@ def _writing(spark: SparkSession) -> Iterator[None]:
     with ExitStack() as settings:
         for setting, value in {**_WRITE_SETTINGS, LISTING_TASKS: listing_tasks(spark)}.items():
             settings.enter_context(preferring(spark, setting, value))
+        for setting, size in _TASK_INPUT_LIMITS.items():
+            settings.enter_context(at_most(spark, setting, size))
         yield
 
 

@@ -18,6 +18,7 @@ from tallystar.plans.loads import load_star_append
 from tallystar.plans.maintenance import EditedFact
 from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes, publish_star
+from tallystar.plans.removals import erase_former_staff
 from tallystar.reports.attribution import allocation_consumption
 from tallystar.reports.star import export_work_report
 from tallystar.runtime import materialize
@@ -27,7 +28,7 @@ from tallystar.sources.tables import ALLOCATION_SNAPSHOTS, ALLOCATIONS, ENTRY_CH
 from tallystar.streaming.alerts import BudgetAlerts
 from tallystar.streaming.arrivals import entry_log
 from tallystar.warehouse.entries import EntryStore
-from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT, TASKS
+from tallystar.warehouse.specs import CALENDAR, FACT, MONTHLY_FACT, TASKS, TableSpec
 from tallystar.warehouse.tables import staged
 from tests.comparison import plan_of, rows_of
 from tests.samples import allocation, change, csv_text, day, entry, frame, write_tables
@@ -223,3 +224,22 @@ def test_entries_are_shuffled_once_to_be_stored_and_never_to_be_refreshed(spark,
     assert rows_of(edited.fact.read()) == rows_of(build_fact(allocations, entries.where("entry_id <> 7")))
     assert seeding.size < ROWS * NAME_BYTES * 2
     assert refresh.size < ROWS * NAME_BYTES * 0.25
+
+
+@pytest.mark.parametrize("split_size, tasks", [("128m", 2), ("16m", 4)])
+def test_a_write_sorts_small_splits_whatever_the_session_reads(spark, configure, warehouse, split_size, tasks):
+    rows = materialize(spark.range(ROWS, numPartitions=4), "test")
+    # Each of the four files counts as 20 MB.
+    splits = {"openCostInBytes": "20m", "minPartitionNum": "1", "maxPartitionBytes": split_size}
+    configure({f"spark.sql.files.{name}": value for name, value in splits.items()})
+    table = warehouse.table(TableSpec("numbers", "id BIGINT", cluster_by=("id",)))
+    table.append(rows)
+    assert rows_of(table.read().groupBy(F.input_file_name()).count(), "count") == [(ROWS // tasks,)] * tasks
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_facts_are_not_sorted_by_person_to_be_erased_or_named(spark, data):
+    with watched(spark) as work:
+        facts = erase_former_staff(spark, data).collect()
+    assert [(fact.person_name, fact.task_note) for fact in facts] == [("Former Staff", None)] * ROWS
+    assert not any("SortMergeJoin" in plan for plan in work.plans if "task_note" in plan)

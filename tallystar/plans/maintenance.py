@@ -188,7 +188,8 @@ def fact_partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "compaction")
     daily = warehouse.table(FACT)
     daily.append(build_fact(*read_exports_spread(spark, data_dir)))
-    return compact_by_month(warehouse, daily).read().groupBy("month_start").agg(
+    # Nearly all keys differ, so counting them before the shuffle would only make each task sort its whole split.
+    return compact_by_month(warehouse, daily).read().repartition("work_tracking_id").groupBy("month_start").agg(
         F.count("*").alias("fact_rows"),
         F.size(F.collect_set("date")).cast("long").alias("work_days"),
         F.count_distinct("work_tracking_id").alias("distinct_keys"),

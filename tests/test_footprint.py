@@ -15,7 +15,7 @@ from tallystar.operators.facts import build_fact, build_star
 from tallystar.plans.archive import archive_exports
 from tallystar.plans.holding import HoldingLoad
 from tallystar.plans.loads import load_star_append
-from tallystar.plans.maintenance import EditedFact
+from tallystar.plans.maintenance import EditedFact, fact_partition_compaction
 from tallystar.plans.modeling import fact_work_tracking
 from tallystar.plans.publishing import apply_fact_changes, fact_changes, publish_star
 from tallystar.plans.removals import erase_former_staff
@@ -243,3 +243,9 @@ def test_facts_are_not_sorted_by_person_to_be_erased_or_named(spark, data):
         facts = erase_former_staff(spark, data).collect()
     assert [(fact.person_name, fact.task_note) for fact in facts] == [("Former Staff", None)] * ROWS
     assert not any("SortMergeJoin" in plan for plan in work.plans if "task_note" in plan)
+
+
+def test_the_tasks_that_scan_compacted_months_hold_none_of_their_keys(spark, data):
+    months = fact_partition_compaction(spark, data)
+    assert "Aggregate" not in plan_of(months).split("Exchange")[-1]
+    assert rows_of(months, "fact_rows", "work_days", "distinct_keys") == [(ROWS, 1, 10)]
